@@ -9,7 +9,8 @@ from catalogrec.schemas import STRING
 SET_SEPARATOR = "|"
 
 # Space, tab, carriage return, line feed and no-break space.
-SPACING = r" \t\r\n "
+SPACING = r" \t\r\n\x{A0}"
+ACCENTS = r"\p{InCombiningDiacriticalMarks}"
 WORD_CHARACTERS = r"\p{L}\p{M}\p{N}"
 
 
@@ -60,7 +61,7 @@ def folded(name: Column) -> Column:
 
 def unaccented(name: Column) -> Column:
     """A name in lower case, without accents and with single spaces."""
-    bare = F.regexp_replace(F.lower(unicode_form(name, "NFKD")), r"[̀-ͯ]", "")
+    bare = F.regexp_replace(F.lower(unicode_form(name, "NFKD")), ACCENTS, "")
     return F.trim(F.regexp_replace(bare, f"[{SPACING}]+", " "))
 
 

@@ -6,14 +6,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalogrec.operators.joins import lookup_join
 from catalogrec.schemas import INT, LONG, schema_of
 from catalogrec.sources.tables import literal_rows
 from catalogrec.storage.scratch import materialize
 
+Order = Sequence[Column | str]
 
-def top_k(
-    rows: DataFrame, per: str | Sequence[str], order: Sequence[Column | str], k: int
-) -> DataFrame:
+
+def top_k(rows: DataFrame, per: str | Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group: the group's columns, ``rank`` from 1, then the others.
 
     Spark applies this limit within every input partition before it shuffles (for ``k`` up to
@@ -25,23 +26,70 @@ def top_k(
     return rows.select(*keys, rank.alias("rank"), *others).where(F.col("rank") <= k)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def with_sortable_code(rows: DataFrame, order: Order) -> DataFrame:
+    """Add a ``code``: a number that rises, with gaps, in a total order of the rows."""
+    return materialize(_coded(rows, order))
+
+
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Add each row's position from 0 in a total order.
 
     Every range partition numbers its own rows; only one count per partition is gathered to shift
     these numbers into place.
     """
-    local = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_part": F.spark_partition_id(), "_local": F.monotonically_increasing_id()})
-    )
-    parts = sorted(local.groupBy("_part").agg(F.count("*"), F.min("_local")).collect())
+    local = materialize(_coded(rows, order).withColumn("_part", F.spark_partition_id()))
+    parts = sorted(local.groupBy("_part").agg(F.count("*"), F.min("code")).collect())
     starts = accumulate((size for _, size, _ in parts), initial=0)
     shifts = literal_rows(
         rows.sparkSession,
         [(part, start - first) for (part, _, first), start in zip(parts, starts)],
         schema_of(_part=INT, _shift=LONG),
     )
-    position = F.col("_local") + F.col("_shift")
+    position = F.col("code") + F.col("_shift")
     return local.join(F.broadcast(shifts), "_part").select(*rows.columns, position.alias(name))
+
+
+def _coded(rows: DataFrame, order: Order) -> DataFrame:
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn("code", F.monotonically_increasing_id())
+
+
+def first_unseen(
+    readers: DataFrame, charts: DataFrame, order: Order, seen: DataFrame, k: int
+) -> DataFrame:
+    """For each reader, the first ``k`` items of their chart that they have not seen.
+
+    ``readers`` holds one ``chart`` per ``reader``, ``charts`` holds ``chart``, ``item`` and the
+    columns of ``order``, and ``seen`` holds distinct ``reader`` and ``item``.
+
+    Charts are cut into pages. Everyone opens the first page, and a later one only after a page
+    with fewer than ``k`` unseen items. So the work follows the seen items rather than the length
+    of the charts, and a reader who has seen most of a chart is spread over its pages.
+    """
+    page_size = 4 * k
+    numbered = number_rows(charts, ["chart", *order], "position")
+    starts = numbered.groupBy("chart").agg(F.min("position").alias("start"))
+    entries = materialize(
+        lookup_join(numbered, starts, "chart").select(
+            *charts.columns, F.expr("position - start AS place")
+        )
+    )
+    pages = (
+        lookup_join(seen, readers, "reader")
+        .join(entries, ["chart", "item"])
+        .groupBy("reader", "chart", F.expr(f"place div {page_size}").alias("page"))
+        .agg(F.collect_list("place").alias("taken"))
+    )
+    opened = readers.select("reader", "chart", F.lit(0).alias("page")).union(
+        pages.where(F.size("taken") > page_size - k).selectExpr("reader", "chart", "page + 1")
+    )
+    places = F.expr(f"sequence(page * {page_size}, (page + 1) * {page_size} - 1)")
+    free = F.slice(F.array_except(places, F.coalesce("taken", F.array())), 1, k)
+    offers = opened.join(pages, ["reader", "chart", "page"], "left").select(
+        "reader", "chart", F.explode(free).alias("place")
+    )
+    return (
+        top_k(offers, "reader", ["place"], k)
+        .join(entries, ["chart", "place"])
+        .select("reader", "rank", *charts.columns)
+    )

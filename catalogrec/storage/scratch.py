@@ -4,7 +4,8 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from catalogrec.storage import files
 
@@ -40,6 +41,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``materialize`` the rows, and evaluate aggregates over them as they are being written."""
+    observation = Observation()
+    named = {f"value_{position}": value for position, value in enumerate(aggregates)}
+    stored = materialize(
+        rows.observe(observation, *[value.alias(name) for name, value in named.items()])
+    )
+    values = observation.get
+    return stored, [values[name] for name in named]
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` the rows, and count them without a second pass."""
+    stored, (count,) = measured(rows, F.count("*"))
+    return stored, count
+
+
 @cache
 def _scratch_folder(spark: SparkSession, parent: str) -> str:
     folder = files.child(parent, f"catalogrec-scratch-{uuid.uuid4().hex}")
