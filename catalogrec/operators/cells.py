@@ -47,12 +47,15 @@ class Cells(NamedTuple):
 def fit_cells(
     points: DataFrame, count: int, cell_rows: int, fitted_levels: int = FITTED_LEVELS
 ) -> Cells:
-    """Cells of about ``cell_rows`` of these ``count`` vectors. The sample affects only balance."""
-    depth = math.ceil(math.log2(max(count / cell_rows, 1)))
-    levels = min(depth, fitted_levels)
-    share = min(1.0, SAMPLE_PER_CELL * 2 ** max(levels, 6) / count)
-    sample = matrix(points.select("vector").sample(share, seed=0).toArrow()["vector"])
-    size = sample.shape[1]
+    """Cells of about ``cell_rows`` different vectors, from a table of ``count`` rows.
+
+    The sample decides only how even the cells are, never what a search finds in them.
+    """
+    sample_rows = SAMPLE_PER_CELL * min(max(2 * count / cell_rows, 64), 2**FITTED_LEVELS)
+    drawn = points.select("vector").sample(min(1.0, sample_rows / count), seed=0).toArrow()
+    sample = np.unique(matrix(drawn["vector"]), axis=0)
+    depth = math.ceil(math.log2(max(count * len(sample) / len(drawn) / cell_rows, 1)))
+    levels, size = min(depth, fitted_levels), sample.shape[1]
     axes = np.tile(np.arange(size), (2**levels, 1))
     cuts = np.full((2**levels, size), np.inf)
     pending = [(1, sample)]

@@ -1,5 +1,7 @@
 """The arithmetic that one task does on a tile of vectors."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,8 +21,8 @@ def vector_column(rows: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
 
 
-def closest(queries: pa.Table, targets: pa.Table) -> pa.Table:
-    """For each query, its ``wanted`` nearest target ids within its ``radius``, with their ``norm``.
+def closest(queries: pa.Table, targets: pa.Table, skip_own_id: bool) -> pa.Table:
+    """For each query, its ``wanted`` nearest target ids within its ``radius``, in order of ``rank``.
 
     A matrix product makes a short list. Only its distances are computed from the differences, so
     that they are exact, symmetric and equal for equal vectors. Ties go to the smaller id.
@@ -32,20 +34,27 @@ def closest(queries: pa.Table, targets: pa.Table) -> pa.Table:
         codes, points = ids.indices.to_numpy(), matrix(targets["vector"])
         probes = matrix(queries["vector"])
         wanted, radii = queries["wanted"].to_numpy(), queries["radius"].to_numpy()
-        for rows, columns in _short_lists(probes, wanted, radii, points, codes):
+        own_codes = pc.index_in(queries["query_id"], ids.dictionary).fill_null(-1).to_numpy()
+        for rows, columns in _short_lists(probes, wanted + skip_own_id, radii, points, codes):
+            if skip_own_id:
+                other = codes[columns] != own_codes[rows]
+                rows, columns = rows[other], columns[other]
             norms = np.sqrt(np.square(probes[rows] - points[columns]).sum(axis=1))
             found.append(_first_of_each(rows, codes[columns], norms, wanted))
     rows, codes, norms = map(np.concatenate, zip(*found))
     return pa.table(
         {
             "query_id": queries["query_id"].take(rows),
+            "rank": _places(rows).astype(np.int32) + 1,
             "target_id": ids.dictionary.take(codes),
             "norm": norms,
         }
     )
 
 
-def _short_lists(probes, wanted, radii, points, codes):
+def _short_lists(
+    probes: np.ndarray, wanted: np.ndarray, radii: np.ndarray, points: np.ndarray, codes: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Block by block, the rows and columns of all pairs that can be among the wanted ones."""
     centre = points.mean(axis=0)
     probes, points = probes - centre, points - centre
@@ -70,12 +79,18 @@ def _short_lists(probes, wanted, radii, points, codes):
         yield start + rows, columns
 
 
-def _first_of_each(rows, codes, norms, wanted):
+def _first_of_each(
+    rows: np.ndarray, codes: np.ndarray, norms: np.ndarray, wanted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keep each id once per row, at its least norm, and then the wanted number of ids."""
     order = np.lexsort((norms, codes, rows))
     rows, codes, norms = rows[order], codes[order], norms[order]
     new = (np.diff(rows, prepend=-1) != 0) | (np.diff(codes, prepend=-1) != 0)
     rows, codes, norms = rows[new], codes[new], norms[new]
-    places = np.arange(len(rows)) - np.searchsorted(rows, rows)
-    keep = np.lexsort((norms, rows))[places < wanted[rows]]
+    keep = np.lexsort((norms, rows))[_places(rows) < wanted[rows]]
     return rows[keep], codes[keep], norms[keep]
+
+
+def _places(ordered: np.ndarray) -> np.ndarray:
+    """Each value's position from 0 among the values equal to it."""
+    return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)

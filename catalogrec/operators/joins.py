@@ -6,6 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows of a few ids and numbers, of which this many take some tens of megabytes.
+BROADCAST_ROWS = 250_000
+
+
+def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
+    """Mark counted narrow rows for broadcast if they are few; otherwise joins will shuffle them."""
+    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"

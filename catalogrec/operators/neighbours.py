@@ -1,8 +1,8 @@
 """Joins on Euclidean distance. Every input has two columns: a text id, and its vector.
 
-Targets that are counted to be few are broadcast. Otherwise both sides are partitioned into cells of
-the vector space, a query visits only the cells that can hold an answer, and a crowded cell is cut
-into tiles.
+Targets are read more than once, so they should come from a stored table. If they are counted to be
+few, they are broadcast. Otherwise both sides are partitioned into cells of the vector space, a
+query visits only the cells that can hold an answer, and a crowded cell is cut into tiles.
 """
 
 import math
@@ -20,13 +20,12 @@ from catalogrec.operators.distances import closest, matrix
 from catalogrec.operators.joins import lookup_join, union_all
 from catalogrec.operators.ranking import top_k
 from catalogrec.operators.tiles import TILE_ROWS, Side, tiles
-from catalogrec.schemas import DOUBLE, LONG, STRING, schema_of, types_of
+from catalogrec.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, schema_of, types_of
+from catalogrec.session import task_count
+from catalogrec.sources.tables import literal_rows
 from catalogrec.storage.scratch import counted, materialize
 
-CELL_ROWS = 4096
-BROADCAST_CELLS = 4
-
-MATCHES = schema_of(query_id=STRING, target_id=STRING, norm=DOUBLE)
+MATCHES = schema_of(query_id=STRING, rank=INT, target_id=STRING, norm=DOUBLE)
 
 
 @dataclass(frozen=True)
@@ -41,13 +40,15 @@ class Search:
             visits other cells. 1 is exact. With less, a listed neighbour is at most ``1 / reach``
             times as far away as the true one of its rank.
         cell_rows: The number of targets per cell.
+        broadcast_rows: The most targets that are broadcast instead of partitioned.
     """
 
     k: int
     skip_own_id: bool = False
     repeated_ids: bool = False
     reach: float = 1.0
-    cell_rows: int = CELL_ROWS
+    cell_rows: int = 4096
+    broadcast_rows: int = 32_768
 
 
 def nearest(
@@ -57,46 +58,41 @@ def nearest(
 
     ``excluded`` holds distinct pairs of a query id and a target id that must not be listed.
     """
-    queries = queries.toDF("query_id", "vector").withColumns(
-        {"wanted": F.lit(search.k + search.skip_own_id), "radius": F.lit(math.inf)}
-    )
-    targets, count = counted(targets.toDF("target_id", "vector"))
+    queries, targets = _asking(queries, search.k, math.inf), targets.toDF("target_id", "vector")
+    count = targets.count()
     if excluded is not None:
         excluded = excluded.toDF("query_id", "target_id")
         excluded = materialize(excluded.join(targets, "target_id", "left_semi"))
         queries = lookup_join(queries, excluded.groupBy("query_id").count(), "query_id", "left")
         queries = queries.withColumn("wanted", F.expr("wanted + coalesce(count, 0)")).drop("count")
-    if count <= BROADCAST_CELLS * search.cell_rows:
-        return _best(_search_broadcast(queries, targets), search, excluded)
-    if excluded is None:
-        # Of many copies of one vector, only those with the smallest ids can be listed.
-        copies = targets.distinct() if search.repeated_ids else targets
-        targets, count = counted(top_k(copies, "vector", ["target_id"], search.k + 1).drop("rank"))
-    return _search_cells(queries, targets, count, search, excluded)
+    if count > search.broadcast_rows:
+        return _search_cells(queries, targets, count, search, excluded)
+    if count > search.cell_rows:
+        queries = queries.repartition(task_count(queries.sparkSession), "query_id", "vector")
+    matches = _search_broadcast(queries, targets, search)
+    is_final = excluded is None and not search.repeated_ids
+    return matches if is_final else _best(matches, search, excluded)
 
 
 def pairs_within(points: DataFrame, radius: float, cell_rows: int = TILE_ROWS) -> DataFrame:
     """Every two ids closer than ``radius``: ``query_id`` before ``target_id``, and ``norm``."""
-    points, count = counted(points.toDF("id", "vector"))
+    targets = points.toDF("target_id", "vector")
+    count = targets.count()
     if count == 0:
-        return points.sparkSession.createDataFrame([], MATCHES)
-    cells = fit_cells(points, count, cell_rows)
-    queries = points.toDF("query_id", "vector").withColumns(
-        {"wanted": F.lit(count), "radius": F.lit(float(radius))}
-    )
-    matches = _search_tiles(
-        materialize(_in_cells(queries, cells, reach=1.0)),
-        materialize(_in_cells(points.toDF("target_id", "vector"), cells)),
-        cell_rows,
-    )
-    return matches.where((F.col("query_id") < F.col("target_id")) & (F.col("norm") < radius))
+        return literal_rows(points.sparkSession, [], MATCHES).drop("rank")
+    cells = fit_cells(targets, count, cell_rows)
+    visits = materialize(_in_cells(_asking(points, count, radius), cells, reach=1.0))
+    residents = visits.where("at_home").selectExpr("query_id AS target_id", "vector", "cell")
+    matches = _search_tiles(visits, residents, Search(count, skip_own_id=True, cell_rows=cell_rows))
+    wanted = (F.col("query_id") < F.col("target_id")) & (F.col("norm") < radius)
+    return matches.where(wanted).drop("rank")
 
 
 def distance_table(points: DataFrame, size: int, tile_rows: int = 256) -> DataFrame:
     """The ``norm`` from each row's ``query_id`` to each row with another id, its ``target_id``.
 
     The table is quadratic by definition, so it is built in tiles that spread evenly over the
-    cluster. Use ``nearest`` where only the closest rows matter. ``points`` is read several times.
+    cluster. Use ``nearest`` where only the closest rows matter.
     """
     sides = [
         Side(points.toDF(f"{side}_id", side), F.struct(f"{side}_id", side), tile_rows)
@@ -106,9 +102,13 @@ def distance_table(points: DataFrame, size: int, tile_rows: int = 256) -> DataFr
     return pairs.select("query_id", "target_id", distance("query", "target", size).alias("norm"))
 
 
+def _asking(points: DataFrame, wanted: int, radius: float) -> DataFrame:
+    limits = {"wanted": F.lit(wanted).cast(LONG), "radius": F.lit(float(radius))}
+    return points.toDF("query_id", "vector").withColumns(limits)
+
+
 def _best(matches: DataFrame, search: Search, excluded: DataFrame | None) -> DataFrame:
-    if search.skip_own_id:
-        matches = matches.where(F.col("query_id") != F.col("target_id"))
+    matches = matches.drop("rank")
     if search.repeated_ids:
         matches = matches.groupBy("query_id", "target_id").agg(F.min("norm").alias("norm"))
     if excluded is not None:
@@ -116,12 +116,12 @@ def _best(matches: DataFrame, search: Search, excluded: DataFrame | None) -> Dat
     return top_k(matches, "query_id", ["norm", "target_id"], search.k)
 
 
-def _search_broadcast(queries: DataFrame, few_targets: DataFrame) -> DataFrame:
+def _search_broadcast(queries: DataFrame, few_targets: DataFrame, search: Search) -> DataFrame:
     targets = queries.sparkSession.sparkContext.broadcast(few_targets.toArrow())
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from closest(pa.table(batch), targets.value).to_batches()
+            yield from closest(pa.table(batch), targets.value, search.skip_own_id).to_batches()
 
     return queries.mapInArrow(compare, MATCHES)
 
@@ -131,12 +131,16 @@ def _search_cells(
 ) -> DataFrame:
     """Search each query's own cell, then the other cells within reach of what was found there."""
     cells = fit_cells(targets, count, search.cell_rows)
+    if excluded is None:
+        # Of many copies of one vector, only those with the smallest ids can be listed.
+        copies = targets.distinct() if search.repeated_ids else targets
+        targets = top_k(copies, "vector", ["target_id"], search.k + 1).drop("rank")
     queries, targets = (materialize(_in_cells(rows, cells)) for rows in (queries, targets))
 
     def in_own_region(asking: DataFrame, levels_up: int) -> DataFrame:
         region = F.shiftright("cell", levels_up)
         sides = (rows.withColumn("cell", region) for rows in (asking, targets))
-        return materialize(_best(_search_tiles(*sides, search.cell_rows), search, excluded))
+        return materialize(_best(_search_tiles(*sides, search), search, excluded))
 
     def last_norms(found: DataFrame, stretch: float = 1.0) -> DataFrame:
         last = found.where(F.col("rank") == search.k)
@@ -153,28 +157,29 @@ def _search_cells(
     bounded = queries.join(union_all(bounds), "query_id", "left").select(
         "query_id", "vector", "wanted", F.coalesce("norm", "radius").alias("radius")
     )
-    visits = materialize(_in_cells(bounded, cells, search.reach, own_cell=False))
-    abroad = _search_tiles(visits, targets, search.cell_rows)
-    return _best(at_home.drop("rank").unionByName(abroad), search, excluded)
+    visits = materialize(_in_cells(bounded, cells, search.reach).where("NOT at_home"))
+    return _best(at_home.unionByName(_search_tiles(visits, targets, search)), search, excluded)
 
 
-def _in_cells(rows: DataFrame, cells: Cells, reach: float = 0.0, own_cell: bool = True) -> DataFrame:
-    """Copy each row to its own ``cell``, and to the others within ``reach`` times its radius."""
+def _in_cells(rows: DataFrame, cells: Cells, reach: float = 0.0) -> DataFrame:
+    """Each row in its own ``cell`` (``at_home``), and in those within ``reach`` times its radius."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pa.table(batch).to_batches(TILE_ROWS):
                 radii = reach * part["radius"].to_numpy() if reach else np.full(len(part), -1.0)
                 copies, visited = cells.around(matrix(part["vector"]), radii)
-                first = 0 if own_cell else len(part)
-                yield part.take(copies[first:]).append_column("cell", pa.array(visited[first:]))
+                placed = part.take(copies).append_column("cell", pa.array(visited))
+                yield placed.append_column("at_home", pa.array(np.arange(len(copies)) < len(part)))
 
-    return rows.mapInArrow(place, schema_of(**types_of(rows.schema), cell=LONG))
+    return rows.mapInArrow(place, schema_of(**types_of(rows.schema), cell=LONG, at_home=BOOLEAN))
 
 
-def _search_tiles(queries: DataFrame, targets: DataFrame, cell_rows: int) -> DataFrame:
+def _search_tiles(queries: DataFrame, targets: DataFrame, search: Search) -> DataFrame:
     sides = [
-        Side(rows, F.struct(name, "vector"), 2 * cell_rows)
+        Side(rows, F.struct(name, "vector"), 2 * search.cell_rows)
         for rows, name in ((queries, "query_id"), (targets, "target_id"))
     ]
-    return tiles(*sides, "cell").compare(closest, MATCHES)
+    return tiles(*sides, "cell").compare(
+        lambda asking, offered: closest(asking, offered, search.skip_own_id), MATCHES
+    )

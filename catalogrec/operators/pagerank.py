@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogrec.operators.joins import lookup_join
-from catalogrec.storage.scratch import counted, materialize, measured
+from catalogrec.operators.joins import broadcast_if_few, lookup_join
+from catalogrec.storage.scratch import counted, measured
 
 STEPS_PER_CYCLE = 8
 
@@ -23,20 +23,18 @@ def shared_group_pagerank(
     The scores are proportional to the solution of ``mass = 1 + damping * inflow(mass)``. Once no
     item misses that equation by more than the tolerance, no score is off by more than that share.
     """
-    if not 0 <= damping < 1:
-        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    flows = materialize(_flows(members, damping))
+    if not 0 < damping < 1:
+        raise ValueError(f"damping must lie between 0 and 1, not {damping}")
+    flows, flow_count = counted(_flows(members, damping))
     masses = flows.where("own").select("item", F.lit(1 / (1 - damping)).alias("mass"))
-    residual = math.inf
+    flows = broadcast_if_few(flows, flow_count)
+    masses, residual = _with_residual(masses, flows), math.inf
     while residual > tolerance:
-        for step_size in _chebyshev_steps(damping):
-            masses = _with_residual(masses, flows).selectExpr(
-                "item", f"mass + {step_size!r}D * residual AS mass"
-            )
+        for step_size in _chebyshev_steps(damping, residual / tolerance):
+            moved = masses.selectExpr("item", f"mass + {step_size!r}D * residual AS mass")
+            masses = _with_residual(moved, flows)
         masses, (residual, linked) = measured(
-            _with_residual(masses, flows),
-            F.coalesce(F.max(F.abs("residual")), F.lit(0.0)),
-            F.count("*"),
+            masses, F.coalesce(F.max(F.abs("residual")), F.lit(0.0)), F.count("*")
         )
     items, count = counted(items)
     total = count - linked + linked / (1 - damping)
@@ -44,9 +42,13 @@ def shared_group_pagerank(
     return items.join(masses, "item", "left").select("item", score.alias("score"))
 
 
-def _chebyshev_steps(damping: float) -> list[float]:
-    """Step sizes that need a third of the steps of power iteration, since links work both ways."""
-    angles = (math.pi * (step + 0.5) / STEPS_PER_CYCLE for step in range(STEPS_PER_CYCLE))
+def _chebyshev_steps(damping: float, reduction: float) -> list[float]:
+    """The sizes of the next steps towards an error that is smaller by this factor.
+
+    As links work both ways, these need less than a third of the steps of power iteration.
+    """
+    count = math.ceil(min(math.acosh(2 * reduction) / math.acosh(1 / damping), STEPS_PER_CYCLE))
+    angles = (math.pi * (step + 0.5) / count for step in range(count))
     return [1 / (1 - damping * math.cos(angle)) for angle in angles]
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from catalogrec.operators.joins import lookup_join
 from catalogrec.session import task_count
-from catalogrec.storage.scratch import materialize
+from catalogrec.storage.scratch import counted
 
 TILE_ROWS = 1024
 
@@ -40,8 +40,9 @@ class Tiles(NamedTuple):
         self, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
     ) -> DataFrame:
         """Give both sides of each tile to a function, which returns only the pairs that matter."""
-        sides = self.left.groupBy(*self.keys).cogroup(self.right.groupBy(*self.keys))
-        return sides.applyInArrow(kernel, schema)
+        # Naming the columns anew keeps the sides apart where both come from one table.
+        left, right = (rows.toDF(*rows.columns) for rows in (self.left, self.right))
+        return left.groupBy(self.keys).cogroup(right.groupBy(self.keys)).applyInArrow(kernel, schema)
 
 
 def tiles(left: Side, right: Side, key: str | None = None) -> Tiles:
@@ -51,15 +52,15 @@ def tiles(left: Side, right: Side, key: str | None = None) -> Tiles:
     for every shard of the other side. Both inputs are read twice, so they should be stored tables.
     """
     if key is None:
-        shards = {
-            name: F.lit(max(1, math.ceil(side.rows.count() / side.tile_rows)))
-            for name, side in (("left_shards", left), ("right_shards", right))
-        }
-        sized = [side.rows.withColumns(shards) for side in (left, right)]
+        needed = [math.ceil(side.rows.count() / side.tile_rows) for side in (left, right)]
+        sized = [_with_shards(side.rows, *needed) for side in (left, right)]
         keys = ["left_shard", "right_shard"]
     else:
-        hot = materialize(_hot_keys(left, right, key))
-        sized = [lookup_join(side.rows, hot, key, "left") for side in (left, right)]
+        hot, hot_count = counted(_hot_keys(left, right, key))
+        sized = [
+            lookup_join(side.rows, hot, key, "left") if hot_count else _with_shards(side.rows, 1, 1)
+            for side in (left, right)
+        ]
         keys = [key, "left_shard", "right_shard"]
     tasks = task_count(left.rows.sparkSession)
     return Tiles(
@@ -69,6 +70,10 @@ def tiles(left: Side, right: Side, key: str | None = None) -> Tiles:
     )
 
 
+def _with_shards(rows: DataFrame, left: int, right: int) -> DataFrame:
+    return rows.selectExpr("*", f"{left} AS left_shards", f"{right} AS right_shards")
+
+
 def _hot_keys(left: Side, right: Side, key: str) -> DataFrame:
     """The keys that need more than one tile, with the number of shards on each side."""
     is_left = F.col("is_left")

@@ -28,18 +28,19 @@ def most_listed_songs(playlist: DataFrame, share: float = 0.001) -> DataFrame:
     The sketch is large enough that ``entries`` is off by under a quarter of the share.
     """
     tracked, listed = math.ceil(16 / share), math.ceil(2 / share)
-    entries = F.sum("total").alias("total")
-    merged = F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    songs = playlist.dropna(subset=SONG).select(
+        F.to_json(F.array(*SONG)).alias("song"),
+        F.expr(f"spark_partition_id() div {SKETCHES_PER_MERGE} AS merge"),
+    )
+    sketches = songs.groupBy("merge").agg(
+        F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(song, {tracked}) AS sketch")
+    )
+    # Grouped by a constant, since Spark cannot combine an empty set of sketches.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch")
+    )
     return (
-        playlist.dropna(subset=SONG)
-        .select(
-            F.to_json(F.array(*SONG)).alias("song"),
-            F.expr(f"spark_partition_id() div {SKETCHES_PER_MERGE} AS merge"),
-        )
-        .groupBy("merge")
-        .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(song, {tracked}) sketch"))
-        .agg(entries, merged)
-        .select("total", F.expr(f"inline(if(total > 0, approx_top_k_estimate(sketch, {listed}), null))"))
+        merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {listed}))")
         .where(F.col("count") >= 0.75 * share * F.col("total"))
         .select(F.from_json("item", "array<string>").alias("names"), "count")
         .selectExpr("names[0] AS artistname", "names[1] AS trackname", "count AS entries")

@@ -7,6 +7,7 @@ STRING = T.StringType()
 INT = T.IntegerType()
 LONG = T.LongType()
 DOUBLE = T.DoubleType()
+BOOLEAN = T.BooleanType()
 BINARY = T.BinaryType()
 DATE = T.DateType()
 

@@ -10,7 +10,7 @@ from catalogrec.functions.numbers import all_finite
 from catalogrec.functions.vectors import vector_of
 from catalogrec.operators.joins import lookup_join
 from catalogrec.schemas import AUDIO_VALUES
-from catalogrec.storage.scratch import measured
+from catalogrec.storage.scratch import materialize
 
 SOUND_SIZE = len(AUDIO_VALUES)
 POPULAR_ABOVE = 60
@@ -52,12 +52,14 @@ def sound_vectors(catalog: Catalog) -> DataFrame:
 
     The result reads from a stored table, so it is cheap to use more than once.
     """
-    values = [f"vector[{position}]" for position in range(SOUND_SIZE)]
-    sounds, spreads = measured(
-        track_sounds(catalog),
-        *[F.expr(f"if(min({v}) < max({v}), stddev_samp({v}), 0D)") for v in values],
+    sounds = materialize(track_sounds(catalog))
+    spreads = dict(
+        sounds.select(F.posexplode("vector").alias("position", "value"))
+        .groupBy("position")
+        .agg(F.when(F.min("value") < F.max("value"), F.stddev_samp("value")))
+        .collect()
     )
-    scaled = (f"{value} / {spread!r}D" if spread else "0" for value, spread in zip(values, spreads))
+    scaled = (f"vector[{i}] / {spreads[i]!r}D" if spreads.get(i) else "0" for i in range(SOUND_SIZE))
     return sounds.withColumn("vector", vector_of(scaled))
 
 

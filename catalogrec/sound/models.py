@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from catalogrec.catalog.tables import Catalog, links
 from catalogrec.functions.vectors import distance, mean_vector
-from catalogrec.operators.joins import lookup_join
 from catalogrec.operators.neighbours import Search, nearest
 from catalogrec.operators.ranking import top_k
 from catalogrec.sound.audio import SOUND_SIZE
@@ -34,6 +33,7 @@ def sound_clusters(sounds: DataFrame, clusters: int = 12) -> DataFrame:
             maxIter=40,
             tol=0.02,
             seed=attempt,
+            solver="row",
             predictionCol="cluster",
         ).fit(points)
         assigned = model.transform(points)

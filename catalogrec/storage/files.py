@@ -1,5 +1,7 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+from hashlib import sha256
+
 from pyspark.sql import SparkSession
 
 
@@ -31,13 +33,20 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
-def footprint(spark: SparkSession, path: str) -> list[int] | None:
-    """The number of files and of bytes at or below a path; None if it does not exist."""
+def fingerprint(spark: SparkSession, path: str) -> str | None:
+    """A hash of the name, size and time of all files at or below a path; None if it is absent."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         return None
-    summary = system.getContentSummary(location)
-    return [summary.getFileCount(), summary.getLength()]
+    found, folders = [], [location]
+    while folders:
+        for entry in system.listStatus(folders.pop()):
+            if entry.isDirectory():
+                folders.append(entry.getPath())
+            else:
+                name = entry.getPath().toString()
+                found.append((name, entry.getLen(), entry.getModificationTime()))
+    return sha256(repr(sorted(found)).encode()).hexdigest()
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from catalogrec.operators.joins import lookup_join
-from catalogrec.schemas import LONG, conform, schema_of, types_of
+from catalogrec.schemas import BOOLEAN, LONG, conform, schema_of, types_of
 from catalogrec.sources.tables import literal_rows
 from catalogrec.storage import files
 
@@ -102,7 +102,7 @@ class KeyedTable:
         versioned.write.mode("overwrite").parquet(self._folder(kind, version))
 
     def _scan(self, *folders: str) -> DataFrame:
-        stored = schema_of(**types_of(self.schema), _deleted=BooleanType(), _version=LONG)
+        stored = schema_of(**types_of(self.schema), _deleted=BOOLEAN, _version=LONG)
         return self.spark.read.schema(stored).parquet(*folders)
 
     def _live(self, rows: DataFrame) -> DataFrame:

@@ -90,10 +90,10 @@ def deliver(rows: DataFrame, sink: Endpoint) -> None:
 
 
 def report(
-    name: str, stored: DataFrame, layout: Layout = (), preview_rows: int = PREVIEW_ROWS
+    name: str, stored: DataFrame, order: Layout = (), preview_rows: int = PREVIEW_ROWS
 ) -> Report:
     """Log the size and the first rows of a stored table, without computing it again."""
-    first = stored.orderBy(*sort_order(layout)) if layout else stored
+    first = stored.orderBy(*sort_order(order)) if order else stored
     result = Report(stored, stored.count(), first.take(preview_rows))
     log.info("%s: %d rows%s", name, result.row_count, "".join(f"\n  {r}" for r in result.preview))
     return result

@@ -5,7 +5,6 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from catalogrec.sources.tables import read_table, table_path
@@ -18,9 +17,9 @@ log = logging.getLogger(__name__)
 class RestartPoints:
     """The stages stored in one folder.
 
-    When a stage has finished, a receipt notes its settings, a fingerprint of its input files and
-    the size of its output. The stage is skipped only while all three still hold, so a half-written
-    or outdated table is computed again, and so is every stage that reads it.
+    When a stage has finished, a receipt notes its settings and fingerprints of its input and output
+    files. The stage is skipped only while all three still hold, so a half-written or outdated
+    table is computed again, and so is every stage that reads it.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -59,16 +58,16 @@ class RestartPoints:
     ) -> dict:
         """Call ``run`` unless it has finished before; return the JSON summary that it gave."""
         receipt_path = files.child(self.folder, "_finished", f"{name}.json")
-        basis = {"settings": repr(settings), "inputs": self._fingerprint(inputs)}
+        basis = {"settings": repr(settings), "inputs": self._fingerprints(inputs)}
         receipt = self._read_receipt(receipt_path)
-        if receipt.get("basis") == basis and receipt["outputs"] == self._sizes(outputs):
+        if receipt.get("basis") == basis and receipt["outputs"] == self._fingerprints(outputs):
             log.info("%s is up to date", name)
             return receipt["summary"]
         if receipt:
             files.write_text(self.spark, receipt_path, "{}")
         log.info("computing %s", name)
         summary = run()
-        receipt = {"basis": basis, "outputs": self._sizes(outputs), "summary": summary}
+        receipt = {"basis": basis, "outputs": self._fingerprints(outputs), "summary": summary}
         files.write_text(self.spark, receipt_path, json.dumps(receipt))
         return summary
 
@@ -80,10 +79,5 @@ class RestartPoints:
         except json.JSONDecodeError:
             return {}
 
-    def _sizes(self, paths: Sequence[str]) -> list[list[int] | None]:
-        return [files.footprint(self.spark, path) for path in paths]
-
-    def _fingerprint(self, paths: Sequence[str]) -> int | None:
-        """A hash of the name, size and time of every file. No content is read."""
-        listing = self.spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
-        return listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    def _fingerprints(self, paths: Sequence[str]) -> list[str | None]:
+        return [files.fingerprint(self.spark, path) for path in paths]
