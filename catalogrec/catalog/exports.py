@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogrec.catalog.cleaning import clean, cleaned_schema
-from catalogrec.functions.csv_lines import field_value, is_record, raw_fields
+from catalogrec.functions.csv_lines import fields_of
 from catalogrec.functions.numbers import is_plain_number
 from catalogrec.operators.ranking import top_k
 from catalogrec.schemas import INT, RAW_CATALOG, STRING, schema_of, types_of
@@ -27,21 +27,20 @@ def parse_records(lines: DataFrame) -> DataFrame:
     A record is ``ok`` if it has ten well-formed fields whose integers fit their type. Otherwise it
     is ``malformed`` and has no values.
     """
-    line = F.col("line")
-    texts = {
-        name: field_value(F.get("fields", position)) for position, name in enumerate(TRACK_TYPES)
-    }
-    integers = [_is_integer(F.col(name)) for name, kind in TRACK_TYPES.items() if kind == INT]
-    ok = F.col("ok")
+    fields = {name: f"nullif(get(fields, {position}), '')" for position, name in enumerate(TRACK_TYPES)}
+    integers = [_is_integer(F.expr(fields[name])) for name, kind in TRACK_TYPES.items() if kind == INT]
+    complete = F.array_size("fields") == len(TRACK_TYPES)
     return (
-        lines.where((F.col("line_no") != 1) & (line != ""))
-        .withColumn("fields", raw_fields(line))
-        .withColumns(texts)
-        .withColumn("ok", reduce(operator.and_, integers, is_record(line, len(TRACK_TYPES))))
-        .select(
+        lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
+        .withColumn("fields", fields_of(F.col("line")))
+        .withColumn("fields", F.when(reduce(operator.and_, integers, complete), F.col("fields")))
+        .selectExpr(
             *lines.columns,
-            F.when(ok, "ok").otherwise("malformed").alias("status"),
-            *[F.when(ok, F.col(n).try_cast(kind)).alias(n) for n, kind in TRACK_TYPES.items()],
+            "if(fields IS NULL, 'malformed', 'ok') AS status",
+            *[
+                f"try_cast({fields[name]} AS {kind.simpleString()}) AS {name}"
+                for name, kind in TRACK_TYPES.items()
+            ],
         )
     )
 

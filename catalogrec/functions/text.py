@@ -46,12 +46,9 @@ def unicode_form(text: Column, form: str) -> Column:
         return texts.astype("string").str.normalize(form)
 
     beyond_ascii = F.octet_length(text) > F.length(text)
-    return F.coalesce(normalize(F.when(beyond_ascii, text)), text)
-
-
-def has_text(name: Column) -> Column:
-    """Whether anything is left of a name once it is folded."""
-    return name.rlike(f"[^{SPACING}]")
+    # Keeps the optimizer from copying the call into filters and moving it below aggregations.
+    once = normalize.asNondeterministic()
+    return F.coalesce(once(F.when(beyond_ascii, text)), text)
 
 
 def folded(name: Column) -> Column:

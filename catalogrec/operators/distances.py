@@ -16,11 +16,6 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
 
 
-def vector_column(rows: np.ndarray) -> pa.ListArray:
-    """A matrix as a column with one array per row."""
-    return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows.shape[1], rows.ravel())
-
-
 def closest(queries: pa.Table, targets: pa.Table, skip_own_id: bool) -> pa.Table:
     """For each query, its ``wanted`` nearest target ids within its ``radius``, in order of ``rank``.
 

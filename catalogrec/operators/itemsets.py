@@ -1,80 +1,113 @@
-"""Frequent sets, association rules, and the application of rules to baskets.
+"""Frequent sets by pattern growth, partitioned by the rarest items of each set.
 
-``members`` holds distinct ``group`` and ``item``, and should be a stored table. A group is gathered
-into an array only after it has been cut down to frequent items, whose number is bounded by the mean
-size of a group over the support.
+A branch holds the baskets that contain some ``prefix``, cut down to the ``items`` that are more
+common than it, with equal baskets merged into a ``weight``. A branch that fits a task is finished
+there; a larger one is first split by one more item.
+
+MLlib's FP-Growth cannot split the baskets of one item, and a single basket with most of the
+frequent items makes its tree so deep that the executor dies.
 """
 
-from pyspark.ml.fpm import FPGrowth
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from catalogrec.operators.joins import lookup_join, union_all
+from catalogrec.schemas import LONG, STRING, schema_of
+from catalogrec.storage.scratch import counted, materialize, measured
 
-from catalogrec.session import task_count
-from catalogrec.storage.scratch import counted, materialize
+TASK_ENTRIES = 2_000_000
+SETS_PER_BATCH = 10_000
 
+SETS = schema_of(items=ArrayType(STRING), freq=LONG)
 
-def frequent_sets(members: DataFrame, min_count: int) -> DataFrame:
-    """Every set of ``items``, sorted, that at least ``min_count`` groups hold, with that ``freq``."""
+
+def frequent_sets(members: DataFrame, min_count: int, task_entries: int = TASK_ENTRIES) -> DataFrame:
+    """Every set of ``items``, sorted, that at least ``min_count`` groups hold, with that ``freq``.
+
+    ``members`` is a stored table of distinct ``group`` and ``item``. A group is gathered only after
+    it has been cut down to frequent items, which number at most its mean size over the support.
+    """
     singles = materialize(members.groupBy("item").count().where(F.col("count") >= min_count))
-    sets = singles.select(F.array("item").alias("items"), F.col("count").alias("freq"))
-    baskets, count = counted(held_items(members, singles).where(F.size("items") > 1).drop("group"))
-    if count < min_count:
-        return sets
-    # Half a basket less, so that no error of arithmetic can move the threshold.
-    miner = FPGrowth(
-        minSupport=(min_count - 0.5) / count, numPartitions=task_count(members.sparkSession)
+    pending = (
+        members.join(singles, "item")
+        .repartition("group")
+        .groupBy("group")
+        .agg(F.expr("sort_array(collect_list(struct(count, item))).item AS items"))
+        .selectExpr("cast(array() AS array<string>) AS prefix", "items", "1L AS weight")
     )
-    larger = miner.fit(baskets).freqItemsets.where(F.size("items") > 1)
-    return sets.union(larger.select(F.sort_array("items"), "freq"))
+    entries = F.coalesce(F.sum(F.size("items")), F.lit(0))
+    found = []
+    while True:
+        branches, (total,) = measured(_split(pending), entries)
+        if total <= task_entries:
+            break
+        loads = branches.groupBy("prefix").agg(F.sum("weight").alias("freq"), entries.alias("load"))
+        large, large_count = counted(loads.where(F.col("load") > task_entries))
+        if not large_count:
+            break
+        found.append(_finished(branches.join(large, "prefix", "left_anti"), min_count))
+        found.append(large.select(F.sort_array("prefix").alias("items"), "freq"))
+        pending = _pruned(branches.join(large, "prefix", "left_semi"), min_count)
+    return union_all([*found, _finished(branches, min_count)])
 
 
-def association_rules(sets: DataFrame, group_count: int, min_confidence: float) -> DataFrame:
-    """The rules from an ``antecedent`` to one further item, from stored frequent sets."""
-    splits = (
-        sets.where(F.size("items") > 1)
-        .select("*", F.explode("items").alias("consequent"))
-        .select(F.expr("array_remove(items, consequent) AS antecedent"), "consequent", "freq")
-    )
-    singles = sets.where(F.size("items") == 1).select(F.col("items")[0], "freq")
-    confidence = F.col("freq") / F.col("antecedent_freq")
-    lift = confidence / (F.col("consequent_freq") / group_count)
+def _split(branches: DataFrame) -> DataFrame:
     return (
-        splits.join(sets.toDF("antecedent", "antecedent_freq"), "antecedent")
-        .where(confidence >= min_confidence)
-        .join(singles.toDF("consequent", "consequent_freq"), "consequent")
-        .select(*splits.columns, confidence.alias("confidence"), lift.alias("lift"))
+        branches.selectExpr("*", "posexplode(items) AS (position, item)")
+        .groupBy(
+            F.expr("concat(prefix, array(item)) AS prefix"),
+            F.expr("slice(items, position + 2, size(items)) AS items"),
+        )
+        .agg(F.sum("weight").alias("weight"))
     )
 
 
-def held_items(members: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each ``group`` that holds any wanted ``item``, with the sorted array of these ``items``."""
-    kept = members.join(wanted, "item", "left_semi")
-    return kept.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("items"))
+def _pruned(branches: DataFrame, min_count: int) -> DataFrame:
+    """Keep the items that are frequent within their branch, after which most baskets are equal."""
+    frequent = (
+        branches.select("prefix", "weight", F.explode("items").alias("item"))
+        .groupBy("prefix", "item")
+        .agg(F.sum("weight").alias("freq"))
+        .where(F.col("freq") >= min_count)
+        .groupBy("prefix")
+        .agg(F.collect_list("item").alias("frequent"))
+    )
+    kept = F.expr("filter(items, item -> array_contains(frequent, item)) AS items")
+    return lookup_join(branches, frequent, "prefix").select("prefix", kept, "weight")
 
 
-def rule_items(rules: DataFrame) -> DataFrame:
-    """Each ``item`` that occurs on either side of a rule."""
-    sides = F.array_append("antecedent", F.col("consequent"))
-    return rules.select(F.explode(sides).alias("item")).distinct()
+def _finished(branches: DataFrame, min_count: int) -> DataFrame:
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        branch = pa.concat_batches(list(batches))
+        weights = branch["weight"].to_numpy()
+        listed = branch["items"].flatten().dictionary_encode()
+        codes, rows = listed.indices.to_numpy(), pc.list_parent_indices(branch["items"]).to_numpy()
+        frequent = np.flatnonzero(np.bincount(codes, weights[rows]) >= min_count)
+        kept = np.isin(codes, frequent)
+        held = np.zeros((len(branch), len(frequent)), bool)
+        held[rows[kept], np.searchsorted(frequent, codes[kept])] = True
+        names = listed.dictionary.to_numpy(zero_copy_only=False)[frequent]
+        sets = _grown(branch["prefix"][0].as_py(), names, held, weights, min_count)
+        for part in batched(sets, SETS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(part))
 
+    return branches.groupBy("prefix").applyInArrow(finish, SETS)
 
-def matching_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
-    """Pair each row with the rules whose whole antecedent is among its ``items``.
 
-    Rules are looked up by one item of their antecedent, and those with the same antecedent are
-    tested together. ``fulfilled`` says whether the consequent is among the items as well.
-    """
-    outcomes = [name for name in rules.columns if name != "antecedent"]
-    triggers = (
-        rules.groupBy("antecedent")
-        .agg(F.collect_list(F.struct(*outcomes)).alias("outcomes"))
-        .withColumn("trigger", F.expr("antecedent[pmod(hash(antecedent), size(antecedent))]"))
-    )
-    return (
-        baskets.repartition(task_count(baskets.sparkSession), "items")
-        .withColumn("trigger", F.explode("items"))
-        .join(materialize(triggers), "trigger")
-        .where(F.size(F.array_except("antecedent", "items")) == 0)
-        .select(*baskets.columns, "antecedent", F.inline("outcomes"))
-        .withColumn("fulfilled", F.array_contains("items", F.col("consequent")))
-    )
+def _grown(
+    items: list[str], names: np.ndarray, held: np.ndarray, weights: np.ndarray, min_count: int
+) -> Iterator[dict]:
+    """A frequent set and its frequent extensions; ``held`` marks the names in its baskets."""
+    yield {"items": sorted(items), "freq": int(weights.sum())}
+    frequent = np.flatnonzero(weights @ held >= min_count)
+    for position, column in enumerate(frequent):
+        rows, later = held[:, column], frequent[position + 1 :]
+        longer = [*items, names[column]]
+        yield from _grown(longer, names[later], held[rows][:, later], weights[rows], min_count)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogrec.operators.joins import broadcast_if_few, lookup_join
-from catalogrec.storage.scratch import counted, measured
+from catalogrec.storage.scratch import counted, materialize, measured
 
 STEPS_PER_CYCLE = 8
 
@@ -25,21 +25,24 @@ def shared_group_pagerank(
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
-    flows, flow_count = counted(_flows(members, damping))
-    masses = flows.where("own").select("item", F.lit(1 / (1 - damping)).alias("mass"))
+    others = members.groupBy("group").agg((F.count("*") - 1).alias("others"))
+    pools = materialize(others.where(F.col("others") > 0).withColumn("pool", -1 - F.monotonically_increasing_id()))
+    shared = members.join(pools, "group")
+    weights = shared.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("pools"))
+    nodes, linked = counted(weights.withColumn("node", F.monotonically_increasing_id()))
+    flows, flow_count = counted(_flows(shared, nodes, damping))
+    masses = nodes.select("node", F.lit(1 / (1 - damping)).alias("mass"))
     flows = broadcast_if_few(flows, flow_count)
     masses, residual = _with_residual(masses, flows), math.inf
     while residual > tolerance:
         for step_size in _chebyshev_steps(damping, residual / tolerance):
-            moved = masses.selectExpr("item", f"mass + {step_size!r}D * residual AS mass")
+            moved = masses.selectExpr("node", f"mass + {step_size!r}D * residual AS mass")
             masses = _with_residual(moved, flows)
-        masses, (residual, linked) = measured(
-            masses, F.coalesce(F.max(F.abs("residual")), F.lit(0.0)), F.count("*")
-        )
+        masses, (residual,) = measured(masses, F.expr("coalesce(max(abs(residual)), 0)"))
     items, count = counted(items)
     total = count - linked + linked / (1 - damping)
     score = F.coalesce("mass", F.lit(1.0)) / total
-    return items.join(masses, "item", "left").select("item", score.alias("score"))
+    return items.join(nodes.join(masses, "node"), "item", "left").select("item", score.alias("score"))
 
 
 def _chebyshev_steps(damping: float, reduction: float) -> list[float]:
@@ -52,37 +55,25 @@ def _chebyshev_steps(damping: float, reduction: float) -> list[float]:
     return [1 / (1 - damping * math.cos(angle)) for angle in angles]
 
 
-def _flows(members: DataFrame, damping: float) -> DataFrame:
-    """The share of its mass that an item gives to a pool, and the share of the pool that it takes.
+def _flows(shared: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The share of its mass that a node gives to a pool, and the share of the pool that it takes.
 
-    Each group is a pool. So is each item, on its ``own``: that pool carries its mass through a
-    step, and takes away what the item would otherwise get back from itself through its groups.
+    Each group is a pool, with a negative number. Each node also has a pool of its own, which
+    carries its mass through a step and takes away what it would get back from itself.
     """
-    others = members.groupBy("group").agg((F.count("*") - 1).alias("others"))
-    shared = lookup_join(members, others.where(F.col("others") > 0), "group")
-    weights = shared.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("n"))
-    through_groups = lookup_join(shared, weights, "item").select(
-        "item",
-        F.col("group").alias("pool"),
-        F.lit(False).alias("own"),
-        (1 / F.col("weight")).alias("gives"),
-        F.lit(damping).alias("takes"),
-    )
-    returned = damping * F.col("n") / F.col("weight")
-    return through_groups.union(
-        weights.select("item", F.col("item").alias("pool"), F.lit(True), F.lit(1.0), -1 - returned)
+    through_groups = shared.join(nodes, "item").select(
+        "node", "pool", (1 / F.col("weight")).alias("gives"), F.lit(damping).alias("takes")
     )
+    returned = damping * F.col("pools") / F.col("weight")
+    return through_groups.union(nodes.select("node", "node", F.lit(1.0), -1 - returned))
 
 
 def _with_residual(masses: DataFrame, flows: DataFrame) -> DataFrame:
     """By how much each mass misses its equation. The masses are read once, so steps can chain."""
-    pools = (
-        lookup_join(flows, masses, "item")
-        .groupBy("pool", "own")
-        .agg(F.expr("sum(gives * mass) AS pooled"))
-    )
-    return (
-        lookup_join(flows, pools, ["pool", "own"])
-        .groupBy("item")
-        .agg(F.expr("sum(if(own, pooled, 0)) AS mass"), F.expr("1 + sum(takes * pooled) AS residual"))
+    given = lookup_join(flows, masses, "node")
+    pools = given.groupBy("pool").agg(F.expr("sum(gives * mass) AS pooled"))
+    taken = lookup_join(flows, pools, "pool")
+    return taken.groupBy("node").agg(
+        F.expr("sum(if(pool = node, pooled, 0)) AS mass"),
+        F.expr("1 + sum(takes * pooled) AS residual"),
     )

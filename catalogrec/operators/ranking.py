@@ -13,6 +13,9 @@ from catalogrec.storage.scratch import materialize
 
 Order = Sequence[Column | str]
 
+# The places on one page of a chart, each of which is a bit of a long.
+PAGE = 63
+
 
 def top_k(rows: DataFrame, per: str | Sequence[str], order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of each group: the group's columns, ``rank`` from 1, then the others.
@@ -59,14 +62,15 @@ def first_unseen(
 ) -> DataFrame:
     """For each reader, the first ``k`` items of their chart that they have not seen.
 
-    ``readers`` holds one ``chart`` per ``reader``, ``charts`` holds ``chart``, ``item`` and the
-    columns of ``order``, and ``seen`` holds distinct ``reader`` and ``item``.
+    ``readers`` is a stored table with one ``chart`` per ``reader``. ``charts`` holds ``chart``,
+    ``item`` and the columns of ``order``, and ``seen`` holds ``reader`` and ``item``.
 
     Charts are cut into pages. Everyone opens the first page, and a later one only after a page
     with fewer than ``k`` unseen items. So the work follows the seen items rather than the length
     of the charts, and a reader who has seen most of a chart is spread over its pages.
     """
-    page_size = 4 * k
+    if k > PAGE:
+        raise ValueError(f"at most {PAGE} places can be filled, not {k}")
     numbered = number_rows(charts, ["chart", *order], "position")
     starts = numbered.groupBy("chart").agg(F.min("position").alias("start"))
     entries = materialize(
@@ -75,18 +79,21 @@ def first_unseen(
         )
     )
     pages = (
-        lookup_join(seen, readers, "reader")
+        seen.join(readers, "reader")
         .join(entries, ["chart", "item"])
-        .groupBy("reader", "chart", F.expr(f"place div {page_size}").alias("page"))
-        .agg(F.collect_list("place").alias("taken"))
+        .groupBy("reader", "chart", F.expr(f"place div {PAGE} AS page"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, int(place % {PAGE}))) AS taken"))
     )
     opened = readers.select("reader", "chart", F.lit(0).alias("page")).union(
-        pages.where(F.size("taken") > page_size - k).selectExpr("reader", "chart", "page + 1")
+        pages.where(F.bit_count("taken") > PAGE - k).selectExpr("reader", "chart", "page + 1")
     )
-    places = F.expr(f"sequence(page * {page_size}, (page + 1) * {page_size} - 1)")
-    free = F.slice(F.array_except(places, F.coalesce("taken", F.array())), 1, k)
-    offers = opened.join(pages, ["reader", "chart", "page"], "left").select(
-        "reader", "chart", F.explode(free).alias("place")
+    lines = f"sequence(0, least({k} + bit_count(taken), {PAGE}) - 1)"
+    offers = (
+        opened.join(pages, ["reader", "chart", "page"], "left")
+        .fillna(0, "taken")
+        .selectExpr("*", f"explode({lines}) AS line")
+        .where("getbit(taken, line) = 0")
+        .selectExpr("reader", "chart", f"page * {PAGE} + line AS place")
     )
     return (
         top_k(offers, "reader", ["place"], k)

@@ -1,109 +1,131 @@
 """Finding, for each set, one other set that is nearly the same, without ever gathering a set.
 
-Two similar sets share one of their rarest items (prefix and position filters, Xiao et al., 2008).
-Equal sets are settled by a fingerprint and then stand in for each other. Every other set is first
-tried against one leader per bucket, which settles crowds of near copies in linear time. Only sets
-that are still alone are compared with the rest of their buckets, so no match is missed.
+Two similar sets share one of their rarest items (prefix and position filters, Xiao et al., 2008),
+and differ in few bits of a small sketch (bitmap filter, Sandes et al., 2020).
+
+Equal sets are settled by a fingerprint, and one of them then stands for all. Every other set is
+first tried against one leader per bucket, which settles crowds of near copies in linear time. Only
+sets that are still alone meet the rest of their buckets, so no near copy is missed.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogrec.operators.joins import lookup_join, union_all
 from catalogrec.operators.ranking import top_k
 from catalogrec.operators.tiles import Side, tiles
-from catalogrec.storage.scratch import counted, materialize
+from catalogrec.storage.scratch import counted, materialize, measured
 
-MATCH_COLUMNS = ("group", "other", "jaccard")
+SORTED_ITEMS = 65_536
 
 
-def near_copies(members: DataFrame, min_jaccard: float, min_size: int = 1) -> DataFrame:
+def near_copies(
+    members: DataFrame, min_jaccard: float, min_size: int = 1, sorted_items: int = SORTED_ITEMS
+) -> DataFrame:
     """Each ``group`` that has a near copy, with one such ``other`` group and their ``jaccard``.
 
-    ``members`` is a stored table of distinct ``group`` and ``item``.
+    ``members`` is a stored table of distinct ``group`` and ``item``. No task sorts a set of more
+    than ``sorted_items``.
     """
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
-    sets = materialize(_with_twins(members, min_size))
-    originals = sets.where("original").select("group", "size", F.isnull("twin").alias("alone"))
-    items = materialize(members.join(originals, "group"))
-    prefixes = materialize(_prefixes(items, min_jaccard))
-    visits = materialize(_visits(prefixes, min_jaccard))
+    sets, (largest,) = measured(_with_twins(members, min_size), F.max("size"))
+    originals = sets.where("original").selectExpr("group", "size", "sketch", "twin IS NULL AS alone")
+    holders = materialize(members.groupBy("item").agg(F.count("*").alias("holders")))
+    rated = members.join(originals, "group").join(holders.where(F.col("holders") > 1), "item")
+    prefixes = _prefixes(rated.where(F.col("size") <= sorted_items), min_jaccard)
+    if (largest or 0) > sorted_items:
+        large = _prefixes_of_large(rated.where(F.col("size") > sorted_items), min_jaccard)
+        prefixes = prefixes.unionByName(large)
+    bucket = F.struct("item", "size", "rest").alias("bucket")
+    prefixes = materialize(prefixes.select("group", "sketch", "alone", bucket))
 
-    twins = sets.where(F.col("twin").isNotNull()).select("group", "twin", F.lit(1.0))
-    led = materialize(_verified(visits.withColumnRenamed("leader", "other"), items, min_jaccard))
-    found = [twins.toDF(*MATCH_COLUMNS), led]
+    visits = materialize(_visits(prefixes, min_jaccard))
+    led = materialize(_verified(visits.select("*", "leader.*"), members, min_jaccard))
+    twins = sets.where("twin IS NOT NULL").selectExpr("group", "twin AS other", "1D AS jaccard")
+    found = [twins, led]
     unsettled, count = counted(visits.where(F.col("sets") > 1).join(led, "group", "left_anti"))
     if count:
-        others = prefixes.select("bucket", F.col("group").alias("other"))
+        others = prefixes.selectExpr("bucket", "group AS other", "sketch AS other_sketch")
+        others = others.join(unsettled, "bucket", "left_semi")
         pairs = tiles(Side(unsettled, "group"), Side(others, "other"), "bucket").join()
-        found.append(_verified(pairs.where(F.col("other") != F.col("leader")), items, min_jaccard))
+        found.append(_verified(pairs.where("other != leader.other"), members, min_jaccard))
     return union_all(found)
 
 
 def _with_twins(members: DataFrame, min_size: int) -> DataFrame:
     """Each group's ``size``, an equal ``twin`` if any, and whether it stands for its twins."""
-    hashes = [F.bit_xor(F.xxhash64(F.lit(salt), "item")).alias(f"hash_{salt}") for salt in (0, 1)]
-    fingerprint = ["size", "hash_0", "hash_1"]
-    sets = members.groupBy("group").agg(F.count("*").alias("size"), *hashes)
+    fingerprint = ["size", "first_hash", "second_hash"]
+    sets = members.groupBy("group").agg(
+        F.count("*").alias("size"),
+        F.expr("bit_xor(xxhash64(0, item)) AS first_hash"),
+        F.expr("bit_xor(xxhash64(1, item)) AS second_hash"),
+        F.expr("bit_xor(shiftleft(1L, pmod(hash(item), 64))) AS sketch"),
+    )
     sets = sets.where(F.col("size") >= min_size)
-    ends = sets.groupBy(*fingerprint).agg(F.min("group").alias("low"), F.max("group").alias("high"))
-    return lookup_join(sets, ends, fingerprint).selectExpr(
+    ends = sets.groupBy(*fingerprint, "sketch").agg(
+        F.min("group").alias("low"), F.max("group").alias("high")
+    )
+    return lookup_join(sets, ends, [*fingerprint, "sketch"]).selectExpr(
         "group",
         "size",
+        "sketch",
         "group = low AS original",
         "CASE WHEN group != low THEN low WHEN group != high THEN high END AS twin",
     )
 
 
-def _prefixes(items: DataFrame, min_jaccard: float) -> DataFrame:
-    """A ``bucket`` for each item that can be the rarest one a set shares with its near copy.
+def _prefixes(rated: DataFrame, min_jaccard: float, weight: Column | None = None) -> DataFrame:
+    """The items that can be the rarest one that a set shares with a near copy.
 
-    A bucket is the ``item``, the set's ``size``, and ``rest``: how many of the set's items are at
-    least as common, which is all that the two can share then.
+    ``rest`` is how many of the set's items are at least as common: all that the two can share then.
     """
-    rated = lookup_join(items, items.groupBy("item").agg(F.count("*").alias("holders")), "item")
-    rated = materialize(rated.where(F.col("holders") > 1))
-    # The window holds one row per distinct number of holders, not one per item.
     commoner = Window.partitionBy("group").orderBy(F.desc("holders"))
-    rare = (
-        rated.groupBy("group", "size", "holders")
-        .count()
-        .withColumn("rest", F.sum("count").over(commoner))
-        .where(F.col("rest") / F.col("size") >= min_jaccard)
-    )
-    return lookup_join(rated, rare.drop("size"), ["group", "holders"]).select(
-        "group", "alone", F.struct("item", "size", "rest").alias("bucket")
-    )
+    rest = F.sum(F.lit(1) if weight is None else weight).over(commoner)
+    return rated.withColumn("rest", rest).where(F.col("rest") / F.col("size") >= min_jaccard)
+
+
+def _prefixes_of_large(rated: DataFrame, min_jaccard: float) -> DataFrame:
+    """The same, sorting one row per distinct number of holders instead of one per item."""
+    level = ["group", "size", "holders"]
+    rare = _prefixes(rated.groupBy(*level).count(), min_jaccard, weight=F.col("count"))
+    return lookup_join(rated, rare.drop("count"), level)
 
 
 def _visits(prefixes: DataFrame, min_jaccard: float) -> DataFrame:
     """The buckets in which each set without a twin can find a near copy."""
     buckets = prefixes.groupBy("bucket").agg(
-        F.min("group").alias("leader"), F.count("*").alias("sets")
+        F.expr("min(struct(group AS other, sketch AS other_sketch)) AS leader"),
+        F.count("*").alias("sets"),
     )
     most = F.least("rest", "bucket.rest")
     return (
         prefixes.where("alone")
-        .select("group", "bucket.*")
+        .select("group", "sketch", "bucket.*")
         .join(buckets, F.col("item") == F.col("bucket.item"))
         .where(most / (F.col("size") + F.col("bucket.size") - most) >= min_jaccard)
-        .where((F.col("sets") > 1) | (F.col("leader") != F.col("group")))
-        .select("group", *buckets.columns)
+        .where("sets > 1 OR leader.other != group")
+        .select("group", "size", "sketch", *buckets.columns)
     )
 
 
-def _verified(candidates: DataFrame, items: DataFrame, min_jaccard: float) -> DataFrame:
+def _verified(candidates: DataFrame, members: DataFrame, min_jaccard: float) -> DataFrame:
     """The best candidate of each group among those whose exact Jaccard index is high enough."""
-    pairs = (
+    total = F.col("size") + F.col("bucket.size")
+    differing = F.expr("bit_count(sketch ^ other_sketch)")
+    plausible = (
         candidates.where(F.col("group") != F.col("other"))
-        .select("group", "other", F.col("bucket.size").alias("other_size"))
+        .where((total - differing) / (total + differing) >= min_jaccard)
+        .select("group", "other", total.alias("total"))
         .distinct()
-        .join(items, "group")
-        .join(items.select(F.col("group").alias("other"), "item"), ["other", "item"])
-        .groupBy("group", "other", F.expr("size + other_size AS total"))
-        .count()
-        .selectExpr("group", "other", "count / (total - count) AS jaccard")
+    )
+    pairs = (
+        materialize(plausible)
+        .withColumn("holder", F.explode(F.array("group", "other")))
+        .join(members.select("group", "item").toDF("holder", "item"), "holder")
+        .groupBy("group", "other", "total")
+        .agg(F.count_distinct("item").alias("united"))
+        .selectExpr("group", "other", "(total - united) / united AS jaccard")
         .where(F.col("jaccard") >= min_jaccard)
     )
-    return top_k(pairs, "group", [F.desc("jaccard"), "other"], 1).select(*MATCH_COLUMNS)
+    return top_k(pairs, "group", [F.desc("jaccard"), "other"], 1).drop("rank")

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from catalogrec.catalog.tables import CatalogFolder
-from catalogrec.operators.itemsets import association_rules
+from catalogrec.operators.rules import association_rules
 from catalogrec.playlists import baskets, mining
 from catalogrec.storage.publish import Report, ascending, descending, report
 from catalogrec.storage.restart import RestartPoints

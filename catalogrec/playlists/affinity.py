@@ -5,11 +5,18 @@ from pyspark.sql import functions as F
 
 from catalogrec.catalog.tables import Catalog, track_genres
 from catalogrec.functions.numbers import least_count
-from catalogrec.operators.cooccurrence import common_pairs, top_partners
+from catalogrec.operators.cooccurrence import top_partners
+from catalogrec.operators.frequent_pairs import frequent_pairs
 from catalogrec.operators.similar_sets import near_copies
-from catalogrec.playlists.baskets import matched_entries, members, track_artist_names
-from catalogrec.playlists.mining import basket_count
-from catalogrec.storage.scratch import materialize
+from catalogrec.playlists.baskets import (
+    PLAYLIST,
+    basket_id,
+    matched_entries,
+    members,
+    playlist_names,
+    track_artist_names,
+)
+from catalogrec.storage.scratch import counted, materialize
 
 
 def co_listed_tracks(catalog: Catalog, places: int = 10, min_shared: int = 2) -> DataFrame:
@@ -29,12 +36,16 @@ def related_artists(catalog: Catalog, places: int = 10, min_shared: int = 2) ->
 
 def genre_pair_lift(catalog: Catalog, min_support: float = 0.005) -> DataFrame:
     """How much more often two genres share a playlist than they would by chance."""
-    tracks = materialize(members(matched_entries(catalog)))
-    baskets = basket_count(tracks)
-    genres = tracks.toDF("group", "track_id").join(track_genres(catalog), "track_id")
-    genres = materialize(genres.select("group", F.col("genre").alias("item")).distinct())
-    expected = F.col("low_groups") / baskets * F.col("high_groups")
-    return common_pairs(genres, least_count(min_support, baskets)).select(
+    baskets, total = counted(
+        matched_entries(catalog)
+        .select(basket_id(), "track_id")
+        .join(materialize(track_genres(catalog)), "track_id", "left")
+        .groupBy("group")
+        .agg(F.collect_set("genre").alias("items"))
+        .drop("group")
+    )
+    expected = F.col("low_count") / total * F.col("high_count")
+    return frequent_pairs(baskets, least_count(min_support, total)).select(
         F.col("low").alias("genre_a"),
         F.col("high").alias("genre_b"),
         "shared",
@@ -47,9 +58,6 @@ def near_copy_playlists(
 ) -> DataFrame:
     """Each playlist that is nearly the same as another one, with one such other playlist."""
     copies = near_copies(materialize(members(matched_entries(catalog))), min_jaccard, min_tracks)
-    return copies.select(
-        "group.*",
-        F.col("other.user_id").alias("other_user_id"),
-        F.col("other.playlistname").alias("other_playlistname"),
-        "jaccard",
-    )
+    names, others = playlist_names(catalog["playlist"]), [f"other_{name}" for name in PLAYLIST]
+    named = copies.join(names, "group").join(names.toDF("other", *others), "other")
+    return named.select(*PLAYLIST, *others, "jaccard")

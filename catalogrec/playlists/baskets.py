@@ -1,6 +1,6 @@
 """Baskets: the sets of catalogue tracks behind playlists, which name their songs in text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogrec.catalog.tables import Catalog, links, names
@@ -43,10 +43,23 @@ def baskets(entries: DataFrame) -> DataFrame:
     )
 
 
+def basket_id() -> Column:
+    """A 128-bit hash of user and playlist name, as ``group``. Null is a name like any other.
+
+    It is a quarter as wide as the names, and too long for any two playlists ever to share it.
+    """
+    halves = (F.xxhash64(F.lit(salt), F.isnull("user_id"), *PLAYLIST) for salt in (0, 1))
+    return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves))).alias("group")
+
+
+def playlist_names(playlist: DataFrame) -> DataFrame:
+    """The ``group`` of each playlist, with its user and name."""
+    return playlist.select(*PLAYLIST).distinct().select(basket_id(), *PLAYLIST)
+
+
 def members(entries: DataFrame, item: str = "track_id") -> DataFrame:
     """Baskets as one row per playlist (``group``) and ``item``, so that none has to fit a task."""
-    distinct = entries.select(*PLAYLIST, item).distinct()
-    return distinct.select(F.struct(*PLAYLIST).alias("group"), F.col(item).alias("item"))
+    return entries.select(basket_id(), F.col(item).alias("item")).distinct()
 
 
 def user_tracks(entries: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Track vectors learned from playlists alone."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogrec.functions.vectors import divided, length, mean_vector, vector_of
@@ -10,38 +10,31 @@ from catalogrec.storage.scratch import materialize
 
 
 def track_embedding(
-    members: DataFrame, size: int = 16, min_baskets: int = 5, passes: int = 4
+    members: DataFrame, size: int = 16, min_baskets: int = 5, passes: int = 2
 ) -> DataFrame:
     """A unit ``vector`` for each track in enough baskets; tracks kept together point alike.
 
-    This is a spectral embedding by subspace iteration. Tracks start at random. In each pass a
-    basket takes the mean of its tracks and a track the mean of its baskets, and the vectors are
-    whitened so that they do not all run together. A pass costs one row per member of a basket.
+    This is a spectral embedding by subspace iteration. Baskets start at random. In turns, a track
+    takes the mean of its baskets and a basket the mean of its tracks, which costs one row per member
+    however large a basket is. Whitening then spreads the vectors out again.
     """
-    counts = members.groupBy("item").agg(F.count("*").alias("basket_count"))
-    tracks = materialize(counts.where(F.col("basket_count") >= min_baskets))
+    counts = members.groupBy("item").count().where(F.col("count") >= min_baskets)
+    tracks = materialize(counts.withColumn("track", F.monotonically_increasing_id()))
     # A rare collision of these hashes merges two baskets, which is harmless to a learned vector.
-    kept = members.join(tracks, "item").select(F.xxhash64("group").alias("basket"), "item")
+    kept = members.join(tracks, "item").select(F.xxhash64("group").alias("basket"), "track")
     kept = materialize(kept)
     mean = mean_vector("vector", size).alias("vector")
-    vectors = tracks.withColumn("vector", _random_vector(size))
+    start = vector_of(f"hash(basket, {position})" for position in range(size))
+    vectors = materialize(kept.withColumn("vector", start).groupBy("track").agg(mean))
     for _ in range(passes):
-        baskets = lookup_join(kept, vectors, "item").groupBy("basket").agg(mean)
-        vectors = materialize(
-            lookup_join(kept, baskets, "basket")
-            .groupBy("item")
-            .agg(F.count("*").alias("basket_count"), mean)
-        )
-        components = principal_components(vectors, "vector", size)
-        vectors = vectors.withColumn("vector", components.standardized("vector", size, centred=True))
+        baskets = kept.join(vectors, "track").groupBy("basket").agg(mean)
+        vectors = materialize(lookup_join(kept, baskets, "basket").groupBy("track").agg(mean))
+    whitened = principal_components(vectors, "vector", size).standardized("vector", size, centred=True)
+    vectors = vectors.join(tracks, "track").withColumn("vector", whitened)
     # A track at the very centre has no direction of its own.
     unit = F.when(F.col("length") > 0, divided("vector", "length", size)).otherwise(
         F.array_repeat(F.lit(size**-0.5), size)
     )
     return vectors.withColumn("length", length("vector", size)).select(
-        F.col("item").alias("track_id"), "basket_count", unit.alias("vector")
+        F.col("item").alias("track_id"), F.col("count").alias("basket_count"), unit.alias("vector")
     )
-
-
-def _random_vector(size: int) -> Column:
-    return vector_of(f"xxhash64(item, {position}) / {2.0**63}D" for position in range(size))

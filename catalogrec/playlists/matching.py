@@ -7,7 +7,7 @@ All work is done per distinct song rather than per entry. ``credited_names`` is
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalogrec.functions.text import folded, has_text, unaccented, words_only
+from catalogrec.functions.text import folded, unaccented, words_only
 from catalogrec.operators.joins import lookup_join
 from catalogrec.operators.ranking import top_k
 from catalogrec.playlists.baskets import SONG, song_dictionary
@@ -76,9 +76,7 @@ def fuzzy_matches(playlist: DataFrame, credited_names: DataFrame) -> DataFrame:
     # Of the releases of one song, the one with the plainest title stands for all.
     originals = materialize(top_k(tracks, CORE, [F.length("folded_title"), "track_id"], 1))
     unknown = materialize(songs.select(*CORE).distinct().join(originals, CORE, "left_anti"))
-    corrections = _corrections(unknown, originals, "title", "artist").unionByName(
-        _corrections(unknown, originals, "artist", "title")
-    )
+    corrections = _corrections(unknown, originals)
     meant = {name: F.coalesce(f"meant_{name}", name) for name in CORE}
     written, listed = F.concat_ws(" ", *FOLDED), F.col("listed")
     gap = F.levenshtein(written, listed) / F.greatest(F.length(written), F.length(listed))
@@ -102,8 +100,8 @@ def _inexact_songs(playlist: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def _with_folded_names(songs: DataFrame) -> DataFrame:
-    named = songs.where(has_text(F.col("artistname")) & has_text(F.col("trackname")))
-    return named.withColumns({new: folded(F.col(name)) for new, name in zip(FOLDED, SONG)})
+    both = songs.withColumns({new: folded(F.col(name)) for new, name in zip(FOLDED, SONG)})
+    return both.where("folded_artist != '' AND folded_title != ''")
 
 
 def _with_core_names(songs: DataFrame) -> DataFrame:
@@ -118,30 +116,34 @@ def _with_core_names(songs: DataFrame) -> DataFrame:
     )
 
 
-def _corrections(unknown: DataFrame, known: DataFrame, mistyped: str, intact: str) -> DataFrame:
-    """The known cores that differ from an unknown one by a keystroke in the ``mistyped`` name.
+def _corrections(unknown: DataFrame, known: DataFrame) -> DataFrame:
+    """What unknown cores may have meant: another title of the artist, or another artist."""
+    titles = _keystroke_apart(unknown, known.join(unknown, "artist", "left_semi"), "title", "artist")
+    artists = known.select("artist").distinct()
+    strangers = unknown.select("artist").distinct().join(artists, "artist", "left_anti")
+    renamed = lookup_join(unknown, _keystroke_apart(strangers, artists, "artist"), "artist")
+    return titles.withColumn("meant_artist", F.col("artist")).unionByName(
+        renamed.withColumn("meant_title", F.col("title"))
+    )
+
+
+def _keystroke_apart(written: DataFrame, known: DataFrame, name: str, *same: str) -> DataFrame:
+    """Each written ``name`` with the known ``meant_<name>`` that one keystroke would make of it.
 
     Two names that differ by one added, lost, wrong or swapped letter become equal when at most one
     letter is left out of each. Joining on these shortened names finds them without comparing all
     the titles of an artist. Digits are never corrected, as they tell parts and volumes apart.
     """
-    shortened = F.expr(
-        f"transform(sequence(0, length({mistyped})), "
-        f"i -> xxhash64(concat(left({mistyped}, i), substring({mistyped}, i + 2))))"
-    )
 
-    def keyed(cores: DataFrame, name: str) -> DataFrame:
-        return cores.where(F.length(mistyped) >= SHORTEST_MISTYPED).select(
-            intact,
-            F.col(mistyped).alias(name),
-            F.regexp_replace(mistyped, r"\P{N}+", "").alias("digits"),
-            F.array_distinct(shortened).alias("key"),
-        ).withColumn("key", F.explode("key"))
-
-    relevant = lookup_join(known, unknown.select(intact).distinct(), intact, "left_semi")
-    return (
-        keyed(unknown, mistyped)
-        .join(keyed(relevant, f"meant_{mistyped}"), [intact, "digits", "key"])
-        .select(*CORE, f"meant_{mistyped}", F.col(intact).alias(f"meant_{intact}"))
-        .distinct()
-    )
+    def shortened(rows: DataFrame) -> DataFrame:
+        return (
+            rows.where(F.length(name) >= SHORTEST_MISTYPED)
+            .select(*same, name, F.regexp_replace(name, r"\P{N}+", "").alias("digits"))
+            .selectExpr("*", f"explode(sequence(0, length({name}))) AS i")
+            .selectExpr(
+                *same, name, f"xxhash64(digits, left({name}, i) || substr({name}, i + 2)) AS key"
+            )
+        )
+
+    meant = shortened(known).withColumnRenamed(name, f"meant_{name}")
+    return shortened(written).join(meant, [*same, "key"]).drop("key").distinct()

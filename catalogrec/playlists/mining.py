@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from catalogrec.functions.numbers import least_count
 from catalogrec.functions.text import joined
 from catalogrec.operators import itemsets
-from catalogrec.operators.joins import lookup_join
 from catalogrec.operators.ranking import top_k
+from catalogrec.operators.rules import association_rules, matching_rules, relevant_items
+from catalogrec.playlists.baskets import basket_id
 from catalogrec.storage.scratch import materialize
 
 
@@ -41,7 +42,7 @@ def mine_rules(members: DataFrame, settings: MiningSettings = DEFAULTS) -> DataF
     """The rules 'playlists with these tracks also hold that one', computed once and stored."""
     baskets = basket_count(members)
     sets = materialize(frequent_sets(members, baskets, settings))
-    return materialize(itemsets.association_rules(sets, baskets, settings.min_confidence))
+    return materialize(association_rules(sets, baskets, settings.min_confidence))
 
 
 def sets_as_text(sets: DataFrame) -> DataFrame:
@@ -57,15 +58,16 @@ def rules_as_text(rules: DataFrame) -> DataFrame:
 
 
 def holdout_check(
-    members: DataFrame, held_out: Column, settings: MiningSettings = DEFAULTS
+    entries: DataFrame, held_out: Column, settings: MiningSettings = DEFAULTS
 ) -> DataFrame:
-    """Mine rules without the ``held_out`` baskets, and count how often they come true in those."""
-    is_test = held_out.eqNullSafe(True)
+    """Mine rules without the ``held_out`` playlists, and count how often they come true there."""
+    marked = entries.select(basket_id(), "track_id", held_out.eqNullSafe(True))
+    members, is_test = materialize(marked.toDF("group", "item", "test").distinct()), F.col("test")
     rules = mine_rules(members.where(~is_test), settings)
     rule_key = ["antecedent", "consequent"]
-    test_baskets = itemsets.held_items(members.where(is_test), itemsets.rule_items(rules))
+    test_baskets = relevant_items(members.where(is_test), rules)
     trials = (
-        itemsets.matching_rules(test_baskets.groupBy("items").count(), rules.select(*rule_key))
+        matching_rules(test_baskets.groupBy("items").count(), rules.select(*rule_key))
         .groupBy(*rule_key)
         .agg(
             F.sum("count").alias("test_baskets"),
@@ -82,18 +84,18 @@ def holdout_check(
 
 
 def suggestions(members: DataFrame, rules: DataFrame, places: int = 10) -> DataFrame:
-    """The tracks that the stored rules would add to each playlist, the most certain first.
+    """The tracks that the stored rules would add to each ``group``, the most certain first.
 
     Many playlists hold the same few tracks that rules speak of, so the rules are applied once for
     each distinct such selection.
     """
-    held = materialize(itemsets.held_items(members, itemsets.rule_items(rules)))
+    held = materialize(relevant_items(members, rules))
     selections = held.select("items").distinct()
     candidates = (
-        itemsets.matching_rules(selections, rules.select("antecedent", "consequent", "confidence"))
+        matching_rules(selections, rules.select("antecedent", "consequent", "confidence"))
         .where(~F.col("fulfilled"))
         .groupBy("items", F.col("consequent").alias("track_id"))
         .agg(F.max("confidence").alias("confidence"))
     )
-    best = top_k(candidates, "items", [F.desc("confidence"), "track_id"], places)
-    return lookup_join(held, best, "items").select("group.*", "rank", "track_id", "confidence")
+    best = materialize(top_k(candidates, "items", [F.desc("confidence"), "track_id"], places))
+    return held.join(best, "items").select("group", "rank", "track_id", "confidence")

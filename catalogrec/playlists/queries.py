@@ -44,14 +44,16 @@ def _stages(spark: SparkSession, folder: str, output: str | None) -> MiningStage
 
 def rule_holdout_check(spark: SparkSession, folder: str) -> DataFrame:
     """How well the rules from most users' playlists hold in those of the other users."""
-    held_out = F.substring("group.user_id", -1, 1).isin(*HELD_OUT_DIGITS)
-    return mining.holdout_check(_members(spark, folder), held_out)
+    held_out = F.substring("user_id", -1, 1).isin(*HELD_OUT_DIGITS)
+    return mining.holdout_check(baskets.matched_entries(raw_catalog(spark, folder)), held_out)
 
 
 def rule_based_playlist_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     """Up to ten tracks with which the mined rules would complete each playlist."""
     members = _members(spark, folder)
-    return mining.suggestions(members, mining.mine_rules(members))
+    suggestions = mining.suggestions(members, mining.mine_rules(members))
+    names = baskets.playlist_names(read_table(spark, folder, "playlist"))
+    return names.join(suggestions, "group").drop("group")
 
 
 def playlist_track_embedding(spark: SparkSession, folder: str) -> DataFrame:

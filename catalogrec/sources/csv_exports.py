@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from catalogrec.functions.dates import register_sql_functions
 from catalogrec.schemas import RAW_CATALOG, STRING, SchemaError, schema_of, types_of
 from catalogrec.session import concurrently
 from catalogrec.sources.manifest import Export, read_manifest
@@ -43,4 +44,5 @@ def load_as_views(spark: SparkSession, manifest_path: str) -> dict[str, DataFram
     """Read every export of a manifest, uncleaned, and make it available to SQL by name."""
     tables = read_exports(spark, read_manifest(spark, manifest_path))
     register_views(tables)
+    register_sql_functions(spark)
     return tables
