@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from catalogrec.catalog.cleaning import clean, cleaned_schema
 from catalogrec.functions.csv_lines import fields_of
 from catalogrec.functions.numbers import is_plain_number
+from catalogrec.operators.joins import not_in
 from catalogrec.operators.ranking import top_k
 from catalogrec.schemas import INT, RAW_CATALOG, STRING, schema_of, types_of
 from catalogrec.storage.keyed_table import KeyedTable
@@ -27,8 +28,8 @@ def parse_records(lines: DataFrame) -> DataFrame:
     A record is ``ok`` if it has ten well-formed fields whose integers fit their type. Otherwise it
     is ``malformed`` and has no values.
     """
-    fields = {name: f"nullif(get(fields, {position}), '')" for position, name in enumerate(TRACK_TYPES)}
-    integers = [_is_integer(F.expr(fields[name])) for name, kind in TRACK_TYPES.items() if kind == INT]
+    fields = {name: f"nullif(get(fields, {i}), '')" for i, name in enumerate(TRACK_TYPES)}
+    integers = [_is_integer(F.expr(fields[name])) for name in fields if TRACK_TYPES[name] == INT]
     complete = F.array_size("fields") == len(TRACK_TYPES)
     return (
         lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
@@ -70,8 +71,7 @@ def winning_updates(updates: DataFrame) -> DataFrame:
 
 def with_updates(tracks: DataFrame, winners: DataFrame) -> DataFrame:
     """The cleaned tracks with all rows of each updated id replaced by its winning update."""
-    untouched = tracks.join(winners.select("id").hint("rebalance"), "id", "left_anti")
-    return untouched.unionByName(winners, allowMissingColumns=True)
+    return not_in(tracks, winners, "id").unionByName(winners, allowMissingColumns=True)
 
 
 def track_table(spark: SparkSession, path: str, tracks: DataFrame) -> KeyedTable:

@@ -7,8 +7,9 @@ from catalogrec.catalog.tables import Catalog, links
 from catalogrec.functions.numbers import floor_to
 from catalogrec.operators.components import connected_components
 from catalogrec.operators.cooccurrence import partner_counts
-from catalogrec.operators.joins import lookup_join
+from catalogrec.operators.joins import lookup_join, only_in
 from catalogrec.operators.pagerank import shared_group_pagerank
+from catalogrec.session import together
 from catalogrec.storage.scratch import materialize
 
 
@@ -16,7 +17,7 @@ def _artists_and_credits(catalog: Catalog) -> tuple[DataFrame, DataFrame]:
     """The cleaned artists as ``item``, and their credits with the track as ``group``."""
     artists = catalog["artists"].select(F.col("id").alias("item")).dropna().distinct()
     credits = links(catalog, "r_track_artist").select("track_id", "artist_id").toDF("group", "item")
-    return artists, materialize(lookup_join(credits, artists, "item", "left_semi"))
+    return artists, materialize(only_in(credits, artists, "item"))
 
 
 def collaboration_groups(catalog: Catalog) -> DataFrame:
@@ -37,14 +38,13 @@ def collaboration_groups(catalog: Catalog) -> DataFrame:
 def collaboration_rank(catalog: Catalog, damping: float = 0.85) -> DataFrame:
     """Each artist's number of partners, and its PageRank with shared tracks as link weights."""
     artists, credits = _artists_and_credits(catalog)
-    return (
-        shared_group_pagerank(artists, credits, damping)
-        .join(partner_counts(credits), "item", "left")
-        .select(
-            F.col("item").alias("artist_id"),
-            F.coalesce("partners", F.lit(0)).alias("partners"),
-            "score",
-        )
+    scores, partners = together(
+        artists.sparkSession,
+        lambda: shared_group_pagerank(artists, credits, damping),
+        lambda: materialize(partner_counts(credits)),
+    )
+    return scores.join(partners, "item", "left").selectExpr(
+        "item AS artist_id", "coalesce(partners, 0) AS partners", "score"
     )
 
 

@@ -1,6 +1,6 @@
 """Access to the ten catalogue tables, and the views of them that many jobs share."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +51,7 @@ class CatalogFolder(Mapping[str, DataFrame]):
         """Where these tables lie."""
         return [table_path(self.folder, name) for name in names]
 
-    def store(self, folder: str, names: Iterable[str] = RAW_CATALOG) -> "CatalogFolder":
+    def store(self, folder: str, names: Collection[str] = RAW_CATALOG) -> "CatalogFolder":
         """Overwrite cleaned tables in another folder, each in its standard layout."""
         concurrently(
             self.spark, lambda name: publish(self[name], folder, name, LAYOUTS.get(name, ())), names

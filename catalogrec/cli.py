@@ -40,6 +40,7 @@ QUERY_MODULES = (
     recommend_queries,
     streaming_queries,
 )
+REFRESH_SETTINGS = (RankingSettings, MiningSettings, FeatureSettings)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -63,7 +64,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the CSV exports of a manifest; store the cleaned tables and the search documents."""
     search = _endpoint(options, "search")
-    load_catalog(spark, options.manifest, options.output, None if search == Endpoint() else search).show()
+    search_sink = None if search == Endpoint() else search
+    load_catalog(spark, options.manifest, options.output, search_sink).show()
 
 
 def _statistics(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,7 +93,7 @@ def _similarity(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all four batch jobs on a folder of raw tables, skipping what is up to date."""
-    settings = (_settings(options, kind) for kind in (RankingSettings, MiningSettings, FeatureSettings))
+    settings = (_settings(options, kind) for kind in REFRESH_SETTINGS)
     refresh = FullRefresh(spark, options.tables, options.output, *settings)
     for name, row_count in refresh.run(options.until).items():
         log.info("%s: %d rows", name, row_count)
@@ -100,7 +102,10 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 def _filter_log(spark: SparkSession, options: argparse.Namespace) -> None:
     """Forward the payloads of user-log lines, resuming the application's earlier run."""
     endpoints = (_endpoint(options, name) for name in ("source", "sink", "rejects"))
-    await_all(*start_log_filter(spark, *endpoints, options.application, options.positions, options.interval))
+    streams = start_log_filter(
+        spark, *endpoints, options.application, options.positions, options.interval
+    )
+    await_all(*streams)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -140,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     mine.add_argument("--skip-rules", action="store_true")
 
     refresh = add("refresh", _refresh, "tables", "output")
-    _add_settings(refresh, RankingSettings, MiningSettings, FeatureSettings)
+    _add_settings(refresh, *REFRESH_SETTINGS)
     refresh.add_argument("--until", choices=JOBS, default=JOBS[-1], help="the last job to run")
 
     filter_log = add("filter-log", _filter_log, "application", "positions")
@@ -159,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_settings(command: argparse.ArgumentParser, *kinds: type) -> None:
     for field in (field for kind in kinds for field in dataclasses.fields(kind)):
         flag = f"--{field.name.replace('_', '-')}"
-        command.add_argument(flag, type=field.type, default=field.default, help="default %(default)s")
+        command.add_argument(flag, type=field.type, default=field.default, help="%(default)s")
 
 
 def _settings[Settings](options: argparse.Namespace, kind: type[Settings]) -> Settings:

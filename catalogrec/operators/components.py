@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from catalogrec.operators.joins import lookup_join
 from catalogrec.storage.scratch import materialize
 
-# The Arrow batches, of 10,000 links by default, that a task contracts at a time.
+# The Arrow batches, of 10,000 links by default, that a task settles at a time.
 BATCHES_AT_ONCE = 100
 
 
@@ -23,9 +23,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     no pass adds links, and the links of a hub are combined before they are shuffled.
     """
     ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
-    links = _contracted(ends.select(F.greatest("one", "other"), F.least("one", "other")))
+    links = _shortened(ends.select(F.greatest("one", "other"), F.least("one", "other")))
     while not _are_stars(links):
-        links = _contracted(_small_star(materialize(_large_star(links))))
+        links = _shortened(_small_star(materialize(_large_star(links))))
     sizes = links.groupBy("lead").agg((F.count("*") + 1).alias("group_size"))
     return (
         lookup_join(links, sizes, "lead")
@@ -51,11 +51,11 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a lead has no other link."""
     ends = links.selectExpr("stack(2, node, true, lead, false) AS (node, follows)")
-    degrees = ends.groupBy("node").agg(F.bool_or("follows").alias("follows"), F.count("*").alias("n"))
-    return degrees.where(F.col("follows") & (F.col("n") > 1)).isEmpty()
+    unsettled = F.bool_or("follows") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
-def _contracted(links: DataFrame) -> DataFrame:
+def _shortened(links: DataFrame) -> DataFrame:
     """Settle the chains that lie within one partition, which saves passes over all of them."""
     links = links.toDF("node", "lead")
     return materialize(links.mapInArrow(_local_stars, links.schema))

@@ -17,7 +17,7 @@ def matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def closest(queries: pa.Table, targets: pa.Table, skip_own_id: bool) -> pa.Table:
-    """For each query, its ``wanted`` nearest target ids within its ``radius``, in order of ``rank``.
+    """For each query, its ``wanted`` nearest target ids within its ``radius``, by ``rank``.
 
     A matrix product makes a short list. Only its distances are computed from the differences, so
     that they are exact, symmetric and equal for equal vectors. Ties go to the smaller id.

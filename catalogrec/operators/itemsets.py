@@ -28,7 +28,9 @@ SETS_PER_BATCH = 10_000
 SETS = schema_of(items=ArrayType(STRING), freq=LONG)
 
 
-def frequent_sets(members: DataFrame, min_count: int, task_entries: int = TASK_ENTRIES) -> DataFrame:
+def frequent_sets(
+    members: DataFrame, min_count: int, task_entries: int = TASK_ENTRIES
+) -> DataFrame:
     """Every set of ``items``, sorted, that at least ``min_count`` groups hold, with that ``freq``.
 
     ``members`` is a stored table of distinct ``group`` and ``item``. A group is gathered only after

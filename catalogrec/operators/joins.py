@@ -31,6 +31,16 @@ def lookup_join(
     return facts.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def only_in(facts: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """A semi join in which a key may be hot on either side. Null matches nothing."""
+    return lookup_join(facts, others.select(*keys).dropna().distinct(), keys, "left_semi")
+
+
+def not_in(facts: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
+    """An anti join in which a key may be hot on either side. Null matches nothing."""
+    return lookup_join(facts, others.select(*keys).dropna().distinct(), keys, "left_anti")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same columns."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -162,7 +162,7 @@ def _search_cells(
 
 
 def _in_cells(rows: DataFrame, cells: Cells, reach: float = 0.0) -> DataFrame:
-    """Each row in its own ``cell`` (``at_home``), and in those within ``reach`` times its radius."""
+    """Each row in its own ``cell`` (``at_home``) and those within ``reach`` times its radius."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,4 +1,4 @@
-"""PageRank of items that are linked by the groups they share, without forming the links."""
+"""PageRank of items that are linked by the groups they share."""
 
 import math
 
@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogrec.operators.joins import broadcast_if_few, lookup_join
-from catalogrec.storage.scratch import counted, materialize, measured
+from catalogrec.storage.scratch import counted, measured
 
-STEPS_PER_CYCLE = 8
+STEPS_PER_CYCLE = 10
+# Pools are replaced by direct links, which halves the shuffles, only within both of these limits.
+LARGEST_LINKED_GROUP = 256
+LINKS_PER_MEMBER = 8
 
 
 def shared_group_pagerank(
@@ -16,33 +19,60 @@ def shared_group_pagerank(
 ) -> DataFrame:
     """The ``score`` of each ``item``, within a relative ``tolerance`` of the fixed point.
 
-    ``members`` holds distinct ``group`` and ``item``, and two items are linked with the weight of
-    their shared groups. Score flows from the items into their groups and back, so a step costs
-    one row per membership however large a group is.
+    ``members`` is a stored table of distinct ``group`` and ``item``. Two items are linked with the
+    weight of their shared groups. Score flows from the items into one pool per group and back, so a
+    step costs one row per membership however large a group is.
 
     The scores are proportional to the solution of ``mass = 1 + damping * inflow(mass)``. Once no
     item misses that equation by more than the tolerance, no score is off by more than that share.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1, not {damping}")
-    others = members.groupBy("group").agg((F.count("*") - 1).alias("others"))
-    pools = materialize(others.where(F.col("others") > 0).withColumn("pool", -1 - F.monotonically_increasing_id()))
-    shared = members.join(pools, "group")
-    weights = shared.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("pools"))
-    nodes, linked = counted(weights.withColumn("node", F.monotonically_increasing_id()))
-    flows, flow_count = counted(_flows(shared, nodes, damping))
-    masses = nodes.select("node", F.lit(1 / (1 - damping)).alias("mass"))
-    flows = broadcast_if_few(flows, flow_count)
-    masses, residual = _with_residual(masses, flows), math.inf
+    nodes, linked, hops = _network(members, damping)
+    start = nodes.select("node", F.lit(1 / (1 - damping)).alias("mass"))
+    masses, residual = _with_residual(start, hops), math.inf
     while residual > tolerance:
         for step_size in _chebyshev_steps(damping, residual / tolerance):
             moved = masses.selectExpr("node", f"mass + {step_size!r}D * residual AS mass")
-            masses = _with_residual(moved, flows)
+            masses = _with_residual(moved, hops)
         masses, (residual,) = measured(masses, F.expr("coalesce(max(abs(residual)), 0)"))
-    items, count = counted(items)
-    total = count - linked + linked / (1 - damping)
-    score = F.coalesce("mass", F.lit(1.0)) / total
-    return items.join(nodes.join(masses, "node"), "item", "left").select("item", score.alias("score"))
+    # An item without links has a mass of 1, and no step changes the sum of the other masses.
+    total = items.count() - linked + linked / (1 - damping)
+    score = (F.coalesce("mass", F.lit(1.0)) / total).alias("score")
+    return items.join(nodes.join(masses, "node"), "item", "left").select("item", score)
+
+
+def _network(members: DataFrame, damping: float) -> tuple[DataFrame, int, list[DataFrame]]:
+    """The ``node`` number of each linked item, how many these are, and the hops of one step.
+
+    A hop passes a ``share`` of each ``node`` to a ``target``. The pools of groups have negative
+    numbers. Each node also has a pool of its own, which carries its mass through the step and takes
+    away what the node would get back from itself.
+    """
+    serial = F.monotonically_increasing_id()
+    others = members.groupBy("group").agg((F.count("*") - 1).alias("others"))
+    pools, (links_are_few,) = measured(
+        others.where(F.col("others") > 0).withColumn("pool", -1 - serial),
+        (F.max("others") < LARGEST_LINKED_GROUP)
+        & (F.sum(F.pow("others", 2)) <= LINKS_PER_MEMBER * F.sum("others")),
+    )
+    shared = members.join(pools, "group")
+    weights = shared.groupBy("item").agg(F.sum("others").alias("weight"), F.count("*").alias("n"))
+    nodes, linked = counted(weights.withColumn("node", serial))
+    weight = F.col("weight")
+    flows = (
+        shared.join(nodes, "item")
+        .select("node", "pool", (1 / weight).alias("gives"), F.lit(damping).alias("takes"))
+        .union(nodes.select("node", "node", F.lit(1.0), -1 - damping * F.col("n") / weight))
+    )
+    inward = flows.select("node", "pool", "gives")
+    outward = flows.selectExpr("pool", "node AS target", "takes")
+    hops = [inward, outward]
+    if links_are_few:
+        links = inward.join(outward, "pool").groupBy("node", "target")
+        hops = [links.agg(F.expr("sum(gives * takes)"))]
+    stored = [counted(hop.toDF("node", "target", "share")) for hop in hops]
+    return nodes, linked, [broadcast_if_few(hop, row_count) for hop, row_count in stored]
 
 
 def _chebyshev_steps(damping: float, reduction: float) -> list[float]:
@@ -55,25 +85,13 @@ def _chebyshev_steps(damping: float, reduction: float) -> list[float]:
     return [1 / (1 - damping * math.cos(angle)) for angle in angles]
 
 
-def _flows(shared: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The share of its mass that a node gives to a pool, and the share of the pool that it takes.
-
-    Each group is a pool, with a negative number. Each node also has a pool of its own, which
-    carries its mass through a step and takes away what it would get back from itself.
-    """
-    through_groups = shared.join(nodes, "item").select(
-        "node", "pool", (1 / F.col("weight")).alias("gives"), F.lit(damping).alias("takes")
-    )
-    returned = damping * F.col("pools") / F.col("weight")
-    return through_groups.union(nodes.select("node", "node", F.lit(1.0), -1 - returned))
-
-
-def _with_residual(masses: DataFrame, flows: DataFrame) -> DataFrame:
+def _with_residual(masses: DataFrame, hops: list[DataFrame]) -> DataFrame:
     """By how much each mass misses its equation. The masses are read once, so steps can chain."""
-    given = lookup_join(flows, masses, "node")
-    pools = given.groupBy("pool").agg(F.expr("sum(gives * mass) AS pooled"))
-    taken = lookup_join(flows, pools, "pool")
-    return taken.groupBy("node").agg(
-        F.expr("sum(if(pool = node, pooled, 0)) AS mass"),
-        F.expr("1 + sum(takes * pooled) AS residual"),
-    )
+    moving = masses.withColumn("flow", F.col("mass"))
+    for hop in hops:
+        moving = (
+            lookup_join(hop, moving, "node")
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.expr("sum(if(target = node, mass, 0)) mass"), F.expr("sum(share * flow) flow"))
+        )
+    return moving.selectExpr("node", "mass", "1 + flow AS residual")

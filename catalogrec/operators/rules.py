@@ -26,7 +26,7 @@ def association_rules(sets: DataFrame, group_count: int, min_confidence: float)
 
 
 def relevant_items(members: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each ``group`` with the sorted ``items`` it holds among the few that stored rules speak of."""
+    """Each ``group`` with the sorted ``items`` it holds among the few in the stored rules."""
     named = rules.select(F.explode(F.array_append("antecedent", F.col("consequent"))).alias("item"))
     kept = members.join(materialize(named.distinct()), "item").repartition("group")
     return kept.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("items"))

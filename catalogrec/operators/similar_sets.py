@@ -11,7 +11,7 @@ sets that are still alone meet the rest of their buckets, so no near copy is mis
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogrec.operators.joins import lookup_join, union_all
+from catalogrec.operators.joins import lookup_join, only_in, union_all
 from catalogrec.operators.ranking import top_k
 from catalogrec.operators.tiles import Side, tiles
 from catalogrec.storage.scratch import counted, materialize, measured
@@ -30,7 +30,7 @@ def near_copies(
     if not 0 < min_jaccard <= 1:
         raise ValueError(f"min_jaccard must be above 0 and at most 1, not {min_jaccard}")
     sets, (largest,) = measured(_with_twins(members, min_size), F.max("size"))
-    originals = sets.where("original").selectExpr("group", "size", "sketch", "twin IS NULL AS alone")
+    originals = sets.where("original").selectExpr("group", "size", "sketch", "isnull(twin) alone")
     holders = materialize(members.groupBy("item").agg(F.count("*").alias("holders")))
     rated = members.join(originals, "group").join(holders.where(F.col("holders") > 1), "item")
     prefixes = _prefixes(rated.where(F.col("size") <= sorted_items), min_jaccard)
@@ -47,7 +47,7 @@ def near_copies(
     unsettled, count = counted(visits.where(F.col("sets") > 1).join(led, "group", "left_anti"))
     if count:
         others = prefixes.selectExpr("bucket", "group AS other", "sketch AS other_sketch")
-        others = others.join(unsettled, "bucket", "left_semi")
+        others = only_in(others, unsettled, "bucket")
         pairs = tiles(Side(unsettled, "group"), Side(others, "other"), "bucket").join()
         found.append(_verified(pairs.where("other != leader.other"), members, min_jaccard))
     return union_all(found)

@@ -41,8 +41,9 @@ class Tiles(NamedTuple):
     ) -> DataFrame:
         """Give both sides of each tile to a function, which returns only the pairs that matter."""
         # Naming the columns anew keeps the sides apart where both come from one table.
-        left, right = (rows.toDF(*rows.columns) for rows in (self.left, self.right))
-        return left.groupBy(self.keys).cogroup(right.groupBy(self.keys)).applyInArrow(kernel, schema)
+        left, right = (side.toDF(*side.columns) for side in (self.left, self.right))
+        both = left.groupBy(self.keys).cogroup(right.groupBy(self.keys))
+        return both.applyInArrow(kernel, schema)
 
 
 def tiles(left: Side, right: Side, key: str | None = None) -> Tiles:

@@ -57,12 +57,11 @@ class MiningStages:
     def rules(self) -> DataFrame:
         """The published rules. Another confidence reuses the stored sets."""
         itemsets, confidence = self._itemsets, self.settings.min_confidence
-        return self.points.table(
-            RULES_TABLE,
-            lambda: mining.rules_as_text(association_rules(itemsets, self._basket_count, confidence)),
-            self.points.paths("itemsets"),
-            confidence,
-        )
+
+        def derive() -> DataFrame:
+            return mining.rules_as_text(association_rules(itemsets, self._basket_count, confidence))
+
+        return self.points.table(RULES_TABLE, derive, self.points.paths("itemsets"), confidence)
 
     @cached_property
     def _itemsets(self) -> DataFrame:

@@ -36,7 +36,8 @@ def playlist_mining_job(spark: SparkSession, folder: str, output: str | None = N
 def track_similarity_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the cleaned tables, learn track vectors, and store the distance of every two."""
     target = output_folder(spark, output)
-    catalog = raw_catalog(spark, folder).store(child(target, "catalog"), track_similarity.INPUT_TABLES)
+    raw = raw_catalog(spark, folder)
+    catalog = raw.store(child(target, "catalog"), track_similarity.INPUT_TABLES)
     return track_similarity.run_track_similarity(catalog, child(target, "similarity")).rows
 
 

@@ -34,4 +34,5 @@ def run_statistics(
         (total,) = stored.agg(F.sum(popularity)).first()
         return name, report(name, stored, layout).row_count, total or 0
 
-    return literal_rows(catalog.spark, concurrently(catalog.spark, rank, RANKINGS).values(), SUMMARY)
+    summaries = concurrently(catalog.spark, rank, RANKINGS)
+    return literal_rows(catalog.spark, summaries.values(), SUMMARY)

@@ -15,8 +15,8 @@ def track_embedding(
     """A unit ``vector`` for each track in enough baskets; tracks kept together point alike.
 
     This is a spectral embedding by subspace iteration. Baskets start at random. In turns, a track
-    takes the mean of its baskets and a basket the mean of its tracks, which costs one row per member
-    however large a basket is. Whitening then spreads the vectors out again.
+    takes the mean of its baskets and a basket the mean of its tracks, which costs one row per
+    member however large a basket is. Whitening then spreads the vectors out again.
     """
     counts = members.groupBy("item").count().where(F.col("count") >= min_baskets)
     tracks = materialize(counts.withColumn("track", F.monotonically_increasing_id()))
@@ -29,7 +29,8 @@ def track_embedding(
     for _ in range(passes):
         baskets = kept.join(vectors, "track").groupBy("basket").agg(mean)
         vectors = materialize(lookup_join(kept, baskets, "basket").groupBy("track").agg(mean))
-    whitened = principal_components(vectors, "vector", size).standardized("vector", size, centred=True)
+    components = principal_components(vectors, "vector", size)
+    whitened = components.standardized("vector", size, centred=True)
     vectors = vectors.join(tracks, "track").withColumn("vector", whitened)
     # A track at the very centre has no direction of its own.
     unit = F.when(F.col("length") > 0, divided("vector", "length", size)).otherwise(

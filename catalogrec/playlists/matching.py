@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogrec.functions.text import folded, unaccented, words_only
-from catalogrec.operators.joins import lookup_join
+from catalogrec.operators.joins import lookup_join, not_in, only_in
 from catalogrec.operators.ranking import top_k
 from catalogrec.playlists.baskets import SONG, song_dictionary
 from catalogrec.storage.scratch import materialize
@@ -71,7 +71,7 @@ def fuzzy_matches(playlist: DataFrame, credited_names: DataFrame) -> DataFrame:
     """
     dictionary = song_dictionary(credited_names)
     tracks = materialize(_with_core_names(_with_folded_names(dictionary)).drop(*SONG))
-    songs = _inexact_songs(playlist, dictionary).join(tracks, FOLDED, "left_anti")
+    songs = not_in(_inexact_songs(playlist, dictionary), tracks, *FOLDED)
     songs = materialize(_with_core_names(songs))
     # Of the releases of one song, the one with the plainest title stands for all.
     originals = materialize(top_k(tracks, CORE, [F.length("folded_title"), "track_id"], 1))
@@ -96,7 +96,7 @@ def fuzzy_matches(playlist: DataFrame, credited_names: DataFrame) -> DataFrame:
 
 
 def _inexact_songs(playlist: DataFrame, dictionary: DataFrame) -> DataFrame:
-    return _with_folded_names(listed_songs(playlist).join(dictionary, SONG, "left_anti"))
+    return _with_folded_names(not_in(listed_songs(playlist), dictionary, *SONG))
 
 
 def _with_folded_names(songs: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def _with_core_names(songs: DataFrame) -> DataFrame:
 
 def _corrections(unknown: DataFrame, known: DataFrame) -> DataFrame:
     """What unknown cores may have meant: another title of the artist, or another artist."""
-    titles = _keystroke_apart(unknown, known.join(unknown, "artist", "left_semi"), "title", "artist")
+    titles = _keystroke_apart(unknown, only_in(known, unknown, "artist"), "title", "artist")
     artists = known.select("artist").distinct()
     strangers = unknown.select("artist").distinct().join(artists, "artist", "left_anti")
     renamed = lookup_join(unknown, _keystroke_apart(strangers, artists, "artist"), "artist")

@@ -1 +1 @@
-"""Recommendations per user: from genres, sound, other users and ratings, and all of them blended."""
+"""Recommendations per user: from genres, sound, other users and ratings, and a blend."""

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogrec.catalog.tables import Catalog, raw_catalog, track_genres
+from catalogrec.catalog.tables import CatalogFolder, raw_catalog, track_genres
 from catalogrec.playlists.baskets import matched_entries, user_tracks
-from catalogrec.recommend import blend, collaborative, content, ratings
+from catalogrec.recommend import blend, collaborative, content, evaluation, ratings
+from catalogrec.schemas import USER_TRACK
+from catalogrec.session import together
 from catalogrec.sound.audio import sound_vectors
 from catalogrec.sources.tables import read_table
 from catalogrec.storage.scratch import materialize
@@ -17,44 +19,70 @@ TRAINING_END_MS = 1_624_320_000_000
 
 def user_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's five favourite genres."""
-    catalog = raw_catalog(spark, folder)
-    return content.genre_profile(_owned(catalog), track_genres(catalog))
+    return content.genre_profile(*_owned_and_genres(raw_catalog(spark, folder)))
 
 
 def genre_based_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """For each user, the ten most popular new tracks of their favourite genre."""
     catalog = raw_catalog(spark, folder)
-    return content.by_genre(_owned(catalog), materialize(track_genres(catalog)), catalog["tracks"])
+    return content.by_genre(*_owned_and_genres(catalog), catalog["tracks"])
 
 
 def sound_based_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """For each user, the ten popular new tracks closest to the sound of their playlists."""
     catalog = raw_catalog(spark, folder)
-    return content.by_sound(_owned(catalog), sound_vectors(catalog))
+    owned, sounds = together(spark, lambda: _owned(catalog), lambda: sound_vectors(catalog))
+    return content.by_sound(owned, sounds)
 
 
 def collaborative_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The ten tracks that each user is likeliest to add, learned with one of theirs hidden."""
     owned = _owned(raw_catalog(spark, folder))
-    remaining = owned.join(collaborative.hidden_tracks(owned), owned.columns, "left_anti")
+    remaining = owned.join(evaluation.hidden_tracks(owned), USER_TRACK, "left_anti")
     return collaborative.by_other_users(materialize(remaining))
 
 
-def _owned(catalog: Catalog) -> DataFrame:
+def _owned(catalog: CatalogFolder) -> DataFrame:
     return materialize(user_tracks(matched_entries(catalog)))
 
 
+def _owned_and_genres(catalog: CatalogFolder) -> list[DataFrame]:
+    genres = track_genres(catalog)
+    return together(catalog.spark, lambda: _owned(catalog), lambda: materialize(genres))
+
+
 def rating_prediction(
     spark: SparkSession, folder: str, training_end_ms: int = TRAINING_END_MS
 ) -> DataFrame:
     """Predict the scores given from a certain time on, from the ratings before it."""
     logged = materialize(logged_ratings(read_table(spark, folder, "app_log")).distinct())
     is_training = F.col("event_ms") < training_end_ms
-    pairs = logged.where(~is_training).select(*ratings.USER_TRACK).distinct()
+    pairs = logged.where(~is_training).select(*USER_TRACK).distinct()
     return ratings.predict_scores(logged.where(is_training), pairs)
 
 
-def blended_recommendations(spark: SparkSession, folder: str) -> DataFrame:
-    """Twenty new tracks per user, merged from genre charts, rules, sound and ratings."""
+def blended_recommendations(spark: SparkSession, folder: str, places: int = 20) -> DataFrame:
+    """New tracks for each user, merged from genre charts, rules, sound and ratings."""
+    catalog = raw_catalog(spark, folder)
+    logged = logged_ratings(read_table(spark, folder, "app_log"))
+    offers = blend.gather_offers(catalog, matched_entries(catalog), logged, places)
+    return blend.blended(offers, places)
+
+
+def recommender_hit_rates(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
+    """How often each recommender lists a track that was hidden from the user's playlists."""
+    catalog = raw_catalog(spark, folder)
+    entries = matched_entries(catalog)
+    owned = materialize(user_tracks(entries))
+    hidden = materialize(evaluation.hidden_tracks(owned))
+    owned = materialize(owned.join(hidden, USER_TRACK, "left_anti"))
     logged = logged_ratings(read_table(spark, folder, "app_log"))
-    return blend.blended(raw_catalog(spark, folder), logged)
+    entries = entries.join(hidden, USER_TRACK, "left_anti")
+    offers, by_others, hits = together(
+        spark,
+        lambda: blend.gather_offers(catalog, entries, logged, places),
+        lambda: collaborative.by_other_users(owned, places),
+        lambda: collaborative.most_kept(owned.select("user_id").distinct(), owned, owned, places),
+    )
+    lists = {"hits": hits, "collaborative": by_others, "blend": blend.blended(offers, places)}
+    return evaluation.hit_rates(offers.lists | lists, hidden)

@@ -1,7 +1,8 @@
 """Spark session defaults and helpers for using a session's capacity."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,7 +13,6 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -40,12 +40,15 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions side by side, so that they share the cluster."""
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [future.result() for future in running]
+
+
 def concurrently[Result](
-    spark: SparkSession, action: Callable[[str], Result], names: Iterable[str]
+    spark: SparkSession, action: Callable[[str], Result], names: Collection[str]
 ) -> dict[str, Result]:
-    """Run one independent Spark action per name side by side, so small tables share the cluster."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(action), name) for name in names
-        }
-        return {name: future.result() for name, future in running.items()}
+    """Run one action for each of several tables side by side, and return the results by name."""
+    return dict(zip(names, together(spark, *(partial(action, name) for name in names))))

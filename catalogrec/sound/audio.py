@@ -59,7 +59,9 @@ def sound_vectors(catalog: Catalog) -> DataFrame:
         .agg(F.when(F.min("value") < F.max("value"), F.stddev_samp("value")))
         .collect()
     )
-    scaled = (f"vector[{i}] / {spreads[i]!r}D" if spreads.get(i) else "0" for i in range(SOUND_SIZE))
+    scaled = (
+        f"vector[{i}] / {spreads[i]!r}D" if spreads.get(i) else "0" for i in range(SOUND_SIZE)
+    )
     return sounds.withColumn("vector", vector_of(scaled))
 
 

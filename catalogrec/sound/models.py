@@ -1,5 +1,7 @@
 """Models over sound vectors: clusters for browsing, and genres for artists who have none."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,38 +11,34 @@ from catalogrec.catalog.tables import Catalog, links
 from catalogrec.functions.vectors import distance, mean_vector
 from catalogrec.operators.neighbours import Search, nearest
 from catalogrec.operators.ranking import top_k
+from catalogrec.session import together
 from catalogrec.sound.audio import SOUND_SIZE
 from catalogrec.storage.scratch import counted, materialize
 
-CLUSTERING_ATTEMPTS = 5
 VOTERS = Search(k=15, reach=0.4)
 
 
-def sound_clusters(sounds: DataFrame, clusters: int = 12) -> DataFrame:
+def sound_clusters(sounds: DataFrame, clusters: int = 12, starts: int = 3) -> DataFrame:
     """Each track's k-means ``cluster``, and its distance (``norm``) from that cluster's mean.
 
-    K-means can leave a cluster empty. It is then started again, with more steps to seed it, unless
-    there are too few different sounds to fill every cluster.
+    One start can overlook a few far outliers, or leave a cluster empty. So several run side by
+    side, and the tightest result that fills every cluster is taken.
     """
     points, count = counted(sounds.select("track_id", "vector"))
     if count == 0:
         return points.select("track_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("norm"))
     points = points.withColumn("features", array_to_vector("vector"))
-    for attempt in range(CLUSTERING_ATTEMPTS):
-        model = KMeans(
-            k=clusters,
-            initSteps=3 * (attempt + 1),
-            maxIter=40,
-            tol=0.02,
-            seed=attempt,
-            solver="row",
-            predictionCol="cluster",
-        ).fit(points)
+    learner = KMeans(
+        k=clusters, initSteps=5, maxIter=25, tol=0.02, solver="row", predictionCol="cluster"
+    )
+    fits = (partial(learner.copy().setSeed(seed).fit, points) for seed in range(starts))
+    models = together(points.sparkSession, *fits)
+    for model in sorted(models, key=lambda model: model.summary.trainingCost):
         assigned = model.transform(points)
         means, filled = counted(
             assigned.groupBy("cluster").agg(mean_vector("vector", SOUND_SIZE).alias("mean"))
         )
-        if filled == clusters or filled == points.select("vector").distinct().count():
+        if filled == clusters:
             break
     return assigned.join(F.broadcast(means), "cluster").select(
         "track_id", "cluster", distance("vector", "mean", SOUND_SIZE).alias("norm")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from catalogrec.catalog import exports
 from catalogrec.catalog.tables import raw_catalog, tracks_above
 from catalogrec.plans.track_similarity import SimilarityStages
+from catalogrec.session import together
 from catalogrec.sound import audio, features, models, similarity
 from catalogrec.sources.tables import read_table
 from catalogrec.storage.files import child
@@ -115,12 +116,14 @@ def refresh_nearest_tracks(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Update the stored sound neighbours after exports have changed which tracks are popular."""
-    sounds = _sounds(spark, folder)
     path = child(output_folder(spark, output), "current_neighbours")
+    lines = read_table(spark, folder, "track_export_lines")
+    sounds, updates = together(
+        spark, lambda: _sounds(spark, folder), lambda: exports.valid_updates(lines)
+    )
     table = similarity.neighbour_table(spark, path)
     if table.next_version() == 0:
         table.commit(0, similarity.neighbours(audio.popular(sounds)))
-    updates = exports.valid_updates(read_table(spark, folder, "track_export_lines"))
     tracks = raw_catalog(spark, folder)["tracks"]
     tracks = exports.with_updates(tracks, exports.winning_updates(updates))
     hits = tracks_above(tracks, audio.POPULAR_ABOVE)

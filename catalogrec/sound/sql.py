@@ -47,7 +47,8 @@ TRACK_INDEX = """
 
 _TRACK_SOUNDS = f"""
     WITH releases AS (
-        SELECT id AS track_id, audio_feature_id, max(popularity) OVER (PARTITION BY id) AS popularity
+        SELECT id AS track_id, audio_feature_id,
+            max(popularity) OVER (PARTITION BY id) AS popularity
         FROM ({CLEAN_TRACKS})
         WHERE id IS NOT NULL)
     SELECT track_id, popularity, {each_value("{0}")}

@@ -44,7 +44,7 @@ class KeyedTable:
         return max(self._versions(CHANGES) + self._versions(SNAPSHOT), default=-1) + 1
 
     def commit(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
-        """Replace all stored rows of the keys in ``rows``, and delete the other ``cleared`` keys."""
+        """Replace all stored rows of the keys in ``rows``; delete the other ``cleared`` keys."""
         if version < self.next_version():
             return
         changes = conform(rows, self.schema).withColumn("_deleted", F.lit(False))

@@ -7,9 +7,10 @@ from catalogrec.functions.dates import HOUR_MS, hour_start_ms, utc_date
 from catalogrec.functions.numbers import floor_to
 from catalogrec.operators.ranking import top_k
 from catalogrec.schemas import DATE, DOUBLE, INT, LONG, STRING, schema_of
+from catalogrec.storage.files import child
 from catalogrec.storage.keyed_table import KeyedTable
 from catalogrec.streaming.log_lines import logged_ratings, outcome
-from catalogrec.streaming.running import LiveTable, keep_batch, maintain
+from catalogrec.streaming.running import LiveTable, maintain, staged, without_repeats
 
 DAILY_CHARTS = schema_of(
     day=DATE, rank=INT, track_id=STRING, users=LONG, ratings=LONG, avg_score=DOUBLE
@@ -55,15 +56,14 @@ def trending_tracks(
     of which one per day, track and user survives the removal of duplicates. As these counts only
     grow, a day's new chart lies within its old chart and the tracks that a batch has changed.
     """
+    facts = logged_ratings(records).select(
+        utc_date(F.col("event_ms")).alias("day"),
+        "track_id",
+        "user_id",
+        F.expr("stack(2, score, event_ms, null, null) AS (given_score, given_ms)"),
+    )
     totals = (
-        logged_ratings(records)
-        .select(
-            utc_date(F.col("event_ms")).alias("day"),
-            "track_id",
-            "user_id",
-            F.expr("stack(2, score, event_ms, null, null) AS (given_score, given_ms)"),
-        )
-        .dropDuplicates()
+        without_repeats(facts)
         .groupBy("day", "track_id")
         .agg(
             F.count_if(F.isnull("given_score")).alias("users"),
@@ -74,7 +74,7 @@ def trending_tracks(
     table = KeyedTable(records.sparkSession, path, DAILY_CHARTS, ["day"])
 
     def update_charts(number: int, batch: DataFrame) -> None:
-        changed = keep_batch(table, number, batch)
+        changed = staged(table.spark, batch, child(path, "latest_batch"))
         unchanged = (
             table.read()
             .join(changed.select("day").distinct(), "day")
@@ -101,14 +101,16 @@ def genre_activity(
     """
     key = ["window_start_ms", "genre"]
     sums = [F.sum(name).alias(name) for name in ("ratings", "score_total")]
-    windows = F.sequence("slide", F.col("slide") - (slides_per_window - 1) * slide_ms, F.lit(-slide_ms))
+    slide = floor_to(F.col("event_ms"), slide_ms).alias("slide")
+    windows = F.expr(f"sequence(slide - {(slides_per_window - 1) * slide_ms}, slide, {slide_ms})")
     table = KeyedTable(records.sparkSession, path, GENRE_WINDOWS, key)
 
     def add_ratings(number: int, batch: DataFrame) -> None:
-        per_track = batch.groupBy("track_id", floor_to(F.col("event_ms"), slide_ms).alias("slide"))
-        per_track = per_track.agg(F.count("*").alias("ratings"), F.sum("score").alias("score_total"))
+        per_track = batch.groupBy("track_id", slide).agg(
+            F.count("*").alias("ratings"), F.sum("score").alias("score_total")
+        )
         added = (
-            keep_batch(table, number, per_track)
+            staged(table.spark, per_track, child(path, "latest_batch"))
             .join(genres, "track_id")
             .withColumn("window_start_ms", F.explode(windows))
             .groupBy(*key)
@@ -118,4 +120,4 @@ def genre_activity(
         totals = added.unionByName(before).groupBy(*key).agg(*sums)
         table.commit(number, totals.withColumn("avg_score", F.expr("score_total / ratings")))
 
-    return maintain(table, logged_ratings(records).dropDuplicates(), interval, add_ratings)
+    return maintain(table, without_repeats(logged_ratings(records)), interval, add_ratings)

@@ -11,7 +11,7 @@ from catalogrec.storage.files import child
 from catalogrec.storage.publish import Endpoint
 from catalogrec.storage.scratch import shared_folder
 from catalogrec.streaming import log_lines
-from catalogrec.streaming.running import append_to
+from catalogrec.streaming.running import append_to, without_repeats
 
 FEED = schema_of(record_offset=LONG, key=BINARY, value=BINARY)
 
@@ -50,10 +50,11 @@ def start_rating_events(
 ) -> list[StreamingQuery]:
     """Append each rating once to the table ``ratings``, and the rest to ``other_payloads``."""
     outputs = {
-        "ratings": log_lines.logged_ratings(records).dropDuplicates(),
+        "ratings": without_repeats(log_lines.logged_ratings(records)),
         "other_payloads": log_lines.other_payloads(records),
     }
+    saved = child(folder, "checkpoint")
     return [
-        append_to(rows, Endpoint(table_path(folder, name)), child(folder, "checkpoint", name), interval)
+        append_to(rows, Endpoint(table_path(folder, name)), child(saved, name), interval)
         for name, rows in outputs.items()
     ]

@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -38,6 +39,21 @@ class LiveTable(NamedTuple):
         return self.table.read()
 
 
+def without_repeats(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however far apart its copies arrive.
+
+    A stream is not combined before it is shuffled, so a flood of one row would all go to one task.
+    Copies that arrive close together are therefore removed where they are read.
+    """
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(combine, rows.schema).dropDuplicates()
+
+
 def append_to(
     rows: DataFrame, sink: Endpoint, checkpoint: str, interval: str | None, name: str | None = None
 ) -> StreamingQuery:
@@ -80,16 +96,13 @@ def commit_batch(table: KeyedTable, number: int, batch: DataFrame) -> None:
         table.commit(number, batch)
 
 
-def keep_batch(table: KeyedTable, number: int, batch: DataFrame) -> DataFrame:
-    """Store a batch beside the table. The copy can be read many times, with adaptive execution."""
-    path = child(table.path, "batches", f"batch={number}")
-    batch.write.mode("overwrite").parquet(path)
-    return table.spark.read.schema(batch.schema).parquet(path)
-
+def staged(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
+    """Overwrite a folder with a batch, and return the copy.
 
-def kept_batches(table: KeyedTable, like: DataFrame) -> DataFrame:
-    """The rows of all batches that ``keep_batch`` has stored."""
-    return table.spark.read.schema(like.schema).parquet(child(table.path, "batches")).drop("batch")
+    Unlike the batch, the copy has a known size, runs adaptively, and can be read more than once.
+    """
+    batch.write.mode("overwrite").parquet(path)
+    return spark.read.schema(batch.schema).parquet(path)
 
 
 def await_all(*queries: StreamingQuery) -> None:

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from catalogrec.functions.dates import MINUTE_MS
 from catalogrec.operators.joins import lookup_join
 from catalogrec.schemas import LONG, STRING, schema_of
+from catalogrec.storage.files import child
 from catalogrec.storage.keyed_table import KeyedTable
-from catalogrec.streaming.log_lines import logged_ratings
-from catalogrec.streaming.running import LiveTable, keep_batch, kept_batches, maintain
+from catalogrec.streaming.log_lines import RATINGS, logged_ratings
+from catalogrec.streaming.running import LiveTable, maintain, staged, without_repeats
 
 SESSIONS = schema_of(user_id=STRING, start_ms=LONG, end_ms=LONG, ratings=LONG, track_count=LONG)
 
@@ -22,19 +23,21 @@ def rating_sessions(
     records: DataFrame, path: str, interval: str | None = None, gap_ms: int = 30 * MINUTE_MS
 ) -> LiveTable:
     """One row per sitting; a pause of more than ``gap_ms`` starts the next one."""
-    table = KeyedTable(records.sparkSession, path, SESSIONS, ["user_id", "start_ms"])
+    spark, history = records.sparkSession, child(path, "ratings")
+    table = KeyedTable(spark, path, SESSIONS, ["user_id", "start_ms"])
 
     def add_ratings(number: int, batch: DataFrame) -> None:
-        new = keep_batch(table, number, batch)
+        new = staged(spark, batch, child(history, f"batch={number}"))
         spans = _changed_spans(new, table.read(), gap_ms).persist()
         try:
             (since,) = spans.agg(F.min("start_ms")).first()
-            recent = kept_batches(table, new).where(F.col("event_ms") >= F.lit(since))
+            ratings = spark.read.schema(RATINGS).parquet(history)
+            recent = ratings.where(F.col("event_ms") >= F.lit(since))
             table.commit(number, _recounted(recent, spans, gap_ms), cleared=spans.where("NOT new"))
         finally:
             spans.unpersist()
 
-    return maintain(table, logged_ratings(records).dropDuplicates(), interval, add_ratings)
+    return maintain(table, without_repeats(logged_ratings(records)), interval, add_ratings)
 
 
 def _changed_spans(new_ratings: DataFrame, stored: DataFrame, gap_ms: int) -> DataFrame:

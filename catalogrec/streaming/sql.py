@@ -45,7 +45,8 @@ RATING_EVENTS_STREAM = f"""
 
 LATEST_RATINGS_UPSERT_STREAM = f"""
     SELECT * FROM ({RATING_EVENTS_STREAM})
-    QUALIFY row_number() OVER (PARTITION BY user_id, track_id ORDER BY event_ms DESC, score DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, track_id ORDER BY event_ms DESC, score DESC) = 1
 """
 
 TRENDING_TRACKS_STREAM = f"""
@@ -72,8 +73,8 @@ RATING_SESSIONS_STREAM = f"""
         SELECT *, event_ms - lag(event_ms) OVER (PARTITION BY user_id ORDER BY event_ms) AS pause
         FROM ({RATING_EVENTS_STREAM})),
     numbered AS (
-        SELECT *,
-            count(*) FILTER (pause > 1800000) OVER (PARTITION BY user_id ORDER BY event_ms) AS sitting
+        SELECT *, count(*) FILTER (pause > 1800000)
+            OVER (PARTITION BY user_id ORDER BY event_ms) AS sitting
         FROM paused)
     SELECT user_id, min(event_ms) AS start_ms, max(event_ms) AS end_ms, count(*) AS ratings,
         count(DISTINCT track_id) AS track_count

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from catalogrec.operators.joins import lookup_join
-from catalogrec.recommend.ratings import USER_TRACK, by_recent_likes, current_scores
-from catalogrec.schemas import DOUBLE, INT, STRING, schema_of
+from catalogrec.operators.joins import only_in
+from catalogrec.recommend.ratings import by_recent_likes, current_scores
+from catalogrec.schemas import DOUBLE, INT, STRING, USER_TRACK, schema_of
 from catalogrec.storage.files import child
 from catalogrec.storage.keyed_table import KeyedTable
 from catalogrec.streaming.log_lines import RATINGS, logged_ratings
@@ -29,7 +29,7 @@ def online_recommendations(
     def refresh_lists(number: int, batch: DataFrame) -> None:
         commit_batch(scores, number, batch)
         active = scores.written_by(number).select("user_id").distinct()
-        theirs = lookup_join(scores.read(), active, "user_id", "left_semi")
+        theirs = only_in(scores.read(), active, "user_id")
         lists.commit(number, by_recent_likes(theirs, neighbours.read()), cleared=active)
 
     return maintain(lists, current_scores(logged_ratings(records)), interval, refresh_lists)

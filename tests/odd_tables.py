@@ -58,7 +58,8 @@ def write_odd_tables(source, target):
         tables[name] = _roughened(tables[name], chance)
     _add_odd_rows(tables, chance)
     for name, rows in tables.items():
-        pq.write_table(pa.Table.from_pylist(rows, originals[name].schema), target / f"{name}.parquet")
+        table = pa.Table.from_pylist(rows, originals[name].schema)
+        pq.write_table(table, target / f"{name}.parquet")
 
 
 def _roughened(rows, chance):

@@ -37,7 +37,8 @@ def assert_matches_sql(result, folder, statement):
 
 def assert_same_rows(result, expected):
     """The frame holds exactly these rows, in any order, with floats equal to nine digits."""
-    found, expected = (sorted(map(tuple, rows), key=_order) for rows in (result.collect(), expected))
+    found = sorted(map(tuple, result.collect()), key=_order)
+    expected = sorted(map(tuple, expected), key=_order)
     for one, other in zip(found, expected):
         assert len(one) == len(other) and all(map(_same, one, other)), f"{one} != {other}"
     assert len(found) == len(expected)

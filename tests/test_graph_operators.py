@@ -6,9 +6,8 @@ from itertools import pairwise, permutations
 import numpy as np
 import pytest
 
+from catalogrec.catalog.graphs import collaboration_rank
 from catalogrec.operators.components import connected_components
-from catalogrec.operators.pagerank import shared_group_pagerank
-from catalogrec.storage.scratch import materialize
 from tests.support import assert_same_rows, frame
 
 
@@ -33,22 +32,29 @@ def test_components_follow_long_chains_across_partitions(spark, many_partitions)
     assert_same_rows(connected_components(frame(spark, edges, "a string, b string")), expected)
 
 
-def test_pagerank_reaches_the_fixed_point(spark):
+@pytest.mark.parametrize("ensemble", [4, 60], ids=["direct links", "pools"])
+def test_collaboration_rank_reaches_the_fixed_point(spark, ensemble):
     chance = random.Random(4)
     size = 120
-    groups = [list(range(40)), [119], *([40, leaf] for leaf in range(41, 80))]
+    groups = [list(range(ensemble)), [119], *([40, leaf] for leaf in range(41, 80))]
     groups += [chance.sample(range(30, 110), chance.randint(2, 3)) for _ in range(50)]
     weights = np.zeros((size, size))
     for group in groups:
         for link in permutations(group, 2):
             weights[link] += 1
+    partners = np.count_nonzero(weights, axis=0)
     weights[:, weights.sum(axis=0) == 0] = 1
     walk = weights / weights.sum(axis=0)
     expected = np.linalg.solve(np.eye(size) - 0.85 * walk, np.full(size, 0.15 / size))
 
-    rows = [(number, item) for number, group in enumerate(groups) for item in group]
-    members = materialize(frame(spark, rows, "group int, item int"))
-    items = frame(spark, [(item,) for item in range(size)], "item int")
-    scores = [score for _, score in sorted(shared_group_pagerank(items, members).collect())]
+    names = [f"a{number:03d}" for number in range(size)]
+    credits = [(f"t{track}", names[item]) for track, group in enumerate(groups) for item in group]
+    credits += [*credits[:30], ("t0", "unknown"), ("t0", None), (None, "a117"), (None, "a118")]
+    catalog = {
+        "artists": frame(spark, zip([*names, *names[:5], None]), "id string"),
+        "r_track_artist": frame(spark, credits, "track_id string, artist_id string"),
+    }
+    artists, counts, scores = map(list, zip(*sorted(collaboration_rank(catalog).collect())))
+    assert (artists, counts) == (names, list(partners))
     assert scores == pytest.approx(expected, rel=1e-3)
     assert sum(scores) == pytest.approx(1, abs=1e-9)

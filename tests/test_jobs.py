@@ -17,6 +17,7 @@ from catalogrec.catalog.tables import raw_catalog
 from catalogrec.plans import queries, sql
 from catalogrec.plans.catalog_load import load_catalog
 from catalogrec.plans.full_refresh import FullRefresh
+from catalogrec.plans.playlist_mining import RULES_TABLE, SETS_TABLE
 from catalogrec.schemas import RAW_CATALOG
 from catalogrec.sources.manifest import ManifestError
 from catalogrec.sources.tables import read_table
@@ -60,10 +61,13 @@ def run_command(spark, monkeypatch):
     return lambda *words: cli.main([str(word) for word in words])
 
 
-def test_load_and_statistics_from_the_command_line(spark, small_folder, manifest, tmp_path, run_command):
+def test_load_and_statistics_from_the_command_line(
+    spark, small_folder, manifest, tmp_path, run_command
+):
     catalog, index, rankings = (tmp_path / name for name in ("catalog", "index", "rankings"))
     run_command("load", manifest, catalog, "--search", index, "--search-format", "json")
-    for name, statement in (("tracks", catalog_sql.CLEAN_TRACKS), ("albums", catalog_sql.CLEAN_ALBUMS)):
+    cleaned = {"tracks": catalog_sql.CLEAN_TRACKS, "albums": catalog_sql.CLEAN_ALBUMS}
+    for name, statement in cleaned.items():
         stored = spark.read.parquet(f"{catalog}/{name}.parquet").select("id", "popularity")
         assert_matches_sql(stored, small_folder, f"SELECT id, popularity FROM ({statement})")
     documents = sql_rows(small_folder, catalog_sql.SEARCH_DOCUMENTS)
@@ -115,18 +119,18 @@ def test_mining_recomputes_what_depends_on_a_change(spark, small_folder, tmp_pat
     pq.write_table(pq.read_table(playlist).slice(300), playlist)
     result = queries.playlist_mining_job(spark, str(source), output)
     assert_matches_sql(result, source, sql.PLAYLIST_MINING_JOB)
-    assert computed() == ["basket_members", "itemsets", "frequent_track_sets", "track_association_rules"]
+    assert computed() == ["basket_members", "itemsets", SETS_TABLE, RULES_TABLE]
 
 
 def test_another_confidence_reuses_the_sets(spark, small_folder, tmp_path, computed, run_command):
     tables = ["tracks", "artists", "r_track_artist", "playlist"]
     catalog = raw_catalog(spark, small_folder).store(str(tmp_path / "catalog"), tables)
     run_command("mine", catalog.folder, tmp_path / "mined", "--skip-sets")
-    assert "frequent_track_sets" not in computed()
+    assert SETS_TABLE not in computed()
     run_command("mine", catalog.folder, tmp_path / "mined", "--skip-sets", "--min-confidence", 1)
-    assert computed() == ["track_association_rules"]
+    assert computed() == [RULES_TABLE]
     run_command("mine", catalog.folder, tmp_path / "mined", "--skip-rules")
-    assert computed() == ["frequent_track_sets"]
+    assert computed() == [SETS_TABLE]
 
 
 def test_exports_can_be_applied_in_any_order_and_twice(spark, odd_folder, tmp_path):
@@ -144,5 +148,6 @@ def test_refreshed_documents_need_no_second_refresh(spark, odd_folder, tmp_path)
     search.apply_document_changes(table, changes)
     changed = {row[1:] for row in sql_rows(odd_folder, catalog_sql.REFRESH_SEARCH_DOCUMENTS)}
     assert changed
-    assert_same_rows(table.read(), set(sql_rows(odd_folder, catalog_sql.SEARCH_DOCUMENTS)) ^ changed)
+    before = set(sql_rows(odd_folder, catalog_sql.SEARCH_DOCUMENTS))
+    assert_same_rows(table.read(), before ^ changed)
     assert refresh_search_documents(spark, odd_folder, str(tmp_path)).isEmpty()

@@ -15,6 +15,7 @@ from catalogrec.playlists.reach import most_listed_songs
 from catalogrec.playlists.sql import BASKET_TRACKS, NEAR_COPY_PAIRS
 from catalogrec.recommend import queries as recommend
 from catalogrec.recommend.blend import fuse
+from catalogrec.recommend.evaluation import hit_rates
 from catalogrec.recommend.ratings import predict_scores
 from catalogrec.recommend.sql import USER_TRACKS
 from catalogrec.schemas import AUDIO_VALUES
@@ -34,6 +35,11 @@ def sets_by_key(pairs):
     return sets
 
 
+def listing(spark, *tracks):
+    rows = [("u", rank, track) for rank, track in enumerate(tracks, start=1)]
+    return frame(spark, rows, "user_id string, rank int, track_id string")
+
+
 def ranked_lists(result):
     """Each user's tracks in order, after checking that ranks have no gaps and scores never rise."""
     lists = defaultdict(dict)
@@ -93,14 +99,23 @@ def test_blended_lists_are_full_new_and_drawn_from_all_sources(spark, medium_fol
 
 
 def test_agreement_between_sources_outranks_one_first_place(spark):
-    def listing(*tracks):
-        rows = [("u", rank, track) for rank, track in enumerate(tracks, start=1)]
-        return frame(spark, rows, "user_id string, rank int, track_id string")
-
-    fused = fuse({"genre": listing("a", "b"), "sound": listing("known", "b")}, listing("known"), 5)
+    lists = {"genre": listing(spark, "a", "b"), "sound": listing(spark, "known", "b")}
+    fused = fuse(lists, listing(spark, "known"), 5, {"genre": 1, "sound": 1})
     assert_same_rows(fused, [("u", 1, "b", 2 / 12, "genre|sound"), ("u", 2, "a", 1 / 11, "genre")])
 
 
+def test_hit_rates_count_users_without_a_list_as_misses(spark):
+    hidden = frame(spark, [("u", "b"), ("v", "a")], "user_id string, track_id string")
+    rates = hit_rates({"some": listing(spark, "a", "b", "c"), "none": listing(spark)}, hidden)
+    assert_same_rows(rates, [("some", 1, 3, 1, 0.5, 0.25), ("none", 0, 0, 0, 0.0, 0.0)])
+
+
+def test_the_blend_finds_more_hidden_tracks_than_hits_do(spark, medium_folder):
+    rates = recommend.recommender_hit_rates(spark, medium_folder)
+    hits = dict(rates.select("recommender", "hits").collect())
+    assert hits["blend"] > 1.5 * hits["hits"] > 0
+
+
 def test_genres_from_sound_beat_the_commonest_genre(spark, large_folder):
     labels = "SELECT artist_id, genre_id FROM r_artist_genre WHERE genre_id IS NOT NULL"
     labels = sets_by_key(sql_rows(large_folder, labels))
@@ -113,7 +128,8 @@ def test_genres_from_sound_beat_the_commonest_genre(spark, large_folder):
 
 def test_clusters_are_settled_and_as_tight_as_plain_k_means(spark, medium_folder):
     vectors = {track: vector for track, _, vector in sql_rows(medium_folder, SOUND_VECTORS)}
-    tracks, clusters, norms = map(np.array, zip(*sound.sound_clusters(spark, medium_folder).collect()))
+    rows = sound.sound_clusters(spark, medium_folder).collect()
+    tracks, clusters, norms = map(np.array, zip(*rows))
     assert sorted(tracks) == sorted(vectors) and set(clusters) == set(range(12))
     points = np.array([vectors[track] for track in tracks])
 
@@ -151,7 +167,8 @@ def test_nearby_tracks_are_mostly_the_true_nearest(spark, large_folder):
 
 
 def test_tracks_kept_together_get_similar_vectors(spark, medium_folder):
-    baskets = sets_by_key(sql_rows(medium_folder, f"SELECT track_id, basket FROM ({BASKET_TRACKS})"))
+    members = sql_rows(medium_folder, f"SELECT track_id, basket FROM ({BASKET_TRACKS})")
+    baskets = sets_by_key(members)
     rows = playlists.playlist_track_embedding(spark, medium_folder).collect()
     assert sorted(row[:2] for row in rows) == sorted(
         (track, len(held)) for track, held in baskets.items() if len(held) >= 5
@@ -219,15 +236,18 @@ def test_most_listed_songs_keep_their_error_bounds(spark, large_folder):
 
 
 def test_no_named_songs_give_an_empty_list(spark):
-    assert most_listed_songs(frame(spark, [("a", None)], "artistname string, trackname string")).isEmpty()
+    playlist = frame(spark, [("a", None)], "artistname string, trackname string")
+    assert most_listed_songs(playlist).isEmpty()
 
 
 def test_audio_quantiles_stand_at_their_ranks(spark, large_folder):
-    values = np.array(sql_rows(large_folder, f"SELECT {', '.join(AUDIO_VALUES)} FROM audio_features"), float)
+    statement = f"SELECT {', '.join(AUDIO_VALUES)} FROM audio_features"
+    values = np.array(sql_rows(large_folder, statement), float)
     columns = {name: column[np.isfinite(column)] for name, column in zip(AUDIO_VALUES, values.T)}
     rows = sound.audio_quantiles_approx(spark, large_folder).collect()
     assert len(rows) == 13 * 7
     for feature, percent, count, estimate in rows:
         column = columns[feature]
         assert count == len(column) and estimate in column
-        assert (column < estimate).mean() - 0.001 <= percent / 100 <= (column <= estimate).mean() + 0.001
+        lowest, highest = (column < estimate).mean(), (column <= estimate).mean()
+        assert lowest - 0.001 <= percent / 100 <= highest + 0.001

@@ -64,11 +64,14 @@ def test_first_unseen_reads_as_deep_as_each_reader_needs(spark):
         "niche": ("short", [3, 4]),
         "no chart": ("missing", [1]),
     }
+    readers = [(reader, chart) for reader, (chart, _) in seen.items()]
+    entries = [(chart, item) for chart, items in charts.items() for item in items]
+    known = [(reader, item) for reader, (_, items) in seen.items() for item in items]
     found = first_unseen(
-        frame(spark, [(name, chart) for name, (chart, _) in seen.items()], "reader string, chart string"),
-        frame(spark, [(name, i) for name in charts for i in charts[name]], "chart string, item int"),
+        frame(spark, readers, "reader string, chart string"),
+        frame(spark, entries, "chart string, item int"),
         ["item"],
-        frame(spark, [(name, i) for name in seen for i in seen[name][1]], "reader string, item int"),
+        frame(spark, known, "reader string, item int"),
         5,
     )
     expected = [

@@ -30,7 +30,9 @@ def members_of(spark, groups):
 def groups():
     chance = random.Random(1)
     sizes = [60, 45, 45, 30, 20, 20] + [chance.randint(1, 5) for _ in range(120)]
-    groups = {f"g{n}": set(chance.sample(ITEMS[: max(size, 40)], size)) for n, size in enumerate(sizes)}
+    groups = {
+        f"g{n}": set(chance.sample(ITEMS[: max(size, 40)], size)) for n, size in enumerate(sizes)
+    }
     for name in list(groups)[::3]:
         groups[name].add("hit")
     return groups | {"lonely": {"hermit"}}
@@ -95,7 +97,9 @@ def test_a_rule_with_exactly_the_least_confidence_is_kept(spark):
 def test_near_copies_are_all_found_and_all_true(spark, sorted_items):
     chance = random.Random(2)
     album = set("abcdefgh")
-    groups = {f"dense{n}": set(chance.sample(ITEMS[:17], chance.randint(7, 11))) for n in range(150)}
+    groups = {
+        f"dense{n}": set(chance.sample(ITEMS[:17], chance.randint(7, 11))) for n in range(150)
+    }
     groups |= {f"crowd{n}": album | {f"extra{n}"} for n in range(40)}
     groups |= {f"fringe{n}": album | {f"x{n}", f"y{n}", f"z{n}"} for n in range(10)}
     groups |= {f"twin{n}": set("stuvwxyz") for n in range(3)} | {"border": set("qrstuvwxyz")}

@@ -54,7 +54,8 @@ def test_exports_are_read_by_header_and_reach_sql(spark, tmp_path):
     (tmp_path / "artists.csv").write_text("\n".join(lines), encoding="utf-8")
     tables = load_as_views(spark, write_manifest(tmp_path, {"artists": "artists.csv"}))
     assert_same_rows(
-        spark.sql("SELECT * FROM artists"), [('a "b", c\\', "1", " 7", "5"), ("夜😀", "2", None, None)]
+        spark.sql("SELECT * FROM artists"),
+        [('a "b", c\\', "1", " 7", "5"), ("夜😀", "2", None, None)],
     )
     assert_same_rows(
         column_profile(tables).drop("table_name"),

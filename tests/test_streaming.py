@@ -26,6 +26,13 @@ STREAMS = [
 ]
 
 
+@pytest.fixture
+def folder(odd_folder, tmp_path):
+    """The odd tables, with a log that has yet to arrive."""
+    without_log = shutil.ignore_patterns("app_log.*")
+    return shutil.copytree(odd_folder, tmp_path / "tables", ignore=without_log)
+
+
 def arrive(folder, records):
     """Add one file of records to the log in a folder."""
     log = folder / "app_log.parquet"
@@ -50,9 +57,10 @@ def lose_the_last_commit(output):
 
 
 @pytest.mark.parametrize(("query", "statement"), STREAMS, ids=[q.__name__ for q, _ in STREAMS])
-def test_a_shuffled_log_with_a_crash_gives_the_same_table(spark, odd_folder, tmp_path, query, statement):
-    folder, output = tmp_path / "tables", tmp_path / "output"
-    shutil.copytree(odd_folder, folder, ignore=shutil.ignore_patterns("app_log.*"))
+def test_a_shuffled_log_with_a_crash_gives_the_same_table(
+    spark, odd_folder, folder, tmp_path, query, statement
+):
+    output = tmp_path / "output"
     log = pq.read_table(f"{odd_folder}/app_log.parquet")
     log = log.take(random.Random(9).sample(range(len(log)), len(log)))
 
@@ -97,14 +105,14 @@ def test_a_late_rating_joins_two_sittings(spark, tmp_path):
     assert sittings_after(30) == [(0, 60, 3, 2), (91, 91, 1, 1)]
 
 
-def test_a_list_is_withdrawn_when_its_only_seed_is_rated_down(spark, odd_folder, tmp_path):
-    folder = shutil.copytree(odd_folder, tmp_path / "tables", ignore=shutil.ignore_patterns("app_log.*"))
+def test_a_list_is_withdrawn_when_its_only_seed_is_rated_down(spark, odd_folder, folder, tmp_path):
     track = sql_rows(odd_folder, sql.NEAREST_TRACKS_BY_SOUND)[0][0]
     lengths = []
     for time, score in enumerate([5, 1]):
         # This log line is made up for the test.
         arrive(folder, records_of([f"UserLog:u|{track}|{score}|{time}".encode()]))
-        lengths.append(queries.online_recommendations_stream(spark, str(folder), str(tmp_path)).count())
+        lists = queries.online_recommendations_stream(spark, str(folder), str(tmp_path))
+        lengths.append(lists.count())
     assert lengths == [10, 0]
 
 
