@@ -69,19 +69,14 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _table_profile(name: str, rows: DataFrame) -> DataFrame:
-    measures = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(column)).alias("null_count"),
-            (F.max(F.length(column)) if kind == "string" else F.lit(None).cast("int")).alias(
-                "max_length"
-            ),
-        )
+    measures = ", ".join(
+        f"struct('{column}' AS column_name, count(*) AS row_count, "
+        f"count(*) - count(`{column}`) AS null_count, "
+        + (f"max(length(`{column}`))" if kind == "string" else "int(null)")
+        + " AS max_length)"
         for column, kind in rows.dtypes
-    ]
-    measured = rows.agg(F.array(*measures).alias("columns"))
-    return measured.select(F.lit(name).alias("table_name"), F.inline("columns"))
+    )
+    return rows.selectExpr(f"'{name}' AS table_name", f"inline(array({measures}))")
 
 
 def most_repeated_id(rows: DataFrame) -> str | None:

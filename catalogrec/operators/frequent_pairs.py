@@ -1,4 +1,4 @@
-"""Pairs of frequent items, counted on bitmaps so that no pairs are formed basket by basket."""
+"""Pairs from a small vocabulary, counted on bitmaps so that none are formed basket by basket."""
 
 from collections.abc import Iterator
 from itertools import batched
@@ -10,36 +10,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogrec.schemas import LONG, STRING, schema_of
-from catalogrec.storage.scratch import materialize
+from catalogrec.storage.scratch import counted
 
 # The Arrow batches, of 10,000 baskets by default, that share one bitmap.
 BATCHES_AT_ONCE = 10
+BITMAP_ITEMS = 2048
 
 PAIRS = schema_of(low=STRING, high=STRING, shared=LONG)
 
 
-def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
+def frequent_pairs(
+    baskets: DataFrame, min_count: int, bitmap_items: int = BITMAP_ITEMS
+) -> DataFrame:
     """The items ``low`` and ``high`` that enough baskets have ``shared``, with each one's count.
 
-    ``baskets`` is a stored table with an array of distinct ``items`` per row. Every task gets the
-    names of the frequent items, which number at most the mean size of a basket over the support.
+    ``baskets`` is a stored table with the distinct ``items`` of each ``group``. If there are more
+    different items than ``bitmap_items``, the rare ones are removed first.
     """
-    counts = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
-    frequent = materialize(counts.where(F.col("count") >= min_count))
-    names = frequent.toArrow()["item"].combine_chunks().sort()
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, BATCHES_AT_ONCE):
-            words = _bitmap(pa.concat_batches(chunk)["items"], names)
-            for low in range(len(names)):
-                shared = np.bitwise_count(words[low] & words[low + 1 :]).sum(axis=1, dtype=np.int64)
-                found = np.flatnonzero(shared)
-                lows, highs = names.take(np.full(len(found), low)), names.take(low + 1 + found)
-                yield pa.record_batch({"low": lows, "high": highs, "shared": shared[found]})
-
+    members = baskets.select("group", F.explode("items").alias("item"))
+    counts, vocabulary = counted(members.groupBy("item").count())
+    frequent = counts.where(F.col("count") >= min_count)
+    if vocabulary > bitmap_items:
+        kept = members.join(frequent, "item")
+        baskets = kept.groupBy("group").agg(F.collect_list("item").alias("items"))
     return (
         baskets.select("items")
-        .mapInArrow(count, PAIRS)
+        .mapInArrow(_count_pairs, PAIRS)
         .groupBy("low", "high")
         .agg(F.sum("shared").alias("shared"))
         .where(F.col("shared") >= min_count)
@@ -48,10 +44,17 @@ def frequent_pairs(baskets: DataFrame, min_count: int) -> DataFrame:
     )
 
 
-def _bitmap(baskets: pa.ListArray, names: pa.Array) -> np.ndarray:
-    """One row of words for each name, in which each basket is one bit."""
-    items = pc.index_in(baskets.flatten(), names).fill_null(-1).to_numpy()
-    word, bit = np.divmod(pc.list_parent_indices(baskets).to_numpy()[items >= 0], 64)
-    words = np.zeros((len(names), len(baskets) // 64 + 1), np.uint64)
-    np.bitwise_or.at(words, (items[items >= 0], word), np.uint64(1) << bit.astype(np.uint64))
-    return words
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each item one bit per basket, and count the bits that two items have in common."""
+    for chunk in batched(batches, BATCHES_AT_ONCE):
+        baskets = pa.concat_batches(chunk)["items"]
+        names = pc.unique(baskets.flatten()).sort()
+        items = pc.index_in(baskets.flatten(), names).to_numpy()
+        word, bit = np.divmod(pc.list_parent_indices(baskets).to_numpy(), 64)
+        bitmap = np.zeros((len(names), len(baskets) // 64 + 1), np.uint64)
+        np.bitwise_or.at(bitmap, (items, word), np.uint64(1) << bit.astype(np.uint64))
+        for low in range(len(names)):
+            shared = np.bitwise_count(bitmap[low] & bitmap[low + 1 :]).sum(axis=1, dtype=np.int64)
+            found = np.flatnonzero(shared)
+            lows, highs = names.take(np.full(len(found), low)), names.take(low + 1 + found)
+            yield pa.record_batch({"low": lows, "high": highs, "shared": shared[found]})

@@ -42,7 +42,6 @@ def genre_pair_lift(catalog: Catalog, min_support: float = 0.005) -> DataFrame:
         .join(materialize(track_genres(catalog)), "track_id", "left")
         .groupBy("group")
         .agg(F.collect_set("genre").alias("items"))
-        .drop("group")
     )
     expected = F.col("low_count") / total * F.col("high_count")
     return frequent_pairs(baskets, least_count(min_support, total)).select(

@@ -35,8 +35,8 @@ def track_vectors(spark: SparkSession, folder: str, output: str | None = None) -
 
 
 def genre_token_embedding(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """One learned number per genre word, and their mean for each artist's genres."""
-    return features.genre_embedding(_stages(spark, folder, output).feature_rows)
+    """Store one learned number per genre word, and their mean for each artist's genres."""
+    return _stages(spark, folder, output).genre_values
 
 
 def feature_principal_components(

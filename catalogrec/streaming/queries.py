@@ -4,8 +4,6 @@ Each works off the records that have arrived and returns its stored result. Run
 same ``output`` and it goes on from where it stopped.
 """
 
-from hashlib import sha256
-
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogrec.catalog.tables import raw_catalog, track_genres
@@ -31,7 +29,7 @@ def user_log_filter_job(spark: SparkSession, folder: str, output: str | None = N
         _log_files(folder),
         sink=Endpoint(table_path(target, "user_log_feed")),
         rejects=Endpoint(table_path(target, "user_log_rejects")),
-        application=f"log-filter-{sha256(target.encode()).hexdigest()[:8]}",
+        application="log-filter",
         positions=target,
     )
     await_all(*streams)

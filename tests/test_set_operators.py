@@ -7,6 +7,7 @@ from itertools import combinations, permutations
 import pytest
 
 from catalogrec.operators.cooccurrence import Sizes, partner_counts, top_partners
+from catalogrec.operators.frequent_pairs import frequent_pairs
 from catalogrec.operators.itemsets import frequent_sets
 from catalogrec.operators.rules import association_rules
 from catalogrec.operators.similar_sets import near_copies
@@ -80,6 +81,18 @@ def test_frequent_sets_match_enumeration(spark, groups, task_entries):
     assert_same_rows(frequent_sets(members_of(spark, groups), 3, task_entries), expected)
 
 
+@pytest.mark.parametrize("bitmap_items", [10, 1000], ids=["rare items removed", "all items"])
+def test_frequent_pairs_match_enumeration(spark, groups, bitmap_items):
+    rows = [(name, sorted(items)) for name, items in (groups | {"empty": set()}).items()]
+    holders = Counter(item for _, items in rows for item in items)
+    shared = Counter(pair for _, items in rows for pair in combinations(items, 2))
+    found = frequent_pairs(frame(spark, rows, "group string, items array<string>"), 5, bitmap_items)
+    assert_same_rows(
+        found.select("low", "high", "shared", "low_count", "high_count"),
+        [(a, b, count, holders[a], holders[b]) for (a, b), count in shared.items() if count >= 5],
+    )
+
+
 def test_one_basket_of_all_frequent_items_is_mined(spark):
     groups = {f"g{n}": {f"i{n}", f"i{n + 1}"} for n in range(1500)}
     groups["everything"] = {f"i{n}" for n in range(1501)}
