@@ -164,7 +164,8 @@ def _parser() -> argparse.ArgumentParser:
 def _add_settings(command: argparse.ArgumentParser, *kinds: type) -> None:
     for field in (field for kind in kinds for field in dataclasses.fields(kind)):
         flag = f"--{field.name.replace('_', '-')}"
-        command.add_argument(flag, type=field.type, default=field.default, help="%(default)s")
+        note = f"default: {field.default}"
+        command.add_argument(flag, type=field.type, default=field.default, help=note)
 
 
 def _settings[Settings](options: argparse.Namespace, kind: type[Settings]) -> Settings:

@@ -26,9 +26,9 @@ def closest(queries: pa.Table, targets: pa.Table, skip_own_id: bool) -> pa.Table
     ids = targets["target_id"].combine_chunks().dictionary_encode()
     found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
     if len(queries) and len(targets):
-        codes, points = ids.indices.to_numpy(), matrix(targets["vector"])
-        probes = matrix(queries["vector"])
+        probes, points = matrix(queries["vector"]), matrix(targets["vector"])
         wanted, radii = queries["wanted"].to_numpy(), queries["radius"].to_numpy()
+        points, codes = _first_copies(points, ids.indices.to_numpy(), wanted.max() + skip_own_id)
         own_codes = pc.index_in(queries["query_id"], ids.dictionary).fill_null(-1).to_numpy()
         for rows, columns in _short_lists(probes, wanted + skip_own_id, radii, points, codes):
             if skip_own_id:
@@ -47,6 +47,16 @@ def closest(queries: pa.Table, targets: pa.Table, skip_own_id: bool) -> pa.Table
     )
 
 
+def _first_copies(
+    points: np.ndarray, codes: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of equal points, keep those with the first ``count`` ids, as no other can win a tie."""
+    kinds = np.unique(points, axis=0, return_inverse=True)[1].ravel()
+    distinct = np.unique(kinds * len(codes) + codes, return_index=True)[1]
+    kept = np.sort(distinct[_places(kinds[distinct]) < count])
+    return points[kept], codes[kept]
+
+
 def _short_lists(
     probes: np.ndarray, wanted: np.ndarray, radii: np.ndarray, points: np.ndarray, codes: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

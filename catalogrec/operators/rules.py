@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalogrec.operators.tiles import Side, tiles
 from catalogrec.session import task_count
-from catalogrec.storage.scratch import materialize
+from catalogrec.storage.scratch import counted, materialize
+
+BROADCAST_ANTECEDENTS = 50_000
 
 
 def association_rules(sets: DataFrame, group_count: int, min_confidence: float) -> DataFrame:
@@ -32,23 +35,28 @@ def relevant_items(members: DataFrame, rules: DataFrame) -> DataFrame:
     return kept.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("items"))
 
 
-def matching_rules(baskets: DataFrame, rules: DataFrame) -> DataFrame:
+def matching_rules(
+    baskets: DataFrame, rules: DataFrame, broadcast_rows: int = BROADCAST_ANTECEDENTS
+) -> DataFrame:
     """Pair each row with the rules whose whole antecedent is among its ``items``.
 
     Rules are looked up by one item of their antecedent, and those with the same antecedent are
     tested together. ``fulfilled`` says whether the consequent is among the items as well.
     """
     outcomes = [name for name in rules.columns if name != "antecedent"]
-    triggers = (
+    triggers, count = counted(
         rules.groupBy("antecedent")
         .agg(F.collect_list(F.struct(*outcomes)).alias("outcomes"))
         .withColumn("trigger", F.expr("antecedent[pmod(hash(antecedent), size(antecedent))]"))
     )
+    if count <= broadcast_rows:
+        held = baskets.repartition(task_count(baskets.sparkSession), "items")
+        met = held.withColumn("trigger", F.explode("items")).join(F.broadcast(triggers), "trigger")
+    else:
+        held = materialize(baskets).withColumn("trigger", F.explode("items"))
+        met = tiles(Side(held, "items"), Side(triggers, "antecedent"), "trigger").join()
     return (
-        baskets.repartition(task_count(baskets.sparkSession), "items")
-        .withColumn("trigger", F.explode("items"))
-        .join(materialize(triggers), "trigger")
-        .where(F.expr("forall(antecedent, item -> array_contains(items, item))"))
+        met.where(F.expr("forall(antecedent, item -> array_contains(items, item))"))
         .select(*baskets.columns, "antecedent", F.inline("outcomes"))
         .withColumn("fulfilled", F.array_contains("items", F.col("consequent")))
     )

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,24 +22,22 @@ def sound_clusters(sounds: DataFrame, clusters: int = 12, starts: int = 3) -> Da
     """Each track's k-means ``cluster``, and its distance (``norm``) from that cluster's mean.
 
     One start can overlook a few far outliers, or leave a cluster empty. So several run side by
-    side, and the tightest result that fills every cluster is taken.
+    side, and of those that fill the most clusters the tightest is taken.
     """
     points, count = counted(sounds.select("track_id", "vector"))
     if count == 0:
         return points.select("track_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("norm"))
     points = points.withColumn("features", array_to_vector("vector"))
-    learner = KMeans(
-        k=clusters, initSteps=5, maxIter=25, tol=0.02, solver="row", predictionCol="cluster"
-    )
-    fits = (partial(learner.copy().setSeed(seed).fit, points) for seed in range(starts))
-    models = together(points.sparkSession, *fits)
-    for model in sorted(models, key=lambda model: model.summary.trainingCost):
-        assigned = model.transform(points)
-        means, filled = counted(
-            assigned.groupBy("cluster").agg(mean_vector("vector", SOUND_SIZE).alias("mean"))
-        )
-        if filled == clusters:
-            break
+
+    def start(seed: int) -> tuple[tuple[int, float], KMeansModel]:
+        learner = KMeans(k=clusters, initSteps=5, maxIter=25, tol=0.02, solver="row", seed=seed)
+        model = learner.setPredictionCol("cluster").fit(points)
+        return (model.summary.clusterSizes.count(0), model.summary.trainingCost), model
+
+    results = together(points.sparkSession, *(partial(start, seed) for seed in range(starts)))
+    _, best = min(results, key=lambda result: result[0])
+    assigned = best.transform(points)
+    means = assigned.groupBy("cluster").agg(mean_vector("vector", SOUND_SIZE).alias("mean"))
     return assigned.join(F.broadcast(means), "cluster").select(
         "track_id", "cluster", distance("vector", "mean", SOUND_SIZE).alias("norm")
     )

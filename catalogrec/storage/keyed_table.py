@@ -14,6 +14,7 @@ from catalogrec.storage import files
 CHANGES = "changes"
 SNAPSHOT = "snapshot"
 SNAPSHOT_INTERVAL = 16
+WRITE_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class KeyedTable:
@@ -99,7 +100,8 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         versioned = rows.withColumn("_version", F.lit(version).cast(LONG))
-        versioned.write.mode("overwrite").parquet(self._folder(kind, version))
+        writer = versioned.write.option(WRITE_SUCCESS_FILE, "true").mode("overwrite")
+        writer.parquet(self._folder(kind, version))
 
     def _scan(self, *folders: str) -> DataFrame:
         stored = schema_of(**types_of(self.schema), _deleted=BOOLEAN, _version=LONG)

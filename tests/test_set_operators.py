@@ -9,7 +9,7 @@ import pytest
 from catalogrec.operators.cooccurrence import Sizes, partner_counts, top_partners
 from catalogrec.operators.frequent_pairs import frequent_pairs
 from catalogrec.operators.itemsets import frequent_sets
-from catalogrec.operators.rules import association_rules
+from catalogrec.operators.rules import association_rules, matching_rules
 from catalogrec.operators.similar_sets import near_copies
 from catalogrec.storage.scratch import materialize
 from tests.support import assert_same_rows, frame
@@ -106,6 +106,18 @@ def test_a_rule_with_exactly_the_least_confidence_is_kept(spark):
     assert_same_rows(rules, [(["a"], "b", 4, 0.8, 1.6)])
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 100], ids=["tiles", "broadcast"])
+def test_a_rule_matches_only_with_its_whole_antecedent(spark, broadcast_rows):
+    baskets = frame(spark, zip(map(list, ["a", "ab", "abc", "z"])), "items array<string>")
+    rules = [(["a", "b"], "c"), (["a", "b"], "d"), (["c"], "a"), (["y"], "a")]
+    rules = frame(spark, rules, "antecedent array<string>, consequent string")
+    found = matching_rules(baskets, rules, broadcast_rows)
+    assert_same_rows(
+        found.selectExpr("array_join(items, '')", "consequent", "int(fulfilled)"),
+        [("ab", "c", 0), ("ab", "d", 0), ("abc", "c", 1), ("abc", "d", 0), ("abc", "a", 1)],
+    )
+
+
 @pytest.mark.parametrize("sorted_items", [9, 1000], ids=["large sets", "small sets"])
 def test_near_copies_are_all_found_and_all_true(spark, sorted_items):
     chance = random.Random(2)
