@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from catalogrec.catalog.tables import Catalog
 from catalogrec.operators.joins import union_all
-from catalogrec.schemas import STRING, schema_of
+from catalogrec.schemas import INT, STRING, schema_of
 from catalogrec.sources.tables import literal_rows
 
 # The referring table and column, and the table whose id it should hold.
@@ -29,25 +29,21 @@ def orphan_counts(catalog: Catalog) -> DataFrame:
 
     All keys share one aggregation and one join, in which each distinct value is a single row.
     """
+    targets = sorted({target for _, _, target in FOREIGN_KEYS})
     uses = union_all(
-        catalog[table].select(
-            F.lit(table).alias("table_name"),
-            F.lit(column).alias("column_name"),
-            F.lit(target).alias("target"),
-            F.col(column).alias("id"),
-        )
-        for table, column, target in FOREIGN_KEYS
+        catalog[table].selectExpr(f"{key} key", f"{targets.index(target)} target", f"{column} id")
+        for key, (table, column, target) in enumerate(FOREIGN_KEYS)
     )
     known = union_all(
-        catalog[target].select(F.lit(target).alias("target"), "id", F.lit(True).alias("known"))
-        for target in sorted({target for _, _, target in FOREIGN_KEYS})
+        catalog[target].selectExpr(f"{number} target", "id", "true known")
+        for number, target in enumerate(targets)
     )
     orphan_rows = F.when(F.col("id").isNotNull() & F.col("known").isNull(), F.col("count"))
     counts = (
         uses.groupBy(*uses.columns)
         .count()
         .join(known.distinct(), ["target", "id"], "left")
-        .groupBy("table_name", "column_name")
+        .groupBy("key")
         .agg(
             F.sum("count").alias("row_count"),
             F.sum(F.when(F.col("id").isNull(), F.col("count"))).alias("null_rows"),
@@ -57,10 +53,10 @@ def orphan_counts(catalog: Catalog) -> DataFrame:
     )
     checked = literal_rows(
         uses.sparkSession,
-        [(table, column) for table, column, _ in FOREIGN_KEYS],
-        schema_of(table_name=STRING, column_name=STRING),
+        [(key, table, column) for key, (table, column, _) in enumerate(FOREIGN_KEYS)],
+        schema_of(key=INT, table_name=STRING, column_name=STRING),
     )
-    return checked.join(counts, checked.columns, "left").fillna(0)
+    return checked.join(counts, "key", "left").drop("key").fillna(0)
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogrec.catalog.tables import Catalog, track_genres, tracks_above
-from catalogrec.functions.dates import previous_month, utc_date, year_month
+from catalogrec.functions.dates import LAST_MS, month_start_ms, previous_month, utc_date, year_month
 from catalogrec.operators.joins import lookup_join
 from catalogrec.operators.ranking import top_k
 from catalogrec.storage.publish import Layout, ascending, descending, sort_order
@@ -34,14 +34,19 @@ def top_tracks(catalog: Catalog, settings: RankingSettings = DEFAULTS) -> DataFr
 
 def top_albums(catalog: Catalog, settings: RankingSettings = DEFAULTS) -> DataFrame:
     """Every album row of some popularity, with its release month."""
-    popular = catalog["albums"].where(F.col("popularity") > settings.popularity_above)
-    month = year_month(F.col("release_date")).alias("release_month")
-    return popular.select("id", "name", month, "popularity")
+    return _ranked_albums(catalog["albums"], settings)
 
 
 def annual_top_albums(catalog: Catalog, settings: RankingSettings = DEFAULTS) -> DataFrame:
-    """The recent ones among the top albums."""
-    return top_albums(catalog, settings).where(F.col("release_month") >= settings.first_month)
+    """The recent ones among the top albums. Dates are compared as stored, so the scan can skip."""
+    recent = F.col("release_date").between(month_start_ms(settings.first_month), LAST_MS)
+    return _ranked_albums(catalog["albums"].where(recent), settings)
+
+
+def _ranked_albums(albums: DataFrame, settings: RankingSettings) -> DataFrame:
+    popular = albums.where(F.col("popularity") > settings.popularity_above)
+    month = year_month(F.col("release_date")).alias("release_month")
+    return popular.select("id", "name", month, "popularity")
 
 
 def annual_top_tracks(catalog: Catalog, settings: RankingSettings = DEFAULTS) -> DataFrame:

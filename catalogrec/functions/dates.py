@@ -1,5 +1,7 @@
 """UTC calendar arithmetic on epoch milliseconds, independent of the session's time zone."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ def year_month(epoch_ms: Column) -> Column:
     return F.year(day) * 100 + F.month(day)
 
 
+def month_start_ms(month: int) -> int:
+    """The first millisecond of a ``year * 100 + month`` value."""
+    return int(datetime(*divmod(month, 100), 1, tzinfo=UTC).timestamp()) * 1000
+
+
 def previous_month(month: Column) -> Column:
     """The calendar month before a ``year * 100 + month`` value."""
     return F.when(month % 100 == 1, month - 100 + 11).otherwise(month - 1)

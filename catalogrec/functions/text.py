@@ -64,5 +64,5 @@ def unaccented(name: Column) -> Column:
 
 def words_only(name: Column) -> Column:
     """A name without its punctuation; one that holds nothing else is left as it is."""
-    spaced = F.regexp_replace(F.translate(name, "'’", ""), f"[^{WORD_CHARACTERS}]+", " ")
+    spaced = F.regexp_replace(F.regexp_replace(name, "['’]", ""), f"[^{WORD_CHARACTERS}]+", " ")
     return F.when(name.rlike(f"[{WORD_CHARACTERS}]"), F.trim(spaced)).otherwise(name)

@@ -68,7 +68,7 @@ def nearest(
     if count > search.broadcast_rows:
         return _search_cells(queries, targets, count, search, excluded)
     if count > search.cell_rows:
-        queries = queries.repartition(task_count(queries.sparkSession), "query_id", "vector")
+        queries = queries.repartition(task_count(queries.sparkSession), "query_id")
     matches = _search_broadcast(queries, targets, search)
     is_final = excluded is None and not search.repeated_ids
     return matches if is_final else _best(matches, search, excluded)

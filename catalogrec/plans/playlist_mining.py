@@ -16,8 +16,8 @@ RULES_TABLE = "track_association_rules"
 PREVIEW_ROWS = 20
 
 
-class MiningStages:
-    """The job's tables. Each is computed when asked for, unless ``output`` holds it up to date."""
+class PlaylistStages:
+    """Tables made from playlists. Each is computed when asked for, unless ``output`` has it."""
 
     def __init__(
         self, catalog: CatalogFolder, output: str, settings: mining.MiningSettings = mining.DEFAULTS
@@ -35,6 +35,11 @@ class MiningStages:
             self.catalog.paths(*baskets.NAME_TABLES),
         )
 
+    @cached_property
+    def entries(self) -> DataFrame:
+        """The playlist entries with their track ids. These are joined anew, not stored."""
+        return baskets.matched_entries(self.catalog["playlist"], self.credited_names)
+
     @cached_property
     def members(self) -> DataFrame:
         """The baskets with one row per track, as they are mined."""
@@ -45,6 +50,11 @@ class MiningStages:
         """The baskets with one row each, for readers outside of Spark."""
         return self._from_entries("playlist_baskets", baskets.baskets)
 
+    @cached_property
+    def user_tracks(self) -> DataFrame:
+        """The distinct tracks of each user, from which recommendations start."""
+        return self._from_entries("user_tracks", baskets.user_tracks)
+
     @cached_property
     def sets(self) -> DataFrame:
         """The published frequent sets."""
@@ -78,7 +88,7 @@ class MiningStages:
         return mining.basket_count(self.members)
 
     def _from_entries(self, name: str, shape: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        entries = baskets.matched_entries(self.catalog, self.credited_names)
+        entries = self.entries
         inputs = self.catalog.paths("playlist") + self.points.paths("track_artist_names")
         return self.points.table(name, lambda: shape(entries), inputs)
 
@@ -91,7 +101,7 @@ def run_playlist_mining(
     with_rules: bool = True,
 ) -> dict[str, Report]:
     """Store the sets, the rules or both, and report the size and the strongest rows of each."""
-    stages = MiningStages(catalog, output, settings)
+    stages = PlaylistStages(catalog, output, settings)
     reports = {}
     if with_sets:
         order = descending("freq") + ascending("track_ids")

@@ -1,50 +1,48 @@
-"""Which tracks, artists and genres are kept together, and which playlists copy each other."""
+"""Which tracks, artists and genres are kept together, and which playlists copy each other.
+
+``entries`` and the stored ``members`` are as the functions of ``baskets`` give them.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogrec.catalog.tables import Catalog, track_genres
 from catalogrec.functions.numbers import least_count
 from catalogrec.operators.cooccurrence import top_partners
 from catalogrec.operators.frequent_pairs import frequent_pairs
 from catalogrec.operators.similar_sets import near_copies
-from catalogrec.playlists.baskets import (
-    PLAYLIST,
-    basket_id,
-    matched_entries,
-    members,
-    playlist_names,
-    track_artist_names,
-)
+from catalogrec.playlists import baskets
 from catalogrec.storage.scratch import counted, materialize
 
 
-def co_listed_tracks(catalog: Catalog, places: int = 10, min_shared: int = 2) -> DataFrame:
+def co_listed_tracks(members: DataFrame, places: int = 10, min_shared: int = 2) -> DataFrame:
     """For each track, the tracks whose playlists overlap most with its own."""
-    partners = top_partners(materialize(members(matched_entries(catalog))), places, min_shared)
+    partners = top_partners(members, places, min_shared)
     return partners.withColumnsRenamed({"item": "track_id", "other": "other_track_id"})
 
 
-def related_artists(catalog: Catalog, places: int = 10, min_shared: int = 2) -> DataFrame:
+def related_artists(
+    entries: DataFrame, credited_names: DataFrame, places: int = 10, min_shared: int = 2
+) -> DataFrame:
     """For each artist, the artists whose playlists overlap most with theirs. Guests count."""
-    credited_names = materialize(track_artist_names(catalog))
     credits = credited_names.select("track_id", "artist_id").distinct()
-    entries = matched_entries(catalog, credited_names).join(credits, "track_id")
-    partners = top_partners(materialize(members(entries, "artist_id")), places, min_shared)
+    artists = materialize(baskets.members(entries.join(credits, "track_id"), "artist_id"))
+    partners = top_partners(artists, places, min_shared)
     return partners.withColumnsRenamed({"item": "artist_id", "other": "other_artist_id"})
 
 
-def genre_pair_lift(catalog: Catalog, min_support: float = 0.005) -> DataFrame:
-    """How much more often two genres share a playlist than they would by chance."""
-    baskets, total = counted(
-        matched_entries(catalog)
-        .select(basket_id(), "track_id")
-        .join(materialize(track_genres(catalog)), "track_id", "left")
+def genre_pair_lift(entries: DataFrame, genres: DataFrame, min_support: float = 0.005) -> DataFrame:
+    """How much more often two genres share a playlist than they would by chance.
+
+    ``genres`` holds ``track_id`` and ``genre``. However long a playlist is, its set of genres is no
+    larger than their vocabulary.
+    """
+    genre_sets, total = counted(
+        entries.join(materialize(genres), "track_id", "left")
         .groupBy("group")
         .agg(F.collect_set("genre").alias("items"))
     )
     expected = F.col("low_count") / total * F.col("high_count")
-    return frequent_pairs(baskets, least_count(min_support, total)).select(
+    return frequent_pairs(genre_sets, least_count(min_support, total)).select(
         F.col("low").alias("genre_a"),
         F.col("high").alias("genre_b"),
         "shared",
@@ -53,10 +51,14 @@ def genre_pair_lift(catalog: Catalog, min_support: float = 0.005) -> DataFrame:
 
 
 def near_copy_playlists(
-    catalog: Catalog, min_jaccard: float = 0.8, min_tracks: int = 8
+    members: DataFrame, playlist: DataFrame, min_jaccard: float = 0.8, min_tracks: int = 8
 ) -> DataFrame:
     """Each playlist that is nearly the same as another one, with one such other playlist."""
-    copies = near_copies(materialize(members(matched_entries(catalog))), min_jaccard, min_tracks)
-    names, others = playlist_names(catalog["playlist"]), [f"other_{name}" for name in PLAYLIST]
-    named = copies.join(names, "group").join(names.toDF("other", *others), "other")
-    return named.select(*PLAYLIST, *others, "jaccard")
+    names = baskets.playlist_names(playlist)
+    others = [f"other_{name}" for name in baskets.PLAYLIST]
+    return (
+        near_copies(members, min_jaccard, min_tracks)
+        .join(names, "group")
+        .join(names.toDF("other", *others), "other")
+        .select(*baskets.PLAYLIST, *others, "jaccard")
+    )

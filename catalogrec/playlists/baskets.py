@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from catalogrec.catalog.tables import Catalog, links, names
 from catalogrec.functions.text import joined
-from catalogrec.storage.scratch import materialize
 
 PLAYLIST = ["user_id", "playlistname"]
 SONG = ["artistname", "trackname"]
@@ -27,12 +26,13 @@ def song_dictionary(credited_names: DataFrame) -> DataFrame:
     return credited_names.select("artist_name", "track_name", "track_id").toDF(*SONG, "track_id")
 
 
-def matched_entries(catalog: Catalog, credited_names: DataFrame | None = None) -> DataFrame:
-    """The playlist and ``track_id`` of each entry, for every track with exactly its two names."""
-    if credited_names is None:
-        credited_names = materialize(track_artist_names(catalog))
-    matches = catalog["playlist"].join(song_dictionary(credited_names), SONG)
-    return matches.select(*PLAYLIST, "track_id")
+def matched_entries(playlist: DataFrame, credited_names: DataFrame) -> DataFrame:
+    """The playlist and ``track_id`` of each entry, for every track with exactly its two names.
+
+    The playlist is given by name and as ``group``; only the form that is used gets shuffled.
+    """
+    matches = playlist.select("*", _basket_id()).join(song_dictionary(credited_names), SONG)
+    return matches.select(*PLAYLIST, "group", "track_id")
 
 
 def baskets(entries: DataFrame) -> DataFrame:
@@ -43,25 +43,25 @@ def baskets(entries: DataFrame) -> DataFrame:
     )
 
 
-def basket_id() -> Column:
-    """A 128-bit hash of user and playlist name, as ``group``. Null is a name like any other.
-
-    It is a quarter as wide as the names, and too long for any two playlists ever to share it.
-    """
-    halves = (F.xxhash64(F.lit(salt), F.isnull("user_id"), *PLAYLIST) for salt in (0, 1))
-    return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves))).alias("group")
-
-
 def playlist_names(playlist: DataFrame) -> DataFrame:
     """The ``group`` of each playlist, with its user and name."""
-    return playlist.select(*PLAYLIST).distinct().select(basket_id(), *PLAYLIST)
+    return playlist.select(*PLAYLIST).distinct().select(_basket_id(), *PLAYLIST)
 
 
 def members(entries: DataFrame, item: str = "track_id") -> DataFrame:
     """Baskets as one row per playlist (``group``) and ``item``, so that none has to fit a task."""
-    return entries.select(basket_id(), F.col(item).alias("item")).distinct()
+    return entries.select("group", F.col(item).alias("item")).distinct()
 
 
 def user_tracks(entries: DataFrame) -> DataFrame:
     """The distinct tracks in all playlists of each known user."""
     return entries.where(F.col("user_id").isNotNull()).select("user_id", "track_id").distinct()
+
+
+def _basket_id() -> Column:
+    """A 128-bit hash of user and playlist name, as ``group``. Null is a name like any other.
+
+    It is a quarter as wide as the names, and too long for any two playlists ever to share it.
+    """
+    halves = (F.xxhash64(F.lit(salt), F.isnull("user_id"), *PLAYLIST) for salt in (0, 1))
+    return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves))).alias("group")

@@ -22,13 +22,15 @@ EDITION_WORDS = (
     "|remaster|remastered|remix|stereo|version"
 )
 EDITION_NOTE = (
-    rf" - (?=[^-]*?\b(?:{EDITION_WORDS})\b).*"
-    rf"| [(\[](?=[^()\[\]]*?\b(?:{EDITION_WORDS})\b)[^()\[\]]*+[)\]]"
+    rf"(?: - (?=[^-]*?\b(?:{EDITION_WORDS})\b)(?:(?! - | [(\[]).)*+"
+    rf"| [(\[](?=[^()\[\]]*?\b(?:{EDITION_WORDS})\b)[^()\[\]]*+[)\]])"
 )
 GUEST_CREDIT = r" [(\[]?(?:feat|featuring|ft)\.? .*"
 
 # In a shorter name, one different letter more likely makes another name than a typing error.
-SHORTEST_MISTYPED = 6
+SHORTEST_MISTYPED = 8
+
+FUZZY_METHODS = ["spelling", "added_note", "other_edition", "typo"]
 
 
 def listed_songs(playlist: DataFrame) -> DataFrame:
@@ -65,34 +67,43 @@ def normalized_matches(playlist: DataFrame, credited_names: DataFrame) -> DataFr
 def fuzzy_matches(playlist: DataFrame, credited_names: DataFrame) -> DataFrame:
     """The most likely track of each song that has neither an exact nor a normalized match.
 
-    Names are reduced to their core: no accents, punctuation, edition notes or guest credits. The
-    ``method`` is ``same_core`` if both cores equal those of a track, and ``typo`` if one is equal
-    and the other a keystroke away. ``similarity`` compares the full names, from 0 to 1.
+    Accents, punctuation and guests in the artist's name never count. ``method`` is the first, and
+    so the most certain, of these that finds a track: the titles are then equal (``spelling``), or
+    equal without the song's last edition note (``added_note``), or without any such notes
+    (``other_edition``), or one of the two names is a keystroke away (``typo``).
     """
     dictionary = song_dictionary(credited_names)
-    tracks = materialize(_with_core_names(_with_folded_names(dictionary)).drop(*SONG))
+    tracks = materialize(_with_plain_names(_with_folded_names(dictionary)))
     songs = not_in(_inexact_songs(playlist, dictionary), tracks, *FOLDED)
-    songs = materialize(_with_core_names(songs))
-    # Of the releases of one song, the one with the plainest title stands for all.
-    originals = materialize(top_k(tracks, CORE, [F.length("folded_title"), "track_id"], 1))
-    unknown = materialize(songs.select(*CORE).distinct().join(originals, CORE, "left_anti"))
-    corrections = _corrections(unknown, originals)
-    meant = {name: F.coalesce(f"meant_{name}", name) for name in CORE}
-    written, listed = F.concat_ws(" ", *FOLDED), F.col("listed")
-    gap = F.levenshtein(written, listed) / F.greatest(F.length(written), F.length(listed))
-    candidates = (
-        songs.join(corrections, CORE, "left")
-        .withColumns(meant)
-        .join(originals.select(*CORE, "track_id", written.alias("listed")), CORE)
-        .select(
-            *SONG,
-            "track_id",
-            "entries",
-            F.when(F.isnull("meant_title"), "same_core").otherwise("typo").alias("method"),
-            (1 - gap).alias("similarity"),
-        )
+    songs = materialize(_with_plain_names(songs))
+    unknown = materialize(not_in(songs.select(*CORE).distinct(), tracks, *CORE))
+
+    # Of the tracks that answer to one key, the one with the shortest title stands for all.
+    key = ["artist", "has_notes", "key"]
+    answers = tracks.selectExpr(
+        "track_id",
+        "artistname AS artist_name",
+        "trackname AS track_name",
+        "artist",
+        "stack(2, true, full_title, false, title) AS (has_notes, key)",
+    )
+    plainest = [F.length("track_name"), "track_id", "track_name", "artist_name"]
+    answers = top_k(answers, key, plainest, 1).drop("rank")
+    guesses = songs.selectExpr(
+        *SONG,
+        "entries",
+        "artist",
+        "stack(3, 0, true, full_title, 1, true, shorter_title, 2, false, title) "
+        "AS (tier, has_notes, key)",
+    )
+    typos = songs.join(_corrections(unknown, tracks.select(*CORE).distinct()), CORE).selectExpr(
+        *SONG, "entries", "meant_artist", "3", "false", "meant_title"
+    )
+    candidates = lookup_join(guesses.union(typos), answers, key)
+    method = F.get(F.lit(FUZZY_METHODS), "tier").alias("method")
+    return top_k(candidates, SONG, ["tier", "track_id"], 1).select(
+        *SONG, "track_id", "artist_name", "track_name", "entries", method
     )
-    return top_k(candidates, SONG, [F.desc("similarity"), "track_id"], 1).drop("rank")
 
 
 def _inexact_songs(playlist: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -104,14 +115,19 @@ def _with_folded_names(songs: DataFrame) -> DataFrame:
     return both.where("folded_artist != '' AND folded_title != ''")
 
 
-def _with_core_names(songs: DataFrame) -> DataFrame:
-    def core(name: str, notes: str) -> Column:
-        return words_only(F.regexp_replace(unaccented(F.col(name)), notes, ""))
+def _with_plain_names(songs: DataFrame) -> DataFrame:
+    """Add ``artist``, and the title with all its notes, without the last one and without any."""
+
+    def without(name: str, notes: str) -> Column:
+        return words_only(F.regexp_replace(name, notes, ""))
 
-    return songs.withColumns(
+    bare = songs.withColumns({new: unaccented(F.col(name)) for new, name in zip(CORE, SONG)})
+    return bare.withColumns(
         {
-            "artist": core("artistname", GUEST_CREDIT),
-            "title": core("trackname", f"{EDITION_NOTE}|{GUEST_CREDIT}"),
+            "artist": without("artist", GUEST_CREDIT),
+            "full_title": words_only(F.col("title")),
+            "shorter_title": without("title", rf"{EDITION_NOTE}\z"),
+            "title": without("title", f"{EDITION_NOTE}|{GUEST_CREDIT}"),
         }
     )
 

@@ -13,7 +13,6 @@ from catalogrec.functions.text import joined
 from catalogrec.operators import itemsets
 from catalogrec.operators.ranking import top_k
 from catalogrec.operators.rules import association_rules, matching_rules, relevant_items
-from catalogrec.playlists.baskets import basket_id
 from catalogrec.storage.scratch import materialize
 
 
@@ -61,7 +60,7 @@ def holdout_check(
     entries: DataFrame, held_out: Column, settings: MiningSettings = DEFAULTS
 ) -> DataFrame:
     """Mine rules without the ``held_out`` playlists, and count how often they come true there."""
-    marked = entries.select(basket_id(), "track_id", held_out.eqNullSafe(True))
+    marked = entries.select("group", "track_id", held_out.eqNullSafe(True))
     members, is_test = materialize(marked.toDF("group", "item", "test").distinct()), F.col("test")
     rules = mine_rules(members.where(~is_test), settings)
     rule_key = ["antecedent", "consequent"]

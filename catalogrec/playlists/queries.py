@@ -1,16 +1,17 @@
 """Playlist queries over a folder of raw tables.
 
-Those that store their result write to ``output``, or else to a new folder below the shared one.
+Queries that are given the same ``output`` folder share the stages stored there, so the playlists
+are matched only once. Without one, a stored result goes to a new folder below the shared one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogrec.catalog.tables import raw_catalog
-from catalogrec.plans.playlist_mining import MiningStages
+from catalogrec.catalog.tables import raw_catalog, track_genres
+from catalogrec.plans.playlist_mining import PlaylistStages
 from catalogrec.playlists import affinity, baskets, embedding, matching, mining, reach
 from catalogrec.sources.tables import read_table
-from catalogrec.storage.scratch import materialize, output_folder
+from catalogrec.storage.scratch import output_folder, working_folder
 
 # User ids are hexadecimal, so these last digits hold out 3 users in 16.
 HELD_OUT_DIGITS = ("0", "1", "2")
@@ -18,91 +19,96 @@ HELD_OUT_DIGITS = ("0", "1", "2")
 
 def track_artist_names(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store each track's name with those of its artists: the dictionary for playlist entries."""
-    return _stages(spark, folder, output).credited_names
+    return _stages(spark, folder, output_folder(spark, output)).credited_names
 
 
 def playlist_baskets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store each playlist as the set of catalogue tracks that its entries name."""
-    return _stages(spark, folder, output).baskets
+    return _stages(spark, folder, output_folder(spark, output)).baskets
 
 
 def frequent_track_sets(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the sets of tracks that at least half a percent of playlists hold."""
-    return _stages(spark, folder, output).sets
+    return _stages(spark, folder, output_folder(spark, output)).sets
 
 
 def track_association_rules(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """Store the rules 'playlists with these tracks also hold that one'."""
-    return _stages(spark, folder, output).rules
+    return _stages(spark, folder, output_folder(spark, output)).rules
 
 
-def _stages(spark: SparkSession, folder: str, output: str | None) -> MiningStages:
-    return MiningStages(raw_catalog(spark, folder), output_folder(spark, output))
-
-
-def rule_holdout_check(spark: SparkSession, folder: str) -> DataFrame:
+def rule_holdout_check(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """How well the rules from most users' playlists hold in those of the other users."""
     held_out = F.substring("user_id", -1, 1).isin(*HELD_OUT_DIGITS)
-    return mining.holdout_check(baskets.matched_entries(raw_catalog(spark, folder)), held_out)
+    return mining.holdout_check(_stages(spark, folder, output).entries, held_out)
 
 
-def rule_based_playlist_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+def rule_based_playlist_suggestions(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Up to ten tracks with which the mined rules would complete each playlist."""
-    members = _members(spark, folder)
-    suggestions = mining.suggestions(members, mining.mine_rules(members))
-    names = baskets.playlist_names(read_table(spark, folder, "playlist"))
+    stages = _stages(spark, folder, output)
+    suggestions = mining.suggestions(stages.members, mining.mine_rules(stages.members))
+    names = baskets.playlist_names(stages.catalog["playlist"])
     return names.join(suggestions, "group").drop("group")
 
 
-def playlist_track_embedding(spark: SparkSession, folder: str) -> DataFrame:
+def playlist_track_embedding(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Sixteen numbers per track, learned from the playlists that it shares with others."""
-    return embedding.track_embedding(_members(spark, folder))
-
-
-def _members(spark: SparkSession, folder: str) -> DataFrame:
-    return materialize(baskets.members(baskets.matched_entries(raw_catalog(spark, folder))))
+    return embedding.track_embedding(_stages(spark, folder, output).members)
 
 
-def playlist_name_resolution(spark: SparkSession, folder: str) -> DataFrame:
+def playlist_name_resolution(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Which listed songs resolve to one track, to several or to none."""
-    return matching.name_resolution(*_playlist_and_names(spark, folder))
+    stages = _stages(spark, folder, output)
+    return matching.name_resolution(stages.catalog["playlist"], stages.credited_names)
 
 
-def normalized_playlist_matches(spark: SparkSession, folder: str) -> DataFrame:
+def normalized_playlist_matches(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The tracks of songs that miss the catalogue only by case, spacing or Unicode form."""
-    return matching.normalized_matches(*_playlist_and_names(spark, folder))
+    stages = _stages(spark, folder, output)
+    return matching.normalized_matches(stages.catalog["playlist"], stages.credited_names)
 
 
-def fuzzy_playlist_matches(spark: SparkSession, folder: str) -> DataFrame:
+def fuzzy_playlist_matches(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The likeliest track of songs written with an edition, a guest or a typing error."""
-    return matching.fuzzy_matches(*_playlist_and_names(spark, folder))
-
+    stages = _stages(spark, folder, output)
+    return matching.fuzzy_matches(stages.catalog["playlist"], stages.credited_names)
 
-def _playlist_and_names(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    catalog = raw_catalog(spark, folder)
-    return catalog["playlist"], materialize(baskets.track_artist_names(catalog))
 
-
-def co_listed_tracks(spark: SparkSession, folder: str) -> DataFrame:
+def co_listed_tracks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """For each track, the ten tracks most often kept in the same playlists."""
-    return affinity.co_listed_tracks(raw_catalog(spark, folder))
+    return affinity.co_listed_tracks(_stages(spark, folder, output).members)
 
 
-def related_artists(spark: SparkSession, folder: str) -> DataFrame:
+def related_artists(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """For each artist, the ten artists most often kept in the same playlists."""
-    return affinity.related_artists(raw_catalog(spark, folder))
+    stages = _stages(spark, folder, output)
+    return affinity.related_artists(stages.entries, stages.credited_names)
 
 
-def genre_pair_lift(spark: SparkSession, folder: str) -> DataFrame:
+def genre_pair_lift(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """How much more often two genres share a playlist than they would by chance."""
-    return affinity.genre_pair_lift(raw_catalog(spark, folder))
+    stages = _stages(spark, folder, output)
+    return affinity.genre_pair_lift(stages.entries, track_genres(stages.catalog))
 
 
-def near_copy_playlists_approx(spark: SparkSession, folder: str) -> DataFrame:
+def near_copy_playlists_approx(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The playlists that are nearly the same as another one, and so inflate mined rules."""
-    return affinity.near_copy_playlists(raw_catalog(spark, folder))
+    stages = _stages(spark, folder, output)
+    return affinity.near_copy_playlists(stages.members, stages.catalog["playlist"])
 
 
 def artist_reach_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,3 +119,7 @@ def artist_reach_approx(spark: SparkSession, folder: str) -> DataFrame:
 def most_listed_songs_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The songs with the most playlist entries, whether or not the catalogue has them."""
     return reach.most_listed_songs(read_table(spark, folder, "playlist"))
+
+
+def _stages(spark: SparkSession, folder: str, output: str | None) -> PlaylistStages:
+    return PlaylistStages(raw_catalog(spark, folder), working_folder(spark, output))

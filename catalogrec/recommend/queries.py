@@ -1,88 +1,101 @@
-"""Recommendation queries over a folder of raw tables."""
+"""Recommendation queries over a folder of raw tables.
+
+Those that are given an ``output`` folder share its stored stages with the playlist queries.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogrec.catalog.tables import CatalogFolder, raw_catalog, track_genres
-from catalogrec.playlists.baskets import matched_entries, user_tracks
+from catalogrec.catalog.tables import raw_catalog, track_genres
+from catalogrec.plans.playlist_mining import PlaylistStages
 from catalogrec.recommend import blend, collaborative, content, evaluation, ratings
 from catalogrec.schemas import USER_TRACK
 from catalogrec.session import together
 from catalogrec.sound.audio import sound_vectors
 from catalogrec.sources.tables import read_table
-from catalogrec.storage.scratch import materialize
+from catalogrec.storage.scratch import materialize, working_folder
 from catalogrec.streaming.log_lines import logged_ratings
 
 # 22 June 2021, 00:00 UTC.
 TRAINING_END_MS = 1_624_320_000_000
 
 
-def user_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
+def user_genre_profile(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each user's five favourite genres."""
-    return content.genre_profile(*_owned_and_genres(raw_catalog(spark, folder)))
+    return content.genre_profile(*_owned_and_genres(_stages(spark, folder, output)))
 
 
-def genre_based_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def genre_based_recommendations(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """For each user, the ten most popular new tracks of their favourite genre."""
-    catalog = raw_catalog(spark, folder)
-    return content.by_genre(*_owned_and_genres(catalog), catalog["tracks"])
+    stages = _stages(spark, folder, output)
+    return content.by_genre(*_owned_and_genres(stages), stages.catalog["tracks"])
 
 
-def sound_based_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def sound_based_recommendations(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """For each user, the ten popular new tracks closest to the sound of their playlists."""
-    catalog = raw_catalog(spark, folder)
-    owned, sounds = together(spark, lambda: _owned(catalog), lambda: sound_vectors(catalog))
-    return content.by_sound(owned, sounds)
+    stages = _stages(spark, folder, output)
+    inputs = together(spark, lambda: stages.user_tracks, lambda: sound_vectors(stages.catalog))
+    return content.by_sound(*inputs)
 
 
-def collaborative_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def collaborative_recommendations(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The ten tracks that each user is likeliest to add, learned with one of theirs hidden."""
-    owned = _owned(raw_catalog(spark, folder))
-    remaining = owned.join(evaluation.hidden_tracks(owned), USER_TRACK, "left_anti")
+    owned = _stages(spark, folder, output).user_tracks
+    remaining = owned.join(materialize(evaluation.hidden_tracks(owned)), USER_TRACK, "left_anti")
     return collaborative.by_other_users(materialize(remaining))
 
 
-def _owned(catalog: CatalogFolder) -> DataFrame:
-    return materialize(user_tracks(matched_entries(catalog)))
-
-
-def _owned_and_genres(catalog: CatalogFolder) -> list[DataFrame]:
-    genres = track_genres(catalog)
-    return together(catalog.spark, lambda: _owned(catalog), lambda: materialize(genres))
-
-
 def rating_prediction(
     spark: SparkSession, folder: str, training_end_ms: int = TRAINING_END_MS
 ) -> DataFrame:
     """Predict the scores given from a certain time on, from the ratings before it."""
-    logged = materialize(logged_ratings(read_table(spark, folder, "app_log")).distinct())
+    logged = materialize(_ratings(spark, folder).distinct())
     is_training = F.col("event_ms") < training_end_ms
     pairs = logged.where(~is_training).select(*USER_TRACK).distinct()
     return ratings.predict_scores(logged.where(is_training), pairs)
 
 
-def blended_recommendations(spark: SparkSession, folder: str, places: int = 20) -> DataFrame:
+def blended_recommendations(
+    spark: SparkSession, folder: str, output: str | None = None, places: int = 20
+) -> DataFrame:
     """New tracks for each user, merged from genre charts, rules, sound and ratings."""
-    catalog = raw_catalog(spark, folder)
-    logged = logged_ratings(read_table(spark, folder, "app_log"))
-    offers = blend.gather_offers(catalog, matched_entries(catalog), logged, places)
+    stages = _stages(spark, folder, output)
+    offers = blend.gather_offers(stages.catalog, stages.entries, _ratings(spark, folder), places)
     return blend.blended(offers, places)
 
 
-def recommender_hit_rates(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
+def recommender_hit_rates(
+    spark: SparkSession, folder: str, output: str | None = None, places: int = 10
+) -> DataFrame:
     """How often each recommender lists a track that was hidden from the user's playlists."""
-    catalog = raw_catalog(spark, folder)
-    entries = matched_entries(catalog)
-    owned = materialize(user_tracks(entries))
-    hidden = materialize(evaluation.hidden_tracks(owned))
-    owned = materialize(owned.join(hidden, USER_TRACK, "left_anti"))
-    logged = logged_ratings(read_table(spark, folder, "app_log"))
-    entries = entries.join(hidden, USER_TRACK, "left_anti")
+    stages = _stages(spark, folder, output)
+    hidden = materialize(evaluation.hidden_tracks(stages.user_tracks))
+    owned = materialize(stages.user_tracks.join(hidden, USER_TRACK, "left_anti"))
+    entries = stages.entries.join(hidden, USER_TRACK, "left_anti")
     offers, by_others, hits = together(
         spark,
-        lambda: blend.gather_offers(catalog, entries, logged, places),
+        lambda: blend.gather_offers(stages.catalog, entries, _ratings(spark, folder), places),
         lambda: collaborative.by_other_users(owned, places),
         lambda: collaborative.most_kept(owned.select("user_id").distinct(), owned, owned, places),
     )
     lists = {"hits": hits, "collaborative": by_others, "blend": blend.blended(offers, places)}
     return evaluation.hit_rates(offers.lists | lists, hidden)
+
+
+def _stages(spark: SparkSession, folder: str, output: str | None) -> PlaylistStages:
+    return PlaylistStages(raw_catalog(spark, folder), working_folder(spark, output))
+
+
+def _owned_and_genres(stages: PlaylistStages) -> list[DataFrame]:
+    genres = track_genres(stages.catalog)
+    return together(stages.catalog.spark, lambda: stages.user_tracks, lambda: materialize(genres))
+
+
+def _ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return logged_ratings(read_table(spark, folder, "app_log"))

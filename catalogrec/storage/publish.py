@@ -70,8 +70,10 @@ def laid_out(rows: DataFrame, layout: Layout) -> DataFrame:
     if not layout:
         return rows
     order = sort_order(layout)
+    # A repeated task may sum floats in another order, and must still send each row the same way.
+    exact = [name for name, kind in rows.dtypes if "double" not in kind and "float" not in kind]
     return (
-        rows.withColumn("_spread", F.xxhash64(F.spark_partition_id(), *rows.columns))
+        rows.withColumn("_spread", F.xxhash64(F.spark_partition_id(), *exact))
         .repartitionByRange(*order, "_spread")
         .drop("_spread")
         .sortWithinPartitions(*order)

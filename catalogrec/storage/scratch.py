@@ -29,6 +29,11 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
     return requested or files.child(shared_folder(spark), f"catalogrec-out-{uuid.uuid4().hex}")
 
 
+def working_folder(spark: SparkSession, requested: str | None = None) -> str:
+    """The requested folder, or else a new one that lasts only as long as this application."""
+    return requested or files.child(_scratch_folder(spark, shared_folder(spark)), uuid.uuid4().hex)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a written copy, which lasts for this application.
 
@@ -36,7 +41,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     optimizer a measured size on which to decide about broadcasts.
     """
     spark = rows.sparkSession
-    path = files.child(_scratch_folder(spark, shared_folder(spark)), uuid.uuid4().hex)
+    path = working_folder(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -88,7 +88,7 @@ def test_a_song_name_brings_in_all_its_tracks_and_null_is_a_playlist_name(spark)
             *((*playlist, "Band", "Song") for playlist in playlists * 2),
         ),
     )
-    entries = baskets.matched_entries(catalog)
+    entries = baskets.matched_entries(catalog["playlist"], baskets.track_artist_names(catalog))
     assert_same_rows(baskets.baskets(entries), [(*playlist, "t1|t2", 2) for playlist in playlists])
     assert baskets.members(entries).count() == 2 * len(playlists)
 

@@ -198,9 +198,11 @@ def test_fuzzy_matching_forgives_editions_guests_and_single_keystrokes(spark):
         (None, "Silver River", "nameless"),
     ]
     expected = {
-        ("Mira Vale", "Silver River - 2011 Remaster"): ("river", "same_core"),
-        ("Mira Vale feat. Tom", "silver river (Radio Edit)"): ("river", "same_core"),
-        ("The Ovals", "Cafe Dont Close"): ("cafe", "same_core"),
+        ("The Ovals feat. Tom", "Cafe Dont Close"): ("cafe", "spelling"),
+        ("Mira Vale", "silver river (Live)"): ("live river", "spelling"),
+        ("Mira Vale", "Silver River - 2011 Remaster"): ("river", "added_note"),
+        ("Mira Vale", "Silver River - Live - Single Version"): ("live river", "added_note"),
+        ("Mira Vale", "Silver River - Mono (Radio Edit)"): ("river", "other_edition"),
         ("Mira Vale", "Silver Rivre"): ("river", "typo"),
         ("Mira Vale", "Siver River [Live]"): ("river", "typo"),
         ("Mirra Vale", "Silver River"): ("river", "typo"),
@@ -212,7 +214,7 @@ def test_fuzzy_matching_forgives_editions_guests_and_single_keystrokes(spark):
         frame(spark, catalog, "artist_name string, track_name string, track_id string"),
     )
     rows = [(*song, track, 1, method) for song, (track, method) in expected.items()]
-    assert_same_rows(found.where("similarity > 0 AND similarity < 1").drop("similarity"), rows)
+    assert_same_rows(found.drop("artist_name", "track_name"), rows)
 
 
 def test_artist_reach_is_close_to_the_exact_count(spark, large_folder):
