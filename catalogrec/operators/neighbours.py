@@ -41,6 +41,7 @@ class Search:
             times as far away as the true one of its rank.
         cell_rows: The number of targets per cell.
         broadcast_rows: The most targets that are broadcast instead of partitioned.
+        usual_exclusions: Queries with more excluded targets than this are searched separately.
     """
 
     k: int
@@ -49,6 +50,7 @@ class Search:
     reach: float = 1.0
     cell_rows: int = 4096
     broadcast_rows: int = 32_768
+    usual_exclusions: int = 500
 
 
 def nearest(
@@ -66,7 +68,8 @@ def nearest(
         queries = lookup_join(queries, excluded.groupBy("query_id").count(), "query_id", "left")
         queries = queries.withColumn("wanted", F.expr("wanted + coalesce(count, 0)")).drop("count")
     if count > search.broadcast_rows:
-        return _search_cells(queries, targets, count, search, excluded)
+        cells = fit_cells(targets, count, search.cell_rows)
+        return _search_partitioned(queries, targets, cells, search, excluded)
     if count > search.cell_rows:
         queries = queries.repartition(task_count(queries.sparkSession), "query_id")
     matches = _search_broadcast(queries, targets, search)
@@ -126,16 +129,29 @@ def _search_broadcast(queries: DataFrame, few_targets: DataFrame, search: Search
     return queries.mapInArrow(compare, MATCHES)
 
 
+def _search_partitioned(
+    queries: DataFrame, targets: DataFrame, cells: Cells, search: Search, excluded: DataFrame | None
+) -> DataFrame:
+    """Cells cannot divide copies of one vector, so these are cut down to the ids that can win.
+
+    That is a few more than ``k``, except for the rare queries that exclude very many targets.
+    """
+    queries = materialize(_in_cells(queries, cells))
+    usual = search.k if excluded is None else search.k + search.usual_exclusions
+    copies = targets.distinct() if search.repeated_ids else targets
+    first_copies = top_k(copies, "vector", ["target_id"], usual + 1).drop("rank")
+    parts = [(queries.where(F.col("wanted") <= usual), first_copies)]
+    demanding = queries.where(F.col("wanted") > usual)
+    if excluded is not None and not demanding.isEmpty():
+        parts.append((demanding, targets))
+    return union_all(_search_cells(*part, cells, search, excluded) for part in parts)
+
+
 def _search_cells(
-    queries: DataFrame, targets: DataFrame, count: int, search: Search, excluded: DataFrame | None
+    queries: DataFrame, targets: DataFrame, cells: Cells, search: Search, excluded: DataFrame | None
 ) -> DataFrame:
-    """Search each query's own cell, then the other cells within reach of what was found there."""
-    cells = fit_cells(targets, count, search.cell_rows)
-    if excluded is None:
-        # Of many copies of one vector, only those with the smallest ids can be listed.
-        copies = targets.distinct() if search.repeated_ids else targets
-        targets = top_k(copies, "vector", ["target_id"], search.k + 1).drop("rank")
-    queries, targets = (materialize(_in_cells(rows, cells)) for rows in (queries, targets))
+    """Search each query's own ``cell``, then the others within reach of what was found there."""
+    targets = materialize(_in_cells(targets, cells))
 
     def in_own_region(asking: DataFrame, levels_up: int) -> DataFrame:
         region = F.shiftright("cell", levels_up)

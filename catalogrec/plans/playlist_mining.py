@@ -4,11 +4,12 @@ from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from catalogrec.catalog.tables import CatalogFolder
 from catalogrec.operators.rules import association_rules
 from catalogrec.playlists import baskets, mining
-from catalogrec.storage.publish import Report, ascending, descending, report
+from catalogrec.storage.publish import Report, report
 from catalogrec.storage.restart import RestartPoints
 
 SETS_TABLE = "frequent_track_sets"
@@ -104,9 +105,9 @@ def run_playlist_mining(
     stages = PlaylistStages(catalog, output, settings)
     reports = {}
     if with_sets:
-        order = descending("freq") + ascending("track_ids")
-        reports[SETS_TABLE] = report(SETS_TABLE, stages.sets, order, PREVIEW_ROWS)
+        commonest = stages.sets.orderBy(F.desc("freq"), "track_ids")
+        reports[SETS_TABLE] = report(SETS_TABLE, stages.sets, commonest.take(PREVIEW_ROWS))
     if with_rules:
-        order = descending("confidence", "freq") + ascending("antecedent", "consequent")
-        reports[RULES_TABLE] = report(RULES_TABLE, stages.rules, order, PREVIEW_ROWS)
+        surest = stages.rules.orderBy(F.desc("confidence"), "antecedent", "consequent")
+        reports[RULES_TABLE] = report(RULES_TABLE, stages.rules, surest.take(PREVIEW_ROWS))
     return reports

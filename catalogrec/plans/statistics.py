@@ -8,7 +8,7 @@ from catalogrec.catalog.tables import CatalogFolder
 from catalogrec.schemas import LONG, STRING, schema_of
 from catalogrec.session import concurrently
 from catalogrec.sources.tables import literal_rows
-from catalogrec.storage.publish import publish, report
+from catalogrec.storage.publish import leading_rows, publish, report
 
 INPUT_TABLES = (
     "tracks",
@@ -32,7 +32,7 @@ def run_statistics(
         stored = publish(build(catalog, settings), output, name, layout)
         (popularity,) = POPULARITY_COLUMNS.intersection(stored.columns)
         (total,) = stored.agg(F.sum(popularity)).first()
-        return name, report(name, stored, layout).row_count, total or 0
+        return name, report(name, stored, leading_rows(stored, layout)).row_count, total or 0
 
     summaries = concurrently(catalog.spark, rank, RANKINGS)
     return literal_rows(catalog.spark, summaries.values(), SUMMARY)

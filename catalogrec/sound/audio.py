@@ -9,7 +9,8 @@ from catalogrec.catalog.tables import Catalog, track_genres
 from catalogrec.functions.numbers import all_finite
 from catalogrec.functions.vectors import vector_of
 from catalogrec.operators.joins import lookup_join
-from catalogrec.schemas import AUDIO_VALUES
+from catalogrec.schemas import AUDIO_VALUES, INT, STRING, schema_of
+from catalogrec.sources.tables import literal_rows
 from catalogrec.storage.scratch import materialize
 
 SOUND_SIZE = len(AUDIO_VALUES)
@@ -87,18 +88,18 @@ def audio_quantiles(
     audio_features: DataFrame, percents: Sequence[int] = PERCENTS, accuracy: int = 2000
 ) -> DataFrame:
     """Quantiles of the finite values of each audio column, off by ``1 / accuracy`` of the ranks."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    finite = audio_features.select(
-        [F.when(all_finite(name), F.col(name).cast("double")).alias(name) for name in AUDIO_VALUES]
+    shares = [percent / 100 for percent in percents]
+    summaries = (
+        audio_features.unpivot([], list(AUDIO_VALUES), "feature", "value")
+        .where(all_finite("value"))
+        .groupBy("feature")
+        .agg(F.count("*").alias("n"), F.percentile_approx("value", shares, accuracy).alias("found"))
     )
-    summaries = ", ".join(
-        f"struct('{name}' AS feature, count({name}) AS value_count, "
-        f"percentile_approx({name}, array({shares}), {accuracy}) AS estimates)"
-        for name in AUDIO_VALUES
+    asked = literal_rows(
+        audio_features.sparkSession,
+        [(name, *numbered) for name in AUDIO_VALUES for numbered in enumerate(percents)],
+        schema_of(feature=STRING, position=INT, percent=INT),
     )
-    return (
-        finite.agg(F.expr(f"array({summaries}) AS summaries"))
-        .select(F.inline("summaries"))
-        .select("*", F.posexplode(F.lit(list(percents))).alias("position", "percent"))
-        .selectExpr("feature", "percent", "value_count", "estimates[position] AS estimate")
+    return asked.join(summaries, "feature", "left").selectExpr(
+        "feature", "percent", "coalesce(n, 0) AS value_count", "found[position] AS estimate"
     )

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -91,11 +92,16 @@ def deliver(rows: DataFrame, sink: Endpoint) -> None:
     rows.write.format(sink.format).options(**sink.options).mode("overwrite").save(sink.path)
 
 
-def report(
-    name: str, stored: DataFrame, order: Layout = (), preview_rows: int = PREVIEW_ROWS
-) -> Report:
-    """Log the size and the first rows of a stored table, without computing it again."""
-    first = stored.orderBy(*sort_order(order)) if order else stored
-    result = Report(stored, stored.count(), first.take(preview_rows))
-    log.info("%s: %d rows%s", name, result.row_count, "".join(f"\n  {r}" for r in result.preview))
-    return result
+def leading_rows(stored: DataFrame, layout: Layout, count: int = PREVIEW_ROWS) -> list[Row]:
+    """The first rows of a table that was published with this layout, from its first few files."""
+    # Only the very first file can be empty.
+    first_files = sorted(stored.inputFiles(), key=lambda path: (len(path), path))[: count + 1]
+    rows = stored.sparkSession.read.schema(stored.schema).parquet(*map(unquote, first_files))
+    return rows.orderBy(*sort_order(layout)).take(count)
+
+
+def report(name: str, stored: DataFrame, preview: list[Row]) -> Report:
+    """Log the size of a stored table, which its file footers give, and some of its rows."""
+    row_count = stored.count()
+    log.info("%s: %d rows%s", name, row_count, "".join(f"\n  {row}" for row in preview))
+    return Report(stored, row_count, preview)

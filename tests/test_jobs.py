@@ -19,6 +19,9 @@ from catalogrec.plans.catalog_load import load_catalog
 from catalogrec.plans.full_refresh import FullRefresh
 from catalogrec.plans.playlist_mining import RULES_TABLE, SETS_TABLE
 from catalogrec.schemas import RAW_CATALOG
+from catalogrec.sound.queries import refresh_nearest_tracks
+from catalogrec.sound.similarity import neighbour_table
+from catalogrec.sound.sql import REFRESH_NEAREST_TRACKS
 from catalogrec.sources.manifest import ManifestError
 from catalogrec.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, sql_rows
@@ -142,6 +145,15 @@ def test_exports_can_be_applied_in_any_order_and_twice(spark, odd_folder, tmp_pa
     assert_matches_sql(table.read(), odd_folder, catalog_sql.UPSERT_TRACK_EXPORTS)
 
 
+def test_refreshed_neighbours_need_no_second_refresh(spark, medium_folder, tmp_path):
+    for _ in range(2):
+        result = refresh_nearest_tracks(spark, medium_folder, str(tmp_path))
+        assert_matches_sql(result, medium_folder, REFRESH_NEAREST_TRACKS)
+    table = neighbour_table(spark, str(tmp_path / "current_neighbours"))
+    assert 0 < table.written_by(1).count() < result.count()
+    assert table.written_by(2).isEmpty()
+
+
 def test_refreshed_documents_need_no_second_refresh(spark, odd_folder, tmp_path):
     changes = refresh_search_documents(spark, odd_folder, str(tmp_path))
     table = search.document_table(spark, str(tmp_path / "current_documents"))

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from catalogrec.storage.keyed_table import KeyedTable
-from catalogrec.storage.publish import descending, publish, report
+from catalogrec.storage.publish import descending, leading_rows, publish, report
 from catalogrec.storage.restart import RestartPoints
 from catalogrec.storage.scratch import counted, shared_folder
 from tests.support import assert_same_rows, frame
@@ -17,13 +17,13 @@ def test_a_layout_orders_the_files_and_splits_a_common_value(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = session.range(3000).selectExpr("id", "if(id < 2000, 0, nullif(id % 50, 7)) AS score")
-    stored = publish(rows, str(tmp_path), "scores", descending("score"))
-    parts = sorted(tmp_path.glob("scores.parquet/part-*"))
+    stored = publish(rows, str(tmp_path), "all scores", descending("score"))
+    parts = sorted(tmp_path.glob("all scores.parquet/part-*"))
     files = [pq.read_table(part)["score"].to_pylist() for part in parts]
     scores = [score for file in files for score in file]
     assert scores == sorted(scores, key=lambda score: 1 if score is None else -score)
     assert max(map(len, files)) < 1000
-    summary = report("scores", stored, descending("score"))
+    summary = report("scores", stored, leading_rows(stored, descending("score")))
     assert (summary.row_count, [row["score"] for row in summary.preview]) == (3000, [49] * 5)
 
 

@@ -66,6 +66,7 @@ def test_excluded_targets_make_room_for_farther_ones(spark, points, search):
     excluded = {("p1", name) for name, _ in targets} | {("p2", name) for name, _ in targets[2:]}
     excluded |= {(query, target) for query, _, target, _ in brute_force(queries, targets, 7, ())}
     pairs = frame(spark, excluded, "user string, track string")
+    search = replace(search, usual_exclusions=7)
     found = nearest(vectors(spark, queries), vectors(spark, targets), search, pairs)
     assert_same_rows(found, brute_force(queries, targets, search.k, excluded))
 
