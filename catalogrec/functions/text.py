@@ -57,12 +57,11 @@ def folded(name: Column) -> Column:
 
 
 def unaccented(name: Column) -> Column:
-    """A name in lower case, without accents and with single spaces."""
-    bare = F.regexp_replace(F.lower(unicode_form(name, "NFKD")), ACCENTS, "")
-    return F.trim(F.regexp_replace(bare, f"[{SPACING}]+", " "))
+    """A name without its accents."""
+    return F.regexp_replace(unicode_form(name, "NFD"), ACCENTS, "")
 
 
 def words_only(name: Column) -> Column:
     """A name without its punctuation; one that holds nothing else is left as it is."""
     spaced = F.regexp_replace(F.regexp_replace(name, "['’]", ""), f"[^{WORD_CHARACTERS}]+", " ")
-    return F.when(name.rlike(f"[{WORD_CHARACTERS}]"), F.trim(spaced)).otherwise(name)
+    return F.coalesce(F.nullif(F.trim(spaced), F.lit("")), name)

@@ -15,6 +15,7 @@ from catalogrec.storage.scratch import materialize
 
 FOLDED = ["folded_artist", "folded_title"]
 CORE = ["artist", "title"]
+LOOKUP_KEY = ["artist", "has_notes", "key"]
 
 # The words by which an ending after a dash, or a part in brackets, names an edition or a guest.
 EDITION_WORDS = (
@@ -76,30 +77,7 @@ def fuzzy_matches(playlist: DataFrame, credited_names: DataFrame) -> DataFrame:
     tracks = materialize(_with_plain_names(_with_folded_names(dictionary)))
     songs = not_in(_inexact_songs(playlist, dictionary), tracks, *FOLDED)
     songs = materialize(_with_plain_names(songs))
-    unknown = materialize(not_in(songs.select(*CORE).distinct(), tracks, *CORE))
-
-    # Of the tracks that answer to one key, the one with the shortest title stands for all.
-    key = ["artist", "has_notes", "key"]
-    answers = tracks.selectExpr(
-        "track_id",
-        "artistname AS artist_name",
-        "trackname AS track_name",
-        "artist",
-        "stack(2, true, full_title, false, title) AS (has_notes, key)",
-    )
-    plainest = [F.length("track_name"), "track_id", "track_name", "artist_name"]
-    answers = top_k(answers, key, plainest, 1).drop("rank")
-    guesses = songs.selectExpr(
-        *SONG,
-        "entries",
-        "artist",
-        "stack(3, 0, true, full_title, 1, true, shorter_title, 2, false, title) "
-        "AS (tier, has_notes, key)",
-    )
-    typos = songs.join(_corrections(unknown, tracks.select(*CORE).distinct()), CORE).selectExpr(
-        *SONG, "entries", "meant_artist", "3", "false", "meant_title"
-    )
-    candidates = lookup_join(guesses.union(typos), answers, key)
+    candidates = lookup_join(_guesses(songs, tracks), _answers(tracks), LOOKUP_KEY)
     method = F.get(F.lit(FUZZY_METHODS), "tier").alias("method")
     return top_k(candidates, SONG, ["tier", "track_id"], 1).select(
         *SONG, "track_id", "artist_name", "track_name", "entries", method
@@ -121,7 +99,7 @@ def _with_plain_names(songs: DataFrame) -> DataFrame:
     def without(name: str, notes: str) -> Column:
         return words_only(F.regexp_replace(name, notes, ""))
 
-    bare = songs.withColumns({new: unaccented(F.col(name)) for new, name in zip(CORE, SONG)})
+    bare = songs.withColumns({new: unaccented(F.col(name)) for new, name in zip(CORE, FOLDED)})
     return bare.withColumns(
         {
             "artist": without("artist", GUEST_CREDIT),
@@ -132,6 +110,36 @@ def _with_plain_names(songs: DataFrame) -> DataFrame:
     )
 
 
+def _answers(tracks: DataFrame) -> DataFrame:
+    """One track for each title, with its notes and without: the one with the shortest name."""
+    keyed = tracks.selectExpr(
+        "track_id",
+        "artistname AS artist_name",
+        "trackname AS track_name",
+        "artist",
+        "stack(2, true, full_title, false, title) AS (has_notes, key)",
+    )
+    plainest = [F.length("track_name"), "track_id", "track_name", "artist_name"]
+    return top_k(keyed, LOOKUP_KEY, plainest, 1).drop("rank")
+
+
+def _guesses(songs: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The keys to try for each song. ``tier`` is the position of the method that gave the key."""
+    as_written = songs.selectExpr(
+        *SONG,
+        "entries",
+        "artist",
+        "stack(3, 0, true, full_title, 1, true, shorter_title, 2, false, title) "
+        "AS (tier, has_notes, key)",
+    )
+    known = tracks.select(*CORE).distinct()
+    unknown = materialize(songs.select(*CORE).distinct().join(known, CORE, "left_anti"))
+    corrected = songs.join(materialize(_corrections(unknown, known)), CORE).selectExpr(
+        *SONG, "entries", "meant_artist AS artist", "3 tier", "false has_notes", "meant_title key"
+    )
+    return as_written.unionByName(corrected)
+
+
 def _corrections(unknown: DataFrame, known: DataFrame) -> DataFrame:
     """What unknown cores may have meant: another title of the artist, or another artist."""
     titles = _keystroke_apart(unknown, only_in(known, unknown, "artist"), "title", "artist")

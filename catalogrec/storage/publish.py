@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from catalogrec.sources.tables import read_table, table_path
+from catalogrec.storage.files import child
 
 log = logging.getLogger(__name__)
 
@@ -87,9 +88,10 @@ def publish(rows: DataFrame, folder: str, name: str, layout: Layout = ()) -> Dat
     return read_table(rows.sparkSession, folder, name, rows.schema)
 
 
-def deliver(rows: DataFrame, sink: Endpoint) -> None:
-    """Create or overwrite the content of an outside sink, such as a search engine's index."""
-    rows.write.format(sink.format).options(**sink.options).mode("overwrite").save(sink.path)
+def deliver(rows: DataFrame, sink: Endpoint, name: str) -> None:
+    """Create or overwrite an outside index, or the table ``name`` below a sink's path."""
+    path = None if sink.path is None else child(sink.path, name)
+    rows.write.format(sink.format).options(**sink.options).mode("overwrite").save(path)
 
 
 def leading_rows(stored: DataFrame, layout: Layout, count: int = PREVIEW_ROWS) -> list[Row]:

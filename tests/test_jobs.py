@@ -74,7 +74,7 @@ def test_load_and_statistics_from_the_command_line(
         stored = spark.read.parquet(f"{catalog}/{name}.parquet").select("id", "popularity")
         assert_matches_sql(stored, small_folder, f"SELECT id, popularity FROM ({statement})")
     documents = sql_rows(small_folder, catalog_sql.SEARCH_DOCUMENTS)
-    assert spark.read.json(str(index)).count() == len(documents)
+    assert spark.read.json(f"{index}/search_documents").count() == len(documents)
 
     run_command("statistics", catalog, rankings, "--singers", 3)
     assert spark.read.parquet(f"{rankings}/top_singers.parquet").count() == 3
