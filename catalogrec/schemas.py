@@ -10,6 +10,7 @@ DOUBLE = T.DoubleType()
 BOOLEAN = T.BooleanType()
 BINARY = T.BinaryType()
 DATE = T.DateType()
+LONGS = T.ArrayType(LONG)
 
 
 class SchemaError(ValueError):

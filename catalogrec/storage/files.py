@@ -1,5 +1,7 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from hashlib import sha256
 
 from pyspark.sql import SparkSession
@@ -15,6 +17,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute URI that Spark takes a path to mean."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def beside(spark: SparkSession, file: str, path: str) -> str:
     """Resolve a path against the folder of a file; an absolute path stays as it is."""
     _, location = _locate(spark, file)
@@ -71,8 +79,23 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed again when the application ends."""
+    system, location = _create(spark, path)
+    system.deleteOnExit(location)
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a new folder that is removed again at the end of the block."""
+    system, location = _create(spark, path)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
+def _create(spark: SparkSession, path: str):
     system, location = _locate(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
-    system.deleteOnExit(location)
+    return system, location

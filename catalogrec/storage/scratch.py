@@ -2,14 +2,20 @@
 
 import tempfile
 import uuid
-from functools import cache
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import cache, wraps
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from catalogrec.session import overridden
 from catalogrec.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,12 +36,15 @@ def output_folder(spark: SparkSession, requested: str | None = None) -> str:
 
 
 def working_folder(spark: SparkSession, requested: str | None = None) -> str:
-    """The requested folder, or else a new one that lasts only as long as this application."""
-    return requested or files.child(_scratch_folder(spark, shared_folder(spark)), uuid.uuid4().hex)
+    """The requested folder, or else a new one that lasts at most as long as this application."""
+    if requested:
+        return requested
+    parent = _step_folder.get() or _scratch_folder(spark, shared_folder(spark))
+    return files.child(parent, uuid.uuid4().hex)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and continue from a written copy, which lasts for this application.
+    """Compute the rows once and continue from a copy written to a ``working_folder``.
 
     The copy survives the loss of executors, ends the lineage of iterative jobs, and gives the
     optimizer a measured size on which to decide about broadcasts.
@@ -63,6 +72,29 @@ def counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, count
 
 
+def tidy[**P](step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function of a DataFrame store its result and free the space that it used on the way.
+
+    Shuffle files go as soon as their query has ended, and stored tables when the step returns.
+    """
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        with (
+            files.passing_folder(spark, working_folder(spark)) as folder,
+            overridden(spark, FREE_SHUFFLES_SETTING, "true"),
+        ):
+            token = _step_folder.set(folder)
+            try:
+                result = step(rows, *arguments, **options)
+            finally:
+                _step_folder.reset(token)
+            return materialize(result)
+
+    return run
+
+
 @cache
 def _scratch_folder(spark: SparkSession, parent: str) -> str:
     folder = files.child(parent, f"catalogrec-scratch-{uuid.uuid4().hex}")
