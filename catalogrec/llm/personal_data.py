@@ -14,7 +14,7 @@ from catalogrec.schemas import LONGS
 
 
 class Format(NamedTuple):
-    """A ``pattern`` for candidates, and the ``pseudonym`` of one, which is null if it is invalid."""
+    """A ``pattern`` for candidates, and their ``pseudonym``, which is null for an invalid one."""
 
     kind: str
     pattern: str
@@ -160,8 +160,8 @@ def _digits(value: Column) -> Column:
 
 def _with_digits(value: Column, digits: Column) -> Column:
     """Put other digits in the places of a value's own."""
-    parts = F.zip_with(F.split(value, r"\d"), digits, lambda gap, digit: F.concat_ws("", gap, digit))
-    return F.concat_ws("", parts)
+    gaps = F.split(value, r"\d")
+    return F.concat_ws("", F.zip_with(gaps, digits, lambda gap, digit: F.concat_ws("", gap, digit)))
 
 
 def _permute_decimal(digits: Column, cipher: Cipher) -> Column:
@@ -209,7 +209,7 @@ FORMATS = (
         _standalone(
             r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[.-]\d{3}[.-])\d{4}",
             r"\+1(?:[ .-]?\d){10}",
-            r"\+[2-9](?:\)?[ .-]?\(?\d){7,14}",
+            r"\+[2-9](?:\)?[ .-]?\(?\d){7,14}(?![-/]\d)",
         ),
         _phone,
     ),
