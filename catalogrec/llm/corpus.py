@@ -64,7 +64,7 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
-    """Add the fields of a costly struct as columns, computed once whatever later filters on them."""
+    """Add the fields of a costly struct as columns, computed once even if they are filtered on."""
     name = unused_name(rows, "_fields")
     packed = rows.withColumn(name, F.explode(F.array(fields)))
     names = packed.schema[name].dataType.names

@@ -95,7 +95,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
     ).selectExpr("key", "hash", "position AS text_position", "slots AS text_slots")
     matches = lookup_join(seen.distinct(), broadcast_if_few(known, count), "hash")
     return map_groups(
-        matches.withColumn("shift", F.expr("text_position - position")).drop("hash", "text_position"),
+        matches.withColumn("shift", F.expr("text_position - position")).drop("hash"),
         ["key", "item"],
         partial(weigh_matches, overlap),
         schema_of(key=key_type, **FINDING),
@@ -138,8 +138,8 @@ def _text_windows(
                 hashes = tokens.window_hashes(form, width)
                 passed = _passing(bits, hashes)
                 starts, details = tokens.describe(passed, width, overlap.min_literals)
-                key = batch["key"].take(tokens.owners[starts])
-                yield pa.record_batch({"key": key, "hash": hashes[starts].view(np.int64), **details})
+                key, found = batch["key"].take(tokens.owners[starts]), hashes[starts].view(np.int64)
+                yield pa.record_batch({"key": key, "hash": found, **details})
 
 
 def _dense_bits(bloom: BloomFilter) -> np.ndarray:

@@ -177,7 +177,7 @@ def _grams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _evidence(words: Words, log_ratios: np.ndarray) -> _Evidence:
-    """The background is the last component. Every order sees the whole word, so they are averaged."""
+    """The background is the last component. Each order sees the whole word; their mean counts."""
     buckets, lengths = _grams(words.vocabulary)
     scores = np.zeros((len(log_ratios) + 1, len(lengths)), np.float32)
     for score, ratios in zip(scores, log_ratios):

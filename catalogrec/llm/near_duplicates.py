@@ -49,7 +49,7 @@ def near_duplicate_groups(docs: DataFrame, settings: Resemblance = Resemblance()
 
 
 def drop_near_duplicates(docs: DataFrame, settings: Resemblance = Resemblance()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all columns; a repeated row stays once."""
+    """The rows that ``near_duplicate_groups`` keeps, each once and with all its columns."""
     key = unused_name(docs, "_key")
     kept = _groups(docs, settings).where("kept").select(F.col("key").alias(key))
     survivors = docs.withColumn(key, document_key()).join(kept, key, "left_semi")
@@ -83,7 +83,7 @@ def _groups(docs: DataFrame, settings: Resemblance) -> DataFrame:
 def _rarest_values(nodes: DataFrame, settings: Resemblance) -> DataFrame:
     """The ``lists`` that each node enters, and how many of its values are ``unshared``.
 
-    Two sketches with ``n`` values in common still have one after each drops its ``n - 1`` commonest.
+    Two sketches that share ``n`` values still share one after each drops its ``n - 1`` commonest.
     A value that only one node retains makes no list, so most nodes enter none.
     """
     entries = nodes.select("node", "n_shingles", F.explode("sketch").alias("value"))
@@ -114,7 +114,8 @@ def _least_overlap(settings: Resemblance) -> Column:
 def _components(suspects: DataFrame, settings: Resemblance) -> DataFrame:
     """Each linked ``node`` with its ``group_id``."""
     postings = suspects.select("node", "n_shingles", "unshared", F.explode("lists").alias("list"))
-    pivots = postings.groupBy("list").agg(F.min(F.struct("unshared", "node"))["node"].alias("pivot"))
+    most_typical = F.min(F.struct("unshared", "node"))["node"]
+    pivots = postings.groupBy("list").agg(most_typical.alias("pivot"))
     postings = materialize(lookup_join(postings.drop("unshared"), pivots, "list"))
     is_pivot = F.col("node") == F.col("pivot")
 

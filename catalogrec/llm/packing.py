@@ -55,6 +55,7 @@ def pack_best_fit(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed token pieces: its ``length``, ``ids`` and ``parts``."""
     part = F.struct("offset", "doc_id", "piece", "length", "ids")
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     return (
         packed.where(F.col("sequence_id").isNotNull())
         .groupBy("sequence_id")
@@ -62,7 +63,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .select(
             "sequence_id",
             "length",
-            F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
+            joined.alias("ids"),
             F.transform("parts", lambda part: part.dropFields("ids")).alias("parts"),
         )
     )
@@ -144,7 +145,8 @@ def _with_levels(events: DataFrame) -> DataFrame:
         .sortWithinPartitions(*order)
         .withColumns({"part": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
     )
-    runs = ranked.groupBy("part", "size", "step").agg(F.min("position").alias("first"), F.count("*"))
+    run_key = ["part", "size", "step"]
+    runs = ranked.groupBy(run_key).agg(F.min("position").alias("first"), F.count("*"))
     bases, height = [], 0
     for part, size, step, first, number in sorted(runs.collect(), key=lambda run: run["first"]):
         bases.append((part, size, step, first, height + (step > 0)))
@@ -153,7 +155,7 @@ def _with_levels(events: DataFrame) -> DataFrame:
     # There are at most two runs per size, and one more per partition.
     starts = F.broadcast(literal_rows(events.sparkSession, bases, schema))
     level = F.col("base") + F.col("step") * (F.col("position") - F.col("first"))
-    return ranked.join(starts, ["part", "size", "step"]).withColumn("level", level)
+    return ranked.join(starts, run_key).withColumn("level", level)
 
 
 def _open_sequences(matched: DataFrame, plan: _Round, first_id: int, capacity: int) -> DataFrame:

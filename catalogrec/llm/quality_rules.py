@@ -102,7 +102,7 @@ def _measures(text: Column, words: Column, lines: Column, stop_words: list[str])
 
 
 def _windows(words: Column) -> Column:
-    """Words are fetched one by one, since ``slice`` in a lambda copies the whole array each time."""
+    """Words are fetched one by one, since ``slice`` in a lambda copies the whole array."""
 
     def window(_: Column, start: Column) -> Column:
         return F.concat_ws(" ", *[F.get(words, start + step) for step in range(REPEAT_WINDOW)])

@@ -51,7 +51,8 @@ def sketch_texts(
 ) -> Iterator[pa.RecordBatch]:
     """Replace ``text`` by the size, the 128-bit fingerprint and the sketch of its shingle set."""
     for batch in small_batches(batches):
-        sets = [_hashed_shingles(text, settings.shingle_words) for text in batch["text"].to_pylist()]
+        texts = batch["text"].to_pylist()
+        sets = [_hashed_shingles(text, settings.shingle_words) for text in texts]
         sketches = [hashes[: settings.sketch_size] for hashes in sets]
         yield pa.record_batch(
             {
@@ -83,8 +84,8 @@ def plausible_partners(
     for one in np.flatnonzero(blocks == tile[0]["row_block"]).tolist():
         others = columns[columns > one] if blocks[one] == tile[0]["column_block"] else columns
         others = others[components[others] != components[one]]
-        smaller, larger = np.minimum(sizes[one], sizes[others]), np.maximum(sizes[one], sizes[others])
-        others = others[100 * smaller >= settings.percent * larger]
+        smaller = np.minimum(sizes[one], sizes[others])
+        others = others[100 * smaller >= settings.percent * np.maximum(sizes[one], sizes[others])]
         others = others[earlier.shared(one, others) == 0]
         if not len(others):
             continue

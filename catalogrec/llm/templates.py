@@ -1,4 +1,4 @@
-"""Templates of texts, in which numbers, names and units are typed placeholders, and their windows."""
+"""Templates of texts, with typed placeholders for numbers, names and units, and their windows."""
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -62,11 +62,10 @@ class Tokens(NamedTuple):
         return cls(values[codes], _kinds(parts.vocabulary, lowered)[codes], owners)
 
     def in_form(self, form: int) -> Self:
-        """Keep only this form's slots. A run of one kind, like "Ann Lee" or "1,200", is one slot."""
+        """Keep only this form's slots. A run like "Ann Lee" or "1,200" is one slot."""
         kinds = np.where(np.isin(self.kinds, SLOT_KINDS[form]), self.kinds, LITERAL)
-        begins = kinds == LITERAL
-        begins |= np.diff(kinds, prepend=-1).astype(bool) | np.diff(self.owners, prepend=-1).astype(bool)
-        firsts = np.flatnonzero(begins)
+        changes = (np.diff(kinds, prepend=-1) != 0) | (np.diff(self.owners, prepend=-1) != 0)
+        firsts = np.flatnonzero(changes | (kinds == LITERAL))
         return Tokens(np.add.reduceat(self.values, firsts), kinds[firsts], self.owners[firsts])
 
     def window_hashes(self, form: int, width: int) -> np.ndarray:
@@ -74,7 +73,9 @@ class Tokens(NamedTuple):
         spelling = np.where(self.kinds == LITERAL, self.values, self.kinds.astype(np.uint64))
         return hash_windows(spelling if form == VERBATIM else ~spelling, width)
 
-    def describe(self, starts: np.ndarray, width: int, min_literals: int) -> tuple[np.ndarray, dict]:
+    def describe(
+        self, starts: np.ndarray, width: int, min_literals: int
+    ) -> tuple[np.ndarray, dict]:
         """Those windows that lie in one text and are specific enough, with position and slots."""
         places = starts[:, None] + np.arange(width)
         literal = self.kinds[places] == LITERAL

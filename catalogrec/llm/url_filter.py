@@ -44,7 +44,9 @@ def judge_urls(
     )
     fitting = _RuleList.of(rules, keys_per_block).fitting(pages.select("url", F.inline(readings)))
     rule = F.concat("host", "path")
-    precedence = F.struct("as_written", F.length(rule), F.length("host"), rule.alias("rule"), "verdict")
+    precedence = F.struct(
+        "as_written", F.length(rule), F.length("host"), rule.alias("rule"), "verdict"
+    )
     hits = fitting.groupBy("url").agg(F.max(precedence).alias("best"))
     found = hits.select(F.struct("url", "best.*").alias(hit))
     best = F.col(hit)

@@ -6,8 +6,8 @@ STOP_WORDS = {
     "they this to was we were with you",
     "fr": "à au avec ce dans de des du elle en est et il je la le les ne nous ou par pas pour que "
     "qui se sur un une vous",
-    "de": "als auch auf das dem den der des die ein eine er es für ich im in ist mit nicht sich sie "
-    "und von wir zu",
+    "de": "als auch auf das dem den der des die ein eine er es für ich im in ist mit nicht sich "
+    "sie und von wir zu",
     "es": "a al como con de del el en es la las lo los no o para por que se su un una y",
 }
 

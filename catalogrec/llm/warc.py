@@ -1,8 +1,8 @@
 """Web archives with an index: written in parallel, and read by coalesced byte ranges.
 
-A folder holds ``archives/*.warc.gz`` and the table ``index``, with the place, URL and digest of each
-record. Readers select rows of the index with ordinary filters and joins, and only those records are
-fetched. The folder is any path or URI that ``pyarrow.fs`` can open from every executor.
+A folder holds ``archives/*.warc.gz`` and the table ``index``, with the place, URL and digest of
+each record. Readers select rows of the index with ordinary filters and joins, and only those
+records are fetched. The folder is any path or URI that ``pyarrow.fs`` can open from every executor.
 
 Every task attempt writes files of its own, and Spark commits the index rows of just one attempt. So
 after a lost executor the index is still whole, and any stray file is simply not in it.
@@ -228,7 +228,8 @@ def _read(
             for run in coalesce_ranges(places, reads):
                 start = run[0]["offset"]
                 fetched = archive.read_at(_end(run[-1]) - start, start)
-                rows = [_parsed(own, fetched[own["offset"] - start : _end(own) - start]) for own in run]
+                members = [fetched[own["offset"] - start : _end(own) - start] for own in run]
+                rows = list(map(_parsed, run, members))
                 yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(RECORDS))
 
 
