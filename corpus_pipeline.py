@@ -42,7 +42,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with pseudonyms in its text and ``n_chars`` changed by as much as the text."""
+    """Keep every row, with pseudonyms in its text and ``n_chars`` adjusted to match."""
     nested = docs.select(F.struct("*").alias("row"), "text")
     growth = F.coalesce(F.length("text") - F.length("row.text"), F.lit(0))
     row = F.col("row").withField("text", F.col("text"))
