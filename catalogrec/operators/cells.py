@@ -1,16 +1,27 @@
-"""Range partitioning for vectors: boxes with about equally many points, fitted to a sample."""
+"""Range partitioning for vectors: boxes with about equally many points.
+
+The boxes are fitted to histograms of all points. These hold only counts, minima and maxima, so the
+cells are the same however the table is partitioned.
+"""
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from catalogrec.operators.distances import matrix
+from catalogrec.schemas import DOUBLE, LONG, schema_of
+from catalogrec.storage.scratch import counted
+
+# These two bound what one pass gathers at 131,072 bins per axis, whatever the size of the table.
+FITTED_LEVELS = 12
+BINS = 32
 
-# These two bound the sample at half a million vectors, whatever the size of the table.
-FITTED_LEVELS = 14
-SAMPLE_PER_CELL = 32
+HISTOGRAM = schema_of(bin=LONG, count=LONG, least=DOUBLE, greatest=DOUBLE)
 
 
 class Cells(NamedTuple):
@@ -18,63 +29,123 @@ class Cells(NamedTuple):
 
     Each fitted node lists all ``axes``, the best one first, with the ``cuts`` that halve it. Below
     the last fitted level, cells go on being halved along the next axes of their ancestor there.
+    ``lows`` and ``highs`` enclose the points of each fitted node and of its children.
     """
 
     axes: np.ndarray
     cuts: np.ndarray
+    lows: np.ndarray
+    highs: np.ndarray
     depth: int
 
-    def around(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The row and cell of every cell within a point's radius; first come all own cells."""
-        rows = np.arange(len(points))
+    def homes(self, points: np.ndarray) -> np.ndarray:
+        """The cell that each point lies in."""
         nodes = np.ones(len(points), np.int64)
+        for level in range(self.depth):
+            axis, cut = self._halving(nodes, level)
+            nodes = 2 * nodes + (points[np.arange(len(points)), axis] > cut)
+        return nodes
+
+    def around(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The row, the cell and its least distance, for each cell with a box within the radius."""
+        rows, nodes = np.arange(len(points)), np.ones(len(points), np.int64)
         gaps = np.zeros_like(points)
-        last_fitted = len(self.axes).bit_length() - 2
         for level in range(self.depth):
-            beyond = max(0, level - last_fitted)
-            axis = self.axes[nodes >> beyond, beyond]
-            offset = points[rows, axis] - self.cuts[nodes >> beyond, beyond]
-            nodes = 2 * nodes + (offset > 0)
-            across, entry = gaps.copy(), (np.arange(len(rows)), axis)
-            across[entry] = np.maximum(gaps[entry], np.abs(offset))
-            reached = np.isfinite(offset) & (np.linalg.norm(across, axis=1) <= radii[rows])
-            rows = np.concatenate([rows, rows[reached]])
-            nodes = np.concatenate([nodes, nodes[reached] ^ 1])
-            gaps = np.concatenate([gaps, across[reached]])
-        return rows, nodes
-
-
-def fit_cells(
-    points: DataFrame, count: int, cell_rows: int, fitted_levels: int = FITTED_LEVELS
-) -> Cells:
-    """Cells of about ``cell_rows`` different vectors, from a table of ``count`` rows.
-
-    The sample decides only how even the cells are, never what a search finds in them.
-    """
-    sample_rows = SAMPLE_PER_CELL * min(max(2 * count / cell_rows, 64), 2**FITTED_LEVELS)
-    drawn = points.select("vector").sample(min(1.0, sample_rows / count), seed=0).toArrow()
-    sample = np.unique(matrix(drawn["vector"]), axis=0)
-    depth = math.ceil(math.log2(max(count * len(sample) / len(drawn) / cell_rows, 1)))
-    levels, size = min(depth, fitted_levels), sample.shape[1]
-    axes = np.tile(np.arange(size), (2**levels, 1))
-    cuts = np.full((2**levels, size), np.inf)
-    pending = [(1, sample)]
-    while pending:
-        node, inside = pending.pop()
-        if node < len(axes) and len(inside) > 1:
-            axes[node], cuts[node] = _halvings(inside)
-            above = inside[:, axes[node, 0]] > cuts[node, 0]
-            pending += [(2 * node, inside[~above]), (2 * node + 1, inside[above])]
-    return Cells(axes, cuts, min(depth, levels + size - 1))
-
-
-def _halvings(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            rows, nodes, gaps = (np.repeat(values, 2, axis=0) for values in (rows, nodes, gaps))
+            axis, cut = self._halving(nodes, level)
+            visits = np.arange(len(rows))
+            nodes = 2 * nodes + visits % 2
+            if 2 << level < len(self.lows):
+                below, above = self.lows[nodes] - points[rows], points[rows] - self.highs[nodes]
+                gaps = np.maximum(np.maximum(below, above), 0)
+            else:
+                beyond = (points[rows, axis] - cut) * (1 - 2 * (nodes % 2))
+                gaps[visits, axis] = np.maximum(gaps[visits, axis], beyond)
+            distances = np.linalg.norm(gaps, axis=1)
+            reached = np.isfinite(distances) & (distances <= radii[rows])
+            rows, nodes, gaps = rows[reached], nodes[reached], gaps[reached]
+        return rows, nodes, np.linalg.norm(gaps, axis=1)
+
+    def _halving(self, nodes: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        beyond = max(0, level + 2 - len(self.axes).bit_length())
+        return self.axes[nodes >> beyond, beyond], self.cuts[nodes >> beyond, beyond]
+
+
+class _Histograms(NamedTuple):
+    """By node, axis and bin: the number of points, and their least and greatest value."""
+
+    counts: np.ndarray
+    least: np.ndarray
+    greatest: np.ndarray
+
+
+def fit_cells(points: DataFrame, cell_rows: int, fitted_levels: int = FITTED_LEVELS) -> Cells:
+    """Cells of about ``cell_rows`` different vectors of a non-empty table; a pass per level."""
+    vectors, count = counted(points.select("vector").distinct())
+    values = vectors.select(F.posexplode("vector").alias("axis", "value"))
+    extent = sorted(values.groupBy("axis").agg(F.min("value"), F.max("value")).collect())
+    lows, highs = (np.array([[row[side] for row in extent]] * 2) for side in (1, 2))
+    cells = Cells(np.zeros((1, len(extent)), int), np.zeros((1, len(extent))), lows, highs, 0)
+    depth = math.ceil(math.log2(max(count / cell_rows, 1)))
+    while depth:
+        histograms = _histograms(vectors, cells)
+        cells.lows[1 << cells.depth :] = histograms.least.min(axis=2)
+        cells.highs[1 << cells.depth :] = histograms.greatest.max(axis=2)
+        if cells.depth == min(depth, fitted_levels):
+            break
+        cells = _halved(cells, *_halvings(histograms))
+    return cells._replace(depth=min(depth, cells.depth + len(extent) - 1))
+
+
+def _histograms(vectors: DataFrame, cells: Cells) -> _Histograms:
+    """The histograms of the present leaves, each over its own box."""
+    shape = (1 << cells.depth, cells.axes.shape[1], BINS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = matrix(batch["vector"])
+            nodes = cells.homes(points)
+            spans = np.maximum(cells.highs[nodes] - cells.lows[nodes], np.finfo(float).tiny)
+            steps = np.minimum((points - cells.lows[nodes]) / spans * BINS, BINS - 1).astype(int)
+            places = ((nodes - shape[0])[:, None], np.arange(shape[1]), steps)
+            bins = np.ravel_multi_index(places, shape)
+            binned = pa.table({"bin": bins.ravel(), "value": points.ravel()})
+            totals = binned.group_by("bin", use_threads=False).aggregate(
+                [("value", "count"), ("value", "min"), ("value", "max")]
+            )
+            yield from totals.rename_columns(HISTOGRAM.names).to_batches()
+
+    merged = vectors.mapInArrow(count, HISTOGRAM).groupBy("bin")
+    bins, *found = merged.agg(F.sum("count"), F.min("least"), F.max("greatest")).toArrow().columns
+    histograms = _Histograms(*(np.full(shape, empty) for empty in (0, np.inf, -np.inf)))
+    for whole, column in zip(histograms, found):
+        whole.flat[bins.to_numpy()] = column.to_numpy()
+    return histograms
+
+
+def _halvings(histograms: _Histograms) -> tuple[np.ndarray, np.ndarray]:
     """The most even cut on each axis. Those that are even and far from most points come first."""
-    ordered = np.sort(points, axis=0)
-    below = np.arange(1, len(points))
-    evenness = np.minimum(below, below[::-1])[:, None] * (ordered[1:] > ordered[:-1])
-    at, axes = evenness.argmax(axis=0), np.arange(points.shape[1])
-    cuts = (ordered[at, axes] + ordered[at + 1, axes]) / 2
-    merit = evenness[at, axes] * np.median(np.abs(points - cuts), axis=0)
-    best = np.argsort(-merit, kind="stable")
-    return best, np.where(merit > 0, cuts, np.inf)[best]
+    counts, least, greatest = histograms
+    below = counts.cumsum(axis=2)
+    evenness = np.minimum(below, below[..., -1:] - below)
+    is_below = np.arange(BINS) <= evenness.argmax(axis=2, keepdims=True)
+    divisible = evenness.max(axis=2) > 0
+    last_below = np.where(divisible, greatest.max(axis=2, where=is_below, initial=-np.inf), 0)
+    first_above = np.where(divisible, least.min(axis=2, where=~is_below, initial=np.inf), 0)
+    cuts = (last_below + first_above) / 2
+    near_ends = np.where(is_below, greatest, least)
+    distances = np.where(counts > 0, np.abs(near_ends - cuts[..., None]), 0)
+    # The mean of square roots keeps a few outliers from making an axis look wide.
+    merit = evenness.max(axis=2) * (counts * np.sqrt(distances)).sum(axis=2) ** 2
+    best = np.argsort(-merit, axis=1, kind="stable")
+    return best, np.take_along_axis(np.where(divisible, cuts, np.inf), best, axis=1)
+
+
+def _halved(cells: Cells, axes: np.ndarray, cuts: np.ndarray) -> Cells:
+    """Cut every leaf along its best axis; the halves start with their parent's box."""
+    lows, highs = (np.repeat(ends[len(axes) :], 2, axis=0) for ends in (cells.lows, cells.highs))
+    lower, axis, cut = 2 * np.arange(len(axes)), axes[:, 0], cuts[:, 0]
+    highs[lower, axis] = np.minimum(highs[lower, axis], cut)
+    lows[lower + 1, axis] = cut
+    grown = map(np.vstack, zip(cells, (axes, cuts, lows, highs)))
+    return Cells(*grown, cells.depth + 1)

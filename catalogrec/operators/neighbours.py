@@ -1,15 +1,15 @@
 """Joins on Euclidean distance. Every input has two columns: a text id, and its vector.
 
-Targets are read more than once, so they should come from a stored table. If they are counted to be
-few, they are broadcast. Otherwise both sides are partitioned into cells of the vector space, a
-query visits only the cells that can hold an answer, and a crowded cell is cut into tiles.
+Targets are read more than once, so they should come from a stored table. Both sides are partitioned
+into cells of the vector space, a query visits only the cells that can hold an answer, and a crowded
+cell is cut into tiles. An exact search broadcasts its targets instead if they are counted to be
+few, which gives the same rows.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +20,16 @@ from catalogrec.operators.distances import closest, matrix
 from catalogrec.operators.joins import lookup_join, union_all
 from catalogrec.operators.ranking import top_k
 from catalogrec.operators.tiles import TILE_ROWS, Side, tiles
-from catalogrec.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, schema_of, types_of
+from catalogrec.schemas import DOUBLE, INT, LONG, STRING, schema_of, types_of
 from catalogrec.session import task_count
 from catalogrec.sources.tables import literal_rows
 from catalogrec.storage.scratch import counted, materialize
 
 MATCHES = schema_of(query_id=STRING, rank=INT, target_id=STRING, norm=DOUBLE)
 
+# The cells within this reach are visited first; what they hold shrinks the radius for the others.
+FIRST_REACH = 0.5
+
 
 @dataclass(frozen=True)
 class Search:
@@ -40,7 +43,7 @@ class Search:
             visits other cells. 1 is exact. With less, a listed neighbour is at most ``1 / reach``
             times as far away as the true one of its rank.
         cell_rows: The number of targets per cell.
-        broadcast_rows: The most targets that are broadcast instead of partitioned.
+        broadcast_rows: The most targets that an exact search broadcasts.
         usual_exclusions: Queries with more excluded targets than this are searched separately.
     """
 
@@ -67,8 +70,8 @@ def nearest(
         excluded = materialize(excluded.join(targets, "target_id", "left_semi"))
         queries = lookup_join(queries, excluded.groupBy("query_id").count(), "query_id", "left")
         queries = queries.withColumn("wanted", F.expr("wanted + coalesce(count, 0)")).drop("count")
-    if count > search.broadcast_rows:
-        cells = fit_cells(targets, count, search.cell_rows)
+    if count > (search.broadcast_rows if search.reach == 1 else 0):
+        cells = fit_cells(targets, search.cell_rows)
         return _search_partitioned(queries, targets, cells, search, excluded)
     if count > search.cell_rows:
         queries = queries.repartition(task_count(queries.sparkSession), "query_id")
@@ -83,22 +86,24 @@ def pairs_within(points: DataFrame, radius: float, cell_rows: int = TILE_ROWS) -
     count = targets.count()
     if count == 0:
         return literal_rows(points.sparkSession, [], MATCHES).drop("rank")
-    cells = fit_cells(targets, count, cell_rows)
-    visits = materialize(_in_cells(_asking(points, count, radius), cells, reach=1.0))
-    residents = visits.where("at_home").selectExpr("query_id AS target_id", "vector", "cell")
+    cells = fit_cells(targets, cell_rows)
+    asking = _asking(points, count, radius).withColumn("searched", F.lit(-1.0))
+    visits, residents = _visits(asking, cells, reach=1.0), _in_own_cells(targets, cells)
     matches = _search_tiles(visits, residents, Search(count, skip_own_id=True, cell_rows=cell_rows))
     wanted = (F.col("query_id") < F.col("target_id")) & (F.col("norm") < radius)
     return matches.where(wanted).drop("rank")
 
 
-def distance_table(points: DataFrame, size: int, tile_rows: int = 256) -> DataFrame:
+def distance_table(
+    points: DataFrame, size: int, tile_rows: int = 256, row_count: int | None = None
+) -> DataFrame:
     """The ``norm`` from each row's ``query_id`` to each row with another id, its ``target_id``.
 
     The table is quadratic by definition, so it is built in tiles that spread evenly over the
     cluster. Use ``nearest`` where only the closest rows matter.
     """
     sides = [
-        Side(points.toDF(f"{side}_id", side), F.struct(f"{side}_id", side), tile_rows)
+        Side(points.toDF(f"{side}_id", side), F.struct(f"{side}_id", side), tile_rows, row_count)
         for side in ("query", "target")
     ]
     pairs = tiles(*sides).join().where(F.col("query_id") != F.col("target_id"))
@@ -136,7 +141,7 @@ def _search_partitioned(
 
     That is a few more than ``k``, except for the rare queries that exclude very many targets.
     """
-    queries = materialize(_in_cells(queries, cells))
+    queries = materialize(_in_own_cells(queries, cells))
     usual = search.k if excluded is None else search.k + search.usual_exclusions
     copies = targets.distinct() if search.repeated_ids else targets
     first_copies = top_k(copies, "vector", ["target_id"], usual + 1).drop("rank")
@@ -151,7 +156,7 @@ def _search_cells(
     queries: DataFrame, targets: DataFrame, cells: Cells, search: Search, excluded: DataFrame | None
 ) -> DataFrame:
     """Search each query's own ``cell``, then the others within reach of what was found there."""
-    targets = materialize(_in_cells(targets, cells))
+    targets = materialize(_in_own_cells(targets, cells))
 
     def in_own_region(asking: DataFrame, levels_up: int) -> DataFrame:
         region = F.shiftright("cell", levels_up)
@@ -162,33 +167,61 @@ def _search_cells(
         last = found.where(F.col("rank") == search.k)
         return last.select("query_id", (F.col("norm") * stretch).alias("norm"))
 
-    at_home = in_own_region(queries, 0)
-    bounds, lacking = [last_norms(at_home)], queries
+    found = in_own_region(queries, 0)
+    if cells.depth == 0:
+        return found
+    bounds, lacking = [last_norms(found)], queries
     # A query in a cell with too few targets takes its radius from ever larger regions.
     for levels_up in range(4, cells.depth, 4):
         lacking, left = counted(lacking.join(bounds[-1], "query_id", "left_anti"))
         if not left:
             break
         bounds.append(last_norms(in_own_region(lacking, levels_up), stretch=1 / search.reach))
-    bounded = queries.join(union_all(bounds), "query_id", "left").select(
-        "query_id", "vector", "wanted", F.coalesce("norm", "radius").alias("radius")
-    )
-    visits = materialize(_in_cells(bounded, cells, search.reach).where("NOT at_home"))
-    return _best(at_home.unionByName(_search_tiles(visits, targets, search)), search, excluded)
+    asking = _bounded(queries.withColumn("searched", F.lit(-1.0)), union_all(bounds))
+
+    def with_visits(asking: DataFrame, found: DataFrame, reach: float) -> DataFrame:
+        abroad = _visits(asking.withColumnRenamed("cell", "home"), cells, reach)
+        matches = _search_tiles(abroad.where("cell != home").drop("home"), targets, search)
+        return _best(found.unionByName(matches), search, excluded)
 
+    if search.reach > FIRST_REACH:
+        found = materialize(with_visits(asking, found, FIRST_REACH))
+        asking = asking.withColumn("searched", FIRST_REACH * F.col("radius"))
+        asking = _bounded(asking, last_norms(found))
+    return with_visits(asking, found, search.reach)
 
-def _in_cells(rows: DataFrame, cells: Cells, reach: float = 0.0) -> DataFrame:
-    """Each row in its own ``cell`` (``at_home``) and those within ``reach`` times its radius."""
 
+def _bounded(queries: DataFrame, norms: DataFrame) -> DataFrame:
+    """Shrink the ``radius`` of the queries for which a ``norm`` is known."""
+    joined = queries.join(norms, "query_id", "left")
+    return materialize(joined.withColumn("radius", F.least("radius", "norm")).drop("norm"))
+
+
+def _in_own_cells(rows: DataFrame, cells: Cells) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pa.table(batch).to_batches(TILE_ROWS):
-                radii = reach * part["radius"].to_numpy() if reach else np.full(len(part), -1.0)
-                copies, visited = cells.around(matrix(part["vector"]), radii)
-                placed = part.take(copies).append_column("cell", pa.array(visited))
-                yield placed.append_column("at_home", pa.array(np.arange(len(copies)) < len(part)))
+            yield batch.append_column("cell", pa.array(cells.homes(matrix(batch["vector"]))))
 
-    return rows.mapInArrow(place, schema_of(**types_of(rows.schema), cell=LONG, at_home=BOOLEAN))
+    return rows.mapInArrow(place, schema_of(**types_of(rows.schema), cell=LONG))
+
+
+def _visits(queries: DataFrame, cells: Cells, reach: float) -> DataFrame:
+    """Each query in each ``cell`` beyond ``searched`` and within ``reach`` times its radius.
+
+    Visits are many times the queries, so they are worked out anew rather than stored.
+    """
+
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pa.table(batch).to_batches(TILE_ROWS):
+                radii = reach * part["radius"].to_numpy()
+                rows, visited, gaps = cells.around(matrix(part["vector"]), radii)
+                new = gaps > part["searched"].to_numpy()[rows]
+                copies = part.drop_columns("searched").take(rows[new])
+                yield copies.append_column("cell", pa.array(visited[new]))
+
+    columns = types_of(queries.drop("searched").schema)
+    return queries.mapInArrow(visit, schema_of(**columns, cell=LONG))
 
 
 def _search_tiles(queries: DataFrame, targets: DataFrame, search: Search) -> DataFrame:

@@ -22,6 +22,12 @@ class Side(NamedTuple):
     rows: DataFrame
     spread_by: Column | str
     tile_rows: int = TILE_ROWS
+    row_count: int | None = None
+
+    def shards(self) -> int:
+        """The shards that all rows need. They are counted unless ``row_count`` is given."""
+        count = self.rows.count() if self.row_count is None else self.row_count
+        return math.ceil(count / self.tile_rows)
 
 
 class Tiles(NamedTuple):
@@ -53,7 +59,7 @@ def tiles(left: Side, right: Side, key: str | None = None) -> Tiles:
     for every shard of the other side. Both inputs are read twice, so they should be stored tables.
     """
     if key is None:
-        needed = [math.ceil(side.rows.count() / side.tile_rows) for side in (left, right)]
+        needed = [left.shards(), right.shards()]
         sized = [_with_shards(side.rows, *needed) for side in (left, right)]
         keys = ["left_shard", "right_shard"]
     else:

@@ -79,6 +79,26 @@ def test_a_shorter_reach_keeps_its_bound_and_fills_every_list(spark, points):
     assert all(found[query, rank] <= 2 * norm + 1e-9 for query, rank, _, norm in exact)
 
 
+def test_a_shorter_reach_gives_the_same_rows_whatever_the_plan(spark, points):
+    search = Search(4, skip_own_id=True, reach=0.2, cell_rows=30)
+    found = []
+    for parts, broadcast_rows in ((1, 0), (7, 10_000)):
+        rows = vectors(spark, points).repartition(parts)
+        matches = nearest(rows, rows, replace(search, broadcast_rows=broadcast_rows))
+        found.append(sorted(row[:3] for row in matches.collect()))
+    exact = brute_force(points, points, search.k, {(name, name) for name, _ in points})
+    assert found[0] == found[1] != sorted(row[:3] for row in exact)
+
+
+def test_cells_are_even_and_empty_space_between_them_is_not_visited(spark):
+    values = np.random.default_rng(7).random((800, 2))
+    values[::2, 0] += 100
+    cells = fit_cells(vectors(spark, [("", vector) for vector in values.tolist()]), cell_rows=100)
+    sizes = np.unique(cells.homes(values), return_counts=True)[1]
+    assert len(sizes) == 8 and sizes.max() < 115
+    assert len(cells.around(np.array([[50.0, 0.5]]), np.array([40.0]))[0]) == 0
+
+
 def test_pairs_within_misses_nothing(spark, points):
     expected = [
         (one, other, math.dist(a, b))
@@ -89,10 +109,10 @@ def test_pairs_within_misses_nothing(spark, points):
 
 
 def test_cells_below_the_fitted_levels_still_cover_a_radius(spark, points):
-    cells = fit_cells(vectors(spark, points), len(points), cell_rows=4, fitted_levels=2)
+    cells = fit_cells(vectors(spark, points), cell_rows=4, fitted_levels=2)
     values = np.array([vector for _, vector in points])
-    rows, visited = cells.around(values, np.full(len(values), 0.4))
-    homes, visits = visited[: len(values)], set(zip(rows, visited))
+    rows, visited, _ = cells.around(values, np.full(len(values), 0.4))
+    homes, visits = cells.homes(values), set(zip(rows, visited))
     close = np.argwhere(np.linalg.norm(values[:, None] - values, axis=2) <= 0.4)
     assert len(set(homes)) > 4
     assert all((row, homes[other]) in visits for row, other in close)
