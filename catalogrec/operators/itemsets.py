@@ -1,29 +1,29 @@
 """Frequent sets by pattern growth, partitioned by the rarest items of each set.
 
 A branch holds the baskets that contain some ``prefix``, cut down to the ``items`` that are more
-common than it, with equal baskets merged into a ``weight``. A branch that fits a task is finished
-there; a larger one is first split by one more item.
+common than it, with equal baskets merged into a ``weight``. Items travel as numbers. A branch whose
+baskets do not fit a task is first split by one more item. One with many frequent items, such as an
+album, is small but has exponentially many sets, so it is divided into parts for several tasks.
 
 MLlib's FP-Growth cannot split the baskets of one item, and a single basket with most of the
 frequent items makes its tree so deep that the executor dies.
 """
 
 from collections.abc import Iterator
-from itertools import batched
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from catalogrec.operators.joins import lookup_join, union_all
+from catalogrec.operators.branches import PARTS, divide_branch, sets_of_part
+from catalogrec.operators.joins import broadcast_if_few, lookup_join, union_all
 from catalogrec.schemas import LONG, STRING, schema_of
-from catalogrec.storage.scratch import counted, materialize, measured
+from catalogrec.session import task_count
+from catalogrec.storage.scratch import counted, measured
 
 TASK_ENTRIES = 2_000_000
-SETS_PER_BATCH = 10_000
+PARTS_PER_TASK = 4
 
 SETS = schema_of(items=ArrayType(STRING), freq=LONG)
 
@@ -36,16 +36,18 @@ def frequent_sets(
     ``members`` is a stored table of distinct ``group`` and ``item``. A group is gathered only after
     it has been cut down to frequent items, which number at most its mean size over the support.
     """
-    singles = materialize(members.groupBy("item").count().where(F.col("count") >= min_count))
+    frequent = members.groupBy("item").count().where(F.col("count") >= min_count)
+    numbered = frequent.withColumn("code", F.monotonically_increasing_id())
+    singles = broadcast_if_few(*counted(numbered))
     pending = (
         members.join(singles, "item")
-        .repartition("group")
+        .repartition(task_count(members.sparkSession), "group")
         .groupBy("group")
-        .agg(F.expr("sort_array(collect_list(struct(count, item))).item AS items"))
-        .selectExpr("cast(array() AS array<string>) AS prefix", "items", "1L AS weight")
+        .agg(F.expr("sort_array(collect_list(struct(count, code))).code AS items"))
+        .selectExpr("cast(array() AS array<long>) AS prefix", "items", "1L AS weight")
     )
     entries = F.coalesce(F.sum(F.size("items")), F.lit(0))
-    found = []
+    fitting, found = [], []
     while True:
         branches, (total,) = measured(_split(pending), entries)
         if total <= task_entries:
@@ -54,10 +56,10 @@ def frequent_sets(
         large, large_count = counted(loads.where(F.col("load") > task_entries))
         if not large_count:
             break
-        found.append(_finished(branches.join(large, "prefix", "left_anti"), min_count))
-        found.append(large.select(F.sort_array("prefix").alias("items"), "freq"))
+        fitting.append(branches.join(large, "prefix", "left_anti"))
+        found.append(_named_prefixes(large, singles))
         pending = _pruned(branches.join(large, "prefix", "left_semi"), min_count)
-    return union_all([*found, _finished(branches, min_count)])
+    return union_all([*found, _finished(union_all([*fitting, branches]), singles, min_count)])
 
 
 def _split(branches: DataFrame) -> DataFrame:
@@ -85,31 +87,25 @@ def _pruned(branches: DataFrame, min_count: int) -> DataFrame:
     return lookup_join(branches, frequent, "prefix").select("prefix", kept, "weight")
 
 
-def _finished(branches: DataFrame, min_count: int) -> DataFrame:
+def _named_prefixes(branches: DataFrame, singles: DataFrame) -> DataFrame:
+    return (
+        branches.select("prefix", "freq", F.explode("prefix").alias("code"))
+        .join(singles, "code")
+        .groupBy("prefix", "freq")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select(*SETS.names)
+    )
+
+
+def _finished(branches: DataFrame, singles: DataFrame, min_count: int) -> DataFrame:
+    tasks = task_count(branches.sparkSession)
+
+    def divide(branch: pa.Table) -> pa.Table:
+        return divide_branch(branch, min_count, PARTS_PER_TASK * tasks)
+
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        branch = pa.concat_batches(list(batches))
-        weights = branch["weight"].to_numpy()
-        listed = branch["items"].flatten().dictionary_encode()
-        codes, rows = listed.indices.to_numpy(), pc.list_parent_indices(branch["items"]).to_numpy()
-        frequent = np.flatnonzero(np.bincount(codes, weights[rows]) >= min_count)
-        kept = np.isin(codes, frequent)
-        held = np.zeros((len(branch), len(frequent)), bool)
-        held[rows[kept], np.searchsorted(frequent, codes[kept])] = True
-        names = listed.dictionary.to_numpy(zero_copy_only=False)[frequent]
-        sets = _grown(branch["prefix"][0].as_py(), names, held, weights, min_count)
-        for part in batched(sets, SETS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(part))
-
-    return branches.groupBy("prefix").applyInArrow(finish, SETS)
-
-
-def _grown(
-    items: list[str], names: np.ndarray, held: np.ndarray, weights: np.ndarray, min_count: int
-) -> Iterator[dict]:
-    """A frequent set and its frequent extensions; ``held`` marks the names in its baskets."""
-    yield {"items": sorted(items), "freq": int(weights.sum())}
-    frequent = np.flatnonzero(weights @ held >= min_count)
-    for position, column in enumerate(frequent):
-        rows, later = held[:, column], frequent[position + 1 :]
-        longer = [*items, names[column]]
-        yield from _grown(longer, names[later], held[rows][:, later], weights[rows], min_count)
+        yield from sets_of_part(pa.concat_batches(list(batches)), min_count)
+
+    parts = branches.repartition(tasks, "prefix").groupBy("prefix").applyInArrow(divide, PARTS)
+    named = parts.join(singles, "code").drop("code", "count")
+    return named.repartition(tasks, "part").groupBy("part").applyInArrow(finish, SETS)

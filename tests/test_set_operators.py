@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
 import pytest
+from pyspark.sql import functions as F
 
 from catalogrec.operators.cooccurrence import Sizes, partner_counts, top_partners
 from catalogrec.operators.frequent_pairs import frequent_pairs
@@ -18,7 +19,7 @@ ITEMS = ["", "é", "Z", *(f"item{number}" for number in range(57))]
 DIVISIONS = {
     "whole groups": Sizes(),
     "all 64 giants": Sizes(block_items=2),
-    "giants, blocks and slices": Sizes(block_items=6, giant_groups=3, task_entries=300),
+    "giants and blocks": Sizes(block_items=6, giant_groups=3, pairs_at_once=20, task_pairs=100),
 }
 
 
@@ -81,6 +82,25 @@ def test_frequent_sets_match_enumeration(spark, groups, task_entries):
     assert_same_rows(frequent_sets(members_of(spark, groups), 3, task_entries), expected)
 
 
+def test_an_incomplete_album_is_divided_without_losing_a_set(spark):
+    chance = random.Random(3)
+    groups = {f"g{n}": {item for item in ITEMS[:15] if chance.random() < 0.9} for n in range(30)}
+    holders = {item: {name for name in groups if item in groups[name]} for item in ITEMS[:15]}
+    subsets = (subset for size in range(1, 16) for subset in combinations(sorted(holders), size))
+    counts = {subset: len(set.intersection(*map(holders.get, subset))) for subset in subsets}
+    found = frequent_sets(members_of(spark, groups), 12).collect()
+    assert len(found) > 10_000
+    assert sorted((tuple(items), freq) for items, freq in found) == sorted(
+        (subset, count) for subset, count in counts.items() if count >= 12
+    )
+
+
+def test_the_sets_of_a_whole_album_come_from_several_tasks(spark):
+    sets = frequent_sets(members_of(spark, {name: ITEMS[:20] for name in "abc"}), 3)
+    by_task = [count for _, count in sets.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 2**20 - 1 and max(by_task) < 2**20 / 4
+
+
 @pytest.mark.parametrize("bitmap_items", [10, 1000], ids=["rare items removed", "all items"])
 def test_frequent_pairs_match_enumeration(spark, groups, bitmap_items):
     rows = [(name, sorted(items)) for name, items in (groups | {"empty": set()}).items()]
