@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogrec.functions.text import folded, unaccented, words_only
-from catalogrec.operators.joins import lookup_join, not_in, only_in
+from catalogrec.operators.joins import lookup_join, not_in, only_in, union_all
 from catalogrec.operators.ranking import top_k
 from catalogrec.playlists.baskets import SONG, song_dictionary
 from catalogrec.storage.scratch import materialize
@@ -27,6 +27,10 @@ EDITION_NOTE = (
     rf"| [(\[](?=[^()\[\]]*?\b(?:{EDITION_WORDS})\b)[^()\[\]]*+[)\]])"
 )
 GUEST_CREDIT = r" [(\[]?(?:feat|featuring|ft)\.? .*"
+# The last of several names, which is a guest unless the catalogue knows them together as a band.
+LISTED_GUEST = r"(?: &|,) (?:(?! & |, ).)*+\z"
+# Digits, and Roman numerals up to 39, which tell parts and volumes apart.
+NUMBERING = r"\p{N}+|\b(?=[ivx])x{0,3}(?:ix|iv|v?i{0,3})\b(?<=[ivx])"
 
 # In a shorter name, one different letter more likely makes another name than a typing error.
 SHORTEST_MISTYPED = 8
@@ -76,7 +80,7 @@ def fuzzy_matches(playlist: DataFrame, credited_names: DataFrame) -> DataFrame:
     dictionary = song_dictionary(credited_names)
     tracks = materialize(_with_plain_names(_with_folded_names(dictionary)))
     songs = not_in(_inexact_songs(playlist, dictionary), tracks, *FOLDED)
-    songs = materialize(_with_plain_names(songs))
+    songs = materialize(_without_listed_guests(_with_plain_names(songs), tracks))
     candidates = lookup_join(_guesses(songs, tracks), _answers(tracks), LOOKUP_KEY)
     method = F.get(F.lit(FUZZY_METHODS), "tier").alias("method")
     return top_k(candidates, SONG, ["tier", "track_id"], 1).select(
@@ -84,6 +88,22 @@ def fuzzy_matches(playlist: DataFrame, credited_names: DataFrame) -> DataFrame:
     )
 
 
+def best_matches(playlist: DataFrame, credited_names: DataFrame) -> DataFrame:
+    """Each song with its ``entries`` and one ``track_id``, by the most certain ``method`` with one.
+
+    The methods are ``exact``, ``normalized``, those of ``fuzzy_matches``, and last ``unmatched``.
+    """
+    songs = listed_songs(playlist)
+    found = {
+        "exact": songs.join(song_dictionary(credited_names), SONG),
+        "normalized": normalized_matches(playlist, credited_names),
+    }
+    certain = union_all(rows.withColumn("method", F.lit(name)) for name, rows in found.items())
+    first = certain.groupBy(*SONG, "method").agg(F.min("track_id").alias("track_id"))
+    matches = first.unionByName(fuzzy_matches(playlist, credited_names).select(*first.columns))
+    return lookup_join(songs, matches, SONG, "left").fillna("unmatched", "method")
+
+
 def _inexact_songs(playlist: DataFrame, dictionary: DataFrame) -> DataFrame:
     return _with_folded_names(not_in(listed_songs(playlist), dictionary, *SONG))
 
@@ -110,6 +130,14 @@ def _with_plain_names(songs: DataFrame) -> DataFrame:
     )
 
 
+def _without_listed_guests(songs: DataFrame, tracks: DataFrame) -> DataFrame:
+    known = tracks.select("artist", F.lit(True).alias("known")).distinct()
+    leader = words_only(F.regexp_replace(unaccented(F.col("folded_artist")), LISTED_GUEST, ""))
+    is_listed = F.isnull("known") & ~F.col("folded_artist").rlike(GUEST_CREDIT)
+    artist = F.when(is_listed, leader).otherwise(F.col("artist"))
+    return lookup_join(songs, known, "artist", "left").withColumn("artist", artist).drop("known")
+
+
 def _answers(tracks: DataFrame) -> DataFrame:
     """One track for each title, with its notes and without: the one with the shortest name."""
     keyed = tracks.selectExpr(
@@ -155,19 +183,28 @@ def _keystroke_apart(written: DataFrame, known: DataFrame, name: str, *same: str
     """Each written ``name`` with the known ``meant_<name>`` that one keystroke would make of it.
 
     Two names that differ by one added, lost, wrong or swapped letter become equal when at most one
-    letter is left out of each. Joining on these shortened names finds them without comparing all
-    the titles of an artist. Digits are never corrected, as they tell parts and volumes apart.
+    letter is left out of each. Joining on these shortened names finds candidates without comparing
+    all the titles of an artist, and each is then verified. ``NUMBERING`` is never corrected.
     """
 
     def shortened(rows: DataFrame) -> DataFrame:
         return (
             rows.where(F.length(name) >= SHORTEST_MISTYPED)
-            .select(*same, name, F.regexp_replace(name, r"\P{N}+", "").alias("digits"))
+            .select(*same, name, F.regexp_extract_all(name, F.lit(NUMBERING), 0).alias("numbers"))
             .selectExpr("*", f"explode(sequence(0, length({name}))) AS i")
             .selectExpr(
-                *same, name, f"xxhash64(digits, left({name}, i) || substr({name}, i + 2)) AS key"
+                *same, name, f"xxhash64(numbers, left({name}, i) || substr({name}, i + 2)) AS key"
             )
         )
 
     meant = shortened(known).withColumnRenamed(name, f"meant_{name}")
-    return shortened(written).join(meant, [*same, "key"]).drop("key").distinct()
+    candidates = shortened(written).join(meant, [*same, "key"]).drop("key").distinct()
+    return candidates.where(_is_one_keystroke(F.col(name), F.col(f"meant_{name}")))
+
+
+def _is_one_keystroke(one: Column, other: Column) -> Column:
+    """One letter added, lost or replaced, or two neighbouring letters swapped."""
+    pairs = F.zip_with(F.split(one, ""), F.split(other, ""), lambda a, b: a.eqNullSafe(b))
+    at = F.array_position(pairs, False).cast("int")
+    swapped = F.overlay(one, F.reverse(F.substring(one, at, 2)), at)
+    return (F.levenshtein(one, other, 1) == 1) | (swapped == other)

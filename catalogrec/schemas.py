@@ -106,4 +106,9 @@ LOG_RECORDS = schema_of(
 
 EXPORT_LINES = schema_of(file_name=STRING, line_no=LONG, line=STRING)
 
-RAW_TABLES = {**RAW_CATALOG, "app_log": LOG_RECORDS, "track_export_lines": EXPORT_LINES}
+RAW_TABLES = {
+    **RAW_CATALOG,
+    "app_log": LOG_RECORDS,
+    "track_export_lines": EXPORT_LINES,
+    "playlist_imports": RAW_CATALOG["playlist"],
+}
