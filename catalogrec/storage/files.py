@@ -1,11 +1,15 @@
 """Small metadata operations on any file system that Spark can reach."""
 
-from collections.abc import Iterator
+import json
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from hashlib import sha256
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+CHECKSUM_ERROR = "org.apache.hadoop.fs.ChecksumException"
+
 
 def child(folder: str, *names: str) -> str:
     """A path or URI below a folder."""
@@ -41,6 +45,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def folder_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """The bytes below each folder that lies directly in a folder, by name."""
+    system, location = _locate(spark, path)
+    folders = [entry.getPath() for entry in system.listStatus(location) if entry.isDirectory()]
+    return {folder.getName(): system.getContentSummary(folder).getLength() for folder in folders}
+
+
+def fingerprints(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
+    """The ``fingerprint`` of each path."""
+    return [fingerprint(spark, path) for path in paths]
+
+
 def fingerprint(spark: SparkSession, path: str) -> str | None:
     """A hash of the name, size and time of all files at or below a path; None if it is absent."""
     system, location = _locate(spark, path)
@@ -67,6 +83,20 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The object in a small JSON file; an empty one if the file is absent or half written."""
+    if not is_file(spark, path):
+        return {}
+    try:
+        return json.loads(read_text(spark, path))
+    except json.JSONDecodeError:
+        return {}
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getName() == CHECKSUM_ERROR:
+            return {}
+        raise
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small UTF-8 file."""
     system, location = _locate(spark, path)

@@ -1,29 +1,36 @@
 """A Parquet table that takes updates, inserts and deletes by key, batch by batch."""
 
-from collections.abc import Sequence
+import json
+import logging
+import math
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from catalogrec.operators.joins import lookup_join
-from catalogrec.schemas import BOOLEAN, LONG, conform, schema_of, types_of
+from catalogrec.schemas import BOOLEAN, INT, LONG, conform, schema_of, types_of
+from catalogrec.session import task_count
 from catalogrec.sources.tables import literal_rows
 from catalogrec.storage import files
 
-CHANGES = "changes"
-SNAPSHOT = "snapshot"
-SNAPSHOT_INTERVAL = 16
-WRITE_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+log = logging.getLogger(__name__)
+
+MOST_RUNS = 16
+
+# By bucket, its folders from the oldest to the newest, each with its size in bytes.
+Runs = dict[str, dict[str, int]]
 
 
 class KeyedTable:
-    """Numbered folders of changes, in which the latest version of each key holds.
+    """Folders of changes (runs), in which the latest version of each key holds.
 
-    A batch writes only the keys that it changes, and becomes visible with its ``_SUCCESS`` file:
-    an interrupted batch is never read, and a replayed one is ignored. Every ``snapshot_interval``
-    batches the table is written out whole, which bounds the folders that a reader has to merge.
-    Nothing is ever removed; ``superseded`` lists what a retention policy may expire.
+    Rows are hashed by their first key into ``buckets``, and a batch adds a run only to the buckets
+    that it changes. It becomes visible with its receipt, which lists the current runs: an
+    interrupted batch is never read, and a replayed one is ignored. A bucket with more than
+    ``most_runs`` runs has its newer ones merged, so a large old run is rewritten only once as much
+    has changed. Nothing is ever removed; ``superseded`` lists what a retention policy may expire.
     """
 
     def __init__(
@@ -32,80 +39,173 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        snapshot_interval: int = SNAPSHOT_INTERVAL,
+        most_runs: int = MOST_RUNS,
+        buckets: int = 1,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self.keys = list(keys)
-        self.snapshot_interval = snapshot_interval
+        self.most_runs = most_runs
+        self.buckets = self._receipt().get("buckets", buckets)
 
     def next_version(self) -> int:
         """The number for a further batch; 0 if nothing is stored yet."""
-        return max(self._versions(CHANGES) + self._versions(SNAPSHOT), default=-1) + 1
+        count, step = 0, 1
+        while step:
+            if files.is_file(self.spark, self._receipt_path(count + step - 1)):
+                count, step = count + step, 2 * step
+            else:
+                step //= 2
+        is_torn = count and not files.read_json(self.spark, self._receipt_path(count - 1))
+        return count - 1 if is_torn else count
+
+    def is_based_on(self, inputs: Sequence[str]) -> bool:
+        """Whether the table was started from these files as they are now."""
+        basis = self._receipt().get("basis")
+        return basis is not None and basis == files.fingerprints(self.spark, inputs)
+
+    def start_from(self, build: Callable[[], DataFrame], inputs: Sequence[str]) -> None:
+        """Replace everything by the built rows, unless the table is based on unchanged inputs."""
+        if self.is_based_on(inputs):
+            return
+        version, basis = self.next_version(), files.fingerprints(self.spark, inputs)
+        if version:
+            log.warning("the inputs of %s have changed, so it starts anew", self.path)
+        self._publish(version, self._write_changes(version, build(), cleared=None), basis)
 
     def commit(self, version: int, rows: DataFrame, cleared: DataFrame | None = None) -> None:
         """Replace all stored rows of the keys in ``rows``; delete the other ``cleared`` keys."""
-        if version < self.next_version():
+        expected = self.next_version()
+        if version > expected:
+            raise ValueError(f"{self.path} lacks batch {expected}, so it cannot take {version}")
+        if version < expected:
             return
-        changes = conform(rows, self.schema).withColumn("_deleted", F.lit(False))
-        if cleared is not None:
-            deletions = cleared.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(deletions, allowMissingColumns=True)
-        self._write(changes, CHANGES, version)
-        if len(self._current_folders()) > self.snapshot_interval:
-            self._write(self.read().withColumn("_deleted", F.lit(False)), SNAPSHOT, version)
+        receipt = self._receipt()
+        runs = _extended(receipt.get("runs", {}), self._write_changes(version, rows, cleared))
+        self._publish(version, self._compacted(runs, version), receipt.get("basis"))
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later commits do not change the returned frame."""
-        folders = self._current_folders()
-        if not folders:
-            return literal_rows(self.spark, [], self.schema)
-        rows = self._scan(folders[0])
-        if len(folders) > 1:
-            changes = self._scan(*folders[1:])
-            latest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
-            rows = lookup_join(rows, latest, self.keys, "left_anti").unionByName(
-                lookup_join(changes, latest, [*self.keys, "_version"], "left_semi")
-            )
-        return self._live(rows)
+    def read(self, buckets: Collection[str] | None = None) -> DataFrame:
+        """The rows as of now, of all buckets or some. Later commits do not change the frame."""
+        return self._live(self._latest(self._runs(buckets), F.lit(True)))
+
+    def read_from(self, column: str, least: Mapping[str, int]) -> DataFrame:
+        """Some buckets, each from its ``least`` value of a column that no update lowers."""
+        terms = [f"_bucket = {bucket} AND {column} >= {value}" for bucket, value in least.items()]
+        wanted = F.expr(" OR ".join(["_deleted", *terms]))
+        return self._live(self._latest(self._runs(least), wanted))
+
+    def least_by_bucket(self, rows: DataFrame, value: Column) -> dict[str, int]:
+        """The buckets that the keys of these rows fall in, with the least value in each."""
+        return dict(rows.groupBy(self._bucket().cast("string")).agg(F.min(value)).collect())
+
+    def changed_by(self, version: int) -> list[str]:
+        """The buckets that one committed batch wrote to."""
+        return list(self._runs_in(f"changes/{version}"))
 
     def written_by(self, version: int) -> DataFrame:
         """The rows that one committed batch inserted or updated."""
-        return self._live(self._scan(self._folder(CHANGES, version)))
+        return self._live(self._scan(_folders(self._runs_in(f"changes/{version}"))))
 
     def superseded(self) -> list[str]:
-        """The folders older than the latest snapshot, which no new reader will open."""
-        latest = max(self._versions(SNAPSHOT), default=-1)
+        """The committed runs that no new reader will open."""
+        committed, current = self.next_version(), set(_folders(self._runs()))
+        found = files.matching(self.spark, files.child(self.path, "{changes,merged}/*/bucket=*"))
         return [
-            self._folder(kind, version)
-            for kind in (SNAPSHOT, CHANGES)
-            for version in self._versions(kind)
-            if version < latest
+            path
+            for path, parts in ((path, path.split("/")[-3:]) for path in found)
+            if int(parts[1]) < committed and "/".join(parts) not in current
         ]
 
-    def _current_folders(self) -> list[str]:
-        snapshot = self._versions(SNAPSHOT)[-1:]
-        changes = [v for v in self._versions(CHANGES) if v > max(snapshot, default=-1)]
-        return [self._folder(SNAPSHOT, v) for v in snapshot] + [
-            self._folder(CHANGES, v) for v in changes
-        ]
+    def latest_receipt(self) -> str:
+        """A small file that stands for the present content, for restart points to watch."""
+        return self._receipt_path(self.next_version() - 1)
+
+    def _receipt_path(self, version: int) -> str:
+        return files.child(self.path, "versions", f"{version}.json")
+
+    def _receipt(self) -> dict:
+        return files.read_json(self.spark, self.latest_receipt())
 
-    def _versions(self, kind: str) -> list[int]:
-        markers = files.matching(self.spark, files.child(self.path, kind, "*", "_SUCCESS"))
-        return sorted(int(marker.split("/")[-2]) for marker in markers)
+    def _publish(self, version: int, runs: Runs, basis: list | None) -> None:
+        receipt = {"buckets": self.buckets, "basis": basis, "runs": runs}
+        files.write_text(self.spark, self._receipt_path(version), json.dumps(receipt))
 
-    def _folder(self, kind: str, version: int) -> str:
-        return files.child(self.path, kind, f"{version:010d}")
+    def _runs(self, buckets: Collection[str] | None = None) -> Runs:
+        runs = self._receipt().get("runs", {})
+        return {bucket: own for bucket, own in runs.items() if buckets is None or bucket in buckets}
 
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        versioned = rows.withColumn("_version", F.lit(version).cast(LONG))
-        writer = versioned.write.option(WRITE_SUCCESS_FILE, "true").mode("overwrite")
-        writer.parquet(self._folder(kind, version))
+    def _runs_in(self, folder: str) -> Runs:
+        sizes = files.folder_sizes(self.spark, files.child(self.path, folder))
+        return {name.partition("=")[2]: {f"{folder}/{name}": size} for name, size in sizes.items()}
 
-    def _scan(self, *folders: str) -> DataFrame:
-        stored = schema_of(**types_of(self.schema), _deleted=BOOLEAN, _version=LONG)
-        return self.spark.read.schema(stored).parquet(*folders)
+    def _compacted(self, runs: Runs, version: int) -> Runs:
+        crowded = [bucket for bucket in runs if len(runs[bucket]) > self.most_runs]
+        due = {bucket: _worth_merging(runs[bucket]) for bucket in crowded}
+        if not due:
+            return runs
+        # A deletion has to be kept for as long as an older run may hold its key.
+        whole = [int(bucket) for bucket in due if due[bucket] == runs[bucket]]
+        obsolete = F.col("_deleted") & F.col("_bucket").isin(whole)
+        merged = self._write(self._latest(due, F.lit(True)).where(~obsolete), f"merged/{version}")
+        older = {bucket: dict(list(runs[bucket].items())[: -len(due[bucket])]) for bucket in due}
+        return _extended(runs | older, merged)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(self.buckets))
+
+    def _write_changes(self, version: int, rows: DataFrame, cleared: DataFrame | None) -> Runs:
+        changes = conform(rows, self.schema).withColumn("_deleted", F.lit(False))
+        if cleared is not None:
+            deletions = cleared.select(*self.keys, F.lit(True).alias("_deleted"))
+            changes = changes.unionByName(deletions, allowMissingColumns=True)
+        marks = {"_version": F.lit(version).cast(LONG), "_bucket": self._bucket()}
+        return self._write(changes.withColumns(marks), f"changes/{version}")
+
+    def _write(self, rows: DataFrame, folder: str) -> Runs:
+        if self.buckets > 1:
+            # Otherwise every task would write a file to every bucket.
+            tasks = task_count(self.spark)
+            share = F.pmod(F.hash(*self.keys), F.lit(math.ceil(tasks / self.buckets)))
+            rows = rows.repartitionById(tasks, (share * self.buckets + F.col("_bucket")).cast(INT))
+        writer = rows.withColumn("bucket", F.col("_bucket")).write.partitionBy("bucket")
+        writer = writer.option("partitionOverwriteMode", "static").mode("overwrite")
+        writer.parquet(files.child(self.path, folder))
+        return self._runs_in(folder)
+
+    def _latest(self, runs: Runs, wanted: Column) -> DataFrame:
+        """The oldest run of a bucket is its largest, so only the later ones are aggregated."""
+        oldest = [next(iter(own)) for own in runs.values()]
+        later = [folder for own in runs.values() for folder in list(own)[1:]]
+        rows = self._scan(oldest).where(wanted)
+        if not later:
+            return rows
+        changes = self._scan(later).where(wanted)
+        latest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
+        return lookup_join(rows, latest, self.keys, "left_anti").unionByName(
+            lookup_join(changes, latest, [*self.keys, "_version"], "left_semi")
+        )
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        stored = schema_of(**types_of(self.schema), _deleted=BOOLEAN, _version=LONG, _bucket=LONG)
+        if not folders:
+            return literal_rows(self.spark, [], stored)
+        return self.spark.read.schema(stored).parquet(*(files.child(self.path, f) for f in folders))
 
     def _live(self, rows: DataFrame) -> DataFrame:
         return rows.where(~F.col("_deleted")).select(*self.schema.names)
+
+
+def _folders(runs: Runs) -> list[str]:
+    return [folder for own in runs.values() for folder in own]
+
+
+def _extended(runs: Runs, newer: Runs) -> Runs:
+    return {bucket: runs.get(bucket, {}) | newer.get(bucket, {}) for bucket in runs | newer}
+
+
+def _worth_merging(runs: dict[str, int]) -> dict[str, int]:
+    """The runs from the first one that is no larger than all later ones; at least the last two."""
+    sizes = list(runs.values())
+    first = next((at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :])), -2)
+    return dict(list(runs.items())[first:])

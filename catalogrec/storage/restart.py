@@ -58,26 +58,17 @@ class RestartPoints:
     ) -> dict:
         """Call ``run`` unless it has finished before; return the JSON summary that it gave."""
         receipt_path = files.child(self.folder, "_finished", f"{name}.json")
-        basis = {"settings": repr(settings), "inputs": self._fingerprints(inputs)}
-        receipt = self._read_receipt(receipt_path)
-        if receipt.get("basis") == basis and receipt["outputs"] == self._fingerprints(outputs):
+        basis = {"settings": repr(settings), "inputs": files.fingerprints(self.spark, inputs)}
+        receipt = files.read_json(self.spark, receipt_path)
+        is_whole = receipt.get("outputs") == files.fingerprints(self.spark, outputs)
+        if is_whole and receipt["basis"] == basis:
             log.info("%s is up to date", name)
             return receipt["summary"]
         if receipt:
             files.write_text(self.spark, receipt_path, "{}")
         log.info("computing %s", name)
         summary = run()
-        receipt = {"basis": basis, "outputs": self._fingerprints(outputs), "summary": summary}
+        written = files.fingerprints(self.spark, outputs)
+        receipt = {"basis": basis, "outputs": written, "summary": summary}
         files.write_text(self.spark, receipt_path, json.dumps(receipt))
         return summary
-
-    def _read_receipt(self, path: str) -> dict:
-        if not files.is_file(self.spark, path):
-            return {}
-        try:
-            return json.loads(files.read_text(self.spark, path))
-        except json.JSONDecodeError:
-            return {}
-
-    def _fingerprints(self, paths: Sequence[str]) -> list[str | None]:
-        return [files.fingerprint(self.spark, path) for path in paths]

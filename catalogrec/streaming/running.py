@@ -19,6 +19,9 @@ from catalogrec.storage.files import child
 from catalogrec.storage.keyed_table import KeyedTable
 from catalogrec.storage.publish import Endpoint
 
+# Tables that a batch has to look up users in are divided into this many buckets.
+USER_BUCKETS = 16
+
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -14,25 +14,40 @@ from catalogrec.schemas import LONG, STRING, schema_of
 from catalogrec.storage.files import child
 from catalogrec.storage.keyed_table import KeyedTable
 from catalogrec.streaming.log_lines import RATINGS, logged_ratings
-from catalogrec.streaming.running import LiveTable, maintain, staged, without_repeats
+from catalogrec.streaming.running import (
+    USER_BUCKETS,
+    LiveTable,
+    commit_batch,
+    maintain,
+    without_repeats,
+)
 
 SESSIONS = schema_of(user_id=STRING, start_ms=LONG, end_ms=LONG, ratings=LONG, track_count=LONG)
 
 
 def rating_sessions(
-    records: DataFrame, path: str, interval: str | None = None, gap_ms: int = 30 * MINUTE_MS
+    records: DataFrame,
+    path: str,
+    interval: str | None = None,
+    gap_ms: int = 30 * MINUTE_MS,
+    buckets: int = USER_BUCKETS,
 ) -> LiveTable:
-    """One row per sitting; a pause of more than ``gap_ms`` starts the next one."""
-    spark, history = records.sparkSession, child(path, "ratings")
-    table = KeyedTable(spark, path, SESSIONS, ["user_id", "start_ms"])
+    """One row per sitting; a pause of more than ``gap_ms`` starts the next one.
+
+    A batch reads only the ``buckets`` of its own users, each from the time that it changes there.
+    """
+    spark = records.sparkSession
+    table = KeyedTable(spark, path, SESSIONS, ["user_id", "start_ms"], buckets=buckets)
+    history = KeyedTable(spark, child(path, "ratings"), RATINGS, RATINGS.names, buckets=buckets)
 
     def add_ratings(number: int, batch: DataFrame) -> None:
-        new = staged(spark, batch, child(history, f"batch={number}"))
-        spans = _changed_spans(new, table.read(), gap_ms).persist()
+        commit_batch(history, number, batch)
+        new = history.written_by(number)
+        near = table.read_from("end_ms", table.least_by_bucket(new, F.col("event_ms") - gap_ms))
+        spans = _changed_spans(new, near, gap_ms).persist()
         try:
-            (since,) = spans.agg(F.min("start_ms")).first()
-            ratings = spark.read.schema(RATINGS).parquet(history)
-            recent = ratings.where(F.col("event_ms") >= F.lit(since))
+            since = history.least_by_bucket(spans, F.col("start_ms"))
+            recent = history.read_from("event_ms", since)
             table.commit(number, _recounted(recent, spans, gap_ms), cleared=spans.where("NOT new"))
         finally:
             spans.unpersist()

@@ -8,7 +8,7 @@ from catalogrec.schemas import DOUBLE, INT, STRING, USER_TRACK, schema_of
 from catalogrec.storage.files import child
 from catalogrec.storage.keyed_table import KeyedTable
 from catalogrec.streaming.log_lines import RATINGS, logged_ratings
-from catalogrec.streaming.running import LiveTable, commit_batch, maintain
+from catalogrec.streaming.running import USER_BUCKETS, LiveTable, commit_batch, maintain
 
 RECOMMENDATIONS = schema_of(user_id=STRING, rank=INT, track_id=STRING, norm=DOUBLE)
 
@@ -20,16 +20,24 @@ def latest_ratings(records: DataFrame, path: str, interval: str | None = None) -
 
 
 def online_recommendations(
-    records: DataFrame, neighbours: KeyedTable, path: str, interval: str | None = None
+    records: DataFrame,
+    neighbours: KeyedTable,
+    path: str,
+    interval: str | None = None,
+    buckets: int = USER_BUCKETS,
 ) -> LiveTable:
-    """Replace the list of each user who has new ratings, using the neighbours as stored then."""
-    scores = KeyedTable(records.sparkSession, child(path, "scores"), RATINGS, USER_TRACK)
-    lists = KeyedTable(records.sparkSession, path, RECOMMENDATIONS, ["user_id"])
+    """Replace the list of each user who has new ratings, using the neighbours as stored then.
+
+    A batch reads the stored scores of only the ``buckets`` that its users fall in.
+    """
+    spark = records.sparkSession
+    scores = KeyedTable(spark, child(path, "scores"), RATINGS, USER_TRACK, buckets=buckets)
+    lists = KeyedTable(spark, path, RECOMMENDATIONS, ["user_id"])
 
     def refresh_lists(number: int, batch: DataFrame) -> None:
         commit_batch(scores, number, batch)
         active = scores.written_by(number).select("user_id").distinct()
-        theirs = only_in(scores.read(), active, "user_id")
+        theirs = only_in(scores.read(scores.changed_by(number)), active, "user_id")
         lists.commit(number, by_recent_likes(theirs, neighbours.read()), cleared=active)
 
     return maintain(lists, current_scores(logged_ratings(records)), interval, refresh_lists)

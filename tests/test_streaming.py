@@ -105,6 +105,28 @@ def test_a_late_rating_joins_two_sittings(spark, tmp_path):
     assert sittings_after(30) == [(0, 60, 3, 2), (91, 91, 1, 1)]
 
 
+@pytest.mark.parametrize(
+    ("query", "statement", "history"),
+    [(*STREAMS[-2], "rating_sessions/ratings"), (*STREAMS[-1], "online_recommendations/scores")],
+    ids=["sessions", "recommendations"],
+)
+def test_a_late_rating_reads_only_the_history_of_its_own_bucket(
+    spark, odd_folder, folder, tmp_path, query, statement, history
+):
+    # These log lines are made up for the test.
+    tracks = [row[0] for row in sql_rows(odd_folder, sql.NEAREST_TRACKS_BY_SOUND)]
+    arrive(folder, records_of(f"UserLog:u{n}|{tracks[0]}|5|{9000 + n}".encode() for n in range(60)))
+    query(spark, str(folder), str(tmp_path))
+    parts = list((tmp_path / history).glob("**/part-*"))
+    others = [part for part in parts if "u7" not in pq.read_table(part)["user_id"].to_pylist()]
+    assert len(others) > 10
+    # Deliberate damage, so that reading any other user's bucket would fail.
+    for part in others:
+        part.write_bytes(b"no Parquet" * 100)
+    arrive(folder, records_of([f"UserLog:u7|{tracks[-1]}|4|1".encode()]))
+    assert_matches_sql(query(spark, str(folder), str(tmp_path)), folder, statement)
+
+
 def test_a_list_is_withdrawn_when_its_only_seed_is_rated_down(spark, odd_folder, folder, tmp_path):
     track = sql_rows(odd_folder, sql.NEAREST_TRACKS_BY_SOUND)[0][0]
     lengths = []
