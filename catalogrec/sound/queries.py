@@ -3,12 +3,12 @@
 Those that store their result write to ``output``, or else to a new folder below the shared one.
 """
 
-from dataclasses import replace
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogrec.catalog import exports
+from catalogrec.catalog import exports, rankings
 from catalogrec.catalog.tables import raw_catalog, tracks_above
 from catalogrec.plans.track_similarity import SimilarityStages
 from catalogrec.session import together
@@ -47,13 +47,26 @@ def feature_principal_components(
 
 
 def nearest_tracks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The ten most similar tracks of each popular track, by their learned vectors."""
-    search = replace(similarity.TEN_NEAREST, repeated_ids=True)
-    return similarity.neighbours(_stages(spark, folder, output).vectors, search=search)
+    """Store the ten most similar tracks of each popular track, by their learned vectors."""
+    return _stages(spark, folder, output).nearest
+
+
+def similar_tracks_lookup(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    track_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """All similar tracks of some tracks, by default the ten most popular, from stored distances."""
+    stages = _stages(spark, folder, output)
+    if track_ids is None:
+        ranked = tracks_above(stages.catalog["tracks"], rankings.DEFAULTS.popularity_above)
+        track_ids = [row[0] for row in ranked.orderBy(F.desc("popularity"), "track_id").take(10)]
+    return similarity.similar_to(stages.distances_by_origin, track_ids)
 
 
 def _stages(spark: SparkSession, folder: str, output: str | None) -> SimilarityStages:
-    return SimilarityStages(raw_catalog(spark, folder), output_folder(spark, output))
+    return SimilarityStages(raw_catalog(spark, folder, output), output_folder(spark, output))
 
 
 def artist_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,12 +97,8 @@ def audio_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
 def sound_pair_distances(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the distance in sound between every two popular tracks."""
     hits = materialize(audio.popular(_sounds(spark, folder)))
-    return publish(
-        similarity.distances(hits, audio.SOUND_SIZE),
-        output_folder(spark, output),
-        "sound_pair_distances",
-        similarity.DISTANCE_LAYOUT,
-    )
+    pairs = similarity.distances(hits, audio.SOUND_SIZE)
+    return publish(pairs, output_folder(spark, output), "sound_pair_distances")
 
 
 def nearest_tracks_by_sound(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,15 +126,14 @@ def refresh_nearest_tracks(
 ) -> DataFrame:
     """Update the stored sound neighbours after exports have changed which tracks are popular."""
     path = child(output_folder(spark, output), "current_neighbours")
-    lines = read_table(spark, folder, "track_export_lines")
-    sounds, updates = together(
-        spark, lambda: _sounds(spark, folder), lambda: exports.valid_updates(lines)
+    catalog, lines = raw_catalog(spark, folder), read_table(spark, folder, "track_export_lines")
+    table, sounds, updates = together(
+        spark,
+        lambda: similarity.hit_neighbour_table(catalog, path),
+        lambda: audio.sound_vectors(catalog),
+        lambda: exports.valid_updates(lines),
     )
-    table = similarity.neighbour_table(spark, path)
-    if table.next_version() == 0:
-        table.commit(0, similarity.neighbours(audio.popular(sounds)))
-    tracks = raw_catalog(spark, folder)["tracks"]
-    tracks = exports.with_updates(tracks, exports.winning_updates(updates))
+    tracks = exports.with_updates(catalog["tracks"], exports.winning_updates(updates))
     hits = tracks_above(tracks, audio.POPULAR_ABOVE)
     similarity.refresh_neighbours(table, sounds.join(hits, "track_id", "left_semi"))
     return table.read()

@@ -1,28 +1,72 @@
 """Distances and neighbours between tracks. ``tracks`` holds a ``track_id`` and a ``vector``."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from catalogrec.catalog.tables import CatalogFolder
+from catalogrec.operators.distances import matrix
 from catalogrec.operators.neighbours import Search, distance_table, nearest, pairs_within
 from catalogrec.operators.ranking import top_k
 from catalogrec.schemas import DOUBLE, INT, STRING, schema_of
-from catalogrec.sound.audio import POPULAR_ABOVE, popular
+from catalogrec.session import task_count
+from catalogrec.sound.audio import POPULAR_ABOVE, popular, sound_vectors
 from catalogrec.storage.keyed_table import KeyedTable
-from catalogrec.storage.publish import ascending
+from catalogrec.storage.publish import sorted_between
 from catalogrec.storage.scratch import materialize
 
 NEIGHBOURS = schema_of(ori_track_id=STRING, rank=INT, sea_track_id=STRING, norm=DOUBLE)
-DISTANCE_LAYOUT = ascending("norm", "ori_track_id")
+
+# The orders in which distances are stored.
+BY_NORM = ("norm", "ori_track_id")
+BY_ORIGIN = ("ori_track_id", "norm")
+PAIRS_PER_FILE = 8_000_000
+# The distances between this many tracks show where to divide the table into files.
+PROBE_TRACKS = 512
 
 TEN_NEAREST = Search(k=10, skip_own_id=True)
 # With 190,000 tracks, 19 in 20 of the neighbours found this way are among the true ten nearest.
 TEN_NEARBY = Search(k=10, skip_own_id=True, reach=0.35)
 
 
-def distances(tracks: DataFrame, size: int) -> DataFrame:
-    """The ``norm`` between every two rows of different tracks, in both directions."""
-    pairs = distance_table(tracks.select("track_id", "vector"), size)
-    return pairs.toDF("ori_track_id", "sea_track_id", "norm")
+def distances(tracks: DataFrame, size: int, order: Sequence[str] = BY_NORM) -> DataFrame:
+    """The ``norm`` between every two stored rows of different tracks, both ways and sorted."""
+    tracks = tracks.select("track_id", "vector")
+    count = tracks.count()
+    pairs = distance_table(tracks, size, row_count=count)
+    files = max(task_count(tracks.sparkSession), math.ceil(count**2 / PAIRS_PER_FILE))
+    bounds = _file_bounds(tracks, order, files) if count else []
+    return sorted_between(pairs.toDF("ori_track_id", "sea_track_id", "norm"), order, bounds)
+
+
+def _file_bounds(tracks: DataFrame, order: Sequence[str], files: int) -> list[tuple]:
+    probes = tracks.orderBy(F.xxhash64("track_id", "vector")).limit(PROBE_TRACKS).toArrow()
+    probes = probes.sort_by("track_id")
+    ids, points = probes["track_id"].to_pylist(), matrix(probes["vector"])
+    pairs = {
+        "ori_track_id": np.repeat(np.arange(len(ids)), len(ids)),
+        "norm": np.concatenate([np.linalg.norm(points - point, axis=1) for point in points]),
+    }
+    ranked = np.lexsort([pairs[name] for name in reversed(order)])
+    bounds = (
+        {"ori_track_id": ids[pairs["ori_track_id"][at]], "norm": float(pairs["norm"][at])}
+        for at in ranked[np.arange(1, files) * len(ranked) // files]
+    )
+    return [tuple(bound[name] for name in order) for bound in bounds]
+
+
+def similar_to(stored: DataFrame, track_ids: Sequence[str]) -> DataFrame:
+    """All other tracks of each given one, ranked by the smallest of their stored distances."""
+    closest = (
+        stored.where(F.col("ori_track_id").isin(list(track_ids)))
+        .groupBy("ori_track_id", "sea_track_id")
+        .agg(F.min("norm").alias("norm"))
+    )
+    rank = F.row_number().over(Window.partitionBy("ori_track_id").orderBy("norm", "sea_track_id"))
+    return closest.withColumn("rank", rank).select(*NEIGHBOURS.names)
 
 
 def neighbours(
@@ -52,6 +96,14 @@ def neighbour_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, NEIGHBOURS, ["ori_track_id"])
 
 
+def hit_neighbour_table(catalog: CatalogFolder, path: str) -> KeyedTable:
+    """The store of the popular tracks' neighbours, which starts anew if their tables change."""
+    table = neighbour_table(catalog.spark, path)
+    inputs = catalog.paths("tracks", "audio_features")
+    table.start_from(lambda: neighbours(popular(sound_vectors(catalog))), inputs)
+    return table
+
+
 def refresh_neighbours(table: KeyedTable, tracks: DataFrame, search: Search = TEN_NEAREST) -> None:
     """Make the stored lists those of ``tracks``, a changed selection from the same vectors.
 
@@ -76,4 +128,5 @@ def refresh_neighbours(table: KeyedTable, tracks: DataFrame, search: Search = TE
     merged = top_k(contenders.drop("rank"), "ori_track_id", ["norm", "sea_track_id"], search.k)
     improved = merged.withColumn("new", F.expr("bool_or(new) OVER (PARTITION BY ori_track_id)"))
     changed = rebuilt.unionByName(improved.where("new").drop("new"))
-    table.commit(table.next_version(), changed, cleared=departed.toDF("ori_track_id"))
+    # A rebuilt list can be empty, and then has no row that would replace the old one.
+    table.commit(table.next_version(), changed, cleared=bereft.union(departed).distinct())

@@ -1,13 +1,15 @@
 """Publishing result tables, laid out so that readers can skip files by their key ranges."""
 
+import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from catalogrec.sources.tables import read_table, table_path
 from catalogrec.storage.files import child
@@ -82,6 +84,23 @@ def laid_out(rows: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def sorted_between(rows: DataFrame, columns: Sequence[str], bounds: Sequence[tuple]) -> DataFrame:
+    """Sort the rows in ascending order, with one partition between each two of the sorted bounds.
+
+    ``laid_out`` computes its rows twice, as Spark samples them for bounds. This is for rows that
+    are costly and whose spread can be told beforehand. The bounds affect only the sizes of files.
+    """
+    listed = json.dumps([dict(zip(columns, bound)) for bound in bounds])
+    known = F.from_json(F.lit(listed), ArrayType(rows.select(*columns).schema))
+    passed = F.col("_bounds_passed")
+    rows = rows.withColumn("_bounds_passed", F.lit(0))
+    for power in reversed(range(len(bounds).bit_length())):
+        is_beyond = F.struct(*columns) > F.get(known, passed + (2**power - 1))
+        rows = rows.withColumn("_bounds_passed", passed + F.when(is_beyond, 2**power).otherwise(0))
+    ranges = rows.repartitionById(len(bounds) + 1, passed).drop("_bounds_passed")
+    return ranges.sortWithinPartitions(*columns)
+
+
 def publish(rows: DataFrame, folder: str, name: str, layout: Layout = ()) -> DataFrame:
     """Create or overwrite a table, and return it as stored."""
     laid_out(rows, layout).write.mode("overwrite").parquet(table_path(folder, name))

@@ -7,7 +7,7 @@ same ``output`` and it goes on from where it stopped.
 from pyspark.sql import DataFrame, SparkSession
 
 from catalogrec.catalog.tables import raw_catalog, track_genres
-from catalogrec.sound import audio, similarity
+from catalogrec.sound.similarity import hit_neighbour_table
 from catalogrec.sources.log_stream import read_log_stream
 from catalogrec.sources.tables import read_table, table_path
 from catalogrec.storage.files import child
@@ -84,10 +84,8 @@ def online_recommendations_stream(
 ) -> DataFrame:
     """Keep ten tracks per user that sound like those they have liked most recently."""
     target = output_folder(spark, output)
-    neighbours = similarity.neighbour_table(spark, child(target, "current_neighbours"))
-    if neighbours.next_version() == 0:
-        hits = audio.popular(audio.sound_vectors(raw_catalog(spark, folder)))
-        neighbours.commit(0, similarity.neighbours(hits))
+    catalog = raw_catalog(spark, folder)
+    neighbours = hit_neighbour_table(catalog, child(target, "current_neighbours"))
     path = child(target, "online_recommendations")
     return users.online_recommendations(_log(spark, folder), neighbours, path).final()
 

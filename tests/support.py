@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql.types import StructType
 
 from catalogrec.schemas import RAW_TABLES
@@ -29,6 +30,29 @@ def sql_rows(folder, statement):
     return sql_result(folder, statement).fetchall()
 
 
+def stored_files(table, *columns):
+    """The tuples of some columns in each file of a stored table, all in their stored order."""
+    parts = (pq.read_table(part, columns=list(columns)) for part in sorted(table.glob("part-*")))
+    return [[tuple(row.values()) for row in part.to_pylist()] for part in parts]
+
+
+def assert_stored_in_order(table, *columns, descending=False):
+    """The table has several values and is sorted across its files, with nulls last."""
+    keys = [
+        [(value is not None if descending else value is None, value) for value in row]
+        for file in stored_files(table, *columns)
+        for row in file
+    ]
+    assert keys[0] != keys[-1] and keys == sorted(keys, reverse=descending)
+
+
+def rows_scanned(result):
+    """Run a frame of one table without adaptive execution, and return the rows read."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def assert_matches_sql(result, folder, statement):
     expected = sql_result(folder, statement)
     assert result.columns == list(expected.columns)

@@ -2,15 +2,17 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from catalogrec.storage.keyed_table import KeyedTable
-from catalogrec.storage.publish import descending, leading_rows, publish, report
+from catalogrec.storage.publish import descending, leading_rows, publish, report, sorted_between
 from catalogrec.storage.restart import RestartPoints
-from catalogrec.storage.scratch import counted, shared_folder
-from tests.support import assert_same_rows, frame
+from catalogrec.storage.scratch import counted, materialize, shared_folder, tidy
+from tests.support import assert_same_rows, frame, rows_scanned, stored_files
 
 
 def test_a_layout_orders_the_files_and_splits_a_common_value(spark, tmp_path):
@@ -27,6 +29,29 @@ def test_a_layout_orders_the_files_and_splits_a_common_value(spark, tmp_path):
     assert (summary.row_count, [row["score"] for row in summary.preview]) == (3000, [49] * 5)
 
 
+def test_known_bounds_divide_even_a_common_value_among_sorted_files(spark, tmp_path):
+    rows = [(float(number > 8), f"é{number}") for number in range(10)]
+    columns, bounds = ("norm", "name"), [rows[2], rows[2], rows[6], (0.5, "")]
+    laid_out = sorted_between(frame(spark, rows[::-1], "norm double, name string"), columns, bounds)
+    publish(laid_out, str(tmp_path), "pairs")
+    files = stored_files(tmp_path / "pairs.parquet", *columns)
+    assert files == [rows[:3], rows[3:7], rows[7:9], rows[9:]]
+
+
+def test_a_tidy_step_leaves_only_its_result(spark):
+    interim = []
+
+    @tidy
+    def doubled(rows):
+        stored = materialize(rows)
+        interim.extend(Path(urlparse(file).path) for file in stored.inputFiles())
+        return stored.union(stored)
+
+    result = tidy(lambda rows: doubled(doubled(rows)))(materialize(spark.range(3)))
+    assert result.count() == 12
+    assert interim and not any(file.exists() for file in interim)
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     stored, count = counted(spark.range(5))
     assert count == 5
@@ -70,12 +95,12 @@ def test_a_failed_stage_is_not_taken_as_finished(spark, tmp_path):
     assert points.step("stage", lambda: {"run": 3}, [], [], settings="old") == {"run": 3}
 
 
-@pytest.mark.parametrize("snapshot_interval", [2, 16])
-def test_a_keyed_table_replaces_inserts_and_deletes(spark, tmp_path, snapshot_interval):
+@pytest.mark.parametrize(("most_runs", "buckets"), [(2, 1), (16, 1), (1, 3)])
+def test_a_keyed_table_replaces_inserts_and_deletes(spark, tmp_path, most_runs, buckets):
     def rows(*values):
         return frame(spark, values, "key string, value int")
 
-    table = KeyedTable(spark, str(tmp_path), rows().schema, ["key"], snapshot_interval)
+    table = KeyedTable(spark, str(tmp_path), rows().schema, ["key"], most_runs, buckets)
     assert table.read().isEmpty()
     table.commit(0, rows(("a", 1), ("a", 2), ("b", 1), ("c", 1), ("c", 1), (None, 1)))
     table.commit(1, rows(("a", 3), ("d", 1), (None, 2)), cleared=rows(("a", 0), ("b", 0)))
@@ -84,7 +109,32 @@ def test_a_keyed_table_replaces_inserts_and_deletes(spark, tmp_path, snapshot_in
     table.commit(3, rows(("e", 5)))
     expected = [("a", 3), ("b", 4), ("c", 1), ("c", 1), ("e", 5), (None, 2)]
     assert_same_rows(table.read(), expected)
-    assert len(table.superseded()) == (2 if snapshot_interval == 2 else 0)
+    assert bool(table.superseded()) == (most_runs < 16)
+    current = {Path(urlparse(file).path).parent for file in table.read().inputFiles()}
+    assert not current & {Path(urlparse(run).path) for run in table.superseded()}
+
+
+def test_small_changes_are_merged_without_rewriting_the_large_run_or_reviving_its_keys(
+    spark, tmp_path
+):
+    table = KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"], most_runs=2)
+    table.commit(0, spark.range(100_000))
+    large = set(table.read().inputFiles())
+    for version in range(1, 5):
+        table.commit(version, spark.range(0), cleared=spark.range(version, version + 1))
+    assert table.read().count() == 100_000 - 4
+    assert large < set(table.read().inputFiles()) and table.superseded()
+    with pytest.raises(ValueError, match="lacks batch 5"):
+        table.commit(6, spark.range(1))
+
+
+def test_a_read_opens_only_the_buckets_that_it_needs(spark, tmp_path):
+    rows = spark.range(1600).selectExpr("id", "id % 100 AS time")
+    KeyedTable(spark, str(tmp_path), rows.schema, ["id"], buckets=16).commit(0, rows)
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"])
+    found = table.read_from("time", table.least_by_bucket(rows.where("id = 190"), F.col("time")))
+    assert (190, 90) in found.collect() and min(row["time"] for row in found.collect()) == 90
+    assert rows_scanned(found.select("id")) < 200
 
 
 def test_an_interrupted_batch_is_invisible_and_can_be_repeated(spark, tmp_path):
@@ -94,5 +144,8 @@ def test_an_interrupted_batch_is_invisible_and_can_be_repeated(spark, tmp_path):
     with pytest.raises(Exception, match="stop"):
         table.commit(1, failing)
     assert_same_rows(table.read(), [(0,), (1,)])
+    # A receipt that is deliberately cut off, as by a crash while it is written.
+    (tmp_path / "versions" / "1.json").write_text('{"runs": {')
+    assert_same_rows(table.read(), [(0,), (1,)])
     table.commit(1, spark.range(2, 3))
     assert_same_rows(table.read(), [(0,), (1,), (2,)])
