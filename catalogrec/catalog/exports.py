@@ -13,7 +13,7 @@ from catalogrec.operators.joins import not_in
 from catalogrec.operators.ranking import top_k
 from catalogrec.schemas import INT, RAW_CATALOG, STRING, schema_of, types_of
 from catalogrec.storage.keyed_table import KeyedTable
-from catalogrec.storage.scratch import materialize
+from catalogrec.storage.scratch import counted, materialize
 
 TRACK_TYPES = types_of(RAW_CATALOG["tracks"])
 STORED_TRACKS = schema_of(**types_of(cleaned_schema("tracks")), source_file=STRING)
@@ -74,23 +74,22 @@ def with_updates(tracks: DataFrame, winners: DataFrame) -> DataFrame:
     return not_in(tracks, winners, "id").unionByName(winners, allowMissingColumns=True)
 
 
-def track_table(spark: SparkSession, path: str, tracks: DataFrame) -> KeyedTable:
-    """The updatable store of tracks, which starts as the given cleaned tracks if it is new."""
-    table = KeyedTable(spark, path, STORED_TRACKS, ["id"])
-    table.commit(0, tracks.withColumn("source_file", F.lit(None).cast(STRING)))
-    return table
+def track_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The updatable store of tracks, in which all rows of an id are replaced together."""
+    return KeyedTable(spark, path, STORED_TRACKS, ["id"])
 
 
 def apply_export(table: KeyedTable, updates: DataFrame) -> None:
     """Merge the updates of whole files in one commit.
 
     A row is replaced only from a file with a greater name than the one it came from, so files can
-    be applied in any order, or twice.
+    be applied in any order, or twice. A file that changes nothing leaves no trace.
     """
     applied = table.read().selectExpr("id AS applied_id", "source_file AS applied_file")
     outdated = F.expr("id = applied_id AND source_file <= applied_file")
-    newer = winning_updates(updates).join(applied.dropna(), outdated, "left_anti")
-    table.commit(table.next_version(), newer)
+    newer, count = counted(winning_updates(updates).join(applied.dropna(), outdated, "left_anti"))
+    if count:
+        table.commit(table.next_version(), newer)
 
 
 def apply_exports(table: KeyedTable, updates: DataFrame) -> None:

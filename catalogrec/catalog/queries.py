@@ -1,6 +1,7 @@
 """Catalogue queries over a folder of raw tables.
 
 Those that store their result write to ``output``, or else to a new folder below the shared one.
+Once exports are merged in an ``output`` folder, the tables stored there use the merged tracks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,8 +68,7 @@ def read_track_exports(spark: SparkSession, folder: str, output: str | None = No
 
 def upsert_track_exports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the later exports into the stored cleaned tracks, one export at a time."""
-    path = child(output_folder(spark, output), "current_tracks")
-    table = exports.track_table(spark, path, raw_catalog(spark, folder)["tracks"])
+    table = raw_catalog(spark, folder, output_folder(spark, output)).updatable_tracks()
     updates = exports.valid_updates(read_table(spark, folder, "track_export_lines"))
     exports.apply_exports(table, updates)
     return table.read()
@@ -80,7 +80,7 @@ def top_tracks(spark: SparkSession, folder: str, output: str | None = None) -> D
 
 
 def top_albums(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store all albums of some popularity, by release month."""
+    """Store all albums of some popularity, the most popular first and then the newest."""
     return _store_ranking(spark, folder, output, "top_albums")
 
 
@@ -115,8 +115,8 @@ def annual_fave_genres(spark: SparkSession, folder: str, output: str | None = No
 
 
 def _store_ranking(spark: SparkSession, folder: str, output: str | None, name: str) -> DataFrame:
-    build, layout = rankings.RANKINGS[name]
-    rows = build(raw_catalog(spark, folder), rankings.DEFAULTS)
+    build, layout, _ = rankings.RANKINGS[name]
+    rows = build(raw_catalog(spark, folder, output), rankings.DEFAULTS)
     return publish(rows, output_folder(spark, output), name, layout)
 
 
@@ -137,7 +137,7 @@ def top_tracks_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_documents(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store one flat document per track, album and album artist, for a search engine."""
-    documents = search.build_documents(raw_catalog(spark, folder))
+    documents = search.build_documents(raw_catalog(spark, folder, output))
     return publish(documents, output_folder(spark, output), "search_documents")
 
 
@@ -147,7 +147,8 @@ def refresh_search_documents(
     """Bring the stored documents up to date with the track exports, and return the changes."""
     catalog = raw_catalog(spark, folder)
     table = search.document_table(spark, child(output_folder(spark, output), "current_documents"))
-    table.commit(0, search.build_documents(catalog))
+    inputs = catalog.paths(*search.DOCUMENT_INPUTS)
+    table.start_from(lambda: search.build_documents(catalog), inputs)
     updates = exports.valid_updates(read_table(spark, folder, "track_export_lines"))
     changes = search.document_changes(table.read(), catalog, exports.winning_updates(updates))
     changes = materialize(changes)
@@ -157,7 +158,7 @@ def refresh_search_documents(
 
 def search_term_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store how often each word occurs in each search document, laid out by word."""
-    index = search.term_index(search.build_documents(raw_catalog(spark, folder)))
+    index = search.term_index(search.build_documents(raw_catalog(spark, folder, output)))
     return publish(index, output_folder(spark, output), "search_term_index", ascending("term"))
 
 

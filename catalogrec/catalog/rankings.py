@@ -137,24 +137,33 @@ def _genre_totals(weighted: DataFrame, *keys: str) -> DataFrame:
 
 
 class Ranking(NamedTuple):
-    """How a published ranking is computed and laid out."""
+    """How a published ranking is computed and laid out, and the tables that it reads."""
 
     build: Callable[[Catalog, RankingSettings], DataFrame]
     layout: Layout
+    inputs: tuple[str, ...]
 
 
 RANKINGS = {
-    "top_tracks": Ranking(top_tracks, descending("popularity")),
-    "top_albums": Ranking(top_albums, descending("release_month", "popularity")),
-    "annual_top_albums": Ranking(annual_top_albums, descending("release_month", "popularity")),
+    "top_tracks": Ranking(top_tracks, descending("popularity"), ("tracks",)),
+    "top_albums": Ranking(top_albums, descending("popularity", "release_month"), ("albums",)),
+    "annual_top_albums": Ranking(
+        annual_top_albums, descending("release_month", "popularity"), ("albums",)
+    ),
     "annual_top_tracks": Ranking(
-        annual_top_tracks, descending("release_month", "track_popularity")
+        annual_top_tracks,
+        descending("release_month", "track_popularity"),
+        ("tracks", "albums", "r_albums_tracks"),
+    ),
+    "fave_singers": Ranking(fave_singers, descending("popularity"), ("artists",)),
+    "top_singers": Ranking(top_singers, descending("followers"), ("artists",)),
+    "fave_genres": Ranking(
+        fave_genres, descending("count", "avg_popularity"), ("artists", "r_artist_genre")
     ),
-    "fave_singers": Ranking(fave_singers, descending("popularity")),
-    "top_singers": Ranking(top_singers, descending("followers")),
-    "fave_genres": Ranking(fave_genres, descending("count", "avg_popularity")),
     "annual_fave_genres": Ranking(
-        annual_fave_genres, descending("release_month", "count", "avg_popularity")
+        annual_fave_genres,
+        descending("release_month", "count", "avg_popularity"),
+        ("albums", "artists", "r_albums_artists", "r_artist_genre"),
     ),
 }
 

@@ -1,20 +1,25 @@
 """Access to the ten catalogue tables, and the views of them that many jobs share."""
 
 from collections.abc import Collection, Iterator, Mapping
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogrec.catalog.cleaning import clean, cleaned_schema
+from catalogrec.catalog.exports import track_table
 from catalogrec.functions.text import joined_set
-from catalogrec.schemas import RAW_CATALOG
+from catalogrec.schemas import RAW_CATALOG, STRING
 from catalogrec.session import concurrently
 from catalogrec.sources.tables import read_table, table_path
+from catalogrec.storage.files import child
+from catalogrec.storage.keyed_table import KeyedTable
 from catalogrec.storage.publish import ascending, descending, publish
 
 # Cleaned tables by name: a ``CatalogFolder``, or any dictionary with the tables that are needed.
 Catalog = Mapping[str, DataFrame]
 
+UPDATED_TRACKS = "current_tracks"
 LAYOUTS = {
     "tracks": ascending("id") + descending("popularity"),
     "albums": ascending("id") + descending("popularity"),
@@ -29,14 +34,22 @@ class CatalogFolder(Mapping[str, DataFrame]):
 
     With ``raw=True`` the folder holds the tables as exported, and they are cleaned as they are
     read; otherwise it holds what the load job stored.
+
+    Later exports are merged into a copy of the tracks in ``updates``, by default the folder itself.
+    That copy is served in their place for as long as the loaded tracks have not changed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, raw: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, raw: bool = False, updates: str | None = None
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.raw = raw
+        self._updated = track_table(spark, child(updates or folder, UPDATED_TRACKS))
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name == "tracks" and self.has_updates():
+            return self._updated.read().drop("source_file")
         if self.raw:
             return clean(name, read_table(self.spark, self.folder, name, RAW_CATALOG[name]))
         return read_table(self.spark, self.folder, name, cleaned_schema(name))
@@ -48,8 +61,30 @@ class CatalogFolder(Mapping[str, DataFrame]):
         return len(RAW_CATALOG)
 
     def paths(self, *names: str) -> list[str]:
-        """Where these tables lie."""
-        return [table_path(self.folder, name) for name in names]
+        """The files and folders that change whenever one of these tables does."""
+        paths = [table_path(self.folder, name) for name in names]
+        if "tracks" in names and self.has_updates():
+            paths.append(self._updated.latest_receipt())
+        return paths
+
+    def as_loaded(self) -> "CatalogFolder":
+        """The same catalogue without the later exports."""
+        loaded = copy(self)
+        loaded._updated = None
+        return loaded
+
+    def has_updates(self) -> bool:
+        """Whether the tracks are served from their updatable copy."""
+        loaded = [table_path(self.folder, "tracks")]
+        return self._updated is not None and self._updated.is_based_on(loaded)
+
+    def updatable_tracks(self) -> KeyedTable:
+        """The copy to merge exports into. It starts anew if the loaded tracks have changed."""
+        loaded, no_file = self.as_loaded(), F.lit(None).cast(STRING)
+        self._updated.start_from(
+            lambda: loaded["tracks"].withColumn("source_file", no_file), loaded.paths("tracks")
+        )
+        return self._updated
 
     def store(self, folder: str, names: Collection[str] = RAW_CATALOG) -> "CatalogFolder":
         """Overwrite cleaned tables in another folder, each in its standard layout."""
@@ -59,9 +94,9 @@ class CatalogFolder(Mapping[str, DataFrame]):
         return CatalogFolder(self.spark, folder)
 
 
-def raw_catalog(spark: SparkSession, folder: str) -> CatalogFolder:
-    """The cleaned view of a folder of raw tables."""
-    return CatalogFolder(spark, folder, raw=True)
+def raw_catalog(spark: SparkSession, folder: str, updates: str | None = None) -> CatalogFolder:
+    """The cleaned view of a folder of raw tables, with any exports merged in ``updates``."""
+    return CatalogFolder(spark, folder, raw=True, updates=updates)
 
 
 def links(catalog: Catalog, table: str) -> DataFrame:

@@ -10,16 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalogrec.catalog import queries as catalog_queries
 from catalogrec.catalog.rankings import RankingSettings
-from catalogrec.catalog.tables import CatalogFolder
+from catalogrec.catalog.tables import CatalogFolder, raw_catalog
 from catalogrec.plans import queries as job_queries
 from catalogrec.plans.catalog_load import load_catalog
-from catalogrec.plans.full_refresh import JOBS, FullRefresh
+from catalogrec.plans.catalog_update import run_catalog_update
+from catalogrec.plans.full_refresh import JOBS, FullRefresh, stored_catalog
 from catalogrec.plans.playlist_mining import run_playlist_mining
 from catalogrec.plans.statistics import run_statistics
-from catalogrec.plans.track_similarity import run_track_similarity
+from catalogrec.plans.track_similarity import (
+    SimilarityStages,
+    look_up_similar,
+    run_track_similarity,
+)
 from catalogrec.playlists import queries as playlist_queries
 from catalogrec.playlists.mining import MiningSettings
 from catalogrec.recommend import queries as recommend_queries
+from catalogrec.schemas import EXPORT_LINES
 from catalogrec.session import build_session
 from catalogrec.sound import queries as sound_queries
 from catalogrec.sound.features import FeatureSettings
@@ -87,18 +93,38 @@ def _mine(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _similarity(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the learned distance between every two popular tracks of a loaded catalogue."""
-    catalog = CatalogFolder(spark, options.catalog)
-    run_track_similarity(catalog, options.output, _settings(options, FeatureSettings))
+    catalog, settings = CatalogFolder(spark, options.catalog), _settings(options, FeatureSettings)
+    run_track_similarity(catalog, options.output, settings)
+    if options.for_lookup:
+        by_origin = SimilarityStages(catalog, options.output, settings).distances_by_origin
+        log.info("%d distances can be looked up", by_origin.count())
+
+
+def _similar(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the tracks most similar to some tracks, from what 'similarity --for-lookup' stored."""
+    found = look_up_similar(spark, options.stored, options.track_ids)
+    found.orderBy("rank", "ori_track_id").show(10 * len(options.track_ids), truncate=False)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run all four batch jobs on a folder of raw tables, skipping what is up to date."""
-    settings = (_settings(options, kind) for kind in REFRESH_SETTINGS)
-    refresh = FullRefresh(spark, options.tables, options.output, *settings)
-    for name, row_count in refresh.run(options.until).items():
+    catalog = stored_catalog(raw_catalog(spark, options.tables), options.output)
+    for name, row_count in _full_refresh(catalog, options).run(options.until).items():
         log.info("%s: %d rows", name, row_count)
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge a table of export lines into a loaded catalogue, and update its results."""
+    lines = spark.read.schema(EXPORT_LINES).parquet(options.exports)
+    refresh = _full_refresh(CatalogFolder(spark, options.catalog), options)
+    run_catalog_update(refresh, lines).show(truncate=False)
+
+
+def _full_refresh(catalog: CatalogFolder, options: argparse.Namespace) -> FullRefresh:
+    settings = (_settings(options, kind) for kind in REFRESH_SETTINGS)
+    return FullRefresh(catalog, options.output, *settings)
+
+
 def _filter_log(spark: SparkSession, options: argparse.Namespace) -> None:
     """Forward the payloads of user-log lines, resuming the application's earlier run."""
     endpoints = (_endpoint(options, name) for name in ("source", "sink", "rejects"))
@@ -137,7 +163,12 @@ def _parser() -> argparse.ArgumentParser:
 
     _add_endpoints(add("load", _load, "manifest", "output"), "search")
     _add_settings(add("statistics", _statistics, "catalog", "output"), RankingSettings)
-    _add_settings(add("similarity", _similarity, "catalog", "output"), FeatureSettings)
+    _add_settings(add("update", _update, "exports", "catalog", "output"), *REFRESH_SETTINGS)
+
+    similarity = add("similarity", _similarity, "catalog", "output")
+    _add_settings(similarity, FeatureSettings)
+    similarity.add_argument("--for-lookup", action="store_true", help="also store them by track")
+    add("similar", _similar, "stored").add_argument("track_ids", nargs="+", metavar="track_id")
 
     mine = add("mine", _mine, "catalog", "output")
     _add_settings(mine, MiningSettings)

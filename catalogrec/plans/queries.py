@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from catalogrec.catalog.tables import raw_catalog
 from catalogrec.plans import playlist_mining, statistics, track_similarity
-from catalogrec.plans.full_refresh import FullRefresh
+from catalogrec.plans.catalog_update import run_catalog_update
+from catalogrec.plans.full_refresh import FullRefresh, stored_catalog
 from catalogrec.schemas import LONG, STRING, schema_of
-from catalogrec.sources.tables import literal_rows
+from catalogrec.sources.tables import literal_rows, read_table
 from catalogrec.storage.files import child
 from catalogrec.storage.scratch import output_folder
 
@@ -18,14 +19,15 @@ from catalogrec.storage.scratch import output_folder
 def statistics_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the cleaned tables and their eight rankings; return each ranking's control totals."""
     target = output_folder(spark, output)
-    catalog = raw_catalog(spark, folder).store(child(target, "catalog"), statistics.INPUT_TABLES)
+    raw = raw_catalog(spark, folder, output)
+    catalog = raw.store(child(target, "catalog"), statistics.INPUT_TABLES)
     return statistics.run_statistics(catalog, child(target, "statistics"))
 
 
 def playlist_mining_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the frequent track sets and the rules, and return both in one table."""
     target = child(output_folder(spark, output), "mining")
-    reports = playlist_mining.run_playlist_mining(raw_catalog(spark, folder), target)
+    reports = playlist_mining.run_playlist_mining(raw_catalog(spark, folder, output), target)
     sets = reports[playlist_mining.SETS_TABLE].rows.drop("set_size")
     rules = reports[playlist_mining.RULES_TABLE].rows.selectExpr(
         "'rule' AS kind", "antecedent AS track_ids", "consequent", "freq", "confidence"
@@ -36,13 +38,24 @@ def playlist_mining_job(spark: SparkSession, folder: str, output: str | None = N
 def track_similarity_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the cleaned tables, learn track vectors, and store the distance of every two."""
     target = output_folder(spark, output)
-    raw = raw_catalog(spark, folder)
+    raw = raw_catalog(spark, folder, output)
     catalog = raw.store(child(target, "catalog"), track_similarity.INPUT_TABLES)
     return track_similarity.run_track_similarity(catalog, child(target, "similarity")).rows
 
 
 def full_refresh_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Refresh everything in two runs, of which the first stops once the rankings are stored."""
-    refresh = FullRefresh(spark, folder, output_folder(spark, output))
-    refresh.run(until="statistics")
-    return literal_rows(spark, refresh.run().items(), schema_of(table_name=STRING, row_count=LONG))
+    target = output_folder(spark, output)
+    _refresh(spark, folder, target).results(until="statistics")
+    row_counts = _refresh(spark, folder, target).run()
+    return literal_rows(spark, row_counts.items(), schema_of(table_name=STRING, row_count=LONG))
+
+
+def catalog_update_job(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merge the later exports into a full refresh, and count what changes in each result."""
+    refresh = _refresh(spark, folder, output_folder(spark, output))
+    return run_catalog_update(refresh, read_table(spark, folder, "track_export_lines"))
+
+
+def _refresh(spark: SparkSession, folder: str, output: str) -> FullRefresh:
+    return FullRefresh(stored_catalog(raw_catalog(spark, folder), output), output)

@@ -37,16 +37,43 @@ COMPARED_TRACKS = f"""
     FROM complete a JOIN complete b ON a.track_id <> b.track_id
 """
 
+_RESULTS = {
+    "clean_tracks": catalog.CLEAN_TRACKS,
+    "clean_albums": catalog.CLEAN_ALBUMS,
+    "clean_artists": catalog.CLEAN_ARTISTS,
+    "search_documents": catalog.SEARCH_DOCUMENTS,
+    **_RANKINGS,
+    "frequent_track_sets": FREQUENT_TRACK_SETS,
+    "track_association_rules": TRACK_ASSOCIATION_RULES,
+    "track_similarity_job": COMPARED_TRACKS,
+}
+
 FULL_REFRESH_JOB = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({rows})"
-    for name, rows in {
-        "clean_tracks": catalog.CLEAN_TRACKS,
-        "clean_albums": catalog.CLEAN_ALBUMS,
-        "clean_artists": catalog.CLEAN_ARTISTS,
-        "search_documents": catalog.SEARCH_DOCUMENTS,
-        **_RANKINGS,
-        "frequent_track_sets": FREQUENT_TRACK_SETS,
-        "track_association_rules": TRACK_ASSOCIATION_RULES,
-        "track_similarity_job": COMPARED_TRACKS,
-    }.items()
+    for name, rows in _RESULTS.items()
+)
+
+_EXACT = "COLUMNS(lambda name: name NOT IN ('avg_popularity', 'confidence', 'lift'))"
+
+
+def with_merged_tracks(statement: str) -> str:
+    """A statement with the later exports merged into the cleaned tracks that it reads."""
+    merged = f"SELECT * EXCLUDE (source_file) FROM ({catalog.UPSERT_TRACK_EXPORTS})"
+    return statement.replace(catalog.CLEAN_TRACKS, merged)
+
+
+CATALOG_UPDATE_JOB = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, coalesce(sum(after), 0)::BIGINT AS row_count,
+        coalesce(sum(greatest(after - before, 0)), 0)::BIGINT AS rows_added,
+        coalesce(sum(greatest(before - after, 0)), 0)::BIGINT AS rows_removed
+    FROM (
+        SELECT * EXCLUDE (merged), count_if(merged) AS after, count_if(NOT merged) AS before
+        FROM (
+            SELECT {_EXACT}, false AS merged FROM ({rows})
+            UNION ALL
+            SELECT {_EXACT}, true FROM ({with_merged_tracks(rows)}))
+        GROUP BY ALL)
+    """
+    for name, rows in _RESULTS.items()
 )

@@ -10,14 +10,7 @@ from catalogrec.session import concurrently
 from catalogrec.sources.tables import literal_rows
 from catalogrec.storage.publish import leading_rows, publish, report
 
-INPUT_TABLES = (
-    "tracks",
-    "albums",
-    "artists",
-    "r_albums_artists",
-    "r_albums_tracks",
-    "r_artist_genre",
-)
+INPUT_TABLES = sorted({table for ranking in RANKINGS.values() for table in ranking.inputs})
 POPULARITY_COLUMNS = {"popularity", "track_popularity", "sum_popularity"}
 SUMMARY = schema_of(table_name=STRING, row_count=LONG, popularity_total=LONG)
 
@@ -28,7 +21,7 @@ def run_statistics(
     """Overwrite all rankings, and return the size and a control total of each as it was stored."""
 
     def rank(name: str) -> tuple[str, int, int]:
-        build, layout = RANKINGS[name]
+        build, layout, _ = RANKINGS[name]
         stored = publish(build(catalog, settings), output, name, layout)
         (popularity,) = POPULARITY_COLUMNS.intersection(stored.columns)
         (total,) = stored.agg(F.sum(popularity)).first()

@@ -86,6 +86,14 @@ def fuzzy_playlist_matches(
     return matching.fuzzy_matches(stages.catalog["playlist"], stages.credited_names)
 
 
+def imported_playlist_matches(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Every song that users typed or brought along, with its likeliest track if there is one."""
+    imports = read_table(spark, folder, "playlist_imports")
+    return matching.best_matches(imports, _stages(spark, folder, output).credited_names)
+
+
 def co_listed_tracks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """For each track, the ten tracks most often kept in the same playlists."""
     return affinity.co_listed_tracks(_stages(spark, folder, output).members)
@@ -122,4 +130,4 @@ def most_listed_songs_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stages(spark: SparkSession, folder: str, output: str | None) -> PlaylistStages:
-    return PlaylistStages(raw_catalog(spark, folder), working_folder(spark, output))
+    return PlaylistStages(raw_catalog(spark, folder, output), working_folder(spark, output))

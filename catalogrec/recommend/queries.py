@@ -64,7 +64,7 @@ def rating_prediction(
 def blended_recommendations(
     spark: SparkSession, folder: str, output: str | None = None, places: int = 20
 ) -> DataFrame:
-    """New tracks for each user, merged from genre charts, rules, sound and ratings."""
+    """New tracks for each user, merged from other users, rules, ratings, sound and genre charts."""
     stages = _stages(spark, folder, output)
     offers = blend.gather_offers(stages.catalog, stages.entries, _ratings(spark, folder), places)
     return blend.blended(offers, places)
@@ -76,20 +76,19 @@ def recommender_hit_rates(
     """How often each recommender lists a track that was hidden from the user's playlists."""
     stages = _stages(spark, folder, output)
     hidden = materialize(evaluation.hidden_tracks(stages.user_tracks))
-    owned = materialize(stages.user_tracks.join(hidden, USER_TRACK, "left_anti"))
     entries = stages.entries.join(hidden, USER_TRACK, "left_anti")
-    offers, by_others, hits = together(
+    offers = blend.gather_offers(stages.catalog, entries, _ratings(spark, folder), places)
+    users, known = offers.known.select("user_id").distinct(), offers.known
+    hits, blended = together(
         spark,
-        lambda: blend.gather_offers(stages.catalog, entries, _ratings(spark, folder), places),
-        lambda: collaborative.by_other_users(owned, places),
-        lambda: collaborative.most_kept(owned.select("user_id").distinct(), owned, owned, places),
+        lambda: collaborative.most_kept(users, known, known, places),
+        lambda: blend.blended(offers, places),
     )
-    lists = {"hits": hits, "collaborative": by_others, "blend": blend.blended(offers, places)}
-    return evaluation.hit_rates(offers.lists | lists, hidden)
+    return evaluation.hit_rates(offers.lists | {"hits": hits, "blend": blended}, hidden)
 
 
 def _stages(spark: SparkSession, folder: str, output: str | None) -> PlaylistStages:
-    return PlaylistStages(raw_catalog(spark, folder), working_folder(spark, output))
+    return PlaylistStages(raw_catalog(spark, folder, output), working_folder(spark, output))
 
 
 def _owned_and_genres(stages: PlaylistStages) -> list[DataFrame]:

@@ -14,8 +14,10 @@ MEASURING_QUERIES = [
     "frequent_track_sets",
     "near_identical_sound_pairs",
     "nearest_tracks",
+    "nearest_tracks_approx",
     "playlist_track_embedding",
     "rating_sessions_stream",
+    "similar_tracks_lookup",
     "sound_clusters",
     "track_lookup",
 ]

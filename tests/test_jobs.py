@@ -12,19 +12,20 @@ import pytest
 from catalogrec import cli
 from catalogrec.catalog import exports, search
 from catalogrec.catalog import sql as catalog_sql
-from catalogrec.catalog.queries import refresh_search_documents
+from catalogrec.catalog.queries import refresh_search_documents, top_tracks, upsert_track_exports
+from catalogrec.catalog.rankings import RANKINGS
 from catalogrec.catalog.tables import raw_catalog
 from catalogrec.plans import queries, sql
 from catalogrec.plans.catalog_load import load_catalog
-from catalogrec.plans.full_refresh import FullRefresh
+from catalogrec.plans.full_refresh import FullRefresh, stored_catalog
 from catalogrec.plans.playlist_mining import RULES_TABLE, SETS_TABLE
 from catalogrec.schemas import RAW_CATALOG
 from catalogrec.sound.queries import refresh_nearest_tracks
-from catalogrec.sound.similarity import neighbour_table
+from catalogrec.sound.similarity import neighbour_table, neighbours, refresh_neighbours
 from catalogrec.sound.sql import REFRESH_NEAREST_TRACKS
 from catalogrec.sources.manifest import ManifestError
 from catalogrec.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, sql_rows
+from tests.support import assert_matches_sql, assert_same_rows, frame, sql_rows
 
 
 @pytest.fixture
@@ -105,11 +106,31 @@ def test_full_refresh_resumes_and_redoes_only_damaged_work(spark, odd_folder, tm
     result = queries.full_refresh_job(spark, odd_folder, str(tmp_path))
     assert_matches_sql(result, odd_folder, sql.FULL_REFRESH_JOB)
     stages = computed()
-    assert stages[:2] == ["catalog", "statistics"] and len(stages) == len(set(stages))
+    assert stages[:2] == ["catalog", "search_documents"] and len(stages) == len(set(stages))
+    assert set(stages[2:10]) == set(RANKINGS)
 
     next(tmp_path.glob("statistics/top_albums.parquet/part-*")).write_bytes(b"")
-    assert FullRefresh(spark, odd_folder, str(tmp_path)).run() == dict(result.collect())
-    assert computed() == ["statistics"]
+    catalog = stored_catalog(raw_catalog(spark, odd_folder), str(tmp_path))
+    assert FullRefresh(catalog, str(tmp_path)).run() == dict(result.collect())
+    assert computed() == ["top_albums"]
+
+
+def test_an_update_redoes_only_what_depends_on_tracks_and_only_once(
+    spark, odd_folder, tmp_path, computed, run_command
+):
+    result = queries.catalog_update_job(spark, odd_folder, str(tmp_path))
+    assert_matches_sql(result, odd_folder, sql.CATALOG_UPDATE_JOB)
+    stages = computed()
+    redone = {name for name in stages if stages.count(name) == 2}
+    assert {"search_documents", RULES_TABLE, "track_similarity"} < redone
+    assert redone & {*RANKINGS, "popular_artist_genres"} == {"top_tracks", "annual_top_tracks"}
+
+    next(tmp_path.glob("statistics/top_tracks.parquet/part-*")).write_bytes(b"")
+    lines = f"{odd_folder}/track_export_lines.parquet"
+    run_command("update", lines, tmp_path / "catalog", tmp_path)
+    assert computed() == ["top_tracks"]
+    assert_same_rows(queries.catalog_update_job(spark, odd_folder, str(tmp_path)), result.collect())
+    assert computed() == []
 
 
 def test_mining_recomputes_what_depends_on_a_change(spark, small_folder, tmp_path, computed):
@@ -137,7 +158,7 @@ def test_another_confidence_reuses_the_sets(spark, small_folder, tmp_path, compu
 
 
 def test_exports_can_be_applied_in_any_order_and_twice(spark, odd_folder, tmp_path):
-    table = exports.track_table(spark, str(tmp_path), raw_catalog(spark, odd_folder)["tracks"])
+    table = raw_catalog(spark, odd_folder, str(tmp_path)).updatable_tracks()
     updates = exports.valid_updates(read_table(spark, odd_folder, "track_export_lines"))
     names = sorted(name for (name,) in updates.select("source_file").distinct().collect())
     for name in [*reversed(names), names[2]]:
@@ -145,6 +166,30 @@ def test_exports_can_be_applied_in_any_order_and_twice(spark, odd_folder, tmp_pa
     assert_matches_sql(table.read(), odd_folder, catalog_sql.UPSERT_TRACK_EXPORTS)
 
 
+def test_merged_exports_reach_the_rankings_until_the_catalogue_changes(
+    spark, small_folder, odd_folder, tmp_path
+):
+    output, merged = str(tmp_path), sql.with_merged_tracks(catalog_sql.TOP_TRACKS)
+    upsert_track_exports(spark, small_folder, output)
+    assert sql_rows(small_folder, f"({merged}) EXCEPT ({catalog_sql.TOP_TRACKS})")
+    assert_matches_sql(top_tracks(spark, small_folder, output), small_folder, merged)
+
+    assert_matches_sql(top_tracks(spark, odd_folder, output), odd_folder, catalog_sql.TOP_TRACKS)
+    anew = upsert_track_exports(spark, odd_folder, output)
+    assert_matches_sql(anew, odd_folder, catalog_sql.UPSERT_TRACK_EXPORTS)
+
+
+@pytest.mark.parametrize("left", [1, 0])
+def test_no_list_outlives_all_of_its_neighbours(spark, tmp_path, left):
+    rows = [("a", [0.0]), ("b", [1.0]), ("c", [3.0])]
+    columns, table = "track_id string, vector array<double>", neighbour_table(spark, str(tmp_path))
+    table.commit(0, neighbours(frame(spark, rows, columns)))
+    for _ in range(2):
+        refresh_neighbours(table, frame(spark, rows[:left], columns))
+        assert table.read().collect() == []
+    assert table.changed_by(2) == []
+
+
 def test_refreshed_neighbours_need_no_second_refresh(spark, medium_folder, tmp_path):
     for _ in range(2):
         result = refresh_nearest_tracks(spark, medium_folder, str(tmp_path))
@@ -154,7 +199,10 @@ def test_refreshed_neighbours_need_no_second_refresh(spark, medium_folder, tmp_p
     assert table.written_by(2).isEmpty()
 
 
-def test_refreshed_documents_need_no_second_refresh(spark, odd_folder, tmp_path):
+def test_refreshed_documents_follow_the_catalogue_and_need_no_second_refresh(
+    spark, small_folder, odd_folder, tmp_path
+):
+    refresh_search_documents(spark, small_folder, str(tmp_path))
     changes = refresh_search_documents(spark, odd_folder, str(tmp_path))
     table = search.document_table(spark, str(tmp_path / "current_documents"))
     search.apply_document_changes(table, changes)

@@ -2,17 +2,15 @@
 
 import math
 from collections import Counter, defaultdict
-from dataclasses import replace
 from hashlib import md5
 
 import numpy as np
 import pytest
 
-from catalogrec.catalog.tables import raw_catalog
 from catalogrec.playlists import queries as playlists
 from catalogrec.playlists.matching import fuzzy_matches
 from catalogrec.playlists.reach import most_listed_songs
-from catalogrec.playlists.sql import BASKET_TRACKS, NEAR_COPY_PAIRS
+from catalogrec.playlists.sql import BASKET_TRACKS, NEAR_COPY_PAIRS, TRACK_ARTIST_NAMES
 from catalogrec.recommend import queries as recommend
 from catalogrec.recommend.blend import fuse
 from catalogrec.recommend.evaluation import hit_rates
@@ -20,9 +18,7 @@ from catalogrec.recommend.ratings import predict_scores
 from catalogrec.recommend.sql import USER_TRACKS
 from catalogrec.schemas import AUDIO_VALUES
 from catalogrec.sound import queries as sound
-from catalogrec.sound.audio import sound_vectors
 from catalogrec.sound.models import sound_clusters
-from catalogrec.sound.similarity import TEN_NEARBY, neighbours
 from catalogrec.sound.sql import SOUND_VECTORS
 from catalogrec.streaming.sql import RATING_EVENTS_STREAM
 from tests.support import assert_same_rows, frame, sql_rows
@@ -95,7 +91,7 @@ def test_blended_lists_are_full_new_and_drawn_from_all_sources(spark, medium_fol
     assert set(lists) == set(known)
     assert all(len(set(tracks) - known[user]) == 20 for user, tracks in lists.items())
     sources = {name for row in result.collect() for name in row["sources"].split("|")}
-    assert sources == {"genre", "hits", "ratings", "rules", "sound"}
+    assert sources == {"collaborative", "genre", "hits", "ratings", "rules", "sound"}
 
 
 def test_agreement_between_sources_outranks_one_first_place(spark):
@@ -110,10 +106,10 @@ def test_hit_rates_count_users_without_a_list_as_misses(spark):
     assert_same_rows(rates, [("some", 1, 3, 1, 0.5, 0.25), ("none", 0, 0, 0, 0.0, 0.0)])
 
 
-def test_the_blend_finds_more_hidden_tracks_than_hits_do(spark, medium_folder):
+def test_the_blend_finds_at_least_as_many_hidden_tracks_as_any_source(spark, medium_folder):
     rates = recommend.recommender_hit_rates(spark, medium_folder)
     hits = dict(rates.select("recommender", "hits").collect())
-    assert hits["blend"] > 1.5 * hits["hits"] > 0
+    assert hits["blend"] == max(hits.values()) > 1.5 * hits["hits"] > 0
 
 
 def test_genres_from_sound_beat_the_commonest_genre(spark, large_folder):
@@ -155,15 +151,14 @@ def test_fewer_sounds_than_clusters_get_one_cluster_each(spark):
 def test_nearby_tracks_are_mostly_the_true_nearest(spark, large_folder):
     tracks, _, points = zip(*sql_rows(large_folder, SOUND_VECTORS))
     points = np.array(points)
-    search = replace(TEN_NEARBY, broadcast_rows=0, cell_rows=256)
-    found = neighbours(sound_vectors(raw_catalog(spark, large_folder)), search=search).toPandas()
+    found = sound.nearest_tracks_approx(spark, large_folder).toPandas()
     assert found["ori_track_id"].value_counts().to_dict() == dict.fromkeys(tracks, 10)
     tenth = {
         track: np.partition(np.linalg.norm(points - point, axis=1), 10)[10]
         for track, point in zip(tracks[::20], points[::20])
     }
     checked = found[found["ori_track_id"].isin(tenth)]
-    assert (checked["norm"] <= checked["ori_track_id"].map(tenth) + 1e-9).mean() > 0.85
+    assert (checked["norm"] <= checked["ori_track_id"].map(tenth) + 1e-9).mean() > 0.9
 
 
 def test_tracks_kept_together_get_similar_vectors(spark, medium_folder):
@@ -196,6 +191,9 @@ def test_fuzzy_matching_forgives_editions_guests_and_single_keystrokes(spark):
         ("Mira Vale", "Rain", "rain"),
         ("The Ovals", "Café Don't Close", "cafe"),
         (None, "Silver River", "nameless"),
+        ("Mira Vale", "Broken Heart", "heart"),
+        ("Mira Vale", "Symphony Part I", "symphony"),
+        ("Mira Vale & The Ovals", "Other Song", "band"),
     ]
     expected = {
         ("The Ovals feat. Tom", "Cafe Dont Close"): ("cafe", "spelling"),
@@ -206,9 +204,13 @@ def test_fuzzy_matching_forgives_editions_guests_and_single_keystrokes(spark):
         ("Mira Vale", "Silver Rivre"): ("river", "typo"),
         ("Mira Vale", "Siver River [Live]"): ("river", "typo"),
         ("Mirra Vale", "Silver River"): ("river", "typo"),
+        ("Mira Vale", "Symphomy Part I"): ("symphony", "typo"),
+        ("Mira Vale & Tom", "Broken Heart"): ("heart", "spelling"),
+        ("Mira Vale & The Ovals, Tom", "Other Song"): ("band", "spelling"),
     }
     others = [("Mira Vale", title) for title in ("Rain", "RAIN ", "Pain", "Nocturne No. 2", None)]
-    others += [("The Ovals", "Silver River"), (None, "Silver River")]
+    others += [("Mira Vale", "Broken Earth"), ("Mira Vale", "Symphony Part II")]
+    others += [(artist, "Silver River") for artist in ("The Ovals", "Mira Vale & The Ovals", None)]
     found = fuzzy_matches(
         frame(spark, [*expected, *others], "artistname string, trackname string"),
         frame(spark, catalog, "artist_name string, track_name string, track_id string"),
@@ -217,6 +219,18 @@ def test_fuzzy_matching_forgives_editions_guests_and_single_keystrokes(spark):
     assert_same_rows(found.drop("artist_name", "track_name"), rows)
 
 
+def test_every_imported_song_is_accounted_for_and_most_are_found(spark, medium_folder):
+    songs = Counter(sql_rows(medium_folder, "SELECT artistname, trackname FROM playlist_imports"))
+    known = {row[1::2] for row in sql_rows(medium_folder, TRACK_ARTIST_NAMES)}
+    rows = playlists.imported_playlist_matches(spark, medium_folder).collect()
+    assert len(rows) == len(songs) and {row[:2]: row["entries"] for row in rows} == songs
+    exact = {song for song in songs if song in known and None not in song}
+    assert {row[:2] for row in rows if row["method"] == "exact"} == exact
+    assert all((row["track_id"] is None) == (row["method"] == "unmatched") for row in rows)
+    inexact = [row for row in rows if row[:2] not in exact]
+    assert sum(row["entries"] * (1 if row["track_id"] else -1) for row in inexact) > 0
+
+
 def test_artist_reach_is_close_to_the_exact_count(spark, large_folder):
     exact = "SELECT artistname, count(*), count(DISTINCT user_id) FROM playlist GROUP BY ALL"
     found = playlists.artist_reach_approx(spark, large_folder).collect()
