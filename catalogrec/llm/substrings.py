@@ -42,7 +42,9 @@ ESTIMATES = schema_of(block=INT, shard=INT, size=LONG, repeated=BINARY)
 SUSPECTS = schema_of(shard=INT, block=INT, fingerprints=BINARY, starts=BINARY)
 REPEATS = schema_of(block=INT, starts=BINARY)
 SPANS = ArrayType(schema_of(start=LONG, end=LONG))
-RESULT = schema_of(doc_id=LONG, n_words=LONG, n_removed=LONG, removed=SPANS, text=BINARY)
+RESULT = schema_of(
+    doc_id=LONG, n_words=LONG, n_removed=LONG, removed=SPANS, text=BINARY, copies=LONG
+)
 
 
 def remove_repeated_passages(
@@ -60,8 +62,7 @@ def remove_repeated_passages(
     than ``block_bytes`` enlarges its block. Further columns are ignored; an empty table gives no
     rows.
     """
-    texts = docs.select(F.col("doc_id").cast(LONG), text_bytes())
-    size = texts.agg(F.sum(F.length("text") + ROW_BYTES)).first()[0] or 0
+    texts, size = _with_copies(docs.select(F.col("doc_id").cast(LONG), text_bytes()), block_bytes)
     blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     shards = math.ceil(blocks / BLOCKS_PER_SHARD)
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast(INT))
@@ -82,7 +83,25 @@ def remove_repeated_passages(
     suspects = with_texts(estimates, partial(_fingerprint_suspects, window, shards), SUSPECTS)
     repeats = by_shard(suspects).applyInArrow(_group_suspects, REPEATS)
     result = with_texts(repeats, partial(_cut_out, window), RESULT)
-    return result.withColumn("text", F.col("text").cast("string"))
+    each_copy = result.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    return each_copy.withColumn("text", F.col("text").cast("string")).drop("copies")
+
+
+def _with_copies(texts: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with the number of ``copies`` that each stands for, and their size in bytes.
+
+    No hash can divide rows with the same id and text. If they would flood a block, two of them
+    stand for all, which is enough to make their windows repeats.
+    """
+    weights = texts.groupBy(F.xxhash64("doc_id", "text")).agg(
+        F.sum(F.length("text") + ROW_BYTES).alias("bytes"), F.count("*").alias("rows")
+    )
+    size, flood = weights.selectExpr("sum(bytes)", "max(if(rows > 2, bytes, 0))").first()
+    if not size or flood <= block_bytes:
+        return texts.withColumn("copies", F.lit(1).cast(LONG)), size or 0
+    shares = F.explode(F.array_remove(F.array(F.lit(1), F.col("count") - 1), 0))
+    distinct = texts.groupBy("doc_id", "text").count()
+    return distinct.withColumn("copies", shares).drop("count"), size
 
 
 def _sketch(window: int, shards: int, block: pa.Table) -> pa.Table:
@@ -175,7 +194,8 @@ def _cut_out(window: int, block: pa.Table, repeats: pa.Table) -> pa.Table:
         spans = _covered_spans(own, window) if len(own) else []
         cuts = [0, *(offsets[word] for span in spans for word in span), len(text)]
         kept = b"".join(text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
-        rows.append((row["doc_id"], n_words, sum(end - start for start, end in spans), spans, kept))
+        n_removed = sum(end - start for start, end in spans)
+        rows.append((row["doc_id"], n_words, n_removed, spans, kept, row["copies"]))
     return _table(RESULT, rows)
 
 

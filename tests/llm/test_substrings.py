@@ -59,6 +59,13 @@ def test_odd_rows(spark):
     assert_same_rows(cleaned.drop("removed"), results)
 
 
+def test_a_flood_of_one_row_is_merged_before_it_is_dealt_to_blocks(spark):
+    docs = documents(spark, [*[(None, "a b c d")] * 500, *[(1, "a b")] * 3, (2, "b c d e")])
+    assert substrings._with_copies(docs, block_bytes=4000)[0].count() == 5
+    expected = [*[(None, 4, 4, "")] * 500, *[(1, 2, 0, "a b")] * 3, (2, 4, 3, "e")]
+    assert_same_rows(remove_repeated_passages(docs, 3, block_bytes=4000).drop("removed"), expected)
+
+
 def test_merged_sketches_miss_no_repeat_and_suspect_few_other_windows():
     addresses = np.random.default_rng(0).integers(1 << 32, size=(20, 5000), dtype=np.uint32)
     addresses[1, :100] = addresses[0, :100]
