@@ -18,9 +18,9 @@ from catalogrec.llm.arrays import map_groups, small_batches
 from catalogrec.llm.bloom import BIT_NUMBER_WIDTH, BLOCK_SHIFT, BloomFilter
 from catalogrec.llm.corpus import document_key, unused_name, valid_text
 from catalogrec.llm.templates import SLOT_KINDS, TEMPLATE, VERBATIM, Overlap, Tokens, weigh_matches
-from catalogrec.operators.joins import broadcast_if_few, lookup_join
+from catalogrec.operators.joins import broadcast_if_few, lookup_join, only_in
 from catalogrec.schemas import BOOLEAN, DOUBLE, LONG, LONGS, schema_of
-from catalogrec.storage.scratch import counted, measured
+from catalogrec.storage.scratch import counted, materialize, measured
 
 WINDOW = {"hash": LONG, "position": LONG, "slots": LONGS, "slot_places": LONGS}
 ITEM_WINDOWS = schema_of(item=LONG, item_id=LONG, form=LONG, width=LONG, item_tokens=LONG, **WINDOW)
@@ -28,6 +28,8 @@ FINDING = {"item_id": LONG, "coverage": DOUBLE, "verbatim": BOOLEAN, "longest_ru
 
 # A sparse filter: about one in 100,000 other windows passes.
 WINDOWS_PER_BLOCK = 0.5
+# A window that more items have is a stock phrase, like "which of the following is the best".
+STOCK_PHRASE_ITEMS = 8
 
 
 def find_contamination(
@@ -42,7 +44,8 @@ def find_contamination(
     An item shorter than a window must match whole; one that is null or has fewer tokens than
     ``min_literals`` matches nothing. Items with equal texts are reported by their smallest id. A
     null or empty text is clean. Repeated rows and null ids get their own results, further columns
-    are ignored, and either table may be empty.
+    are ignored, and either table may be empty. Leave out of the items any long instruction that all
+    share, or a text with that instruction counts as containing each of them.
     """
     by_text = _findings(docs, benchmark, overlap).groupBy("key").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -93,7 +96,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
         lambda batches: _text_windows(overlap, widths, bits.value, batches),
         schema_of(key=key_type, **WINDOW),
     ).selectExpr("key", "hash", "position AS text_position", "slots AS text_slots")
-    matches = lookup_join(seen.distinct(), broadcast_if_few(known, count), "hash")
+    matches = _matches(seen.distinct(), known, count, overlap)
     return map_groups(
         matches.withColumn("shift", F.expr("text_position - position")).drop("hash"),
         ["key", "item"],
@@ -102,6 +105,31 @@ def _findings(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
     )
 
 
+def _matches(seen: DataFrame, known: DataFrame, count: int, overlap: Overlap) -> DataFrame:
+    """Join the windows of texts and items, without pairing all that merely share a stock phrase.
+
+    Stock phrases that are too short to make a finding are looked up only for the texts and items
+    that some other window has paired.
+    """
+    stock = known.groupBy("hash").count().where(F.col("count") > STOCK_PHRASE_ITEMS)
+    places = F.collect_list(F.expr("sequence(position, position + width - 1)"))
+    covered = F.size(F.array_distinct(F.flatten(places)))
+    deferred, deferred_count = counted(
+        only_in(known, stock, "hash")
+        .groupBy("item", "form", "item_tokens")
+        .agg(covered.alias("covered"), F.collect_list("position").alias("positions"))
+        .where(f"covered < least({overlap.min_run}, {overlap.min_coverage}D * item_tokens)")
+        .select("item", "form", F.explode("positions").alias("position"))
+    )
+    if not deferred_count:
+        return lookup_join(seen, broadcast_if_few(known, count), "hash")
+    seen, telling = materialize(seen), known.join(deferred, deferred.columns, "left_anti")
+    direct = materialize(lookup_join(seen, broadcast_if_few(telling, count), "hash"))
+    phrases = broadcast_if_few(known.join(deferred, deferred.columns), deferred_count)
+    asked = lookup_join(direct.select("key", "item").distinct(), phrases, "item")
+    return direct.unionByName(asked.join(seen, ["key", "hash"]))
+
+
 def _item_windows(overlap: Overlap, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         all_tokens = Tokens.of(batch["text"])

@@ -1,6 +1,6 @@
 """Templates of texts, with typed placeholders for numbers, names and units, and their windows."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -97,11 +97,13 @@ def weigh_matches(overlap: Overlap, matches: list[dict]) -> Iterator[dict]:
     """Judge the matching windows of one text and one item; yield the best form that suffices.
 
     Windows with the same ``shift`` between text and item are one alignment, and stand or fall
-    together by the consistency of their slots.
+    together by the consistency of their slots. The caseless form checks no names, so it counts only
+    where it matches more than the template does.
     """
-    alignments = defaultdict(list)
+    alignments, by_form = defaultdict(list), Counter(match["form"] for match in matches)
     for match in matches:
-        alignments[match["form"], match["item_tokens"], match["shift"]].append(match)
+        if match["form"] != CASELESS or by_form[CASELESS] > by_form[TEMPLATE]:
+            alignments[match["form"], match["item_tokens"], match["shift"]].append(match)
     covered, longest = defaultdict(set), defaultdict(int)
     for (form, size, _), aligned in alignments.items():
         if _conflict_share(aligned) <= overlap.max_conflicts:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from catalogrec.llm import bloom, queries
+from catalogrec.llm import bloom, decontamination, queries
 from catalogrec.llm.decontamination import drop_contaminated, find_contamination
 from catalogrec.operators import joins
 from tests.llm.support import by_id, documents, invented_text, table_rows, with_clutter
@@ -66,6 +66,22 @@ def test_odd_rows_on_both_sides(spark):
     assert_same_rows(drop_contaminated(docs, items), [(*row, *["clutter"] * 5) for row in clean])
 
 
+def test_a_stock_phrase_counts_but_pairs_no_text_with_every_item(spark, monkeypatch):
+    phrase, joined = "which of the following is the best way to get", []
+    items = [(number, f"{phrase} {invented_text(20, number)}") for number in range(100, 150)]
+    texts = [" ".join(items[0][1].split()[:13]), *(f"{phrase} there" for _ in range(200))]
+
+    def counting(*arguments, original=decontamination._matches):
+        matches = original(*arguments)
+        joined.append(matches.count())
+        return matches
+
+    monkeypatch.setattr(decontamination, "_matches", counting)
+    found = find_contamination(documents(spark, enumerate(texts)), benchmark(spark, items))
+    assert by_id(found.where("contaminated"), "item_ids") == {0: [100]}
+    assert joined[0] < len(texts)
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     docs = documents(spark, [(1, ORIGINAL), (2, None)])
     found = find_contamination(docs, benchmark(spark, []))
