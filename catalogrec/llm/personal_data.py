@@ -21,7 +21,7 @@ class Format(NamedTuple):
     pseudonym: Callable[[Column, Cipher], Column]
 
 
-# A character of an address is replaced by one of its own alphabet.
+# A character of an address is replaced by one of its own alphabet; one in none of them stays.
 ALPHABETS = (
     string.digits,
     string.ascii_lowercase,

@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from catalogrec.llm import warc_records as records
-from catalogrec.llm.arrays import rows_of
+from catalogrec.llm.arrays import ROWS_AT_ONCE, rows_of
 from catalogrec.operators.joins import broadcast_if_few, lookup_join
 from catalogrec.schemas import BINARY, LONG, STRING, schema_of
 from catalogrec.session import task_count
@@ -143,11 +143,16 @@ def _archive_folder(spark: SparkSession, folder: str) -> str:
 def _write(
     folder: str, settings: Archiving, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    for entries in batched(_archived(folder, settings, rows_of(batches)), ROWS_AT_ONCE):
+        yield pa.RecordBatch.from_pylist(list(entries), to_arrow_schema(INDEX))
+
+
+def _archived(folder: str, settings: Archiving, captures: Iterator[dict]) -> Iterator[dict]:
+    """Write the captures to as many new files as they need, and yield their index entries."""
     system, path = arrow_fs.FileSystem.from_uri(folder)
     date = settings.captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    captures = rows_of(batches)
     for first in captures:
-        name, entries = f"{uuid.uuid4().hex}.warc.gz", []
+        name = f"{uuid.uuid4().hex}.warc.gz"
         system.create_dir(path)
         with system.open_output_stream(f"{path}/{name}", None, buffer_size=1 << 20) as archive:
             offset = archive.write(_description(name, date))
@@ -155,11 +160,10 @@ def _write(
                 fields, block = _capture_record(capture, date)
                 length = archive.write(records.encode_record(fields, block))
                 headers = _headers({key.lower(): value for key, value in fields.items()})
-                entries.append(headers | {"archive": name, "offset": offset, "length": length})
+                yield headers | {"archive": name, "offset": offset, "length": length}
                 offset += length
                 if offset >= settings.file_bytes:
                     break
-        yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(INDEX))
 
 
 def _description(name: str, date: str) -> bytes:
