@@ -5,6 +5,10 @@ All but the last return the columns that they were given, further ones included.
 null, rows may be repeated, texts are processed whole, and an empty table gives an empty result.
 """
 
+import argparse
+from functools import partial
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,9 @@ from catalogrec.llm.near_duplicates import drop_near_duplicates
 from catalogrec.llm.packing import pack_best_fit
 from catalogrec.llm.pseudonyms import pseudonymize
 from catalogrec.llm.tokens import token_pieces
-from catalogrec.storage.publish import publish
+from catalogrec.session import build_session
+from catalogrec.sources.tables import table_path
+from catalogrec.storage.restart import RestartPoints
 from catalogrec.storage.scratch import working_folder
 
 
@@ -77,10 +83,29 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply all stages to the folder's documents, storing each as a Parquet table in ``output``.
 
-    By default the tables lie in the shared checkpoint folder until the application ends.
+    A second run resumes: it skips each stage that is whole and whose inputs, key and tokenizer
+    are unchanged. By default the tables lie in the shared folder until the application ends.
     """
-    output = working_folder(spark, output)
+    points = RestartPoints(spark, working_folder(spark, output))
+    key = spark.conf.get(settings.PSEUDONYM_KEY_SETTING, "")
+    basis = (sha256(key.encode()).hexdigest(), settings.tokenizer_file())
     docs = read_corpus_table(spark, sf_dir, "documents")
+    inputs = [table_path(sf_dir, name) for name in ("documents", "benchmark")]
     for name, stage in STAGES:
-        docs = publish(stage(spark, docs, sf_dir), output, name)
+        docs = points.table(name, partial(stage, spark, docs, sf_dir), inputs, basis)
+        inputs = points.paths(name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the table of each stage")
+    options = parser.parse_args()
+    pieces = run(build_session("corpus-pipeline"), options.tables, options.output)
+    pieces.selectExpr("count_if(offset = 0) AS sequences", "sum(length) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
