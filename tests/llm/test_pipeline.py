@@ -42,6 +42,10 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, tmp_path):
         assert (tokenizer.decode(ids), end, n_chars) == (text, 2, len(text))
         assert ADDRESS not in text
 
+    files = set(output.glob("*/part-*"))
+    assert sorted(corpus_pipeline.run(spark, folder, str(output)).collect()) == pieces
+    assert set(output.glob("*/part-*")) == files
+
 
 @pytest.mark.parametrize(
     ("name", "count"),
