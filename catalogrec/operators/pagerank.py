@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogrec.operators.joins import broadcast_if_few, lookup_join
-from catalogrec.storage.scratch import counted, measured
+from catalogrec.storage.scratch import counted, measured, tidy
 
 STEPS_PER_CYCLE = 10
 # Pools are replaced by direct links, which halves the shuffles, only within both of these limits.
@@ -14,6 +14,7 @@ LARGEST_LINKED_GROUP = 256
 LINKS_PER_MEMBER = 8
 
 
+@tidy
 def shared_group_pagerank(
     items: DataFrame, members: DataFrame, damping: float = 0.85, tolerance: float = 1e-3
 ) -> DataFrame:

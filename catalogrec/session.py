@@ -42,7 +42,7 @@ def overridden(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     finally:
         if previous is None:
             spark.conf.unset(setting)
-        else:
+        elif previous != value:
             spark.conf.set(setting, previous)
 
 
