@@ -1,13 +1,14 @@
 """Token ids of documents, cut into pieces that fit a training sequence."""
 
 import json
-import re
+import string
 from collections.abc import Iterator
-from itertools import batched, chain, pairwise
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,8 +21,14 @@ from catalogrec.schemas import BINARY, INT, LONG, schema_of
 PIECES = schema_of(doc_id=LONG, piece=INT, start=LONG, length=LONG, ids=BINARY)
 ID_TYPE = np.dtype("<u4")
 
-# A byte-level tokenizer starts a new token at each space that stands directly before a word.
-WORD_START = re.compile(r" (?=\S)")
+# Kinds of bytes. Those that can start a wide white-space character count as unsure.
+UNSURE, BLANK, VISIBLE, LETTER, MARK = range(5)
+BYTE_KINDS = np.full(256, UNSURE, np.uint8)
+BYTE_KINDS[list(string.whitespace.encode())] = BLANK
+BYTE_KINDS[[*string.digits.encode(), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = VISIBLE
+BYTE_KINDS[list(string.ascii_letters.encode())] = LETTER
+BYTE_KINDS[list(string.punctuation.encode())] = MARK
+
 REMEMBERED_WORDS = 700_000
 WORDS_PER_CALL = 256
 
@@ -39,17 +46,17 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
     ignored, and an empty table gives no pieces.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
-    schema = to_arrow_schema(PIECES)
+    schema, ending = to_arrow_schema(PIECES), np.array([end_id], ID_TYPE).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in small_batches(batches):
             encoder = encoder or _Encoder(definition.value)
-            encoded = encoder.encode(batch["text"].to_pylist())
+            encoded = encoder.encode(batch["text"].cast(pa.binary()).to_pylist())
             pieces = [
                 {"doc_id": doc_id, **piece}
                 for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded)
-                for piece in _pieces(ids + _as_bytes([end_id]), capacity)
+                for piece in _pieces(ids + ending, capacity)
             ]
             yield pa.RecordBatch.from_pylist(pieces, schema)
 
@@ -64,10 +71,6 @@ def _pieces(ids: bytes, capacity: int) -> Iterator[dict]:
         yield {"piece": piece, "start": start, "length": end - start, "ids": own}
 
 
-def _as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, ID_TYPE).tobytes()
-
-
 class _Encoder:
     """Encodes each distinct word once, if the tokenizer treats words independently."""
 
@@ -80,31 +83,55 @@ class _Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.known: dict[str, bytes] = {}
+        self.known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_words:
-            return [_as_bytes(self._ids(text)) for text in texts]
+            return [self._ids(text).tobytes() for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        words = [WORD_START.split(text) for text in texts]
-        openings = [_as_bytes(self._ids(own.pop(0))) for own in words]
-        for new in batched(set(chain.from_iterable(words)).difference(self.known), WORDS_PER_CALL):
-            self._learn(new)
-        return [
-            opening + b"".join(map(self.known.get, own)) for opening, own in zip(openings, words)
-        ]
-
-    def _learn(self, words: tuple[str, ...]) -> None:
-        """Encode words as one text, and tell their ids apart by the bytes that they stand for."""
-        ids = np.array(self._ids(" " + " ".join(words)), ID_TYPE)
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
-        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), word_ends, "right")
-        packed, spans = ids.tobytes(), pairwise([0, *(ends * ID_TYPE.itemsize).tolist()])
-        self.known.update(zip(words, [packed[start:end] for start, end in spans]))
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        content, text_ends = b"".join(texts), np.cumsum([0, *map(len, texts)])
+        cuts = _word_cuts(content, text_ends)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        self._learn([word for word in distinct if word not in self.known])
+        ids = pa.array(map(self.known.get, distinct), pa.binary()).take(words.indices)
+        by_text = pa.LargeListArray.from_arrays(np.searchsorted(cuts, text_ends), ids)
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Words that open with a blank are encoded as one text, and told apart by their bytes."""
+        spaced = []
+        for word in words:
+            if word[:1].isspace() and word[1:2] and BYTE_KINDS[word[1]] >= VISIBLE:
+                spaced.append(word)
+            else:
+                self.known[word] = self._ids(word).tobytes()
+        for some in batched(spaced, WORDS_PER_CALL):
+            ids, word_ends = self._ids(b"".join(some)), np.cumsum(list(map(len, some)))
+            ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), word_ends, "right")
+            packed, spans = ids.tobytes(), pairwise([0, *(ends * ID_TYPE.itemsize).tolist()])
+            self.known.update(zip(some, [packed[start:end] for start, end in spans]))
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        (encoding,) = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE)
+
+
+def _word_cuts(content: bytes, text_ends: np.ndarray) -> np.ndarray:
+    """Places where a byte-level tokenizer always starts anew, whatever stands around them.
+
+    These are the ends of texts, the last blank before a visible character, and a mark after a
+    letter.
+    """
+    kinds = BYTE_KINDS[np.frombuffer(content, np.uint8)]
+    cuts = np.zeros(len(content) + 1, bool)
+    cuts[:-2] = (kinds[:-1] == BLANK) & (kinds[1:] >= VISIBLE)
+    cuts[1:-1] |= (kinds[:-1] == LETTER) & (kinds[1:] == MARK)
+    cuts[text_ends - 1] = False
+    cuts[text_ends] = True
+    return np.flatnonzero(cuts)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from catalogrec.llm import queries, settings
 from catalogrec.llm.packing import assemble_sequences, pack_best_fit
-from catalogrec.llm.tokens import token_pieces
+from catalogrec.llm.tokens import _Encoder, token_pieces
 from tests.llm.support import documents, invented_text, table_rows, with_clutter
 from tests.support import frame
 
@@ -29,8 +29,7 @@ ODD_TEXTS = [
 ]
 
 
-def plain_ids(file, text):
-    tokenizer = Tokenizer.from_file(file) if isinstance(file, str) else file
+def plain_ids(tokenizer, text):
     tokenizer.encode_special_tokens = True
     return [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
 
@@ -63,15 +62,27 @@ def test_pieces_hold_the_ids_of_whole_texts_with_the_remainder_first(spark, name
     file = str(Path(os.environ["TOKENIZER_DIR"], name))
     docs = with_clutter(documents(spark, enumerate(ODD_TEXTS)), "piece", "ids", "length")
     pieces = sorted(token_pieces(docs, file, capacity=16, end_id=2).collect())
+    tokenizer = Tokenizer.from_file(file)
     for doc_id, text in enumerate(ODD_TEXTS):
         own = [piece for piece in pieces if piece.doc_id == doc_id]
         ids = np.frombuffer(b"".join(piece.ids for piece in own), "<u4")
-        assert ids.tolist() == plain_ids(file, text)
+        assert ids.tolist() == plain_ids(tokenizer, text)
         assert [piece.piece for piece in own] == list(range(len(own)))
         assert [piece.start for piece in own] == [0, *range(own[0].length, len(ids), 16)]
         assert 1 <= own[0].length <= 16 and all(piece.length == 16 for piece in own[1:])
 
 
+def test_encoding_word_by_word_changes_no_id():
+    signs = [*"  \n\n\t\r\x0b\x1c\x85\xa0\u2003\u3000aAs't.,!1é»日あ🎵", "ll", "the"]
+    dice, file = random.Random(0), settings.tokenizer_file()
+    encoder, tokenizer = _Encoder(Path(file).read_text("utf-8")), Tokenizer.from_file(file)
+    for count in (1, 2, 20_000):
+        texts = ["".join(dice.choices(signs, k=at % 12)) for at in range(count)]
+        found = encoder.encode([text.encode() for text in texts])
+        expected = [plain_ids(tokenizer, text)[:-1] for text in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+
+
 @pytest.mark.parametrize(
     "draw",
     [
