@@ -194,7 +194,13 @@ FORMATS = (
         r"(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,63}",
         _email,
     ),
-    Format("iban", _standalone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{0,3}\d)"), _iban),
+    Format(
+        "iban",
+        _standalone(
+            r"[A-Z]{2}\d\d[A-Z\d]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){2,7} [A-Z\d]{0,3}\d"
+        ),
+        _iban,
+    ),
     Format(
         "card",
         _standalone(

@@ -137,7 +137,8 @@ def coalesce_ranges(places: Iterable[dict], reads: Coalescing) -> Iterator[list[
 
 
 def _archive_folder(spark: SparkSession, folder: str) -> str:
-    return files.qualified(spark, files.child(folder, "archives"))
+    """The URI of the archives, with Hadoop's name for S3 replaced by Arrow's."""
+    return re.sub("^s3a:", "s3:", files.qualified(spark, files.child(folder, "archives")))
 
 
 def _write(

@@ -30,8 +30,9 @@ VALID = {
     "jo.müller+7@mail.example.org": "email",
     "GB82 WEST 1234 5698 7654 32": "iban",
     "DE89370400440532013000": "iban",
-    "4111111111111111": "card",
+    "AT611904300234573201": "iban",
     "4111 1111 1111 1111": "card",
+    "4111111111111111": "card",
     "3782-822463-10005": "card",
     "078-05-1120": "ssn",
     "899-99-9999": "ssn",
