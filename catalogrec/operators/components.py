@@ -1,5 +1,6 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -10,21 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogrec.operators.joins import lookup_join
-from catalogrec.storage.scratch import materialize, tidy
+from catalogrec.storage.scratch import counted, materialize, tidy
 
 # The Arrow batches, of 10,000 links by default, that a task settles at a time.
 BATCHES_AT_ONCE = 100
+TASK_LINKS = 1_000_000
 
 
 @tidy
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """Each linked ``node`` with ``group_id``, the least node of its group, and ``group_size``.
 
     ``edges`` has two columns. The number of passes grows with the logarithm of the longest chain,
     no pass adds links, and the links of a hub are combined before they are shuffled.
     """
     ends = edges.toDF("one", "other").where(F.col("one") != F.col("other"))
-    links = _shortened(ends.select(F.greatest("one", "other"), F.least("one", "other")))
+    links, count = counted(ends.selectExpr("greatest(one, other) node", "least(one, other) lead"))
+    # Full partitions settle far more chains on their own than many thin ones.
+    links = _shortened(links.coalesce(math.ceil(count / task_links) or 1))
     while not _are_stars(links):
         links = _shortened(_small_star(materialize(_large_star(links))))
     sizes = links.groupBy("lead").agg((F.count("*") + 1).alias("group_size"))

@@ -20,7 +20,8 @@ def many_partitions(spark):
     spark.conf.unset(setting)
 
 
-def test_components_follow_long_chains_across_partitions(spark, many_partitions):
+@pytest.mark.parametrize("task_links", [10, 1000])
+def test_components_follow_long_chains_across_partitions(spark, many_partitions, task_links):
     chance = random.Random(3)
     names = [f"n{number:04d}" for number in range(502)]
     chance.shuffle(names)
@@ -29,7 +30,8 @@ def test_components_follow_long_chains_across_partitions(spark, many_partitions)
     edges += [("loop", "loop"), ("dangling", None)]
     chance.shuffle(edges)
     expected = [(node, min(group), len(group)) for group in (chain, star, couple) for node in group]
-    assert_same_rows(connected_components(frame(spark, edges, "a string, b string")), expected)
+    found = connected_components(frame(spark, edges, "a string, b string"), task_links)
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("ensemble", [4, 60], ids=["direct links", "pools"])
