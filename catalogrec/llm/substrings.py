@@ -28,10 +28,13 @@ from pyspark.sql.types import ArrayType, StructType
 from catalogrec.llm.arrays import SCRAMBLE, hash_windows, hash_words
 from catalogrec.llm.corpus import text_bytes
 from catalogrec.schemas import BINARY, INT, LONG, schema_of
+from catalogrec.session import task_count
 
 BLOCK_BYTES = 8 << 20
 BLOCKS_PER_SHARD = 2
 ROW_BYTES = 64
+# Beyond this many times the usual number of tasks, a task takes several blocks in turn.
+WAVES = 4
 
 # With these, about one in a hundred windows that occur once is estimated repeated.
 SKETCH_ROWS = 3
@@ -64,15 +67,16 @@ def remove_repeated_passages(
     """
     texts, size = _with_copies(docs.select(F.col("doc_id").cast(LONG), text_bytes()), block_bytes)
     blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    shards = math.ceil(blocks / BLOCKS_PER_SHARD)
+    shards, most_tasks = math.ceil(blocks / BLOCKS_PER_SHARD), WAVES * task_count(docs.sparkSession)
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast(INT))
 
     def by_block(rows: DataFrame) -> GroupedData:
+        dealt = rows.repartitionById(min(blocks, most_tasks), "block")
         # Naming the columns anew keeps the sides of a cogroup apart.
-        return rows.repartitionById(blocks, "block").toDF(*rows.columns).groupBy("block")
+        return dealt.toDF(*rows.columns).groupBy("block")
 
     def by_shard(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(shards, "shard").groupBy("shard")
+        return rows.repartitionById(min(shards, most_tasks), "shard").groupBy("shard")
 
     def with_texts(answers: DataFrame, step: partial, schema: StructType) -> DataFrame:
         both = by_block(texts).cogroup(by_block(answers))
