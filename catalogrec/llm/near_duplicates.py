@@ -6,7 +6,8 @@
 3. Each list is compared with its most typical member. This joins most of a large group of near
    copies in linear time.
 4. In lists that still hold several groups, the members outside the largest group are compared with
-   all others, so no link is lost.
+   all others, so no link is lost. A crowded list first loses the members that provably have no
+   link in it, such as short texts around one common passage.
 
 Comparisons run in tiles of bounded size. The union sketch filters pairs, the full shingle sets
 confirm them, and only links that join two groups become rows.
@@ -20,18 +21,25 @@ from pyspark.sql import functions as F
 
 from catalogrec.llm.arrays import map_groups
 from catalogrec.llm.corpus import document_key, text_bytes, unused_name
-from catalogrec.llm.sketches import Resemblance, confirmed_links, plausible_partners, sketch_texts
+from catalogrec.llm.sketches import (
+    Resemblance,
+    confirmed_links,
+    hash_all_shingles,
+    plausible_partners,
+    sketch_texts,
+)
 from catalogrec.operators.components import connected_components
-from catalogrec.operators.joins import lookup_join
+from catalogrec.operators.joins import lookup_join, not_in, only_in
 from catalogrec.schemas import BINARY, LONG, LONGS, schema_of
-from catalogrec.storage.scratch import materialize, tidy
+from catalogrec.session import task_count
+from catalogrec.storage.scratch import counted, materialize, tidy
 
 TILE = ("list", "row_block", "column_block")
 CANDIDATES = schema_of(**dict.fromkeys(TILE, LONG), node=LONG, component=LONG, partners=LONGS)
 LINKS = schema_of(one=LONG, other=LONG)
 
 # A short text weighs this many shingles, which bounds the members of a block as well.
-LEAST_WEIGHT = 256
+LEAST_WEIGHT = 640
 
 
 def near_duplicate_groups(docs: DataFrame, settings: Resemblance = Resemblance()) -> DataFrame:
@@ -123,11 +131,12 @@ def _components(suspects: DataFrame, settings: Resemblance) -> DataFrame:
         {"list": F.col("pivot"), "component": F.col("node"), "probes": is_pivot}
     )
     never_met = suspects.withColumn("lists", F.array().cast(LONGS))
-    linked = _links(stars.drop("pivot").distinct(), never_met, settings)
-    known = materialize(connected_components(linked).select("node", "group_id"))
+    linked = _links(materialize(stars.drop("pivot").distinct()), never_met, settings)
+    known = connected_components(linked).select("node", "group_id")
 
     unsettled = _unsettled_lists(_labelled(postings.where(~is_pivot).drop("pivot"), known))
-    return connected_components(_links(unsettled, suspects, settings).union(known))
+    hopeful = _thinned(materialize(unsettled), suspects, settings)
+    return connected_components(_links(hopeful, suspects, settings).union(known))
 
 
 def _unsettled_lists(postings: DataFrame) -> DataFrame:
@@ -144,10 +153,43 @@ def _unsettled_lists(postings: DataFrame) -> DataFrame:
     return lookup_join(postings, largest, "list").select(*postings.columns, probes.alias("probes"))
 
 
+def _thinned(postings: DataFrame, suspects: DataFrame, settings: Resemblance) -> DataFrame:
+    """From lists too crowded for one block, drop members with too many unique shingles.
+
+    A sketch shows that number only roughly, so here it is counted on the full sets. A link allows
+    both ends together a limited difference, of which ``slack`` is what one end leaves over.
+    """
+    is_crowded = F.col("count") > settings.block_shingles // LEAST_WEIGHT
+    crowded, count = counted(postings.groupBy("list").count().where(is_crowded))
+    if not count:
+        return postings
+    members = only_in(postings, crowded, "list")
+    own_counts = (
+        only_in(suspects.select("node", "text"), members, "node")
+        .repartition(task_count(postings.sparkSession), "node")
+        .mapInArrow(partial(hash_all_shingles, settings), schema_of(node=LONG, shingles=LONGS))
+        .select("node", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where(F.col("holders") == 1)
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    own, allowance = F.coalesce("own", F.lit(0)), (100 - settings.percent) * F.col("n_shingles")
+    linkable = materialize(
+        members.join(own_counts, "node", "left")
+        .where(100 * own <= allowance)
+        .withColumn("slack", allowance - (100 + settings.percent) * own)
+    )
+    most = linkable.groupBy("list").agg(F.max("slack").alias("most_slack"))
+    kept = lookup_join(linkable, most, "list").where("slack + most_slack >= 0")
+    return materialize(not_in(postings, crowded, "list").union(kept.select(*postings.columns)))
+
+
 def _links(postings: DataFrame, suspects: DataFrame, settings: Resemblance) -> DataFrame:
     """Compare the members that probe with all members of their lists."""
     sketches = suspects.select("node", "sketch", "lists")
-    members = lookup_join(_in_tiles(materialize(postings), settings), sketches, "node")
+    members = lookup_join(_in_tiles(postings, settings), sketches, "node")
     earlier = F.filter("lists", lambda value: value < F.col("list"))
     least_shared = np.array(list(map(settings.least_shared, range(2 * settings.sketch_size + 1))))
     candidates = map_groups(
@@ -176,7 +218,7 @@ def _in_tiles(postings: DataFrame, settings: Resemblance) -> DataFrame:
             blocks_for(~probes).alias("resting"),
             F.count("*").alias("members"),
         )
-        .where(F.col("members") > 1)
+        .where((F.col("members") > 1) & (probing > 0))
     )
     spread = F.xxhash64("node")
     block = F.when(probes, F.pmod(spread, probing)).otherwise(probing + F.pmod(spread, resting))

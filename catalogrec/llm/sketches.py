@@ -64,6 +64,16 @@ def sketch_texts(
         )
 
 
+def hash_all_shingles(
+    settings: Resemblance, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Replace the ``text`` of each ``node`` by the hashes of its whole shingle set."""
+    for batch in small_batches(batches):
+        sets = (_hashed_shingles(text.as_py(), settings.shingle_words) for text in batch["text"])
+        shingles = pa.array(sets, pa.list_(pa.int64()))
+        yield pa.record_batch({"node": batch["node"], "shingles": shingles})
+
+
 def plausible_partners(
     settings: Resemblance, least_shared: np.ndarray, tile: list[dict]
 ) -> Iterator[dict]:

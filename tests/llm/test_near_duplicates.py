@@ -33,10 +33,24 @@ def family(size, length, seed):
     return [" ".join(member) for member in members]
 
 
+@pytest.fixture
+def placed(monkeypatch):
+    """How many members each comparison has placed in tiles."""
+    counts = []
+
+    def counting(postings, settings, in_tiles=near_duplicates._in_tiles):
+        members = in_tiles(postings, settings)
+        counts.append(members.count())
+        return members
+
+    monkeypatch.setattr(near_duplicates, "_in_tiles", counting)
+    return counts
+
+
 @pytest.mark.parametrize(
     "settings",
-    [Resemblance(percent=85), Resemblance(percent=80, block_shingles=2000)],
-    ids=["whole lists", "small tiles"],
+    [Resemblance(percent=85), Resemblance(percent=80, block_shingles=5000)],
+    ids=["whole lists", "thinned lists in small tiles"],
 )
 def test_groups_match_brute_force(spark, settings):
     passage = invented_text(60, seed="passage")
@@ -84,19 +98,13 @@ def test_dropping_leaves_one_row_per_group_with_its_columns(spark):
     assert_same_rows(kept, [(*row, "clutter", "clutter") for row in rows[2:]])
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pairwise(spark, monkeypatch):
-    words, size, placed = invented_words(200, seed=1), 1500, []
-    texts = [" ".join([*words[: at % 200], str(at), *words[at % 200 :]]) for at in range(size)]
-
-    def counting(postings, settings, in_tiles=near_duplicates._in_tiles):
-        members = in_tiles(postings, settings)
-        placed.append(members.count())
-        return members
-
-    monkeypatch.setattr(near_duplicates, "_in_tiles", counting)
-    docs = documents(spark, enumerate(texts))
-    groups = near_duplicate_groups(docs, Resemblance(block_shingles=5000))
-    assert set(by_id(groups, "component_id", "group_size").values()) == {(0, size)}
+def test_neither_many_near_copies_nor_a_common_passage_are_compared_pairwise(spark, placed):
+    words, passage, size = invented_words(200, seed=1), invented_text(80, seed=2), 1500
+    copies = [" ".join([*words[: at % 200], str(at), *words[at % 200 :]]) for at in range(size)]
+    others = [f"{invented_text(14, seed=at + 10)} {passage}" for at in range(size)]
+    docs = documents(spark, enumerate(copies + others))
+    groups = near_duplicate_groups(docs, Resemblance(block_shingles=12_000))
+    assert by_id(groups, "component_id") == {at: at * (at >= size) for at in range(2 * size)}
     assert sum(placed) < 10 * size
 
 
