@@ -2,23 +2,35 @@
 
 import string
 from collections.abc import Callable
-from datetime import date
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from catalogrec.llm import dates
 from catalogrec.llm.corpus import let
 from catalogrec.llm.feistel import Cipher
 from catalogrec.schemas import LONGS
 
 
+class Run(NamedTuple):
+    """A ``pattern`` for a stretch in which only a check can tell where the values start.
+
+    ``cut`` divides such a stretch into an array of its values and the text between them.
+    """
+
+    pattern: str
+    cut: Callable[[Column], Column]
+
+
 class Format(NamedTuple):
     """A ``pattern`` for candidates, and their ``pseudonym``, which is null for an invalid one."""
 
     kind: str
     pattern: str
     pseudonym: Callable[[Column, Cipher], Column]
+    run: Run | None = None
 
 
 # A character of an address is replaced by one of its own alphabet; one in none of them stays.
@@ -30,23 +42,23 @@ ALPHABETS = (
     "абвгдежзийклмнопрстуфхцчшщъыьэюя",
 )
 
-# The years 1900 to 2099 have 17 * 4297 days.
-FIRST_DAY = date(1900, 1, 1)
-DAY_RADICES = (17, 4297)
-MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-# A date is read, and its pseudonym is written, in the first of these layouts that fits.
-DATE_LAYOUTS = (
-    "yyyy-MM-dd",
-    "yyyy/MM/dd",
-    "dd.MM.yyyy",
-    "d.M.yyyy",
-    "MM/dd/yyyy",
-    "dd/MM/yyyy",
-    "M/d/yyyy",
-    "d/M/yyyy",
-    "MMMM d, yyyy",
-    "d MMMM yyyy",
-)
+# The countries whose IBANs fill their last group of four, by the number of groups. Only this number
+# tells the end of such an IBAN from a number that follows it.
+FULL_IBAN_GROUPS = {
+    4: "BE",
+    5: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    6: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    7: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    8: "LC",
+}
+
+# The card networks use the first digits 22 to 69, so no year starts a card number.
+ISSUER = r"(?:2[2-9]|[3-6]\d)"
+# The characters of a group with its separator, and of a card number in four groups.
+GROUP_WIDTH, CARD_WIDTH = 5, 19
+
+HEXTET = r"\p{XDigit}{1,4}"
+HEXTETS = 8
 
 # Social security numbers have an area from 1 to 899 except 666, a group and a serial number.
 SSN_RADICES = (898, 99, 9999)
@@ -57,7 +69,11 @@ NATIONAL_DIGITS = 10
 
 def _standalone(*patterns: str) -> str:
     """Any of the patterns, but not as a part of a longer word or dotted number."""
-    return rf"(?<!\w)(?<!\d\.)(?:{'|'.join(patterns)})(?:(?!\w|\.\d)|(?=T\d\d:))"
+    return rf"(?<![A-Za-z\d])(?<!\d\.)(?:{'|'.join(patterns)})(?:(?![A-Za-z\d]|\.\d)|(?=T\d\d:))"
+
+
+def _full_iban(groups: int, countries: str) -> str:
+    return rf"(?:{countries})\d\d(?: [A-Z\d]{{4}}){{{groups - 1}}}"
 
 
 def _email(value: Column, cipher: Cipher) -> Column:
@@ -107,6 +123,23 @@ def _card(value: Column, cipher: Cipher) -> Column:
     return F.when(_luhn_sum(digits) % 10 == 0, _with_digits(value, renumbered))
 
 
+def _cut_out_cards(run: Column) -> Column:
+    """Divide groups of four digits at the card numbers among them, taken from left to right."""
+
+    def with_card(cuts: Column, start: Column) -> Column:
+        window = F.substring(run, start + 1, CARD_WIDTH)
+        is_card = window.rlike(f"^{ISSUER}") & (_luhn_sum(_digits(window)) % 10 == 0)
+        more = F.concat(cuts, F.array(start, start + CARD_WIDTH))
+        return F.when((start >= F.array_max(cuts)) & is_card, more).otherwise(cuts)
+
+    def pieces(cuts: Column) -> Column:
+        ends = F.array_append(F.slice(cuts, 2, F.size(cuts)), F.length(run))
+        return F.zip_with(cuts, ends, lambda start, end: F.substring(run, start + 1, end - start))
+
+    starts = F.sequence(F.lit(0), F.length(run) - CARD_WIDTH, F.lit(GROUP_WIDTH))
+    return F.aggregate(starts, F.array(F.lit(0)), with_card, pieces)
+
+
 def _ssn(value: Column, cipher: Cipher) -> Column:
     def written(places: Column) -> Column:
         area = places[0] + 1 + (places[0] + 1 >= UNUSED_AREA).cast("int")
@@ -124,6 +157,21 @@ def _ipv4(value: Column, cipher: Cipher) -> Column:
     return F.when(F.array_max(octets) < 256, F.concat_ws(".", permuted))
 
 
+def _ipv6(value: Column, cipher: Cipher) -> Column:
+    """The first group stays. Left-out zeros count, and the pseudonym has all eight groups."""
+    head, tail = (F.array_remove(F.split(_side(value, side), ":"), "") for side in range(2))
+    missing = HEXTETS - F.size(head) - F.size(tail)
+    groups = F.slice(F.concat(head, F.array_repeat(F.lit("0"), missing), tail), 2, HEXTETS - 1)
+    numbers = F.transform(groups, lambda group: F.conv(group, 16, 10))
+    permuted = cipher.permute(numbers, F.lit([1 << 16] * (HEXTETS - 1)))
+    written = F.concat_ws(":", head[0], F.transform(permuted, lambda number: F.hex(number)))
+    return F.when(missing >= value.contains("::").cast("int"), F.lower(written))
+
+
+def _side(address: Column, side: int) -> Column:
+    return F.split_part(address, F.lit("::"), F.lit(side + 1))
+
+
 def _phone(value: Column, cipher: Cipher) -> Column:
     """The digits of a country code stay, so a North American number is the same without its 1."""
     digits = _digits(value)
@@ -133,27 +181,6 @@ def _phone(value: Column, cipher: Cipher) -> Column:
     return _with_digits(value, F.concat(F.slice(digits, 1, code), national))
 
 
-def _date(value: Column, cipher: Cipher) -> Column:
-    """The day is permuted, not its spelling, so it gets one pseudonym in all layouts."""
-    periods, period = DAY_RADICES
-
-    def moved(layout: Column) -> Column:
-        day = F.datediff(F.call_function("try_to_date", value, layout), F.lit(FIRST_DAY))
-        places = F.array(F.floor(day / period), day % period)
-        new_day = let(
-            cipher.permute(places, F.lit(list(DAY_RADICES))), lambda new: new[0] * period + new[1]
-        )
-        new_date = F.date_add(F.lit(FIRST_DAY), new_day.cast("int"))
-        in_range = day.between(0, periods * period - 1)
-        return F.when(in_range, F.call_function("date_format", new_date, layout))
-
-    fitting = F.filter(
-        F.lit(list(DATE_LAYOUTS)),
-        lambda layout: F.call_function("try_to_date", value, layout).isNotNull(),
-    )
-    return F.get(F.transform(F.slice(fitting, 1, 1), moved), 0)
-
-
 def _digits(value: Column) -> Column:
     return F.regexp_extract_all(value, F.lit(r"\d"), 0).cast(LONGS)
 
@@ -190,26 +217,41 @@ def _modulo_97(text: Column) -> Column:
 FORMATS = (
     Format(
         "email",
-        r"(?<![\p{L}\p{N}])[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@"
+        r"(?<![\p{L}\p{N}])[\p{L}\p{N}][\p{L}\p{N}._%+'-]{0,63}+@"
         r"(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,63}",
         _email,
     ),
     Format(
         "iban",
         _standalone(
-            r"[A-Z]{2}\d\d[A-Z\d]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){2,7} [A-Z\d]{0,3}\d"
+            r"[A-Z]{2}\d\d[A-Z\d]{11,30}",
+            rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(starmap(_full_iban, FULL_IBAN_GROUPS.items()))})",
+            r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){2,7} [A-Z\d]{0,3}\d",
         ),
         _iban,
     ),
     Format(
         "card",
         _standalone(
-            r"[2-6]\d{12,18}", r"[2-6]\d{3}(?:[ -]\d{4}){3}", r"3\d{3}[ -]\d{6}[ -]\d{4,5}"
+            ISSUER + r"(?:\d{11,17}|\d\d(?:[ -]\d{4}){3})", r"3\d{3}[ -]\d{6}[ -]\d{4,5}"
         ),
         _card,
+        # A run leaves out a last group that starts a date or a card number in longer groups.
+        Run(
+            _standalone(r"\d{4}(?:[ -]\d{4}){4,255}(?![-/]\d\d[-/]\d|[ -]\d{6}[ -]\d{4})"),
+            _cut_out_cards,
+        ),
     ),
     Format("ssn", _standalone(r"\d{3}-\d\d-\d{4}"), _ssn),
     Format("ipv4", _standalone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ipv4),
+    Format(
+        "ipv6",
+        _standalone(
+            rf"[23]\p{{XDigit}}{{3}}(?::{HEXTET}){{7}}",
+            rf"[23]\p{{XDigit}}{{3}}(?::{HEXTET}){{1,6}}:(?:(?::{HEXTET}){{1,5}}|:)",
+        ),
+        _ipv6,
+    ),
     Format(
         "phone",
         _standalone(
@@ -219,14 +261,6 @@ FORMATS = (
         ),
         _phone,
     ),
-    Format(
-        "date",
-        _standalone(
-            r"\d{4}[-/]\d\d[-/]\d\d",
-            r"\d\d?[./]\d\d?[./]\d{4}",
-            rf"{MONTH} \d\d?, \d{{4}}",
-            rf"\d\d? {MONTH} \d{{4}}",
-        ),
-        _date,
-    ),
+    Format("date", _standalone(*dates.NUMERIC_PATTERNS), dates.numeric_pseudonym),
+    Format("date", _standalone(dates.SPELLED_PATTERN), dates.spelled_pseudonym),
 )

@@ -33,8 +33,9 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS)
 def restore(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Undo ``pseudonymize``.
 
-    The padding of days, months and octets may differ from the original's. A day-first date with
-    slashes is not recovered if its pseudonym can be read month-first.
+    The same value may come back in another spelling: padded or not, with its month in full or its
+    zeros written out. A pseudonym that can be read in two ways may not come back: a date whose day
+    and month can swap, or a card number that passes the check with the groups before it as well.
     """
     return with_fields(docs, _rewritten(F.col("text"), key, formats, inverse=True))
 
@@ -42,25 +43,35 @@ def restore(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> D
 def _rewritten(text: Column, key: str, formats: Sequence[Format], inverse: bool) -> Column:
     if not key:
         raise ValueError("pseudonyms need a key")
-    pattern = "|".join(f"(?:{own.pattern})" for own in formats)
+    runs = [own.run for own in formats if own.run]
+    pattern = "|".join(f"(?:{own.pattern})" for own in (*runs, *formats))
+
+    def candidates(match: Column) -> Column:
+        cuts = (F.when(_is_whole(match, own.pattern), own.cut(match)) for own in runs)
+        return F.coalesce(*cuts, F.array(match))
 
     def replacement(candidate: Column) -> Column:
         def as_format(own: Format) -> Column:
             pseudonym = own.pseudonym(candidate, Cipher(key, own.kind, inverse))
             finding = F.struct(F.lit(own.kind).alias("kind"), pseudonym.alias("value"))
-            return F.when(candidate.rlike(rf"\A(?:{own.pattern})\z"), finding)
+            return F.when(_is_whole(candidate, own.pattern), finding)
 
         return F.struct(candidate.alias("old"), F.coalesce(*map(as_format, formats)).alias("new"))
 
+    def followed(gap: Column, pieces: Column) -> Column:
+        values = F.transform(pieces, lambda own: F.coalesce(own["new"]["value"], own["old"]))
+        return F.concat_ws("", gap, values)
+
     def spliced(found: Column) -> Column:
-        parts = F.zip_with(
-            F.split(text, pattern),
-            found,
-            lambda gap, own: F.concat_ws("", gap, F.coalesce(own["new"]["value"], own["old"])),
-        )
-        valid = F.filter(found["new"], lambda finding: finding["value"].isNotNull())
+        parts = F.zip_with(F.split(text, pattern), found, followed)
+        valid = F.filter(F.flatten(found)["new"], lambda finding: finding["value"].isNotNull())
         return F.struct(F.concat_ws("", parts).alias("text"), valid.alias("replaced"))
 
-    found = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), replacement)
+    matches = F.regexp_extract_all(text, F.lit(pattern), 0)
+    found = F.transform(matches, lambda match: F.transform(candidates(match), replacement))
     untouched = F.struct(text.alias("text"), F.array().cast(FINDINGS).alias("replaced"))
     return F.when(text.rlike(TELLTALE), let(found, spliced)).otherwise(untouched)
+
+
+def _is_whole(value: Column, pattern: str) -> Column:
+    return value.rlike(rf"\A(?:{pattern})\z")

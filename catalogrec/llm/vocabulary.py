@@ -11,6 +11,15 @@ STOP_WORDS = {
     "es": "a al como con de del el en es la las lo los no o para por que se su un una y",
 }
 
+# The names of the months, from January on.
+MONTHS = {
+    "en": "january february march april may june july august september october november december",
+    "fr": "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+    "de": "januar februar märz april mai juni juli august september oktober november dezember",
+    "es": "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre "
+    "diciembre",
+}
+
 # English words that often open a sentence of a question, where their capital marks no name.
 QUESTION_OPENERS = (
     "after before calculate can compute did do does each every find given her his how if let now "

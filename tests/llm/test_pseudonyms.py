@@ -2,16 +2,18 @@
 
 import re
 import unicodedata
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+from ipaddress import ip_address
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from catalogrec.llm import queries, settings
+from catalogrec.llm.dates import DAY_RADICES, FIRST_DAY
 from catalogrec.llm.feistel import Cipher
-from catalogrec.llm.personal_data import DAY_RADICES, FIRST_DAY
 from catalogrec.llm.pseudonyms import pseudonymize, restore
+from catalogrec.llm.vocabulary import MONTHS
 from catalogrec.session import overridden
 from tests.llm.support import (
     assert_native,
@@ -49,7 +51,9 @@ VALID = {
 INVALID = (
     "4111111111111112 41111111111111111111111 DE00370400440532013000 666-05-1120 078-00-1120 "
     "192.0.2.256 1.2.3.4.5 2001-02-29 1850-01-01 13/13/2000 00.00.0000 a4111111111111111b "
-    "version 2.0. @home 12:30 1600000000006"
+    "version 2.0. @home 12:30 1600000000006, 30 février 2000, Feb 30th, 2000, 5 mayors 2000, "
+    "x[2000::2] 2001:1:2:3:4::5:6:7:8, 4111 1111 1111 1112 0000, "
+    + " ".join(map(str, range(1990, 2030)))
 )
 
 
@@ -71,6 +75,25 @@ def digits(value):
     return re.sub(r"\D", "", value)
 
 
+def rewrite(spark, texts, operator=pseudonymize):
+    found = by_id(operator(documents(spark, enumerate(texts)), KEY), "text")
+    return [found[at] for at in range(len(texts))]
+
+
+def spellings(day):
+    en, fr, de, es = (MONTHS[language].split()[day.month - 1] for language in MONTHS)
+    ending = "th" if 10 < day.day < 14 else {1: "st", 2: "nd", 3: "rd"}.get(day.day % 10, "th")
+    before_year = [
+        f"{en.title()} {day.day}{ending},",
+        f"{day.day}{ending} of {en}".upper(),
+        f"{day.day} {fr}",
+        f"{day.day}. {de.title()}",
+        f"{day.day} de {es} de",
+    ]
+    spelled = (f"{words} {day.year}" for words in before_year)
+    return "; ".join([day.isoformat(), f"{day:%d-%m-%Y}", *spelled])
+
+
 def test_the_cipher_permutes_its_whole_domain_and_can_be_undone(spark):
     domain = [list(digits) for digits in product(range(3), range(7), range(1), range(10))]
     radices, value = F.lit([3, 7, 1, 10]), F.col("value")
@@ -112,6 +135,58 @@ def test_a_value_stays_linked_across_its_spellings(pseudonyms):
     assert len(set(map(datetime.strptime, new[-5:], layouts))) == 1
 
 
+def test_a_day_gets_one_pseudonym_in_every_language_and_case(spark):
+    texts = [spellings(date(1980, 1, 1) + timedelta(days)) for days in range(0, 366, 5)]
+    hidden = rewrite(spark, texts)
+    assert hidden == [spellings(date.fromisoformat(text[:10])) for text in hidden]
+    assert not set(hidden) & set(texts)
+    assert rewrite(spark, hidden, restore) == texts
+
+
+def test_short_months_padding_and_the_french_first_are_kept(spark):
+    iso, short, french = rewrite(spark, ["1980-08-01", "01-Aug-1980", "1er août 1980"])
+    day = date.fromisoformat(iso)
+    assert short == f"{day:%d-%b-%Y}" and french.replace("1er", "1") in spellings(day)
+
+
+def test_an_ipv6_address_gets_one_pseudonym_however_it_is_shortened(spark):
+    addresses = [ip_address(own) for own in ("2001:db8::1", "2001:db8::", "2001:db8:a::8a2e:7:1")]
+    hidden = rewrite(spark, [f"{own} {own.exploded.upper()}" for own in addresses])
+    for address, new, undone in zip(addresses, hidden, rewrite(spark, hidden, restore)):
+        (pseudonym,) = set(map(ip_address, new.split()))
+        assert pseudonym != address and set(map(ip_address, undone.split())) == {address}
+
+
+def test_a_number_next_to_a_value_does_not_hide_it(spark):
+    values = {
+        "card": "4111 1111 1111 1111",
+        "other": "5555-5555-5555-4444",
+        "longer": "3782 822463 10005",
+        "iban": "BE68 5390 0754 7034",
+        "day": "2000-02-29",
+        "email": "o'hara@example.org",
+    }
+    contexts = [
+        "in 2024 {card} paid",
+        "pin 4322 {card} {other} 0007",
+        "0001 {card} {day}",
+        "{card} {longer}",
+        "{iban} 2024",
+        "{iban} {day}",
+        "card_{card}_{day}.txt '{email}'",
+        " ".join(["{card}"] * 200),
+    ]
+    alone = dict(zip(values, rewrite(spark, list(values.values()))))
+    assert not set(alone.values()) & set(values.values()) and not alone["email"].startswith("o'")
+    hidden = rewrite(spark, [context.format(**values) for context in contexts])
+    assert hidden == [context.format(**alone) for context in contexts]
+
+
+def test_of_two_overlapping_valid_card_numbers_the_first_is_replaced(spark):
+    first, both = rewrite(spark, ["4321 4111 1111 1111", "4321 4111 1111 1111 1111"])
+    assert both == f"{first} 1111" and "4111 1111" not in both
+
+
 def test_neighbouring_values_at_the_end_of_a_long_text_make_a_round_trip(spark, pseudonyms):
     filler = f"{invented_text(50_000, seed=1)} {'a' * 100_000} {'7' * 100_000} {'a.' * 20_000}"
     hidden = pseudonymize(documents(spark, [(1, " ".join([filler, *VALID]))]), KEY).first().text
