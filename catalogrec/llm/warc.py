@@ -4,6 +4,8 @@ A folder holds ``archives/*.warc.gz`` and the table ``index``, with the place, U
 each record. Readers select rows of the index with ordinary filters and joins, and only those
 records are fetched. The folder is any path or URI that ``pyarrow.fs`` can open from every executor.
 
+Archives from a crawler are read in the same way once ``index_archives`` has indexed them.
+
 Every task attempt writes files of its own, and Spark commits the index rows of just one attempt. So
 after a lost executor the index is still whole, and any stray file is simply not in it.
 """
@@ -48,6 +50,9 @@ RECORDS = schema_of(**HEADERS, payload=BINARY)
 
 # White space and control characters, which would break a header line.
 UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
+STATED_DIGEST = re.compile(r"sha1:([A-Z2-7]{32})")
+# What reading bytes that are no record can raise.
+UNREADABLE = (ValueError, KeyError, OSError, EOFError, zlib.error)
 
 
 @dataclass(frozen=True)
@@ -97,6 +102,22 @@ def write_archives(pages: DataFrame, folder: str, settings: Archiving | None = N
     return read_index(spark, folder)
 
 
+def index_archives(spark: SparkSession, folder: str, record_bytes: int = 1 << 28) -> DataFrame:
+    """Index the responses and revisits in the ``archives`` of a folder that has no index yet.
+
+    Records can only be found from the start of their file, so each file is streamed by one task.
+    A response that states no SHA-1 in base 32 gets that of its payload; other missing headers, such
+    as a page id, are null. Repeated records each get a row, and empty files none. A damaged record,
+    or one of more than ``record_bytes``, fails the job with its place.
+    """
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz")
+    paths = listed.load(files.child(folder, "archives"))
+    names = paths.select(F.substring_index("path", "/", -1).alias("archive"))
+    scanner = partial(_scan, _archive_folder(spark, folder), record_bytes)
+    names.mapInArrow(scanner, INDEX).write.parquet(table_path(folder, "index"))
+    return read_index(spark, folder)
+
+
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record, with its headers, ``archive``, ``offset`` and ``length``."""
     return read_table(spark, folder, "index", INDEX)
@@ -144,8 +165,12 @@ def _archive_folder(spark: SparkSession, folder: str) -> str:
 def _write(
     folder: str, settings: Archiving, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for entries in batched(_archived(folder, settings, rows_of(batches)), ROWS_AT_ONCE):
-        yield pa.RecordBatch.from_pylist(list(entries), to_arrow_schema(INDEX))
+    return _index_batches(_archived(folder, settings, rows_of(batches)))
+
+
+def _index_batches(entries: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    for some in batched(entries, ROWS_AT_ONCE):
+        yield pa.RecordBatch.from_pylist(list(some), to_arrow_schema(INDEX))
 
 
 def _archived(folder: str, settings: Archiving, captures: Iterator[dict]) -> Iterator[dict]:
@@ -214,16 +239,37 @@ def _target(page: dict) -> str:
 
 
 def _headers(fields: dict[str, str]) -> dict:
+    digest = STATED_DIGEST.fullmatch(fields.get("warc-payload-digest", ""))
     return {
         "page_id": int(fields["page-id"]) if "page-id" in fields else None,
         "url": fields["warc-target-uri"],
         "record_id": fields["warc-record-id"],
         "record_type": fields["warc-type"],
         "refers_to_record": fields.get("warc-refers-to"),
-        "payload_digest": fields["warc-payload-digest"].removeprefix("sha1:"),
+        "payload_digest": digest[1] if digest else None,
     }
 
 
+def _scan(
+    folder: str, record_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for row in rows_of(batches):
+        yield from _index_batches(_scanned(folder, row["archive"], record_bytes))
+
+
+def _scanned(folder: str, name: str, record_bytes: int) -> Iterator[dict]:
+    """The index entries of one existing archive."""
+    (system, path), offset = arrow_fs.FileSystem.from_uri(folder), 0
+    with system.open_input_stream(f"{path}/{name}", None, buffer_size=4 << 20) as archive:
+        try:
+            for record, length in records.scan_records(archive, record_bytes):
+                if record.fields["warc-type"] in (RESPONSE, REVISIT):
+                    yield _checked(record) | {"archive": name, "offset": offset, "length": length}
+                offset += length
+        except UNREADABLE as error:
+            raise records.CorruptRecord(f"{name} at byte {offset}: {error}") from error
+
+
 def _read(
     folder: str, reads: Coalescing, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -239,16 +285,24 @@ def _read(
 
 
 def _parsed(place: dict, member: bytes) -> dict:
-    where = f"{place['archive']} at byte {place['offset']}"
     try:
         record = records.decode_record(member)
-        headers = _headers(record.fields)
-    except (ValueError, KeyError, OSError, EOFError, zlib.error) as error:
+        headers = _checked(record)
+    except UNREADABLE as error:
+        where = f"{place['archive']} at byte {place['offset']}"
         raise records.CorruptRecord(f"{where}: {error}") from error
-    payload = record.payload if headers["record_type"] == RESPONSE else None
-    if payload is not None and records.digest_of(payload) != headers["payload_digest"]:
-        raise records.CorruptRecord(f"{where}: the payload does not match its digest")
-    return headers | {"payload": payload}
+    return headers | {"payload": record.payload if headers["record_type"] == RESPONSE else None}
+
+
+def _checked(record: records.Record) -> dict:
+    """The headers of a record. Those of a response have the digest of its actual payload."""
+    headers = _headers(record.fields)
+    if headers["record_type"] != RESPONSE:
+        return headers
+    digest = records.digest_of(record.payload)
+    if headers["payload_digest"] not in (None, digest):
+        raise records.CorruptRecord("the payload does not match its digest")
+    return headers | {"payload_digest": digest}
 
 
 def _end(place: dict) -> int:

@@ -3,8 +3,9 @@
 import base64
 import gzip
 import hashlib
-from collections.abc import Mapping
-from typing import NamedTuple
+import zlib
+from collections.abc import Iterator, Mapping
+from typing import BinaryIO, NamedTuple
 
 VERSION = "WARC/1.1"
 LINE_END = b"\r\n"
@@ -12,6 +13,8 @@ BLANK_LINE = LINE_END * 2
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_RESPONSE = "application/http; msgtype=response"
 COMPRESSION_LEVEL = 3
+GZIP_WINDOW = 16 + zlib.MAX_WBITS
+CHUNK_BYTES = 1 << 16
 
 
 class CorruptRecord(ValueError):
@@ -60,7 +63,27 @@ def encode_record(fields: Mapping[str, str], block: bytes) -> bytes:
 
 def decode_record(member: bytes) -> Record:
     """Parse one compressed record, and check its framing."""
-    head, _, rest = gzip.decompress(member).partition(BLANK_LINE)
+    return _parse(gzip.decompress(member))
+
+
+def scan_records(archive: BinaryIO, most_bytes: int) -> Iterator[tuple[Record, int]]:
+    """Each record of an archive with its compressed length. Only one is held at a time."""
+    chunk = b""
+    while chunk := chunk or archive.read(CHUNK_BYTES):
+        member, content, length = zlib.decompressobj(GZIP_WINDOW), bytearray(), 0
+        while not member.eof:
+            if not chunk:
+                raise CorruptRecord("the archive ends within a record")
+            content += member.decompress(chunk)
+            length += len(chunk) - len(member.unused_data)
+            if len(content) > most_bytes:
+                raise CorruptRecord(f"a gzip member holds more than {most_bytes} bytes")
+            chunk = member.unused_data if member.eof else archive.read(CHUNK_BYTES)
+        yield _parse(bytes(content)), length
+
+
+def _parse(content: bytes) -> Record:
+    head, _, rest = content.partition(BLANK_LINE)
     version, *lines = (line.decode() for line in head.split(LINE_END))
     named = (line.partition(":") for line in lines)
     fields = {name.lower(): value.strip(" \t") for name, _, value in named}

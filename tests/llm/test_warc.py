@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import shutil
 from datetime import UTC, datetime
 
 import pytest
@@ -26,6 +27,26 @@ def numbered_pages(spark, count):
     return pages(spark, [(at, f"http://example.org/{at}", f"page {at}") for at in range(count)])
 
 
+def crawled(kind, number, block, *more_fields):
+    """A made-up record as a crawler writes it, without a page id."""
+    lines = [
+        "WARC/1.0",
+        f"WARC-Type: {kind}",
+        f"WARC-Record-ID: <urn:{kind}:{number}>",
+        f"WARC-Target-URI: http://example.org/{number}",
+        f"Content-Length: {len(block)}",
+        *more_fields,
+    ]
+    return gzip.compress("\r\n".join([*lines, "", block, "", ""]).encode())
+
+
+def crawl_folder(folder, **archives):
+    (folder / "archives").mkdir(parents=True)
+    for name, content in archives.items():
+        (folder / "archives" / f"{name}.warc.gz").write_bytes(content)
+    return str(folder)
+
+
 def test_odd_pages_make_a_round_trip(spark, tmp_path):
     rows_and_records = [
         ((1, "http://a/", TRICKY), (1, "http://a/", "response", TRICKY.encode())),
@@ -103,3 +124,40 @@ def test_damage_is_reported_only_where_it_is_read_and_stray_files_are_ignored(sp
         warc.read_records(index, folder).collect()
     with pytest.raises(AnalysisException, match="already exists"):
         warc.write_archives(numbered_pages(spark, 1), folder)
+
+
+def test_scanning_the_archives_gives_the_index_that_was_written_with_them(spark, tmp_path):
+    rows = [*[(1, "http://a/", TRICKY)] * 2, (2, "http://b/", TRICKY), (None, None, None)]
+    written = warc.write_archives(pages(spark, [*rows, (3, "http://c/", LONG)]), str(tmp_path))
+    copy = tmp_path / "odd cöpy"
+    shutil.copytree(tmp_path / "archives", copy / "archives")
+    assert_same_rows(warc.index_archives(spark, str(copy)), written.collect())
+
+
+def test_the_responses_and_revisits_of_a_crawler_can_be_selected_and_read(spark, tmp_path):
+    head = "HTTP/1.1 200 OK\r\n\r\n"
+    members = [
+        crawled("request", 1, "GET /1 HTTP/1.1"),
+        crawled("response", 1, head + "one"),
+        crawled("response", 2, head + "two", "WARC-Payload-Digest: sha256:00"),
+        crawled("revisit", 3, head, "WARC-Refers-To: <urn:response:1>"),
+    ]
+    folder = crawl_folder(tmp_path / "some", crawl=b"".join(members), empty=b"")
+    index = warc.index_archives(spark, folder)
+    assert by_id(index.select("record_id", "payload_digest"), "payload_digest") == {
+        "<urn:response:1>": base64.b32encode(hashlib.sha1(b"one").digest()).decode(),
+        "<urn:response:2>": base64.b32encode(hashlib.sha1(b"two").digest()).decode(),
+        "<urn:revisit:3>": None,
+    }
+    records = warc.read_records(warc.with_originals(index.where("url LIKE '%/3'"), index), folder)
+    assert_same_rows(records.select("page_id", "payload"), [(None, b"one"), (None, None)])
+    assert warc.index_archives(spark, crawl_folder(tmp_path / "none")).isEmpty()
+
+
+def test_a_cut_or_oversized_record_stops_the_scan_at_its_place(spark, tmp_path):
+    first, second = crawled("response", 1, "short"), crawled("response", 2, "long" * 500)
+    # Deliberate damage: the archive lacks its last bytes.
+    with pytest.raises(PythonException, match=f"at byte {len(first)}: the archive ends"):
+        warc.index_archives(spark, crawl_folder(tmp_path / "cut", crawl=first + second[:-3]))
+    with pytest.raises(PythonException, match=f"at byte {len(first)}: a gzip member"):
+        warc.index_archives(spark, crawl_folder(tmp_path / "large", crawl=first + second), 1000)
