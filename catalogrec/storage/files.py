@@ -7,8 +7,13 @@ from hashlib import sha256
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from catalogrec.session import task_count
 
 CHECKSUM_ERROR = "org.apache.hadoop.fs.ChecksumException"
+# Walking this many files one by one takes about as long as starting a Spark job.
+MOST_WALKED_FILES = 1000
 
 
 def child(folder: str, *names: str) -> str:
@@ -58,13 +63,20 @@ def fingerprints(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
 
 
 def fingerprint(spark: SparkSession, path: str) -> str | None:
-    """A hash of the name, size and time of all files at or below a path; None if it is absent."""
+    """A hash of the name, size and time of all files at or below a path; None if it is absent.
+
+    The files of a large table are inspected by tasks, which pass over the hidden ones as any
+    reader of the table does.
+    """
     system, location = _locate(spark, path)
     if not system.exists(location):
         return None
     found, folders = [], [location]
     while folders:
-        for entry in system.listStatus(folders.pop()):
+        entries = system.listStatus(folders.pop())
+        if len(found) + len(folders) + len(entries) > MOST_WALKED_FILES:
+            return _fingerprint_by_tasks(spark, path)
+        for entry in entries:
             if entry.isDirectory():
                 folders.append(entry.getPath())
             else:
@@ -73,6 +85,13 @@ def fingerprint(spark: SparkSession, path: str) -> str | None:
     return sha256(repr(sorted(found)).encode()).hexdigest()
 
 
+def _fingerprint_by_tasks(spark: SparkSession, path: str) -> str:
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(path))
+    combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    count, digest = listed.coalesce(task_count(spark)).agg(F.count("*"), combined).first()
+    return f"{count}:{digest}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

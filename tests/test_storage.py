@@ -1,5 +1,6 @@
 """Published tables, restart points, updatable tables and scratch space."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from catalogrec.storage import files
 from catalogrec.storage.keyed_table import KeyedTable
 from catalogrec.storage.publish import descending, leading_rows, publish, report, sorted_between
 from catalogrec.storage.restart import RestartPoints
@@ -149,3 +151,19 @@ def test_an_interrupted_batch_is_invisible_and_can_be_repeated(spark, tmp_path):
     assert_same_rows(table.read(), [(0,), (1,)])
     table.commit(1, spark.range(2, 3))
     assert_same_rows(table.read(), [(0,), (1,), (2,)])
+
+
+@pytest.mark.parametrize("most_walked", [1000, 1], ids=["walked", "by tasks"])
+def test_a_fingerprint_follows_the_name_size_and_time_of_every_file(
+    spark, tmp_path, monkeypatch, most_walked
+):
+    monkeypatch.setattr(files, "MOST_WALKED_FILES", most_walked)
+    (tmp_path / "day=1").mkdir()
+    (tmp_path / "first").write_text("rows")
+    seen = []
+    for name, content, time in [("a", "x", 1), ("a", "xy", 1), ("a", "xy", 2), ("b", "xy", 2)]:
+        (tmp_path / "day=1" / name).write_text(content)
+        os.utime(tmp_path / "day=1" / name, (time, time))
+        seen.append(files.fingerprint(spark, str(tmp_path)))
+    assert len(set(seen)) == len(seen)
+    assert files.fingerprint(spark, str(tmp_path)) == seen[-1]
