@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from catalogrec.llm.corpus import text_bytes
-from catalogrec.operators.joins import lookup_join
+from catalogrec.operators.joins import broadcast_if_few, lookup_join
 from catalogrec.schemas import DOUBLE
+from catalogrec.storage.scratch import materialize
 
 BYTE_CLASSES = {
     "capitals": string.ascii_uppercase,
@@ -106,10 +107,14 @@ def train_ranker(
     with the smallest features. Without any pair, all documents are equally strong.
     """
     pairs = _sample(preferences.select("winner", "loser").dropna(), training.max_examples)
+    ids = pairs.select(F.explode(F.array("winner", "loser")).alias("doc_id"))
+    known = materialize(_features_of(featured, ids, 2 * training.max_examples))
     for side in ("winner", "loser"):
-        pairs = lookup_join(pairs, _features_by_id(featured).toDF(side, f"of_{side}"), side)
-    gathered = pairs.toArrow().sort_by([("winner", "ascending"), ("loser", "ascending")])
-    differences = _matrix(gathered["of_winner"]) - _matrix(gathered["of_loser"])
+        pairs = lookup_join(pairs, known.toDF(side, f"of_{side}"), side)
+    lead = F.zip_with("of_winner", "of_loser", lambda winner, loser: winner - loser)
+    differences = _matrix(pairs.select(lead.alias("lead")).toArrow()["lead"])
+    # A fixed order of summation gives the same weights for any partitioning.
+    differences = differences[np.lexsort(differences.T)]
     return Ranker(tuple(_fit_logistic(differences, np.ones(len(differences)), training).tolist()))
 
 
@@ -118,7 +123,8 @@ def calibrate(
 ) -> Ranker:
     """Make the score the probability of ``label`` 1 (Platt, 1999), keeping the ranking."""
     chosen = _sample(labels.select("doc_id", "label").dropna(), training.max_examples)
-    gathered = lookup_join(chosen, _features_by_id(featured), "doc_id").toArrow()
+    known = _features_of(featured, chosen.select("doc_id"), training.max_examples)
+    gathered = lookup_join(chosen, known, "doc_id").toArrow()
     if not len(gathered):
         return ranker
     gathered = gathered.sort_by([("doc_id", "ascending"), ("label", "ascending")])
@@ -168,14 +174,16 @@ def _features(text: bytes) -> list[float]:
     return [features[name] for name in FEATURES]
 
 
-def _features_by_id(featured: DataFrame) -> DataFrame:
-    return featured.groupBy("doc_id").agg(F.min("features").alias("features"))
+def _features_of(featured: DataFrame, ids: DataFrame, most_ids: int) -> DataFrame:
+    """One row per wanted id. The corpus is filtered where it lies, before anything is shuffled."""
+    wanted = featured.join(broadcast_if_few(ids, most_ids), "doc_id", "left_semi")
+    return wanted.groupBy("doc_id").agg(F.min("features").alias("features"))
 
 
 def _sample(rows: DataFrame, most: int) -> DataFrame:
-    """The rows with the smallest hashes. Only about twice as many are sorted to find them."""
+    """The rows with the smallest hashes, stored. About twice as many are sorted to find them."""
     lot = F.pmod(F.xxhash64(*rows.columns), F.lit(max(rows.count(), 1)))
-    return rows.where(lot < 2 * most).orderBy(lot, *rows.columns).limit(most)
+    return materialize(rows.where(lot < 2 * most).orderBy(lot, *rows.columns).limit(most))
 
 
 def _matrix(features: pa.ChunkedArray) -> np.ndarray:
