@@ -1,5 +1,6 @@
 """All addresses, numbers, dates and keys here are made up for the tests."""
 
+import random
 import re
 import unicodedata
 from datetime import date, datetime, timedelta
@@ -194,6 +195,19 @@ def test_neighbouring_values_at_the_end_of_a_long_text_make_a_round_trip(spark,
     assert restore(documents(spark, [(1, hidden)]), KEY).first().text == " ".join([filler, *VALID])
 
 
+def test_jumbled_fragments_change_only_where_something_is_reported(spark):
+    fragments = "4111 1111 2024 1 05 31 1er 2nd de May Auguſt APRİL août 2001 db8 BE68 a@b.co 🎵"
+    gaps, dice = [" ", " ", " ", "-", ":", "::", ".", ", ", "/", ""], random.Random(0)
+    texts = [
+        "".join(word + dice.choice(gaps) for word in dice.choices(fragments.split(), k=12))
+        for _ in range(1000)
+    ]
+    found = by_id(pseudonymize(documents(spark, enumerate(texts)), KEY), "text", "replaced")
+    for at, (text, replaced) in found.items():
+        assert all(own.value in text for own in replaced) if replaced else text == texts[at]
+    assert len({own.kind for _, replaced in found.values() for own in replaced}) > 2
+
+
 def test_invalid_values_and_odd_rows_stay_as_they_are(spark):
     rows = [(1, INVALID), (1, INVALID), (None, "plain"), (2, ""), (3, None)]
     result = pseudonymize(with_clutter(documents(spark, rows), "replaced", "_fields"), KEY)
