@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
 import duckdb
@@ -53,6 +54,28 @@ def rows_scanned(result):
     return scan.metrics().apply("numOutputRows").value()
 
 
+@contextmanager
+def shuffle_files_below(spark, limit):
+    """The shuffle files that a block leaves behind take fewer bytes than the limit."""
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, total = shuffle_files(), 0
+    yield
+    for file in shuffle_files() - earlier:
+        with suppress(FileNotFoundError):
+            total += file.stat().st_size
+    assert total < limit
+
+
+def final_plan(rows):
+    """Run a frame, and return the plan that adaptive execution settled on."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan")[0]
+
+
 def assert_matches_sql(result, folder, statement):
     expected = sql_result(folder, statement)
     assert result.columns == list(expected.columns)
