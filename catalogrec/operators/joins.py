@@ -15,6 +15,15 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have the next join of these rows shuffle both of its sides, whatever their size seems to be.
+
+    Sizes are judged by compressed bytes, and overlook what an ``explode`` adds. Text that passes
+    for small in this way can take many times as much of the memory in which broadcasts are built.
+    """
+    return rows.hint("merge")
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

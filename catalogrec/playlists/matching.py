@@ -1,16 +1,18 @@
 """How the songs in playlists resolve to tracks: exactly, after folding, or approximately.
 
 All work is done per distinct song rather than per entry. ``credited_names`` is a table as
-``baskets.track_artist_names`` gives it.
+``baskets.track_artist_names`` gives it. Folded and fuzzy matching join on names many times over,
+so they broadcast none of them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogrec.functions.text import folded, unaccented, words_only
-from catalogrec.operators.joins import lookup_join, not_in, only_in, union_all
+from catalogrec.operators.joins import lookup_join, never_broadcast, not_in, only_in, union_all
 from catalogrec.operators.ranking import top_k
 from catalogrec.playlists.baskets import SONG, song_dictionary
+from catalogrec.session import task_count
 from catalogrec.storage.scratch import materialize
 
 FOLDED = ["folded_artist", "folded_title"]
@@ -64,9 +66,8 @@ def name_resolution(playlist: DataFrame, credited_names: DataFrame) -> DataFrame
 def normalized_matches(playlist: DataFrame, credited_names: DataFrame) -> DataFrame:
     """The tracks of songs that miss the catalogue only by case, spacing or Unicode form."""
     dictionary = song_dictionary(credited_names)
-    tracks = _with_folded_names(dictionary).select(*FOLDED, "track_id").distinct()
-    matches = _inexact_songs(playlist, dictionary).join(tracks, FOLDED)
-    return matches.select(*SONG, "track_id", "entries")
+    songs = _inexact_songs(listed_songs(playlist), dictionary)
+    return _normalized(songs, _with_folded_names(dictionary))
 
 
 def fuzzy_matches(playlist: DataFrame, credited_names: DataFrame) -> DataFrame:
@@ -78,14 +79,7 @@ def fuzzy_matches(playlist: DataFrame, credited_names: DataFrame) -> DataFrame:
     (``other_edition``), or one of the two names is a keystroke away (``typo``).
     """
     dictionary = song_dictionary(credited_names)
-    tracks = materialize(_with_plain_names(_with_folded_names(dictionary)))
-    songs = not_in(_inexact_songs(playlist, dictionary), tracks, *FOLDED)
-    songs = materialize(_without_listed_guests(_with_plain_names(songs), tracks))
-    candidates = lookup_join(_guesses(songs, tracks), _answers(tracks), LOOKUP_KEY)
-    method = F.get(F.lit(FUZZY_METHODS), "tier").alias("method")
-    return top_k(candidates, SONG, ["tier", "track_id"], 1).select(
-        *SONG, "track_id", "artist_name", "track_name", "entries", method
-    )
+    return _fuzzy(_inexact_songs(listed_songs(playlist), dictionary), _plain_tracks(dictionary))
 
 
 def best_matches(playlist: DataFrame, credited_names: DataFrame) -> DataFrame:
@@ -93,19 +87,45 @@ def best_matches(playlist: DataFrame, credited_names: DataFrame) -> DataFrame:
 
     The methods are ``exact``, ``normalized``, those of ``fuzzy_matches``, and last ``unmatched``.
     """
-    songs = listed_songs(playlist)
+    songs, dictionary = materialize(listed_songs(playlist)), song_dictionary(credited_names)
+    inexact, tracks = materialize(_inexact_songs(songs, dictionary)), _plain_tracks(dictionary)
     found = {
-        "exact": songs.join(song_dictionary(credited_names), SONG),
-        "normalized": normalized_matches(playlist, credited_names),
+        "exact": songs.join(never_broadcast(dictionary), SONG),
+        "normalized": _normalized(inexact, tracks),
     }
     certain = union_all(rows.withColumn("method", F.lit(name)) for name, rows in found.items())
     first = certain.groupBy(*SONG, "method").agg(F.min("track_id").alias("track_id"))
-    matches = first.unionByName(fuzzy_matches(playlist, credited_names).select(*first.columns))
-    return lookup_join(songs, matches, SONG, "left").fillna("unmatched", "method")
+    matches = first.unionByName(_fuzzy(inexact, tracks).select(*first.columns))
+    return lookup_join(songs, never_broadcast(matches), SONG, "left").fillna("unmatched", "method")
+
+
+def _normalized(inexact: DataFrame, tracks: DataFrame) -> DataFrame:
+    known = tracks.select(*FOLDED, "track_id").distinct()
+    return inexact.join(never_broadcast(known), FOLDED).select(*SONG, "track_id", "entries")
+
+
+def _fuzzy(inexact: DataFrame, tracks: DataFrame) -> DataFrame:
+    songs = _spread(not_in(inexact, never_broadcast(tracks), *FOLDED))
+    # Stored first, or the optimizer would copy the patterns into the conditions of the next join.
+    songs = materialize(_without_listed_guests(materialize(_with_plain_names(songs)), tracks))
+    candidates = lookup_join(_guesses(songs, tracks), never_broadcast(_answers(tracks)), LOOKUP_KEY)
+    method = F.get(F.lit(FUZZY_METHODS), "tier").alias("method")
+    return top_k(candidates, SONG, ["tier", "track_id"], 1).select(
+        *SONG, "track_id", "artist_name", "track_name", "entries", method
+    )
+
+
+def _inexact_songs(songs: DataFrame, dictionary: DataFrame) -> DataFrame:
+    return _with_folded_names(not_in(songs, never_broadcast(dictionary), *SONG))
+
+
+def _plain_tracks(dictionary: DataFrame) -> DataFrame:
+    return materialize(_with_plain_names(_with_folded_names(_spread(dictionary))))
 
 
-def _inexact_songs(playlist: DataFrame, dictionary: DataFrame) -> DataFrame:
-    return _with_folded_names(not_in(listed_songs(playlist), dictionary, *SONG))
+def _spread(songs: DataFrame) -> DataFrame:
+    """Names are few bytes for the work that their patterns take, so all cores get some."""
+    return songs.repartition(task_count(songs.sparkSession))
 
 
 def _with_folded_names(songs: DataFrame) -> DataFrame:
@@ -135,7 +155,8 @@ def _without_listed_guests(songs: DataFrame, tracks: DataFrame) -> DataFrame:
     leader = words_only(F.regexp_replace(unaccented(F.col("folded_artist")), LISTED_GUEST, ""))
     is_listed = F.isnull("known") & ~F.col("folded_artist").rlike(GUEST_CREDIT)
     artist = F.when(is_listed, leader).otherwise(F.col("artist"))
-    return lookup_join(songs, known, "artist", "left").withColumn("artist", artist).drop("known")
+    marked = lookup_join(songs, never_broadcast(known), "artist", "left")
+    return marked.withColumn("artist", artist).drop("known")
 
 
 def _answers(tracks: DataFrame) -> DataFrame:
@@ -160,9 +181,10 @@ def _guesses(songs: DataFrame, tracks: DataFrame) -> DataFrame:
         "stack(3, 0, true, full_title, 1, true, shorter_title, 2, false, title) "
         "AS (tier, has_notes, key)",
     )
-    known = tracks.select(*CORE).distinct()
+    known = never_broadcast(tracks.select(*CORE).distinct())
     unknown = materialize(songs.select(*CORE).distinct().join(known, CORE, "left_anti"))
-    corrected = songs.join(materialize(_corrections(unknown, known)), CORE).selectExpr(
+    corrections = never_broadcast(materialize(_corrections(unknown, known)))
+    corrected = songs.join(corrections, CORE).selectExpr(
         *SONG, "entries", "meant_artist AS artist", "3 tier", "false has_notes", "meant_title key"
     )
     return as_written.unionByName(corrected)
@@ -173,7 +195,8 @@ def _corrections(unknown: DataFrame, known: DataFrame) -> DataFrame:
     titles = _keystroke_apart(unknown, only_in(known, unknown, "artist"), "title", "artist")
     artists = known.select("artist").distinct()
     strangers = unknown.select("artist").distinct().join(artists, "artist", "left_anti")
-    renamed = lookup_join(unknown, _keystroke_apart(strangers, artists, "artist"), "artist")
+    meant = never_broadcast(_keystroke_apart(strangers, artists, "artist"))
+    renamed = lookup_join(unknown, meant, "artist")
     return titles.withColumn("meant_artist", F.col("artist")).unionByName(
         renamed.withColumn("meant_title", F.col("title"))
     )
@@ -197,7 +220,7 @@ def _keystroke_apart(written: DataFrame, known: DataFrame, name: str, *same: str
             )
         )
 
-    meant = shortened(known).withColumnRenamed(name, f"meant_{name}")
+    meant = never_broadcast(shortened(known).withColumnRenamed(name, f"meant_{name}"))
     candidates = shortened(written).join(meant, [*same, "key"]).drop("key").distinct()
     return candidates.where(_is_one_keystroke(F.col(name), F.col(f"meant_{name}")))
 
