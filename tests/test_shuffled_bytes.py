@@ -60,3 +60,8 @@ def test_users_whose_hashes_collide_get_other_codes(spark, monkeypatch):
 def test_blending_leaves_little_on_disk(spark, long_ids):
     rows = run_narrowly(spark, recommend.blended_recommendations, long_ids)
     assert len(rows) == USERS * (TRACKS - TRACKS_PER_USER)
+
+
+def test_comparing_recommenders_leaves_little_on_disk(spark, long_ids):
+    rows = run_narrowly(spark, recommend.recommender_hit_rates, long_ids)
+    assert len(rows) == 7
