@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,21 +10,25 @@ from pyspark.sql import functions as F
 
 from catalogrec.catalog.tables import CatalogFolder
 from catalogrec.operators.distances import matrix
+from catalogrec.operators.joins import BROADCAST_ROWS
 from catalogrec.operators.neighbours import Search, distance_table, nearest, pairs_within
 from catalogrec.operators.ranking import top_k
+from catalogrec.playlists.codes import TrackCodes, track_codes
 from catalogrec.schemas import DOUBLE, INT, STRING, schema_of
 from catalogrec.session import task_count
 from catalogrec.sound.audio import POPULAR_ABOVE, popular, sound_vectors
 from catalogrec.storage.keyed_table import KeyedTable
-from catalogrec.storage.publish import sorted_between
+from catalogrec.storage.publish import divided_between, sorted_between
 from catalogrec.storage.scratch import materialize
 
 NEIGHBOURS = schema_of(ori_track_id=STRING, rank=INT, sea_track_id=STRING, norm=DOUBLE)
 
+PAIR = ("ori_track_id", "sea_track_id")
 # The orders in which distances are stored.
 BY_NORM = ("norm", "ori_track_id")
 BY_ORIGIN = ("ori_track_id", "norm")
-PAIRS_PER_FILE = 8_000_000
+# A task sorts one file, which should fit into its memory.
+PAIRS_PER_FILE = 2_000_000
 # The distances between this many tracks show where to divide the table into files.
 PROBE_TRACKS = 512
 
@@ -36,14 +41,43 @@ def distances(tracks: DataFrame, size: int, order: Sequence[str] = BY_NORM) -> D
     """The ``norm`` between every two stored rows of different tracks, both ways and sorted."""
     tracks = tracks.select("track_id", "vector")
     count = tracks.count()
-    pairs = distance_table(tracks, size, row_count=count)
     files = max(task_count(tracks.sparkSession), math.ceil(count**2 / PAIRS_PER_FILE))
-    bounds = _file_bounds(tracks, order, files) if count else []
-    return sorted_between(pairs.toDF("ori_track_id", "sea_track_id", "norm"), order, bounds)
+    if tuple(order) == BY_NORM:
+        return _closest_first(tracks, size, count, files)
+    pairs = distance_table(tracks, size, row_count=count)
+    return sorted_between(pairs.toDF(*PAIR, "norm"), order, _file_bounds(tracks, order, files))
+
+
+def _closest_first(tracks: DataFrame, size: int, count: int, files: int) -> DataFrame:
+    """Shuffle one direction of each pair, and add its mirror image in the file where it lands.
+
+    Only a pair whose norm is that of a bound can be parted from its mirror, so both of these
+    travel. While the ids are few enough to be broadcast, numbers travel in their place.
+    """
+    is_coded = count <= BROADCAST_ROWS
+    if is_coded:
+        codes = TrackCodes(F.broadcast(track_codes(tracks.select("track_id")).table))
+        tracks = codes.encoded(tracks)
+    bounds = _file_bounds(tracks, BY_NORM, files)
+    pairs = distance_table(tracks, size, row_count=count).toDF(*PAIR, "norm")
+    origin, other = map(F.col, PAIR)
+    on_bound = F.col("norm").isin([norm for norm, _ in bounds])
+    halves = divided_between(pairs.where((origin < other) | on_bound), BY_NORM, bounds)
+    ways = F.when(on_bound, F.lit([False])).otherwise(F.lit([False, True]))
+    pairs = halves.withColumn("mirrored", F.explode(ways)).select(
+        F.when(F.col("mirrored"), other).otherwise(origin).alias("ori_track_id"),
+        F.when(F.col("mirrored"), origin).otherwise(other).alias("sea_track_id"),
+        "norm",
+    )
+    if is_coded:
+        pairs = reduce(codes.decoded, PAIR, pairs)
+    return pairs.sortWithinPartitions(*BY_NORM)
 
 
 def _file_bounds(tracks: DataFrame, order: Sequence[str], files: int) -> list[tuple]:
     probes = tracks.orderBy(F.xxhash64("track_id", "vector")).limit(PROBE_TRACKS).toArrow()
+    if not len(probes):
+        return []
     probes = probes.sort_by("track_id")
     ids, points = probes["track_id"].to_pylist(), matrix(probes["vector"])
     pairs = {

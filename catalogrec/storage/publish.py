@@ -90,6 +90,11 @@ def sorted_between(rows: DataFrame, columns: Sequence[str], bounds: Sequence[tup
     ``laid_out`` computes its rows twice, as Spark samples them for bounds. This is for rows that
     are costly and whose spread can be told beforehand. The bounds affect only the sizes of files.
     """
+    return divided_between(rows, columns, bounds).sortWithinPartitions(*columns)
+
+
+def divided_between(rows: DataFrame, columns: Sequence[str], bounds: Sequence[tuple]) -> DataFrame:
+    """The partitions of ``sorted_between``, not yet sorted within."""
     listed = json.dumps([dict(zip(columns, bound)) for bound in bounds])
     known = F.from_json(F.lit(listed), ArrayType(rows.select(*columns).schema))
     passed = F.col("_bounds_passed")
@@ -97,8 +102,7 @@ def sorted_between(rows: DataFrame, columns: Sequence[str], bounds: Sequence[tup
     for power in reversed(range(len(bounds).bit_length())):
         is_beyond = F.struct(*columns) > F.get(known, passed + (2**power - 1))
         rows = rows.withColumn("_bounds_passed", passed + F.when(is_beyond, 2**power).otherwise(0))
-    ranges = rows.repartitionById(len(bounds) + 1, passed).drop("_bounds_passed")
-    return ranges.sortWithinPartitions(*columns)
+    return rows.repartitionById(len(bounds) + 1, passed).drop("_bounds_passed")
 
 
 def publish(rows: DataFrame, folder: str, name: str, layout: Layout = ()) -> DataFrame:
