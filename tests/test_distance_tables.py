@@ -4,6 +4,7 @@ import math
 import random
 from itertools import permutations
 
+from catalogrec.plans import catalog_update
 from catalogrec.sound import similarity
 from catalogrec.storage.publish import publish
 from tests.support import assert_same_rows, assert_stored_in_order, frame, shuffle_files_below
@@ -27,3 +28,12 @@ def test_a_pair_and_its_mirror_are_shuffled_as_one_narrow_row(spark, tmp_path):
         stored = publish(pairs, str(tmp_path), "pairs")
     assert_same_rows(stored, all_pairs(points))
     assert_stored_in_order(tmp_path / "pairs.parquet", *similarity.BY_NORM)
+
+
+def test_changed_pairs_are_counted_without_shuffling_their_ids(spark):
+    ids = [random.Random(number).randbytes(500).hex() for number in range(61)]
+    old, new = list(permutations(ids[:60], 2)), list(permutations(ids[1:], 2))
+    tables = [frame(spark, rows, "one string, other string") for rows in (old + old[-2:], new)]
+    with shuffle_files_below(spark, 300 * len(old + new)):
+        changes = catalog_update._changes(*catalog_update._with_track_codes(*tables))
+    assert changes == (2 * 59, 2 * 59 + 2)
