@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from catalogrec.catalog.tables import CatalogFolder
 from catalogrec.operators.rules import association_rules
 from catalogrec.playlists import baskets, mining
+from catalogrec.playlists.codes import Codes, TrackCodes, track_codes, user_codes
 from catalogrec.storage.publish import Report, report
 from catalogrec.storage.restart import RestartPoints
 
@@ -51,11 +52,28 @@ class PlaylistStages:
         """The baskets with one row each, for readers outside of Spark."""
         return self._from_entries("playlist_baskets", baskets.baskets)
 
+    @cached_property
+    def track_codes(self) -> TrackCodes:
+        """The numbers that stand for the catalogue's tracks in the coded tables."""
+        ids, inputs = self.catalog["tracks"].select("id"), self.catalog.paths("tracks")
+        return TrackCodes(self.points.table("track_codes", lambda: track_codes(ids).table, inputs))
+
+    @cached_property
+    def codes(self) -> Codes:
+        """These together with the numbers for the users of all playlists."""
+        return Codes(user_codes(self.catalog["playlist"].select("user_id")), self.track_codes)
+
     @cached_property
     def user_tracks(self) -> DataFrame:
-        """The distinct tracks of each user, from which recommendations start."""
+        """The distinct tracks of each user."""
         return self._from_entries("user_tracks", baskets.user_tracks)
 
+    @cached_property
+    def coded_user_tracks(self) -> DataFrame:
+        """The same in ``codes``, from which recommendations start."""
+        playlist = self.codes.users.encoded(self.catalog["playlist"])
+        return self._from_coded_entries("coded_user_tracks", baskets.user_tracks, playlist)
+
     @cached_property
     def sets(self) -> DataFrame:
         """The published frequent sets."""
@@ -93,6 +111,14 @@ class PlaylistStages:
         inputs = self.catalog.paths("playlist") + self.points.paths("track_artist_names")
         return self.points.table(name, lambda: shape(entries), inputs)
 
+    def _from_coded_entries(
+        self, name: str, shape: Callable[[DataFrame], DataFrame], playlist: DataFrame
+    ) -> DataFrame:
+        entries = baskets.matched_entries(playlist, self.track_codes.encoded(self.credited_names))
+        stages = self.points.paths("track_artist_names", "track_codes")
+        inputs = self.catalog.paths("playlist") + stages
+        return self.points.table(name, lambda: shape(entries), inputs)
+
 
 def run_playlist_mining(
     catalog: CatalogFolder,

@@ -48,9 +48,11 @@ def collaborative_recommendations(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """The ten tracks that each user is likeliest to add, learned with one of theirs hidden."""
-    owned = _stages(spark, folder, output).user_tracks
-    remaining = owned.join(materialize(evaluation.hidden_tracks(owned)), USER_TRACK, "left_anti")
-    return collaborative.by_other_users(materialize(remaining))
+    stages = _stages(spark, folder, output)
+    owned = stages.coded_user_tracks
+    hidden = materialize(evaluation.hidden_tracks(owned, codes=stages.codes))
+    remaining = materialize(owned.join(hidden, USER_TRACK, "left_anti"))
+    return stages.codes.decoded(collaborative.by_other_users(remaining))
 
 
 def rating_prediction(

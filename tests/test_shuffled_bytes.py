@@ -65,3 +65,8 @@ def test_blending_leaves_little_on_disk(spark, long_ids):
 def test_comparing_recommenders_leaves_little_on_disk(spark, long_ids):
     rows = run_narrowly(spark, recommend.recommender_hit_rates, long_ids)
     assert len(rows) == 7
+
+
+def test_collaborative_lists_are_learned_on_codes(spark, long_ids):
+    rows = run_narrowly(spark, recommend.collaborative_recommendations, long_ids)
+    assert len(rows) == USERS * (TRACKS - TRACKS_PER_USER + 1)
