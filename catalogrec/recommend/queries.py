@@ -32,7 +32,8 @@ def genre_based_recommendations(
 ) -> DataFrame:
     """For each user, the ten most popular new tracks of their favourite genre."""
     stages = _stages(spark, folder, output)
-    return content.by_genre(*_owned_and_genres(stages), stages.catalog["tracks"])
+    tracks = stages.track_codes.encoded(stages.catalog["tracks"], "id")
+    return stages.codes.decoded(content.by_genre(*_coded_owned_and_genres(stages), tracks))
 
 
 def sound_based_recommendations(
@@ -102,6 +103,11 @@ def _owned_and_genres(stages: PlaylistStages) -> list[DataFrame]:
     return together(stages.catalog.spark, lambda: stages.user_tracks, lambda: materialize(genres))
 
 
+def _coded_owned_and_genres(stages: PlaylistStages) -> list[DataFrame]:
+    spark, genres = stages.catalog.spark, stages.track_codes.encoded(track_genres(stages.catalog))
+    return together(spark, lambda: stages.coded_user_tracks, lambda: materialize(genres))
+
+
 def _listening(stages: PlaylistStages, logged: DataFrame) -> tuple[Codes, DataFrame, DataFrame]:
     """Codes that also cover ids known only to the log, and the entries and ratings in them."""
     catalog, logged = stages.catalog, materialize(logged.select(*USER_TRACK, "score", "event_ms"))

@@ -70,3 +70,8 @@ def test_comparing_recommenders_leaves_little_on_disk(spark, long_ids):
 def test_collaborative_lists_are_learned_on_codes(spark, long_ids):
     rows = run_narrowly(spark, recommend.collaborative_recommendations, long_ids)
     assert len(rows) == USERS * (TRACKS - TRACKS_PER_USER + 1)
+
+
+def test_genre_charts_are_read_on_codes(spark, long_ids):
+    rows = run_narrowly(spark, recommend.genre_based_recommendations, long_ids)
+    assert len(rows) == USERS * (TRACKS - TRACKS_PER_USER)
