@@ -7,7 +7,13 @@ from itertools import permutations
 from catalogrec.plans import catalog_update
 from catalogrec.sound import similarity
 from catalogrec.storage.publish import publish
-from tests.support import assert_same_rows, assert_stored_in_order, frame, shuffle_files_below
+from tests.support import (
+    assert_same_rows,
+    assert_stored_in_order,
+    frame,
+    shuffle_files_below,
+    stored_files,
+)
 
 TRACKS = "track_id string, vector array<double>"
 
@@ -37,3 +43,12 @@ def test_changed_pairs_are_counted_without_shuffling_their_ids(spark):
     with shuffle_files_below(spark, 300 * len(old + new)):
         changes = catalog_update._changes(*catalog_update._with_track_codes(*tables))
     assert changes == (2 * 59, 2 * 59 + 2)
+
+
+def test_equal_distances_span_several_files_in_order(spark, tmp_path):
+    points = [(f"t{number % 50}", [float(number % 2), 0.0]) for number in range(60)]
+    stored = publish(similarity.distances(frame(spark, points, TRACKS), 2), str(tmp_path), "pairs")
+    assert_same_rows(stored, all_pairs(points))
+    assert_stored_in_order(tmp_path / "pairs.parquet", *similarity.BY_NORM)
+    sizes = list(map(len, stored_files(tmp_path / "pairs.parquet", "norm")))
+    assert sum(sizes) > 5 * max(sizes)
