@@ -4,9 +4,11 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from catalogrec.operators import stripes
 from catalogrec.operators.cooccurrence import Sizes, partner_counts, top_partners
 from catalogrec.operators.frequent_pairs import frequent_pairs
 from catalogrec.operators.itemsets import frequent_sets
@@ -68,6 +70,17 @@ def test_partner_counts_are_exact_however_the_work_is_divided(spark, groups, siz
     assert_same_rows(partner_counts(members_of(spark, groups), sizes), expected)
 
 
+def test_stripes_are_added_up_a_few_items_at_a_time():
+    codes = [3**power for power in range(30)]
+    group = {"groups": [600] * 30, "code": codes, "bits": [-1] * 30, "side": [0] * 30}
+    counted = list(stripes.count_stripes([pa.RecordBatch.from_pylist([group] * 200)], 0.0, 1000))
+    from_two_tasks = pa.Table.from_batches(2 * counted).sort_by("code").to_batches(7)
+    added = list(stripes.add_stripes(from_two_tasks, 2, 0.0, pairs_at_once=20))
+    found = [tuple(row.values()) for batch in added for row in batch.to_pylist()]
+    assert found == [(code, 600, other, 64, 400) for code, other in combinations(codes, 2)]
+    assert max(map(len, added)) < len(codes)
+
+
 @pytest.mark.parametrize("task_entries", [1, 10_000], ids=["split branches", "whole branches"])
 def test_frequent_sets_match_enumeration(spark, groups, task_entries):
     groups = {name: items for name, items in groups.items() if len(items) < 10}
