@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from catalogrec.playlists import codes
+from catalogrec.playlists.embedding import track_embedding
 from catalogrec.recommend import queries as recommend
 from catalogrec.schemas import AUDIO_VALUES, RAW_TABLES
+from catalogrec.storage.scratch import materialize
 from tests.support import assert_same_rows, frame, shuffle_files_below
 
 USERS, TRACKS, TRACKS_PER_USER = 150, 12, 10
@@ -75,3 +77,11 @@ def test_collaborative_lists_are_learned_on_codes(spark, long_ids):
 def test_genre_charts_are_read_on_codes(spark, long_ids):
     rows = run_narrowly(spark, recommend.genre_based_recommendations, long_ids)
     assert len(rows) == USERS * (TRACKS - TRACKS_PER_USER)
+
+
+def test_the_vectors_of_baskets_are_never_shuffled(spark):
+    baskets, size, passes = 20_000, 16, 2
+    rows = spark.range(2 * baskets).selectExpr("id div 2 AS group", "pmod(hash(id), 300) AS item")
+    members = materialize(rows.distinct())
+    with shuffle_files_below(spark, baskets * size * 8 * passes):
+        assert len(track_embedding(members, size, passes=passes).collect()) == 300
