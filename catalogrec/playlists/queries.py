@@ -119,7 +119,7 @@ def near_copy_playlists_approx(
 ) -> DataFrame:
     """The playlists that are nearly the same as another one, and so inflate mined rules."""
     stages = _stages(spark, folder, output)
-    return affinity.near_copy_playlists(stages.members, stages.catalog["playlist"])
+    return affinity.near_copy_playlists(stages.coded_members, stages.catalog["playlist"])
 
 
 def artist_reach_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from catalogrec.playlists import codes
+from catalogrec.playlists import queries as playlists
 from catalogrec.playlists.embedding import track_embedding
 from catalogrec.recommend import queries as recommend
 from catalogrec.schemas import AUDIO_VALUES, RAW_TABLES
@@ -85,3 +86,8 @@ def test_the_vectors_of_baskets_are_never_shuffled(spark):
     members = materialize(rows.distinct())
     with shuffle_files_below(spark, baskets * size * 8 * passes):
         assert len(track_embedding(members, size, passes=passes).collect()) == 300
+
+
+def test_near_copies_are_sought_on_codes(spark, long_ids):
+    rows = run_narrowly(spark, playlists.near_copy_playlists_approx, long_ids)
+    assert len(rows) == USERS
