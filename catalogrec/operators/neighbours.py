@@ -19,8 +19,8 @@ from catalogrec.functions.vectors import distance
 from catalogrec.operators.cells import Cells, fit_cells
 from catalogrec.operators.distances import closest, matrix
 from catalogrec.operators.joins import lookup_join, union_all
-from catalogrec.operators.ranking import top_k
-from catalogrec.operators.tiles import TILE_ROWS, Side, tiles
+from catalogrec.operators.ranking import number_rows, top_k
+from catalogrec.operators.tiles import TILE_ROWS, Side, Tiles, tiles
 from catalogrec.schemas import DOUBLE, INT, LONG, schema_of, types_of
 from catalogrec.session import task_count
 from catalogrec.sources.tables import literal_rows
@@ -105,7 +105,29 @@ def distance_table(
         Side(points.toDF(f"{side}_id", side), F.struct(f"{side}_id", side), tile_rows, row_count)
         for side in ("query", "target")
     ]
-    pairs = tiles(*sides).join().where(F.col("query_id") != F.col("target_id"))
+    return _with_norms(tiles(*sides).join(), size)
+
+
+def distance_table_by_query(points: DataFrame, size: int, parts: int) -> DataFrame:
+    """The ``distance_table`` in up to ``parts`` partitions, which are rising ranges of query ids.
+
+    Each range is paired with a copy of the targets, so the pairs themselves are never shuffled.
+    """
+    queries, targets = (points.toDF(f"{side}_id", side) for side in ("query", "target"))
+    ids = number_rows(queries.select("query_id").distinct(), ["query_id"], "position")
+    ids, count = counted(ids)
+    parts = max(min(parts, count), 1)
+    ranges = ids.selectExpr("query_id", f"int(position * {parts} div {max(count, 1)}) AS part")
+    copies = targets.repartition(task_count(points.sparkSession)).selectExpr(
+        "*", f"explode(sequence(0, {parts - 1})) AS part"
+    )
+    sides = (copies, queries.join(ranges, "query_id"))
+    pairs = Tiles(*(side.repartitionById(parts, "part") for side in sides), ["part"]).join()
+    return _with_norms(pairs, size)
+
+
+def _with_norms(pairs: DataFrame, size: int) -> DataFrame:
+    pairs = pairs.where(F.col("query_id") != F.col("target_id"))
     return pairs.select("query_id", "target_id", distance("query", "target", size).alias("norm"))
 
 

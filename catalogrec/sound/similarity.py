@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from catalogrec.catalog.tables import CatalogFolder
 from catalogrec.operators.distances import matrix
 from catalogrec.operators.joins import BROADCAST_ROWS
-from catalogrec.operators.neighbours import Search, distance_table, nearest, pairs_within
+from catalogrec.operators.neighbours import (
+    Search,
+    distance_table,
+    distance_table_by_query,
+    nearest,
+    pairs_within,
+)
 from catalogrec.operators.ranking import top_k
 from catalogrec.playlists.codes import TrackCodes, track_codes
 from catalogrec.schemas import DOUBLE, INT, STRING, schema_of
@@ -44,6 +50,9 @@ def distances(tracks: DataFrame, size: int, order: Sequence[str] = BY_NORM) -> D
     files = max(task_count(tracks.sparkSession), math.ceil(count**2 / PAIRS_PER_FILE))
     if tuple(order) == BY_NORM:
         return _closest_first(tracks, size, count, files)
+    if tuple(order) == BY_ORIGIN:
+        pairs = distance_table_by_query(tracks, size, files)
+        return pairs.toDF(*PAIR, "norm").sortWithinPartitions(*order)
     pairs = distance_table(tracks, size, row_count=count)
     return sorted_between(pairs.toDF(*PAIR, "norm"), order, _file_bounds(tracks, order, files))
 

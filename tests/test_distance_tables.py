@@ -52,3 +52,13 @@ def test_equal_distances_span_several_files_in_order(spark, tmp_path):
     assert_stored_in_order(tmp_path / "pairs.parquet", *similarity.BY_NORM)
     sizes = list(map(len, stored_files(tmp_path / "pairs.parquet", "norm")))
     assert sum(sizes) > 5 * max(sizes)
+
+
+def test_distances_by_origin_are_computed_where_they_are_stored(spark, tmp_path):
+    points = scattered(200)
+    points += [(track, [0.5, 0.5]) for track, _ in points[:20]]
+    with shuffle_files_below(spark, 8 * len(points) ** 2):
+        pairs = similarity.distances(frame(spark, points, TRACKS), 2, similarity.BY_ORIGIN)
+        stored = publish(pairs, str(tmp_path), "pairs")
+    assert_same_rows(stored, all_pairs(points))
+    assert_stored_in_order(tmp_path / "pairs.parquet", *similarity.BY_ORIGIN)
