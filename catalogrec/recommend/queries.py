@@ -41,8 +41,8 @@ def sound_based_recommendations(
 ) -> DataFrame:
     """For each user, the ten popular new tracks closest to the sound of their playlists."""
     stages = _stages(spark, folder, output)
-    inputs = together(spark, lambda: stages.user_tracks, lambda: sound_vectors(stages.catalog))
-    return content.by_sound(*inputs)
+    sounds = materialize(stages.track_codes.encoded(sound_vectors(stages.catalog)))
+    return stages.codes.decoded(content.by_sound(stages.coded_user_tracks, sounds))
 
 
 def collaborative_recommendations(

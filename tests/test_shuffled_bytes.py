@@ -91,3 +91,8 @@ def test_the_vectors_of_baskets_are_never_shuffled(spark):
 def test_near_copies_are_sought_on_codes(spark, long_ids):
     rows = run_narrowly(spark, playlists.near_copy_playlists_approx, long_ids)
     assert len(rows) == USERS
+
+
+def test_tastes_in_sound_are_searched_on_codes(spark, long_ids):
+    rows = run_narrowly(spark, recommend.sound_based_recommendations, long_ids)
+    assert len(rows) == USERS * (TRACKS - TRACKS_PER_USER)
