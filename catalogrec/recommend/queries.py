@@ -24,7 +24,8 @@ TRAINING_END_MS = 1_624_320_000_000
 
 def user_genre_profile(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each user's five favourite genres."""
-    return content.genre_profile(*_owned_and_genres(_stages(spark, folder, output)))
+    stages = _stages(spark, folder, output)
+    return stages.codes.users.decoded(content.genre_profile(*_coded_owned_and_genres(stages)))
 
 
 def genre_based_recommendations(
@@ -98,11 +99,6 @@ def _stages(spark: SparkSession, folder: str, output: str | None) -> PlaylistSta
     return PlaylistStages(raw_catalog(spark, folder, output), working_folder(spark, output))
 
 
-def _owned_and_genres(stages: PlaylistStages) -> list[DataFrame]:
-    genres = track_genres(stages.catalog)
-    return together(stages.catalog.spark, lambda: stages.user_tracks, lambda: materialize(genres))
-
-
 def _coded_owned_and_genres(stages: PlaylistStages) -> list[DataFrame]:
     spark, genres = stages.catalog.spark, stages.track_codes.encoded(track_genres(stages.catalog))
     return together(spark, lambda: stages.coded_user_tracks, lambda: materialize(genres))

@@ -96,3 +96,8 @@ def test_near_copies_are_sought_on_codes(spark, long_ids):
 def test_tastes_in_sound_are_searched_on_codes(spark, long_ids):
     rows = run_narrowly(spark, recommend.sound_based_recommendations, long_ids)
     assert len(rows) == USERS * (TRACKS - TRACKS_PER_USER)
+
+
+def test_favourite_genres_are_counted_on_codes(spark, long_ids):
+    rows = run_narrowly(spark, recommend.user_genre_profile, long_ids)
+    assert len(rows) == USERS
