@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogrec.operators.joins import broadcast_if_few, lookup_join
+from catalogrec.operators.joins import BROADCAST_ROWS, lookup_join, never_broadcast
 from catalogrec.storage.scratch import counted, measured, tidy
 
 STEPS_PER_CYCLE = 10
@@ -73,7 +73,12 @@ def _network(members: DataFrame, damping: float) -> tuple[DataFrame, int, list[D
         links = inward.join(outward, "pool").groupBy("node", "target")
         hops = [links.agg(F.expr("sum(gives * takes)"))]
     stored = [counted(hop.toDF("node", "target", "share")) for hop in hops]
-    return nodes, linked, [broadcast_if_few(hop, row_count) for hop, row_count in stored]
+    # Beside a large hop, the masses would be gathered and broadcast anew in every single step.
+    hops = [
+        F.broadcast(hop) if row_count <= BROADCAST_ROWS else never_broadcast(hop)
+        for hop, row_count in stored
+    ]
+    return nodes, linked, hops
 
 
 def _chebyshev_steps(damping: float, reduction: float) -> list[float]:

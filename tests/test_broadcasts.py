@@ -2,6 +2,8 @@
 
 import pytest
 
+from catalogrec.operators import pagerank
+from catalogrec.operators.joins import BROADCAST_ROWS
 from catalogrec.playlists.matching import best_matches
 from tests.support import assert_same_rows, final_plan, frame
 
@@ -33,3 +35,11 @@ def test_matching_imports_broadcasts_no_names(spark, written_plans):
     found = best_matches(songs, names)
     assert not any("BroadcastExchange" in plan for plan in [*written_plans, final_plan(found)])
     assert_same_rows(found, expected)
+
+
+def test_a_step_through_a_large_network_broadcasts_no_scores(spark):
+    # Groups of seven give 49 links each, those of an item to itself included.
+    members = spark.range(BROADCAST_ROWS // 6).selectExpr("id div 7 AS group", "id AS item")
+    nodes, _, hops = pagerank._network(members, 0.85)
+    step = pagerank._with_residual(nodes.selectExpr("node", "1D AS mass"), hops)
+    assert "BroadcastExchange" not in final_plan(step)
