@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from catalogrec.functions.numbers import least_count
 from catalogrec.operators.cooccurrence import top_partners
 from catalogrec.operators.frequent_pairs import frequent_pairs
+from catalogrec.operators.ranking import with_sortable_code
 from catalogrec.operators.similar_sets import near_copies
 from catalogrec.playlists import baskets
 from catalogrec.storage.scratch import counted, materialize
@@ -21,13 +22,23 @@ def co_listed_tracks(members: DataFrame, places: int = 10, min_shared: int = 2)
 
 
 def related_artists(
-    entries: DataFrame, credited_names: DataFrame, places: int = 10, min_shared: int = 2
+    playlist: DataFrame, credited_names: DataFrame, places: int = 10, min_shared: int = 2
 ) -> DataFrame:
-    """For each artist, the artists whose playlists overlap most with theirs. Guests count."""
+    """For each artist, the artists whose playlists overlap most with theirs. Guests count.
+
+    Songs are given their artists, as numbers, before they meet the far more numerous entries.
+    """
     credits = credited_names.select("track_id", "artist_id").distinct()
-    artists = materialize(baskets.members(entries.join(credits, "track_id"), "artist_id"))
-    partners = top_partners(artists, places, min_shared)
-    return partners.withColumnsRenamed({"item": "artist_id", "other": "other_artist_id"})
+    codes = with_sortable_code(credited_names.select("artist_id").distinct(), ["artist_id"])
+    songs = credited_names.drop("artist_id").join(credits.join(codes, "artist_id"), "track_id")
+    songs = songs.selectExpr("artist_name", "track_name", "code AS track_id").distinct()
+    artists = materialize(baskets.members(baskets.matched_entries(playlist, songs)))
+    return (
+        top_partners(artists, places, min_shared)
+        .join(codes.toDF("artist_id", "item"), "item")
+        .join(codes.toDF("other_artist_id", "other"), "other")
+        .select("artist_id", "rank", "other_artist_id", "shared", "jaccard")
+    )
 
 
 def genre_pair_lift(entries: DataFrame, genres: DataFrame, min_support: float = 0.005) -> DataFrame:

@@ -105,7 +105,7 @@ def co_listed_tracks(spark: SparkSession, folder: str, output: str | None = None
 def related_artists(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """For each artist, the ten artists most often kept in the same playlists."""
     stages = _stages(spark, folder, output)
-    return affinity.related_artists(stages.entries, stages.credited_names)
+    return affinity.related_artists(stages.catalog["playlist"], stages.credited_names)
 
 
 def genre_pair_lift(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from catalogrec.playlists import queries as playlists
 from catalogrec.playlists.embedding import track_embedding
 from catalogrec.recommend import queries as recommend
 from catalogrec.schemas import AUDIO_VALUES, RAW_TABLES
+from catalogrec.session import overridden
 from catalogrec.storage.scratch import materialize
 from tests.support import assert_same_rows, frame, shuffle_files_below
 
@@ -101,3 +102,9 @@ def test_tastes_in_sound_are_searched_on_codes(spark, long_ids):
 def test_favourite_genres_are_counted_on_codes(spark, long_ids):
     rows = run_narrowly(spark, recommend.user_genre_profile, long_ids)
     assert len(rows) == USERS
+
+
+def test_songs_get_their_artists_before_they_meet_the_entries(spark, long_ids):
+    with overridden(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        rows = run_narrowly(spark, playlists.related_artists, long_ids)
+    assert len(rows) == TRACKS * 10
