@@ -3,7 +3,7 @@
 import json
 import string
 from collections.abc import Iterator
-from itertools import batched, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +31,7 @@ BYTE_KINDS[list(string.punctuation.encode())] = MARK
 
 REMEMBERED_WORDS = 700_000
 WORDS_PER_CALL = 256
+KNOWN_WORDS = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -83,42 +84,65 @@ class _Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.known: dict[bytes, bytes] = {}
+        self.known = KNOWN_WORDS.empty_table()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         if not self.by_words:
             return [self._ids(text).tobytes() for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+            self.known = KNOWN_WORDS.empty_table()
         content, text_ends = b"".join(texts), np.cumsum([0, *map(len, texts)])
         cuts = _word_cuts(content, text_ends)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        self._learn([word for word in distinct if word not in self.known])
-        ids = pa.array(map(self.known.get, distinct), pa.binary()).take(words.indices)
+        ids = self._ids_of_words(words.dictionary.cast(pa.binary())).take(words.indices)
         by_text = pa.LargeListArray.from_arrays(np.searchsorted(cuts, text_ends), ids)
         return pc.binary_join(by_text, b"").to_pylist()
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Those not met before are encoded and remembered."""
+        places = pc.index_in(self.known["word"], words)
+        remembered, met = self.known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        is_new, is_spaced = np.ones(len(words), bool), _open_with_blank(words)
+        is_new[met] = False
+        spaced, others = np.flatnonzero(is_new & is_spaced), np.flatnonzero(is_new & ~is_spaced)
+        singly = [self._ids(word).tobytes() for word in words.take(others).to_pylist()]
+        learned = pa.concat_arrays([self._in_runs(words.take(spaced)), pa.array(singly, "binary")])
+        new = np.append(spaced, others)
+        added = pa.table([words.take(new), learned], schema=KNOWN_WORDS)
+        self.known = pa.concat_tables([self.known, added])
+        ids = pa.concat_arrays([*remembered.chunks, learned])
+        return ids.take(np.argsort(np.append(met, new)))
+
+    def _in_runs(self, words: pa.Array) -> pa.Array:
         """Words that open with a blank are encoded as one text, and told apart by their bytes."""
-        spaced = []
-        for word in words:
-            if word[:1].isspace() and word[1:2] and BYTE_KINDS[word[1]] >= VISIBLE:
-                spaced.append(word)
-            else:
-                self.known[word] = self._ids(word).tobytes()
-        for some in batched(spaced, WORDS_PER_CALL):
-            ids, word_ends = self._ids(b"".join(some)), np.cumsum(list(map(len, some)))
-            ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), word_ends, "right")
-            packed, spans = ids.tobytes(), pairwise([0, *(ends * ID_TYPE.itemsize).tolist()])
-            self.known.update(zip(some, [packed[start:end] for start, end in spans]))
+        content, offsets = _joined(words)
+        runs = pairwise([*offsets[:-1:WORDS_PER_CALL], len(content)])
+        found = [self._ids(content[start:end]) for start, end in runs]
+        ids = np.concatenate([np.empty(0, ID_TYPE), *found])
+        ends = np.searchsorted(np.cumsum(self.token_bytes[ids]), offsets, "right")
+        bounds = pa.py_buffer((ends * ID_TYPE.itemsize).astype(np.int32))
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, bounds, pa.py_buffer(ids)])
 
     def _ids(self, text: bytes) -> np.ndarray:
         (encoding,) = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
 
 
+def _joined(words: pa.Array) -> tuple[bytes, np.ndarray]:
+    """All words as one text, and their offsets in it."""
+    content = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), b"")[0].as_py()
+    return content, np.append(0, np.cumsum(pc.binary_length(words).to_numpy()))
+
+
+def _open_with_blank(words: pa.Array) -> np.ndarray:
+    """Which words start with one blank and a visible character."""
+    content, offsets = _joined(words)
+    padded, starts = np.frombuffer(content + b" ", np.uint8), offsets[:-1]
+    first, second = BYTE_KINDS[padded[starts]], BYTE_KINDS[padded[starts + 1]]
+    return (first == BLANK) & (second >= VISIBLE) & (np.diff(offsets) > 1)
+
+
 def _word_cuts(content: bytes, text_ends: np.ndarray) -> np.ndarray:
     """Places where a byte-level tokenizer always starts anew, whatever stands around them.
 

@@ -1,6 +1,7 @@
 import bisect
 import os
 import random
+import sys
 import zlib
 from collections import defaultdict
 from itertools import accumulate
@@ -83,6 +84,17 @@ def test_encoding_word_by_word_changes_no_id():
         assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
 
 
+def test_remembered_words_cost_no_python_objects_and_are_not_encoded_again():
+    encoder = _Encoder(Path(settings.tokenizer_file()).read_text("utf-8"))
+    text = "".join(f" word{number}" for number in range(50_000)).encode()
+    encoder.encode([b"a first text"])
+    objects = sys.getallocatedblocks()
+    first = encoder.encode([text])
+    assert sys.getallocatedblocks() - objects < 5_000
+    encoder.tokenizer = None
+    assert encoder.encode([text]) == first
+
+
 @pytest.mark.parametrize(
     "draw",
     [
