@@ -98,7 +98,8 @@ def sound_pair_distances(spark: SparkSession, folder: str, output: str | None =
     """Store the distance in sound between every two popular tracks."""
     hits = materialize(audio.popular(_sounds(spark, folder)))
     pairs = similarity.distances(hits, audio.SOUND_SIZE)
-    return publish(pairs, output_folder(spark, output), "sound_pair_distances")
+    target = output_folder(spark, output)
+    return publish(pairs, target, "sound_pair_distances", options=similarity.PARQUET_OPTIONS)
 
 
 def nearest_tracks_by_sound(spark: SparkSession, folder: str) -> DataFrame:

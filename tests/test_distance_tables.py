@@ -4,8 +4,16 @@ import math
 import random
 from itertools import permutations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from catalogrec.operators.neighbours import distance_table
 from catalogrec.plans import catalog_update
+from catalogrec.schemas import AUDIO_VALUES, RAW_TABLES
 from catalogrec.sound import similarity
+from catalogrec.sound.queries import sound_pair_distances
 from catalogrec.storage.publish import publish
 from tests.support import (
     assert_same_rows,
@@ -16,6 +24,7 @@ from tests.support import (
 )
 
 TRACKS = "track_id string, vector array<double>"
+HITS = 800
 
 
 def scattered(count):
@@ -62,3 +71,62 @@ def test_distances_by_origin_are_computed_where_they_are_stored(spark, tmp_path)
         stored = publish(pairs, str(tmp_path), "pairs")
     assert_same_rows(stored, all_pairs(points))
     assert_stored_in_order(tmp_path / "pairs.parquet", *similarity.BY_ORIGIN)
+
+
+@pytest.fixture(scope="module")
+def hits_folder(tmp_path_factory):
+    # All ids and audio values are made up for the test.
+    chance, folder = random.Random(0), tmp_path_factory.mktemp("hits")
+    ids = [chance.randbytes(11).hex() for _ in range(HITS)]
+    tables = {
+        "tracks": [dict(id=track, audio_feature_id=track, popularity="70") for track in ids],
+        "artists": [dict(id="artist", popularity="70", followers="5000")],
+        "audio_features": [
+            {name: chance.randrange(1000) for name in AUDIO_VALUES} | {"id": track} for track in ids
+        ],
+        "r_track_artist": [dict(track_id=track, artist_id="artist") for track in ids],
+        "r_artist_genre": [dict(genre_id="pop", artist_id="artist")],
+    }
+    for name, records in tables.items():
+        rows = pa.Table.from_pylist(records, to_arrow_schema(RAW_TABLES[name]))
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def stored_bytes(table):
+    return sum(part.stat().st_size for part in table.glob("part-*"))
+
+
+def test_a_sound_distance_takes_few_bytes_to_shuffle_and_store(spark, hits_folder, tmp_path):
+    with shuffle_files_below(spark, 4 * HITS**2):
+        assert sound_pair_distances(spark, hits_folder, str(tmp_path)).count() == HITS * (HITS - 1)
+    assert stored_bytes(tmp_path / "sound_pair_distances.parquet") < 6.5 * HITS**2
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, similarity.BROADCAST_ROWS])
+def test_sorting_keeps_every_pair_and_every_bit_of_its_norm(
+    spark, tmp_path, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(similarity, "BROADCAST_ROWS", broadcast_rows)
+    chance = random.Random(0)
+    ids = [None, "", "é", "\uffff", "\U0001f3b5", *(f"t{number}" for number in range(30))]
+    sounds = [[chance.gauss() for _ in range(13)] for _ in range(40)]
+    tracks = frame(spark, [(track, chance.choice(sounds)) for track in ids * 2] * 2, TRACKS)
+    stored = publish(similarity.distances(tracks, 13), str(tmp_path), "pairs")
+    assert sorted(stored.collect()) == sorted(distance_table(tracks, 13).collect())
+    assert_stored_in_order(tmp_path / "pairs.parquet", *similarity.BY_NORM)
+
+
+def test_equal_distances_of_one_track_span_several_files(spark, tmp_path):
+    points = [(f"t{min(number, 20)}", [1.0, 2.0]) for number in range(100)]
+    stored = publish(similarity.distances(frame(spark, points, TRACKS), 2), str(tmp_path), "pairs")
+    assert_same_rows(stored, all_pairs(points))
+    assert_stored_in_order(tmp_path / "pairs.parquet", *similarity.BY_NORM)
+    sizes = list(map(len, stored_files(tmp_path / "pairs.parquet", "norm")))
+    assert sum(sizes) > 5 * max(sizes)
+
+
+@pytest.mark.parametrize("ids", [[None], ["t"], ["t", "t", None]])
+def test_fewer_than_two_tracks_have_no_distances(spark, ids):
+    tracks = frame(spark, [(track, [1.0, 2.0]) for track in ids], TRACKS)
+    assert similarity.distances(tracks, 2).collect() == []
