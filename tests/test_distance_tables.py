@@ -11,10 +11,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from catalogrec.operators.neighbours import distance_table
 from catalogrec.plans import catalog_update
+from catalogrec.plans.queries import track_similarity_job
 from catalogrec.schemas import AUDIO_VALUES, RAW_TABLES
 from catalogrec.sound import similarity
 from catalogrec.sound.queries import sound_pair_distances
 from catalogrec.storage.publish import publish
+from catalogrec.storage.restart import RestartPoints
 from tests.support import (
     assert_same_rows,
     assert_stored_in_order,
@@ -130,3 +132,18 @@ def test_equal_distances_of_one_track_span_several_files(spark, tmp_path):
 def test_fewer_than_two_tracks_have_no_distances(spark, ids):
     tracks = frame(spark, [(track, [1.0, 2.0]) for track in ids], TRACKS)
     assert similarity.distances(tracks, 2).collect() == []
+
+
+def test_a_learned_distance_takes_few_bytes_to_shuffle_and_store(spark, hits_folder, tmp_path):
+    with shuffle_files_below(spark, 4 * HITS**2):
+        assert track_similarity_job(spark, hits_folder, str(tmp_path)).count() == HITS * (HITS - 1)
+    assert stored_bytes(tmp_path / "similarity/track_similarity.parquet") < 6.5 * HITS**2
+
+
+def test_the_ids_of_very_many_tracks_are_not_spelled_out_in_every_row(spark, tmp_path):
+    count, tracks = 1_000_000, 60_000
+    ids = [f"md5(string(pmod(hash(id, '{name}'), {tracks}))) AS {name}" for name in similarity.PAIR]
+    pairs = spark.range(count, numPartitions=1).selectExpr(*ids, "sqrt(id div 2) AS norm")
+    points = RestartPoints(spark, str(tmp_path))
+    assert points.table("pairs", lambda: pairs, [], options=similarity.PARQUET_OPTIONS).head()
+    assert stored_bytes(tmp_path / "pairs.parquet") < 12 * count
