@@ -1,6 +1,7 @@
 """Operators on groups of items, against brute force, with hot groups and hot items."""
 
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 
@@ -8,14 +9,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from catalogrec.operators import stripes
+from catalogrec.operators import cooccurrence, stripes
 from catalogrec.operators.cooccurrence import Sizes, partner_counts, top_partners
 from catalogrec.operators.frequent_pairs import frequent_pairs
 from catalogrec.operators.itemsets import frequent_sets
 from catalogrec.operators.rules import association_rules, matching_rules
 from catalogrec.operators.similar_sets import near_copies
 from catalogrec.storage.scratch import materialize
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, final_plan, frame
 
 ITEMS = ["", "é", "Z", *(f"item{number}" for number in range(57))]
 DIVISIONS = {
@@ -70,6 +71,19 @@ def test_partner_counts_are_exact_however_the_work_is_divided(spark, groups, siz
     assert_same_rows(partner_counts(members_of(spark, groups), sizes), expected)
 
 
+def test_only_the_best_partners_are_merged_with_those_from_giants(spark, groups):
+    plan = final_plan(top_partners(members_of(spark, groups), 3, 2, sizes=Sizes(block_items=20)))
+    assert "FlatMapCoGroupsInArrow" in plan
+    assert not re.search(r"Exchange hashpartitioning\(code#\w+, other_code#", plan)
+
+
+def test_groups_whose_short_keys_collide_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "_short_key", lambda members: F.length("group"))
+    members = members_of(spark, {"g1": "ab", "g2": "ab", "g3": "cd", "": "ac"})
+    expected = [("a", 1, "b", 2, 2 / 3), ("b", 1, "a", 2, 2 / 3)]
+    assert_same_rows(top_partners(members, 3, 2), expected)
+
+
 def test_stripes_are_added_up_a_few_items_at_a_time():
     codes = [3**power for power in range(30)]
     group = {"groups": [600] * 30, "code": codes, "bits": [-1] * 30, "side": [0] * 30}

@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from catalogrec.playlists import codes
+from catalogrec.playlists import affinity, codes
 from catalogrec.playlists import queries as playlists
+from catalogrec.playlists.baskets import matched_entries
 from catalogrec.playlists.embedding import track_embedding
 from catalogrec.recommend import queries as recommend
 from catalogrec.schemas import AUDIO_VALUES, RAW_TABLES
@@ -89,6 +90,27 @@ def test_the_vectors_of_baskets_are_never_shuffled(spark):
         assert len(track_embedding(members, size, passes=passes).collect()) == 300
 
 
+def test_the_id_of_a_basket_is_not_shuffled_with_each_of_its_tracks(spark):
+    # The ids are made up for the test.
+    ids = [random.Random(seed).randbytes(ID_BYTES) for seed in range(20)]
+    rows = [(basket, track) for basket in ids for track in range(TRACKS)]
+    members = materialize(frame(spark, rows, "group binary, item long").coalesce(1))
+    with shuffle_files_below(spark, len(rows) * ID_BYTES // 2):
+        assert len(affinity.co_listed_tracks(members).collect()) == TRACKS * 10
+
+
+def test_unnamed_playlists_stay_apart_and_repeated_entries_count_once(spark):
+    songs = [("band", "one", "a"), ("band", "two", "b"), ("band", None, "c")]
+    names = frame(spark, songs, "artist_name string, track_name string, track_id string")
+    owners = [(None, None), (None, ""), ("", None), ("", "")]
+    rows = [(*owner, *song[:2]) for owner in owners for song in songs] + [("u", "", "band", "one")]
+    columns = "user_id string, playlistname string, artistname string, trackname string"
+    entries = matched_entries(frame(spark, rows * 2, columns), names)
+    members = materialize(entries.selectExpr("group", "track_id AS item").distinct())
+    found = affinity.co_listed_tracks(members)
+    assert_same_rows(found, [("a", 1, "b", 4, 0.8), ("b", 1, "a", 4, 0.8)])
+
+
 def test_near_copies_are_sought_on_codes(spark, long_ids):
     rows = run_narrowly(spark, playlists.near_copy_playlists_approx, long_ids)
     assert len(rows) == USERS
