Hold less in each task of genre_based_recommendations

Symptom: Tasks of genre_based_recommendations held many times the bytes they read, so they spill early as the data grows.
Evidence: On 0.07 GB the genre join held 153 MB in a task for 5.3 million partial counts that hardly combined, and the lookup of owned tracks in the charts ran twice and noted 888,154 page rows, most too far down to matter.
Fix: Tasks keep only what a list needs: genres are counted after the shuffle, and owned tracks are looked up once and noted only within reach of the user's list, with the now small page rows still spread over all tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1118 -> 963 s, shuffle 5.83 -> 5.90 GB, spill 0.04 -> 0.00 GB, read 1.88 -> 1.87 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 923 -> 407 MB; at 6 GB of input CPU 5736 -> 3882 s, shuffle 41.85 -> 40.42 GB, spill 8.38 -> 0.00 GB, read 11.31 -> 11.24 GB, longest task 49 -> 13 s, peak JVM execution memory of a task 1829 -> 740 MB; with hot keys, at 1 GB of input CPU 950 -> 848 s, shuffle 4.62 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.62 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 579 -> 470 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from catalogrec.operators.joins import lookup_join
 from catalogrec.schemas import INT, LONG, schema_of
+from catalogrec.session import task_count
 from catalogrec.sources.tables import literal_rows
 from catalogrec.storage.scratch import materialize
 
@@ -58,7 +59,12 @@ def _coded(rows: DataFrame, order: Order) -> DataFrame:
 
 
 def first_unseen(
-    readers: DataFrame, charts: DataFrame, order: Order, seen: DataFrame, k: int
+    readers: DataFrame,
+    charts: DataFrame,
+    order: Order,
+    seen: DataFrame,
+    k: int,
+    most_seen: str | None = None,
 ) -> DataFrame:
     """For each reader, the first ``k`` items of their chart that they have not seen.
 
@@ -68,6 +74,10 @@ def first_unseen(
     Charts are cut into pages. Everyone opens the first page, and a later one only after a page
     with fewer than ``k`` unseen items. So the work follows the seen items rather than the length
     of the charts, and a reader who has seen most of a chart is spread over its pages.
+
+    ``most_seen`` may name a column of ``readers``: a number of items that the reader's seen ones in
+    their chart do not exceed. A list ends at most ``k`` places after that, so nothing is noted
+    about the items further down.
     """
     if k > PAGE:
         raise ValueError(f"at most {PAGE} places can be filled, not {k}")
@@ -78,18 +88,19 @@ def first_unseen(
             *charts.columns, F.expr("position - start AS place")
         )
     )
-    pages = (
-        seen.join(readers, "reader")
-        .join(entries, ["chart", "item"])
-        .groupBy("reader", "chart", F.expr(f"place div {PAGE} AS page"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, int(place % {PAGE}))) AS taken"))
-    )
+    marks = seen.join(readers, "reader").join(entries, ["chart", "item"])
+    if most_seen is not None:
+        marks = marks.where(F.col("place") < F.col(most_seen) + k)
+    by_page = marks.groupBy("reader", "chart", F.expr(f"place div {PAGE} AS page"))
+    pages = materialize(by_page.agg(F.expr(f"bit_or(shiftleft(1L, int(place % {PAGE}))) AS taken")))
     opened = readers.select("reader", "chart", F.lit(0).alias("page")).union(
         pages.where(F.bit_count("taken") > PAGE - k).selectExpr("reader", "chart", "page + 1")
     )
     lines = f"sequence(0, least({k} + bit_count(taken), {PAGE}) - 1)"
+    # A page takes few bytes but becomes many rows, so its size must not decide the number of tasks.
     offers = (
-        opened.join(pages, ["reader", "chart", "page"], "left")
+        opened.repartition(task_count(readers.sparkSession), "reader", "chart", "page")
+        .join(pages, ["reader", "chart", "page"], "left")
         .fillna(0, "taken")
         .selectExpr("*", f"explode({lines}) AS line")
         .where("getbit(taken, line) = 0")
